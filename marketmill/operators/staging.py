@@ -34,6 +34,12 @@ def address_columns(party: str) -> tuple[str, ...]:
 
 CUSTOMER_COLUMNS = ("customer_id", "customer_unique_id", *address_columns("customer"))
 SELLER_COLUMNS = ("seller_id", *address_columns("seller"))
+POINT_COLUMNS = (
+    f"{clean_zip('geolocation_zip_code_prefix')} AS zip_code_prefix",
+    f"{parse_number('geolocation_lat')} AS lat",
+    f"{parse_number('geolocation_lng')} AS lng",
+    f"{clean_state('geolocation_state')} AS state",
+)
 ORDER_COLUMNS = (
     "order_id",
     "customer_id",
@@ -75,25 +81,22 @@ def _select(columns: Sequence[str], source: str) -> str:
     return f"SELECT {', '.join(columns)} FROM {source}"
 
 
+def _points_sql(samples: str, bounds: Bounds) -> str:
+    inside = f"lat BETWEEN {bounds.south} AND {bounds.north} AND lng BETWEEN {bounds.west} AND {bounds.east}"
+    return f"SELECT * FROM ({_select(POINT_COLUMNS, samples)}) WHERE {inside}"
+
+
 def _centroids_sql(samples: str, bounds: Bounds) -> str:
     # Taking min(state) straight over the samples would make Spark sort the largest table. Summing per
     # prefix and state first is a hash aggregate, and leaves only a few rows per prefix to sort.
     return f"""
-        WITH points AS (
-            SELECT {clean_zip('geolocation_zip_code_prefix')} AS zip_code_prefix,
-                   {clean_state('geolocation_state')} AS state,
-                   {parse_number('geolocation_lat')} AS lat,
-                   {parse_number('geolocation_lng')} AS lng
-            FROM {samples}
-        ), subtotals AS (
+        SELECT zip_code_prefix, sum(lat_sum) / sum(samples) AS lat, sum(lng_sum) / sum(samples) AS lng,
+               min(state) AS state, sum(samples) AS sample_count
+        FROM (
             SELECT zip_code_prefix, state, count(*) AS samples, sum(lat) AS lat_sum, sum(lng) AS lng_sum
-            FROM points
-            WHERE lat BETWEEN {bounds.south} AND {bounds.north} AND lng BETWEEN {bounds.west} AND {bounds.east}
+            FROM ({_points_sql(samples, bounds)})
             GROUP BY zip_code_prefix, state
         )
-        SELECT zip_code_prefix, sum(lat_sum) / sum(samples) AS lat, sum(lng_sum) / sum(samples) AS lng,
-               min(state) AS state, sum(samples) AS sample_count
-        FROM subtotals
         GROUP BY zip_code_prefix
     """
 
@@ -157,6 +160,11 @@ def stg_sellers(raw_sellers: DataFrame) -> DataFrame:
     return raw_sellers.selectExpr(*SELLER_COLUMNS)
 
 
+def points_in_country(raw_geolocation: DataFrame, bounds: Bounds = DEFAULTS.bounds) -> DataFrame:
+    """The typed coordinate samples that lie inside ``bounds``."""
+    return raw_geolocation.sparkSession.sql(_points_sql("{samples}", bounds), samples=raw_geolocation)
+
+
 def stg_geolocation(raw_geolocation: DataFrame, bounds: Bounds = DEFAULTS.bounds) -> DataFrame:
     """One centroid per zip prefix, from the coordinate samples inside ``bounds``. Repeated samples all count."""
     return raw_geolocation.sparkSession.sql(_centroids_sql("{samples}", bounds), samples=raw_geolocation)

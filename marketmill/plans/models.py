@@ -8,6 +8,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketmill.functions.sql import named
 from marketmill.operators import marts, staging, star
 from marketmill.session import concurrently, prepare
 from marketmill.settings import DEFAULTS, Settings
@@ -78,6 +79,10 @@ class Models:
         """A raw table or a model, by name."""
         return self.raw(name) if name in RAW_SCHEMAS else getattr(self, name)
 
+    def together(self, *names: str) -> list[DataFrame]:
+        """Several models at once. Those that need a job to be defined run side by side."""
+        return list(concurrently(self.spark, self.table, names).values())
+
     def store(self, *names: str) -> Models:
         """Compute these models side by side into scratch space, so that their readers share the work."""
         self.stored.update(concurrently(self.spark, lambda name: materialize(self.table(name)), names))
@@ -183,6 +188,13 @@ class Models:
     def category_region_sales(self) -> DataFrame:
         return marts.category_region_sales(self.fact_order_items, self.dim_products, self.stg_customers)
 
+    @_model
+    def category_state_revenue(self) -> DataFrame:
+        """The category mart summed over all months. Stored, because rankings read it by category and by state."""
+        return materialize(
+            self.category_region_sales.groupBy("category", "customer_state").agg(*named(revenue="sum(revenue)"))
+        )
+
     @_model
     def customer_lifetime_value(self) -> DataFrame:
         return marts.customer_lifetime_value(self.fact_orders)

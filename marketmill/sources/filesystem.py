@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +11,8 @@ class Folder:
     """A folder on HDFS, an object store or a local disk, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._as_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         given = self._as_path(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._files.makeQualified(given)
@@ -31,9 +34,46 @@ class Folder:
         """Create an empty file, unless it exists."""
         self._files.createNewFile(self._as_path(self / name))
 
-    def create_for_this_run(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._root):
-            raise FileExistsError(self.uri)
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, which must be new."""
+        stream = self._files.create(self._as_path(self / name), False)
+        try:
+            stream.write(text.encode("utf-8"))
+        finally:
+            stream.close()
+
+    def read_text(self, name: str) -> str:
+        """The contents of a small file."""
+        ((file, size),) = self.data_files(name).items()
+        return self.first_bytes(file, size).decode("utf-8")
+
+    def data_files(self, name: str) -> dict[str, int]:
+        """The size of the file ``name``, or of each data file in the folder ``name``, by full path."""
+        entries = self._files.globStatus(self._as_path(f"{self / name}/[^_.]*")) or self._files.listStatus(
+            self._as_path(self / name)
+        )
+        return {entry.getPath().toString(): entry.getLen() for entry in entries}
+
+    def first_bytes(self, file: str, limit: int) -> bytes:
+        """The start of one of :meth:`data_files`, decompressed if its extension says so."""
+        path = self._as_path(file)
+        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._files.getConf())
+        codec, stream = codecs.getCodec(path), self._files.open(path)
+        try:
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(limit))
+        finally:
+            stream.close()
+
+
+class OwnFolder(Folder):
+    """A folder that this run creates under a new name inside ``parent``. No other kind is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/marketmill-{uuid4().hex}")
         self._files.mkdirs(self._root)
+
+    def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        self._files.delete(self._root, True)

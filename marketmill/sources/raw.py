@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+MAX_BATCH_BYTES = 64 * 2**30
+
 ORDER_TIMES = (
     "order_purchase_timestamp",
     "order_approved_at",
@@ -98,9 +100,19 @@ def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[table]).parquet(raw_path(data_dir, table))
 
 
-def stream_raw(spark: SparkSession, inbox: str, table: str, max_batch_size: str = "64g") -> DataFrame:
+def stream_raw(spark: SparkSession, inbox: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """Stream the rows of a raw table from Parquet files as they appear in ``inbox``.
 
-    A backlog is worked off in batches of about ``max_batch_size``.
+    A backlog is worked off in batches of about ``max_batch_bytes``.
     """
-    return spark.readStream.schema(RAW_SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_size).parquet(inbox)
+    return spark.readStream.schema(RAW_SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes).parquet(inbox)
+
+
+def stream_review_files(spark: SparkSession, inbox: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """Stream the small CSV files that appear in ``inbox`` as rows of ``raw_review_files``, one per file."""
+    files = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes).text(inbox, wholetext=True)
+    return files.selectExpr(
+        "_metadata.file_name",
+        "cast(_metadata.file_modification_time AS timestamp_ntz) AS received_at",
+        "value AS csv_text",
+    )

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterable, Sequence
-from uuid import uuid4
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from marketmill.sources.filesystem import Folder
+from marketmill.sources.filesystem import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -30,20 +30,32 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder on shared storage that lasts until the application ends."""
-    folder = Folder(spark, f"{shared_folder(spark)}/marketmill-{uuid4().hex}")
-    folder.create_for_this_run()
+    folder = OwnFolder(spark, shared_folder(spark))
+    folder.remove_at_exit()
     return folder.uri
 
 
+def _through_storage(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back from shared storage.
 
     This cuts the lineage, and gives the optimizer the true size by which it decides whether to broadcast.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _through_storage(rows, rows.sparkSession, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, read through ``spark`` and kept only for the length of a ``with`` block."""
+    folder = OwnFolder(spark, shared_folder(spark))
+    try:
+        yield _through_storage(rows, spark, folder.uri)
+    finally:
+        folder.remove()
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from marketmill.session import concurrently
 from marketmill.sources.versions import Version, Versions
 
 _CHANGE_COLUMNS = ("_version", "_deleted")
@@ -45,8 +46,11 @@ class StoredTable:
         self._schema = rows.schema
         return self._read_full(folder)
 
-    def merge(self, rows: DataFrame, version: int | None = None, delete_when: str = "false") -> None:
-        """Upsert ``rows``, at most one per key. A row that meets ``delete_when`` removes its key instead."""
+    def merge(self, rows: DataFrame, version: int | None = None, delete_when: str = "false") -> DataFrame:
+        """Upsert ``rows``, at most one per key, and return them as stored.
+
+        A row that meets the SQL condition ``delete_when`` removes its key instead.
+        """
         if version is None:
             version = self.versions.last_begun() + 1
         change = rows.selectExpr("*", f"{version}L AS _version", f"({delete_when}) IS TRUE AS _deleted")
@@ -55,6 +59,7 @@ class StoredTable:
         self._schema = rows.schema
         if len(self.versions.in_force(before=version + 1)) > self.compact_after:
             self.replace(self.read(before=version + 1).hint("rebalance", *self.partition_by), version)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def exists(self, before: int | None = None) -> bool:
         return bool(self.versions.in_force(before))
@@ -91,3 +96,8 @@ class StoredTable:
             return changes
         age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _version DESC) AS _age"
         return changes.selectExpr("*", age).where("_age = 1").drop("_age")
+
+
+def merge_together(changes: Mapping[StoredTable, DataFrame], version: int | None = None) -> None:
+    """Merge into several independent tables at once."""
+    concurrently(next(iter(changes)).spark, lambda table: table.merge(changes[table], version), changes)
