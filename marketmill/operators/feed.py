@@ -53,22 +53,31 @@ def latest_versions(accepted: DataFrame) -> DataFrame:
     return latest.select("latest.*")
 
 
-def merge_decisions(orders: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Each order's current update, with the ``action`` that merging it into ``orders`` calls for.
+def merge_decisions(orders: DataFrame, latest: DataFrame, merged: DataFrame | None = None) -> DataFrame:
+    """Each of the :func:`latest_versions`, with the ``action`` that merging it into ``orders`` calls for.
 
-    An update is ``stale`` when the stored order has passed a milestone since the update was made; the export
-    then knows better than the feed. ``stored_purchased_at`` tells which month an updated order leaves.
+    An update is ``stale`` when the stored order is known as of a later moment: its last milestone, or the
+    ``known_as_of`` that an earlier merge returned for it in ``merged``. That makes the outcome independent of
+    how updates are spread over merges. ``stored_purchased_at`` tells which month an updated order leaves.
     """
     order = f"struct({', '.join(ORDER_NAMES)})"
-    known = orders.selectExpr("order_id", f"{order} AS stored", f"greatest({', '.join(_MILESTONES)}) AS last_milestone")
+    last_milestone = f"struct(greatest({', '.join(_MILESTONES)}) AS changed_at, {2**63 - 1} AS update_id)"
+    known = orders.selectExpr("order_id", f"{order} AS stored", f"{last_milestone} AS exported_as_of")
+    candidates, as_of = latest.join(known, "order_id", "left"), "exported_as_of"
+    if merged is not None:
+        candidates, as_of = candidates.join(merged, "order_id", "left"), "coalesce(known_as_of, exported_as_of)"
     action = f"""
         CASE WHEN stored IS NULL THEN 'inserted'
              WHEN stored = {order} THEN 'unchanged'
-             WHEN changed_at <= last_milestone THEN 'stale'
+             WHEN {RECENCY} <= {as_of} THEN 'stale'
              ELSE 'updated' END
     """
-    candidates = latest_versions(accepted).join(known, "order_id", "left")
-    return candidates.selectExpr(*ORDER_NAMES, f"{action} AS action", "stored.purchased_at AS stored_purchased_at")
+    return candidates.selectExpr(
+        *ORDER_NAMES,
+        f"{action} AS action",
+        f"greatest({RECENCY}, {as_of}) AS known_as_of",
+        "stored.purchased_at AS stored_purchased_at",
+    )
 
 
 def changed_orders(decisions: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,25 +16,50 @@ from marketmill.sources.scratch import literal_rows, materialize
 from marketmill.sources.tables import StoredTable
 
 
-def _decide(orders: DataFrame, updates: DataFrame) -> DataFrame:
-    return materialize(feed.merge_decisions(orders, feed.accepted_updates(feed.with_verdict(updates))))
+class _FeedPosition:
+    """How far each order has followed the feed, so that a straggler in a later merge can't set it back."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = StoredTable(spark, f"{path}/feed_position", key=["order_id"])
+
+    def reset(self) -> None:
+        if self._table.exists():
+            self._table.replace(self._table.read().limit(0))
+
+    @contextmanager
+    def advance(self, orders: DataFrame, updates: DataFrame) -> Iterator[DataFrame]:
+        """Give the merge decisions for raw updates, and move on once the ``with`` block has carried them out."""
+        latest = materialize(feed.latest_versions(feed.accepted_updates(feed.with_verdict(updates))))
+        merged = star.needed_by(latest, self._table.read(), "order_id") if self._table.exists() else None
+        decisions = materialize(feed.merge_decisions(star.needed_by(latest, orders, "order_id"), latest, merged))
+        yield decisions
+        self._table.merge(decisions.select("order_id", "known_as_of"))
 
 
 class StoredOrders:
     """Staged orders that follow the live feed."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, key=["order_id"])
+        self._table = StoredTable(spark, f"{path}/orders", key=["order_id"])
+        self._position = _FeedPosition(spark, path)
+
+    def replace(self, orders: DataFrame) -> None:
+        """Start over from the staged orders of a full export."""
+        self._position.reset()
+        self._table.replace(orders)
 
     def merge_feed(self, updates: DataFrame) -> DataFrame:
         """Insert and update orders from raw updates, all or nothing, and return the ``action`` per order.
 
         Rejected updates are ignored, nothing is deleted, and merging the same updates again changes nothing.
         """
-        decisions = _decide(self.table.read(), updates)
-        self.table.merge(feed.changed_orders(decisions))
+        with self._position.advance(self.read(), updates) as decisions:
+            self._table.merge(feed.changed_orders(decisions))
         return decisions.select("order_id", "action")
 
+    def read(self) -> DataFrame:
+        return self._table.read()
+
 
 class MonthlySales:
     """The order fact, stored by purchase month, and the monthly mart on top of it."""
@@ -41,9 +68,11 @@ class MonthlySales:
         self.spark = spark
         self.fact = StoredTable(spark, f"{path}/fact_orders", key=["order_id"], partition_by=[MONTH])
         self.mart = StoredTable(spark, f"{path}/monthly_sales", key=["month_start"])
+        self._position = _FeedPosition(spark, path)
 
     def replace(self, fact_orders: DataFrame) -> None:
         """Start over from a full order fact."""
+        self._position.reset()
         self.mart.replace(marts.monthly_sales(self.fact.replace(arranged_by_month(fact_orders, ["order_id"]))))
 
     def merge_feed(self, updates: DataFrame, exports: Models) -> list[date | None]:
@@ -53,15 +82,14 @@ class MonthlySales:
         adjusted by a difference, so each touched month is aggregated anew, from its own folder of the fact.
         """
         stored = self.fact.read()
-        decisions = _decide(stored, updates)
-        months = [row.month_start for row in feed.touched_months(decisions).collect()]
-        if not months:
-            return []
-        changed = materialize(with_purchase_month(_order_facts(feed.changed_orders(decisions), exports)))
-        current = stored.where(one_of(MONTH, months)).join(changed, "order_id", "left_anti").unionByName(changed)
-        # The mart goes first: after a stop between the two writes, the next run finds the same changes again.
-        self._replace_months(months, marts.monthly_sales(current))
-        self.fact.merge(changed)
+        with self._position.advance(stored, updates) as decisions:
+            months = [row.month_start for row in feed.touched_months(decisions).collect()]
+            if months:
+                changed = materialize(with_purchase_month(_order_facts(feed.changed_orders(decisions), exports)))
+                unchanged = stored.where(one_of(MONTH, months)).join(changed, "order_id", "left_anti")
+                # The mart goes first: after a stop between the two writes, the next run finds the same changes.
+                self._replace_months(months, marts.monthly_sales(unchanged.unionByName(changed)))
+                self.fact.merge(changed)
         return months
 
     def _replace_months(self, months: list[date | None], fresh: DataFrame) -> None:

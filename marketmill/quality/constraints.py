@@ -22,7 +22,7 @@ class Violation(Enum):
 
     ROW = "rows", "true"
     VALUE = "keys", "true"
-    REPEATED_VALUE = "repeated_keys", "n > 1"
+    REPEATED_VALUE = "repeated_keys", "_rows > 1"
     ORPHAN_ROW = "orphan_rows", "NOT has_parent"
 
     def __init__(self, counted_in: str, offending_keys: str) -> None:
@@ -69,7 +69,7 @@ class Constraint:
         return getattr(counts, self.violation.counted_in)
 
     def violations(self, tables: Tables) -> DataFrame:
-        """One row per failure: an offending row of the table, or an offending value with its row count ``n``."""
+        """One row per failure: an offending row of the table, or an offending value with its count in ``_rows``."""
         rows = tables(self.table).where(self.tally.where)
         key = [rows[identifier(column)] for column in self.tally.key]
         if self.violation is Violation.ROW:
@@ -78,7 +78,7 @@ class Constraint:
             table, column = self.tally.parent
             parents = tables(table).selectExpr(f"{identifier(column)} AS _parent")
             return rows.join(parents, key[0] == parents["_parent"], "left_anti")
-        return rows.groupBy(*key).agg(*named(n="count(*)")).where(self.violation.offending_keys)
+        return rows.groupBy(*key).agg(*named(_rows="count(*)")).where(self.violation.offending_keys)
 
 
 def _is_set(column: str) -> str:
@@ -153,7 +153,7 @@ def check_constraints(tables: Tables, constraints: Sequence[Constraint]) -> list
 def offending_values(tables: Tables, constraints: Sequence[Constraint]) -> DataFrame:
     """The key values that break several key, value or relationship constraints, in one shuffle.
 
-    Columns: ``table_name``, ``column_name``, the value as text in ``key_1``, ``key_2``..., and its row count ``n``.
+    Columns: ``table_name``, ``column_name``, the value as text in ``key_1``, ``key_2``..., and ``_rows``.
     """
 
     def by_tally(expressions: Iterable[str]) -> str:

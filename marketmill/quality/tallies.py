@@ -46,7 +46,7 @@ class Counts:
 
 
 def rows_per_key(tables: Tables, tallies: Sequence[Tally]) -> DataFrame:
-    """One row per tally and key value: ``tally`` (its index), ``key_1``, ``key_2``..., ``n`` and ``has_parent``."""
+    """Per tally and key value: ``tally`` (its index), ``key_1``, ``key_2``..., ``_rows`` and ``has_parent``."""
     key_names = [f"key_{place + 1}" for place in range(max(len(tally.key) for tally in tallies))]
 
     def entry(number: int, where: str, key: Sequence[str], is_parent: bool) -> str:
@@ -67,8 +67,8 @@ def rows_per_key(tables: Tables, tallies: Sequence[Tally]) -> DataFrame:
         .where("entry IS NOT NULL")
         .selectExpr("entry.*")
         .groupBy("tally", *key_names)
-        .agg(*named(n="count_if(NOT is_parent)", has_parent="bool_or(is_parent)"))
-        .where("n > 0")
+        .agg(*named(_rows="count_if(NOT is_parent)", has_parent="bool_or(is_parent)"))
+        .where("_rows > 0")
     )
 
 
@@ -82,11 +82,11 @@ def count_tallies(tables: Tables, tallies: Iterable[Tally]) -> dict[Tally, Count
         .groupBy("tally")
         .agg(
             *named(
-                rows="sum(n)",
+                rows="sum(_rows)",
                 keys="count(*)",
-                repeated_keys="count_if(n > 1)",
-                repeated_rows="sum(if(n > 1, n, 0))",
-                orphan_rows="sum(if(has_parent, 0, n))",
+                repeated_keys="count_if(_rows > 1)",
+                repeated_rows="sum(if(_rows > 1, _rows, 0))",
+                orphan_rows="sum(if(has_parent, 0, _rows))",
             )
         )
     )

@@ -39,9 +39,9 @@ def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the exported orders, merge the feed into them, and return each order with what the merge did to it."""
     models = Models.from_folder(spark, data_dir)
     orders = StoredOrders(spark, scratch_folder(spark))
-    orders.table.replace(models.stg_orders)
+    orders.replace(models.stg_orders)
     actions = orders.merge_feed(models.raw("raw_order_updates"))
-    return orders.table.read().join(actions, "order_id", "left").fillna({"action": "kept"})
+    return orders.read().join(actions, "order_id", "left").fillna({"action": "kept"})
 
 
 def monthly_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from marketmill.functions import csv_text
-from marketmill.functions.sql import identifier, named
+from marketmill.functions.sql import literal, named
 from marketmill.sources.filesystem import Folder
 
 # Files above this size are cut into splits, so that no single task reads one of them whole.
@@ -21,7 +21,7 @@ SPLIT_ABOVE_BYTES = 128 * 2**20
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _HEADER_BYTES = 2**16
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -80,20 +80,19 @@ class CsvTable:
         )
 
     def _split_fields(self, records: DataFrame) -> DataFrame:
-        checked = f"if(size(fields) = {len(self.columns)}, fields, raise_error('Ragged CSV record: ' || record))"
-        values = (
-            f"nullif({csv_text.unquote(f'fields[{place}]')}, '') AS {identifier(column)}"
-            for place, column in enumerate(self.columns)
-        )
+        values = [csv_text.unquote(f"fields[{place}]") for place in range(len(self.columns))]
+        whole = f"if(size(fields) = {len(values)}, fields, raise_error('Ragged CSV record: ' || record))"
+        same_header = f"array({', '.join(values)}) = array({', '.join(map(literal, self.columns))})"
         return (
-            records.selectExpr("record", f"{csv_text.fields('record')} AS fields")
-            .selectExpr(f"{checked} AS fields")
-            .selectExpr(*values)
+            records.selectExpr("*", f"{csv_text.fields('record')} AS fields")
+            .selectExpr("* EXCEPT (fields)", f"{whole} AS fields")
+            .where(f"NOT is_header OR assert_true({same_header}, 'Another CSV header: ' || record) IS NOT NULL")
+            .select(*named(**{name: f"nullif({value}, '')" for name, value in zip(self.columns, values, strict=True)}))
         )
 
 
 def _join_broken_records(lines: DataFrame) -> DataFrame:
-    """Put together the records that span lines, and drop headers and empty lines.
+    """Put together the records that span lines, mark each file's header, and drop empty lines.
 
     Such a record starts at a line with an odd number of quotes and ends at the next one. Counting those lines
     within each split, and adding the count of the file's earlier splits, tells every line where it belongs.
@@ -104,16 +103,16 @@ def _join_broken_records(lines: DataFrame) -> DataFrame:
         .selectExpr("file", "split", "sum(odd_lines) OVER (PARTITION BY file ORDER BY split) - odd_lines AS before")
     )
     in_split = "OVER (PARTITION BY file, split ORDER BY line)"
-    placed = (
-        lines.join(earlier_splits, ["file", "split"])
-        .selectExpr("*", f"before + sum(odd_quotes) {in_split} AS odd_so_far", f"row_number() {in_split} AS place")
-        .where("split > 0 OR place > 1")
+    placed = lines.join(earlier_splits, ["file", "split"]).selectExpr(
+        "*",
+        f"before + sum(odd_quotes) {in_split} AS odd_so_far",
+        f"row_number() {in_split} = 1 AND split = 0 AS is_header",
     )
     is_piece = "(odd_quotes = 1 OR odd_so_far % 2 = 1)"
     joined = (
         placed.where(is_piece)
-        .groupBy("file", *named(record_number="(odd_so_far + 1) div 2"))
+        .groupBy("file", "is_header", *named(record_number="(odd_so_far + 1) div 2"))
         .agg(*named(text=r"array_join(sort_array(collect_list(struct(split, line, text))).text, '\n')"))
     )
-    records = placed.where(f"NOT {is_piece}").select("text").union(joined.select("text"))
-    return records.selectExpr(r"regexp_replace(text, r'\r\z', '') AS record").where("record <> ''")
+    records = placed.where(f"NOT {is_piece}").select("is_header", "text").union(joined.select("is_header", "text"))
+    return records.selectExpr("is_header", r"regexp_replace(text, r'\r\z', '') AS record").where("record <> ''")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -36,16 +37,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file, which must be new."""
-        stream = self._files.create(self._as_path(self / name), False)
-        try:
+        with closing(self._files.create(self._as_path(self / name), False)) as stream:
             stream.write(text.encode("utf-8"))
-        finally:
-            stream.close()
 
     def read_text(self, name: str) -> str:
         """The contents of a small file."""
-        ((file, size),) = self.data_files(name).items()
-        return self.first_bytes(file, size).decode("utf-8")
+        with closing(self._files.open(self._as_path(self / name))) as stream:
+            return bytes(stream.readAllBytes()).decode("utf-8")
 
     def data_files(self, name: str) -> dict[str, int]:
         """The size of the file ``name``, or of each data file in the folder ``name``, by full path."""
@@ -58,11 +56,9 @@ class Folder:
         """The start of one of :meth:`data_files`, decompressed if its extension says so."""
         path = self._as_path(file)
         codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._files.getConf())
-        codec, stream = codecs.getCodec(path), self._files.open(path)
-        try:
+        codec = codecs.getCodec(path)
+        with closing(self._files.open(path)) as stream:
             return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(limit))
-        finally:
-            stream.close()
 
 
 class OwnFolder(Folder):

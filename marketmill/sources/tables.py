@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from marketmill.session import concurrently
+from marketmill.sources.filesystem import Folder
 from marketmill.sources.versions import Version, Versions
 
-_CHANGE_COLUMNS = ("_version", "_deleted")
+_SCHEMA = "_schema.json"
 
 
 class StoredTable:
@@ -37,14 +39,13 @@ class StoredTable:
         self.key = list(key)
         self.partition_by = list(partition_by)
         self.compact_after = compact_after
-        self._schema: StructType | None = None
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         with self.versions.publish(version) as folder:
             rows.write.parquet(folder, partitionBy=self.partition_by or None)
-        self._schema = rows.schema
-        return self._read_full(folder)
+            Folder(self.spark, folder).write_text(_SCHEMA, rows.schema.json())
+        return self._read_full(folder, rows.schema)
 
     def merge(self, rows: DataFrame, version: int | None = None, delete_when: str = "false") -> DataFrame:
         """Upsert ``rows``, at most one per key, and return them as stored.
@@ -56,7 +57,7 @@ class StoredTable:
         change = rows.selectExpr("*", f"{version}L AS _version", f"({delete_when}) IS TRUE AS _deleted")
         with self.versions.publish(version, full=False) as folder:
             change.write.parquet(folder)
-        self._schema = rows.schema
+            Folder(self.spark, folder).write_text(_SCHEMA, rows.schema.json())
         if len(self.versions.in_force(before=version + 1)) > self.compact_after:
             self.replace(self.read(before=version + 1).hint("rebalance", *self.partition_by), version)
         return self.spark.read.schema(rows.schema).parquet(folder)
@@ -64,35 +65,35 @@ class StoredTable:
     def exists(self, before: int | None = None) -> bool:
         return bool(self.versions.in_force(before))
 
+    def schema(self, version: Version) -> StructType:
+        """The columns as written. Spark would need a job to infer them, and guesses the type of a partition."""
+        return StructType.fromJson(json.loads(Folder(self.spark, version.path).read_text(_SCHEMA))).toNullable()
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a given version."""
         versions = self.versions.in_force(before)
         if not versions:
             raise FileNotFoundError(f"No finished table under {self.versions.path}")
+        schema = self.schema(versions[0])
         if versions[0].is_full:
-            return self._read_full(versions[0].path)
-        changes = self._read_changes([version for version in versions if not version.is_full])
-        changed = changes.where("NOT _deleted").drop(*_CHANGE_COLUMNS)
+            return self._read_full(versions[0].path, schema)
+        changes = self._read_changes([version.path for version in versions if not version.is_full], schema)
+        changed = changes.where("NOT _deleted").drop("_version", "_deleted")
         if not versions[-1].is_full:
             return changed
-        self._schema = changed.schema
-        kept = self._read_full(versions[-1].path)
+        kept = self._read_full(versions[-1].path, schema)
         if self.key:
             kept = kept.join(changes, [kept[column].eqNullSafe(changes[column]) for column in self.key], "left_anti")
-        return kept.unionByName(changed)
-
-    def _read_full(self, folder: str) -> DataFrame:
-        if self._schema is None:
-            return self.spark.read.parquet(folder)
-        rows = self.spark.read.schema(self._schema).parquet(folder)
-        return rows.select(*self._schema.names) if self.partition_by else rows
-
-    def _read_changes(self, versions: Sequence[Version]) -> DataFrame:
-        reader = self.spark.read
-        if self._schema is not None:
-            reader = reader.schema(StructType(list(self._schema)).add("_version", "long").add("_deleted", "boolean"))
-        changes = reader.parquet(*(version.path for version in versions))
-        if not self.key or len(versions) == 1:
+        return kept.union(changed)
+
+    def _read_full(self, folder: str, schema: StructType) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(folder)
+        return rows.select(*schema.names) if self.partition_by else rows
+
+    def _read_changes(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        with_marks = StructType(list(schema)).add("_version", "long").add("_deleted", "boolean")
+        changes = self.spark.read.schema(with_marks).parquet(*folders)
+        if not self.key or len(folders) == 1:
             return changes
         age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _version DESC) AS _age"
         return changes.selectExpr("*", age).where("_age = 1").drop("_age")

@@ -1,7 +1,7 @@
 """Publish by writing a new numbered folder, never by overwriting.
 
-A folder counts once it holds the ``_SUCCESS`` file that Spark leaves after a complete write. A job that stops
-midway therefore leaves the previous version in force, and readers of that version are never disturbed.
+A folder counts once it holds a ``_FINISHED`` file, which is written last. A job that stops midway therefore
+leaves the previous version in force, and readers of that version are never disturbed.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 from marketmill.sources.filesystem import Folder
 
-FINISHED = "_SUCCESS"
+FINISHED = "_FINISHED"
 
 _FOLDER_NAME = re.compile(r"v(\d{10})-(full|change)-[0-9a-f]{8}")
 

@@ -89,7 +89,7 @@ class Layer:
         versions = stored.versions.in_force(before=number + 1)
         if not versions:
             return
-        location, schema = literal(versions[0].path), stored.read(before=number + 1).schema
+        location, schema = literal(versions[0].path), stored.schema(versions[0])
         if self.spark.catalog.tableExists(table):
             if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
                 raise ValueError(f"{table} exists and doesn't belong to this warehouse; choose another prefix")

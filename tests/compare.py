@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 
+from marketmill.queries import definitions
 from marketmill.sources.raw import RAW_SCHEMAS, raw_path
 
 SPARK_TYPES = {
@@ -32,6 +33,11 @@ def duck(data_dir):
     return connection
 
 
+def fetch(data_dir, statement):
+    """The rows of a DuckDB statement, which may select from any SQL definition by name."""
+    return duck(data_dir).sql(definitions.over_raw_tables(statement)).fetchall()
+
+
 def _comparable(rows):
     plain = [tuple(float(value) if isinstance(value, Decimal) else value for value in row) for row in rows]
 

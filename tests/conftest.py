@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from marketmill.session import get_session
+from marketmill.sources.warehouse import scratch_warehouse
+from tests.rows import awkward_market, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +33,14 @@ def data_root():
 @pytest.fixture(scope="session")
 def data_dir(data_root):
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_market())
+
+
+@pytest.fixture
+def warehouse(spark):
+    with scratch_warehouse(spark) as empty:
+        yield empty
