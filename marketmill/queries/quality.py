@@ -105,7 +105,7 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
         "column_name",
         "key_1 AS value",
         "if(key_1 IS NULL, 'missing', 'orphan') AS problem",
-        "n AS row_count",
+        "_rows AS row_count",
     )
 
 
