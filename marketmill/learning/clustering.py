@@ -72,9 +72,11 @@ def regional_hubs(orders: DataFrame, customers: DataFrame, centroids: DataFrame,
     """Place ``hubs`` so that live orders are near one, and assign each zip prefix with orders to its nearest."""
     demand = materialize(
         orders.where(LIVE)
+        .groupBy("customer_id")
+        .agg(*named(orders="count(*)"))
         .join(customers, "customer_id")
         .groupBy("zip_code_prefix")
-        .agg(*named(weight="count(*)"))
+        .agg(*named(weight="sum(orders)"))
         .join(centroids.select("zip_code_prefix", "lat", "lng"), "zip_code_prefix")
     )
     axes = ["lat", "lng"]

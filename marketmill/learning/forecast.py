@@ -64,11 +64,14 @@ def category_demand_forecast(lines: DataFrame, products: DataFrame, first_week:
 
     Only earlier lines shape ``forecast_units``. Later ones, if there are any yet, appear as ``actual_units``.
     """
-    weekly = materialize(
-        with_category(lines.where(f"{LIVE} AND purchase_date IS NOT NULL"), products, "inner")
-        .groupBy("category", *named(week=f"int(floor(datediff(purchase_date, {literal(first_week)}) / 7))"))
+    sold = (
+        lines.where(f"{LIVE} AND purchase_date IS NOT NULL")
+        .groupBy("product_id", *named(week=f"int(floor(datediff(purchase_date, {literal(first_week)}) / 7))"))
         .agg(*named(units="count(*)"))
     )
+    weekly = materialize(
+        with_category(sold, products, "inner").groupBy("category", "week").agg(*named(units="sum(units)"))
+    )
     trials = _trials(weekly.where("week < 0"), horizon)
     best = (
         trials.groupBy("decay", "trust")

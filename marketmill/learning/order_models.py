@@ -10,10 +10,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 
 from marketmill.functions.geo import great_circle_km
@@ -147,17 +145,20 @@ class OrderModel:
 
 
 class RiskModel:
-    """The probability of a yes-or-no outcome, by logistic regression."""
+    """The probability of a yes-or-no outcome, by logistic regression.
+
+    With so few inputs, reweighted least squares needs a handful of passes where gradient methods need a hundred.
+    """
 
     def __init__(self, history: DataFrame, outcome: str, inputs: Inputs) -> None:
-        learner = LogisticRegression(regParam=PENALTY, standardization=False, tol=1e-4)
+        learner = GeneralizedLinearRegression(family="binomial", regParam=PENALTY, tol=0.01)
         self._model = OrderModel.fit(history, outcome, inputs, learner)
 
     def score(self, orders: DataFrame, column: str) -> DataFrame:
         """Add the probability as ``column``. It is never quite 0 or 1."""
-        scored = self._model.transform(orders).withColumn("chances", vector_to_array("probability"))
         margin = literal(PROBABILITY_MARGIN)
-        return scored.selectExpr(*orders.columns, f"least(greatest(chances[1], {margin}), 1 - {margin}) AS {column}")
+        probability = f"least(greatest(prediction, {margin}), 1 - {margin})"
+        return self._model.transform(orders).selectExpr(*orders.columns, f"{probability} AS {column}")
 
 
 def fit_late_delivery_risk(history: DataFrame) -> RiskModel:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -146,47 +147,44 @@ def _rows(source: DataFrame, *figures: str) -> DataFrame:
     return source.selectExpr(f"array({', '.join(figures)}) AS figures").selectExpr("inline(figures)")
 
 
-def sales_kpis(
-    monthly: DataFrame,
-    top_products: DataFrame,
-    category_sales: DataFrame,
-    people: DataFrame,
-    gold_categories: DataFrame,
-    scorecards: DataFrame,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """KPI rows on timing, products, regions, segments and sellers."""
-    window = settings.window
-    persistence = sales.top_product_persistence(top_products, monthly, window, settings.core_months)
-    segments = customers.segment_summary(people).selectExpr(
-        "*", "row_number() OVER (ORDER BY revenue DESC, customer_segment) AS place"
+def _stacked(*parts: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, parts)
+
+
+def timing_kpis(monthly: DataFrame, window: MonthWindow = DEFAULTS.window) -> DataFrame:
+    """When demand peaks, and what each year brought."""
+    years = (
+        _figure(kpi, f"coalesce(sum(revenue) FILTER (WHERE year = {year}), 0)")
+        for kpi, year in _year_totals(window).items()
     )
-    parts = [
-        _rows(
-            sales.peak_month(monthly, window),
-            _month_figure("peak_month"),
-            _figure("peak_month_revenue", "max(total_revenue)"),
-        ),
-        _rows(
-            sales.revenue_by_year(monthly, window),
-            *(
-                _figure(kpi, f"coalesce(sum(revenue) FILTER (WHERE year = {year}), 0)")
-                for kpi, year in _year_totals(window).items()
-            ),
-        ),
-        _rows(
-            sales.seasonality(monthly, window),
-            _figure("strongest_month_of_year", "min_by(month_of_year, strength_rank)"),
-        ),
+    strongest = _figure("strongest_month_of_year", "min_by(month_of_year, strength_rank)")
+    peak = _month_figure("peak_month"), _figure("peak_month_revenue", "max(total_revenue)")
+    return _stacked(
+        _rows(sales.peak_month(monthly, window), *peak),
+        _rows(sales.revenue_by_year(monthly, window), *years),
+        _rows(sales.seasonality(monthly, window), strongest),
+    )
+
+
+def product_kpis(top_products: DataFrame, monthly: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """How stable the monthly top lists are, and which categories fill them."""
+    persistence = sales.top_product_persistence(top_products, monthly, settings.window, settings.core_months)
+    return _stacked(
         _rows(
             sales.top_product_core(persistence),
             _figure("products_ever_in_top50", "listed_products"),
             _figure("products_in_top50_6plus_months", "core_products"),
         ),
         _rows(
-            sales.top_list_category_revenue(sales.in_window(top_products, window), LISTED),
+            sales.top_list_category_revenue(sales.in_window(top_products, settings.window), LISTED),
             _figure("top50_categories", "revenue", "category", "revenue_rank"),
         ),
+    )
+
+
+def region_kpis(category_sales: DataFrame) -> DataFrame:
+    """The leading categories and states."""
+    return _stacked(
         _rows(
             sales.category_revenue_ranking(category_sales, LISTED),
             _figure("top_categories_overall", "revenue", "category", "revenue_rank"),
@@ -195,37 +193,42 @@ def sales_kpis(
             sales.state_revenue_share(category_sales, LISTED),
             _figure("top_states_revenue_share", "share", "customer_state", "revenue_rank"),
         ),
-        _rows(
-            segments,
-            *(_figure("segments", figure, f"customer_segment || '.{figure}'", "place") for figure in SEGMENT_FIGURES),
-        ),
+    )
+
+
+def segment_kpis(people: DataFrame) -> DataFrame:
+    """What each segment is worth, how many people return, and where the gold segment lives."""
+    segments = customers.segment_summary(people).selectExpr(
+        "*", "row_number() OVER (ORDER BY revenue DESC, customer_segment) AS place"
+    )
+    figures = (_figure("segments", figure, f"customer_segment || '.{figure}'", "place") for figure in SEGMENT_FIGURES)
+    gold = _figure("gold_customers", "customers"), _figure("gold_revenue_share", "revenue_share")
+    gold_states = _figure("gold_top_states", "share", "state", "state_rank")
+    return _stacked(
+        _rows(segments, *figures),
         _rows(customers.repeat_customer_rate(people), _figure("repeat_customer_rate", "repeat_rate")),
-        _rows(
-            customers.segment_contribution(people),
-            _figure("gold_customers", "customers"),
-            _figure("gold_revenue_share", "revenue_share"),
-        ),
-        _rows(
-            customers.segment_state_mix(people, k=LISTED), _figure("gold_top_states", "share", "state", "state_rank")
-        ),
-        _rows(
-            gold_categories.where(f"category_rank <= {LISTED}"),
-            _figure("gold_top_categories", "revenue", "category", "category_rank"),
-        ),
-        _rows(
-            sales.seller_pareto(scorecards, settings.head_share),
-            _figure("sellers_for_80pct_revenue", "count_if(in_head)"),
-            _figure("seller_count", "count(*)"),
-        ),
-    ]
-    return reduce(DataFrame.union, parts)
+        _rows(customers.segment_contribution(people), *gold),
+        _rows(customers.segment_state_mix(people, k=LISTED), gold_states),
+    )
+
+
+def gold_category_kpis(gold_categories: DataFrame) -> DataFrame:
+    """The head of the gold segment's ranked categories."""
+    leading = gold_categories.where(f"category_rank <= {LISTED}")
+    return _rows(leading, _figure("gold_top_categories", "revenue", "category", "category_rank"))
+
+
+def seller_kpis(scorecards: DataFrame, head_share: Decimal = DEFAULTS.head_share) -> DataFrame:
+    """How many sellers there are, and how few of them make most of the revenue."""
+    counts = _figure("sellers_for_80pct_revenue", "count_if(in_head)"), _figure("seller_count", "count(*)")
+    return _rows(sales.seller_pareto(scorecards, head_share), *counts)
 
 
 def delivery_kpis(
     orders: DataFrame, states: DataFrame, monthly: DataFrame, window: MonthWindow = DEFAULTS.window
 ) -> DataFrame:
     """KPI rows on speed, lateness, legs and reviews."""
-    parts = [
+    return _stacked(
         _rows(
             delivery.national_delivery(orders),
             _figure("national_avg_delivery_days", "avg_delivery_days"),
@@ -259,5 +262,4 @@ def delivery_kpis(
             _month_figure("worst_late_month"),
             _figure("worst_late_month_rate", "max(late_delivery_rate)"),
         ),
-    ]
-    return reduce(DataFrame.union, parts)
+    )

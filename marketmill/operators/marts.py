@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from marketmill.functions.money import cents, mean_amount
 from marketmill.functions.orders import ARRIVED, DELIVERED, LATE_RATE, LIVE, PURCHASE_MONTH
 from marketmill.functions.sql import named
-from marketmill.operators.ranking import with_tiles
+from marketmill.operators.joins import splittable
 from marketmill.operators.star import with_buyer, with_category
+from marketmill.operators.tiles import with_tiles
 from marketmill.settings import DEFAULTS
 from marketmill.sources.scratch import materialize
 
@@ -134,7 +135,7 @@ def seller_performance(lines: DataFrame, orders: DataFrame, sellers: DataFrame)
         f"if({DELIVERED}, review_score, NULL) AS score",
     )
     scorecards = (
-        lines.join(outcomes, "order_id")
+        lines.join(splittable(outcomes, "order_id"), "order_id")
         .groupBy("seller_id")
         .agg(
             *named(

@@ -1,22 +1,16 @@
-"""Ranks, running totals and quantile groups over a whole table, without sending it through one task.
-
-A window with no partition is computed by a single task. Here the table is instead cut into consecutive
-*runs* by a range shuffle. Each run is ranked on its own, and only one row per run is needed to place it.
-"""
+"""Top lists and running totals over a whole table, without sending it through one task."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmill.functions.money import ratio
 from marketmill.functions.sql import named
 from marketmill.sources.scratch import materialize
 
-_SORT_KEY_TYPE = "struct<no_value: boolean, value: bigint, no_id: boolean, id: string>"
-
 
 def top_k(rows: DataFrame, order: Sequence[Column], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows, numbered from 1 in column ``rank``. Each task passes on only its own best ``k``."""
@@ -39,17 +33,15 @@ def leaders(rows: DataFrame, label: str, amount: str, k: int, rank: str) -> Data
     return head.selectExpr(label, f"_place - 1 AS {rank}", amount, f"{share} AS share").where(f"{rank} > 0")
 
 
-def _in_runs(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    # Range bounds are sampled anew by every job, so the runs are stored to make all later jobs agree on them.
-    return materialize(rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _run"))
-
-
 def with_running_total(rows: DataFrame, order: Sequence[Column], amount: str, rank: str) -> DataFrame:
     """Add each row's position as ``rank``, and the ``running_total`` and ``grand_total`` of a non-null ``amount``.
 
-    ``order`` must leave no ties.
+    A window with no partition would be computed by a single task. Instead a range shuffle cuts the table into
+    consecutive *runs*; each is summed on its own, and one row per run is enough to place it. ``order`` must
+    leave no ties.
     """
-    runs = _in_runs(rows, order)
+    # Range bounds are sampled anew by every job, so the runs are stored to make all later jobs agree on them.
+    runs = materialize(rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _run"))
     offsets = (
         runs.groupBy("_run")
         .agg(*named(size="count(*)", subtotal=f"sum({amount})"))
@@ -69,56 +61,3 @@ def with_running_total(rows: DataFrame, order: Sequence[Column], amount: str, ra
             *rows.columns, f"_rows_before + _row AS {rank}", "_total_before + _total AS running_total", "grand_total"
         )
     )
-
-
-def tile_starts(rows: int, tiles: int) -> list[int]:
-    """How many rows precede each non-empty tile after the first, when the larger tiles come first."""
-    size, larger = divmod(rows, tiles)
-    return [start for tile in range(1, tiles) if (start := tile * size + min(tile, larger)) < rows]
-
-
-def _locate_tile_starts(run_sizes: Mapping[int, int], tiles: int) -> Iterator[tuple[int, int]]:
-    """The run, and the row number in it, at which each tile after the first starts."""
-    starts, passed = tile_starts(sum(run_sizes.values()), tiles), 0
-    for run, size in sorted(run_sizes.items()):
-        yield from ((run, start - passed + 1) for start in starts if passed <= start < passed + size)
-        passed += size
-
-
-def _first_keys_of_tiles(rows: DataFrame, sort_keys: Sequence[str], tiles: int) -> list[Row]:
-    """For each ordering, the sort keys at which a new tile starts. Only the runs that hold one get sorted."""
-    runs = _in_runs(rows.selectExpr(f"posexplode(array({', '.join(sort_keys)})) AS (ordering, key)"), ["ordering", "key"])
-    sizes: dict[int, dict[int, int]] = {}
-    for ordering, run, size in runs.groupBy("ordering", "_run").count().collect():
-        sizes.setdefault(ordering, {})[run] = size
-    places = [
-        (f"ordering = {ordering} AND _run = {run}", row)
-        for ordering, run_sizes in sizes.items()
-        for run, row in _locate_tile_starts(run_sizes, tiles)
-    ]
-    if not places:
-        return []
-    return (
-        runs.where(" OR ".join(run for run, _ in places))
-        .selectExpr("*", "row_number() OVER (PARTITION BY ordering, _run ORDER BY key) AS _row")
-        .where(" OR ".join(f"{run} AND _row = {row}" for run, row in places))
-        .collect()
-    )
-
-
-def with_tiles(rows: DataFrame, scores: Mapping[str, str], id_column: str, tiles: int) -> DataFrame:
-    """Add a column per entry of ``scores``, equal to ``ntile(tiles)`` over its whole-number expression.
-
-    Values ascend, ties go by the unique text in ``id_column``, and nulls come last. The id is part of the
-    range key, so a value shared by most rows is still spread over many runs. All scores share one narrow
-    shuffle, and the rows are then scored in place by comparison. ``rows`` is read several times: store it first.
-    """
-    keys = [
-        f"cast(struct({value} IS NULL, {value}, {id_column} IS NULL, {id_column}) AS {_SORT_KEY_TYPE})"
-        for value in scores.values()
-    ]
-    tile = [F.lit(1) for _ in keys]
-    for start in _first_keys_of_tiles(rows, keys, tiles):
-        first_key = F.struct(*map(F.lit, start.key)).cast(_SORT_KEY_TYPE)
-        tile[start.ordering] += (F.expr(keys[start.ordering]) >= first_key).cast("int")
-    return rows.withColumns(dict(zip(scores, tile, strict=True)))

@@ -120,14 +120,6 @@ def order_payment_rollup(payments: DataFrame) -> DataFrame:
     )
 
 
-def needed_by(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The part of a large ``table`` that a few stored ``rows`` refer to.
-
-    While ``rows`` is small enough for Spark to broadcast, the table is only scanned and never shuffled.
-    """
-    return table.join(rows, key, "left_semi")
-
-
 def with_buyer(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the person and the state behind each row's ``customer_id``; null for an unknown buyer."""
     buyers = customers.selectExpr("customer_id", "customer_unique_id", "state AS customer_state")

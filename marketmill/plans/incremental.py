@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.functions.sql import one_of
 from marketmill.operators import feed, history, marts, star
+from marketmill.operators.joins import needed_by
 from marketmill.plans.layout import MONTH, arranged_by_month, with_purchase_month
 from marketmill.plans.models import Models
 from marketmill.sources.scratch import literal_rows, materialize
@@ -30,8 +31,8 @@ class _FeedPosition:
     def advance(self, orders: DataFrame, updates: DataFrame) -> Iterator[DataFrame]:
         """Give the merge decisions for raw updates, and move on once the ``with`` block has carried them out."""
         latest = materialize(feed.latest_versions(feed.accepted_updates(feed.with_verdict(updates))))
-        merged = star.needed_by(latest, self._table.read(), "order_id") if self._table.exists() else None
-        decisions = materialize(feed.merge_decisions(star.needed_by(latest, orders, "order_id"), latest, merged))
+        merged = needed_by(latest, self._table.read(), "order_id") if self._table.exists() else None
+        decisions = materialize(feed.merge_decisions(needed_by(latest, orders, "order_id"), latest, merged))
         yield decisions
         self._table.merge(decisions.select("order_id", "known_as_of"))
 
@@ -103,10 +104,10 @@ class MonthlySales:
 def _order_facts(orders: DataFrame, exports: Models) -> DataFrame:
     """The fact rows of a few orders. The exports are cut down to them before anything is aggregated."""
     lines, payments, reviews = (
-        star.needed_by(orders, rows, "order_id")
+        needed_by(orders, rows, "order_id")
         for rows in (exports.stg_order_items, exports.stg_order_payments, exports.review_scores)
     )
-    customers = star.needed_by(orders, exports.stg_customers, "customer_id")
+    customers = needed_by(orders, exports.stg_customers, "customer_id")
     return star.fact_orders(orders, customers, lines, payments, reviews)
 
 

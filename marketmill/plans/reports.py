@@ -53,73 +53,94 @@ _COLUMN_TYPES = {
 }
 
 
+# A part of a report gives the tables to publish, and KPI rows under the name of the document.
+Part = Callable[[Models], dict[str, DataFrame]]
+
+
 def _rounded(rows: DataFrame, places: int) -> DataFrame:
-    return rows.selectExpr(*(f"round({name}, {places}) AS {name}" if kind == "double" else name for name, kind in rows.dtypes))
+    rounded = {name: f"round({name}, {places})" if kind == "double" else name for name, kind in rows.dtypes}
+    return rows.select(*named(**rounded))
+
+
+def _timing(models: Models) -> dict[str, DataFrame]:
+    monthly, window = models.monthly_sales, models.settings.window
+    return {
+        "monthly_sales": sales.in_window(monthly, window).orderBy("month_start"),
+        KPI_DOCUMENT: kpis.timing_kpis(monthly, window),
+    }
 
 
-def _write_section(
-    spark: SparkSession, folder: str, tables: Mapping[str, Callable[[], DataFrame]], figures: Callable[[], DataFrame]
-) -> DataFrame:
-    """Write a section's tables while its KPI rows are computed, and return those."""
+def _products(models: Models) -> dict[str, DataFrame]:
+    listed = sales.top_products_in_window(models.top_products_monthly, models.settings.window)
+    return {
+        "top50_products_by_month": listed.orderBy("month_start", "revenue_rank"),
+        KPI_DOCUMENT: kpis.product_kpis(listed, models.monthly_sales, models.settings),
+    }
 
-    def produce(name: str) -> DataFrame | None:
-        return pin(figures()) if name == KPI_DOCUMENT else write_csv(tables[name](), f"{folder}/{name}.csv")
 
-    return concurrently(spark, produce, [KPI_DOCUMENT, *tables])[KPI_DOCUMENT]
+def _regions(models: Models) -> dict[str, DataFrame]:
+    mart = models.category_region_sales
+    states = sales.leading_states(mart, kpis.LISTED)
+    return {
+        "category_by_state_revenue": sales.category_state_matrix(sales.category_state_cells(mart, states), states),
+        KPI_DOCUMENT: kpis.region_kpis(mart),
+    }
 
 
-def _write_sales(models: Models, folder: str) -> DataFrame:
-    window = models.settings.window
-    monthly, top_products, people = models.monthly_sales, models.top_products_monthly, models.customer_metrics
-    category_sales, scorecards = models.category_region_sales, models.seller_performance
-    gold_categories = pin(
-        customers.segment_top_categories(people, models.fact_order_items, models.stg_customers, models.dim_products)
-    )
+def _segments(models: Models) -> dict[str, DataFrame]:
+    summary = customers.segment_summary(models.customer_segments).drop("repeat_customers")
+    return {
+        "customer_segments": _rounded(summary.orderBy(*largest_first("revenue", "customer_segment")), 3),
+        KPI_DOCUMENT: kpis.segment_kpis(models.customer_segments),
+    }
 
-    def matrix() -> DataFrame:
-        states = sales.leading_states(category_sales, kpis.LISTED)
-        return sales.category_state_matrix(sales.category_state_cells(category_sales, states), states)
 
-    def segments() -> DataFrame:
-        summary = customers.segment_summary(people).drop("repeat_customers")
-        return _rounded(summary.orderBy(*largest_first("revenue", "customer_segment")), 3)
+def _gold_categories(models: Models) -> dict[str, DataFrame]:
+    star = models.fact_order_items, models.stg_customers, models.dim_products
+    ranked = pin(customers.segment_top_categories(models.customer_segments, *star))
+    return {
+        "gold_customer_categories": ranked.orderBy("category_rank").select("category", "revenue"),
+        KPI_DOCUMENT: kpis.gold_category_kpis(ranked),
+    }
+
 
-    tables = {
-        "monthly_sales": lambda: sales.in_window(monthly, window).orderBy("month_start"),
-        "top50_products_by_month": lambda: sales.in_window(top_products, window).orderBy("month_start", "revenue_rank"),
-        "category_by_state_revenue": matrix,
-        "customer_segments": segments,
-        "gold_customer_categories": lambda: gold_categories.orderBy("category_rank").select("category", "revenue"),
-        "top50_sellers": lambda: sales.top_sellers(scorecards).orderBy("seller_rank").drop("seller_rank"),
+def _sellers(models: Models) -> dict[str, DataFrame]:
+    return {
+        "top50_sellers": sales.top_sellers(models.seller_performance).orderBy("seller_rank").drop("seller_rank"),
+        KPI_DOCUMENT: kpis.seller_kpis(models.seller_performance, models.settings.head_share),
     }
-    return _write_section(
-        models.spark,
-        folder,
-        tables,
-        lambda: kpis.sales_kpis(
-            monthly, top_products, category_sales, people, gold_categories, scorecards, models.settings
-        ),
-    )
 
 
-def _write_delivery(models: Models, folder: str) -> DataFrame:
+def _delivery(models: Models) -> dict[str, DataFrame]:
     states = models.delivery_performance_by_state
-    slowest_first = states.orderBy(*largest_first("avg_delivery_days", "customer_state"))
-    return _write_section(
-        models.spark,
-        folder,
-        {"delivery_by_state": lambda: _rounded(slowest_first, 3)},
-        lambda: kpis.delivery_kpis(models.order_measures, states, models.monthly_totals, models.settings.window),
-    )
+    return {
+        "delivery_by_state": _rounded(states.orderBy(*largest_first("avg_delivery_days", "customer_state")), 3),
+        KPI_DOCUMENT: kpis.delivery_kpis(models.order_measures, states, models.monthly_totals, models.settings.window),
+    }
+
 
+SECTIONS: dict[str, Sequence[Part]] = {
+    SALES: (_timing, _products, _regions, _segments, _gold_categories, _sellers),
+    DELIVERY: (_delivery,),
+}
 
-def publish_reports(models: Models, target: str, sections: Sequence[str] = (SALES, DELIVERY)) -> DataFrame:
+
+def publish_reports(models: Models, target: str, sections: Sequence[str] = tuple(SECTIONS)) -> DataFrame:
     """Write a new edition under ``target`` from stored facts and marts, and return its KPI rows, unrounded."""
-    writers = {SALES: _write_sales, DELIVERY: _write_delivery}
-    with Versions(models.spark, target).publish() as folder:
-        figures = concurrently(models.spark, lambda section: writers[section](models, folder), sections)
-        rows = reduce(DataFrame.union, figures.values())
-        document = kpis.kpi_document(rows.coalesce(1), sections, models.settings.window)
+    spark = models.spark
+
+    def write(part: Part) -> DataFrame:
+        outputs = part(models)
+
+        def produce(name: str) -> DataFrame | None:
+            return pin(outputs[name]) if name == KPI_DOCUMENT else write_csv(outputs[name], f"{folder}/{name}.csv")
+
+        return concurrently(spark, produce, outputs)[KPI_DOCUMENT]
+
+    with Versions(spark, target).publish() as folder:
+        figures = concurrently(spark, write, [part for section in sections for part in SECTIONS[section]])
+        rows = reduce(DataFrame.union, figures.values()).coalesce(1)
+        document = kpis.kpi_document(rows, sections, models.settings.window)
         document.write.json(f"{folder}/{KPI_DOCUMENT}", ignoreNullFields=False)
     log.info("published reports in %s", folder)
     return rows
@@ -178,7 +199,7 @@ def publish_findings(edition: Edition, target: str) -> DataFrame:
     """Write the management findings of an edition as CSV under ``target``, and return them."""
     findings = pin(dashboard.management_findings(edition.kpis(), edition.settings.currency))
     with Versions(edition.spark, target).publish() as folder:
-        write_csv(findings.select("theme", "finding", "evidence", "implication").coalesce(1), f"{folder}/findings.csv")
+        write_csv(findings.select("theme", "finding", "evidence", "implication"), f"{folder}/findings.csv")
     return findings
 
 
@@ -203,7 +224,7 @@ def publish_category_state_tables(category_sales: DataFrame, target: str, states
     """Write the leading categories by the leading states as two wide CSV tables, and return their cells."""
     spark = category_sales.sparkSession
     names = sales.leading_states(category_sales, states)
-    cells = pin(sales.category_state_cells(category_sales, names)).coalesce(1)
+    cells = pin(sales.category_state_cells(category_sales, names))
     wide = {"matrix": sales.category_state_matrix(cells, names), "crosstab": sales.category_state_crosstab(cells, names)}
     with Versions(spark, target).publish() as folder:
         concurrently(spark, lambda name: write_csv(wide[name], f"{folder}/{name}.csv"), wide)

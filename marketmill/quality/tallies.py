@@ -61,11 +61,15 @@ def rows_per_key(tables: Tables, tallies: Sequence[Tally]) -> DataFrame:
         if tally.parent:
             table, column = tally.parent
             entries[table].append(entry(number, f"{identifier(column)} IS NOT NULL", [column], is_parent=True))
-    scans = [tables(table).selectExpr(f"explode(array({', '.join(own)})) AS entry") for table, own in entries.items()]
-    return (
-        reduce(DataFrame.union, scans)
+    scans = [
+        tables(table)
+        .selectExpr(f"explode(array({', '.join(own)})) AS entry")
         .where("entry IS NOT NULL")
         .selectExpr("entry.*")
+        for table, own in entries.items()
+    ]
+    return (
+        reduce(DataFrame.union, scans)
         .groupBy("tally", *key_names)
         .agg(*named(_rows="count_if(NOT is_parent)", has_parent="bool_or(is_parent)"))
         .where("_rows > 0")

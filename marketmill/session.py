@@ -27,6 +27,7 @@ def get_session(master: str | None = None, options: Mapping[str, str] | None = N
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(options or {}))
     )
     return prepare((builder.master(master) if master else builder).getOrCreate())

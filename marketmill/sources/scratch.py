@@ -68,5 +68,5 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute once a result whose size is fixed by construction, such as a top-ten list."""
-    return literal_rows(rows.sparkSession, rows.collect(), rows.schema)
+    """Compute once a result whose size is fixed by construction, such as a top-ten list, into one partition."""
+    return literal_rows(rows.sparkSession, rows.collect(), rows.schema).coalesce(1)

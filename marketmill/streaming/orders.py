@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketmill.functions.orders import ARRIVED, LIVE, PURCHASE_MONTH
 from marketmill.functions.sql import named
 from marketmill.operators import feed, star
+from marketmill.operators.joins import needed_by
 from marketmill.sources.tables import StoredTable, merge_together
 from marketmill.streaming.job import StreamJob, add_to_totals
 
@@ -115,13 +116,13 @@ class DeliveryMonitor(StreamJob):
         return self._start(feed.accepted_updates(current_versions(updates)), "update")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        placed = star.with_buyer(batch, star.needed_by(batch, self._customers, "customer_id"))
+        placed = star.with_buyer(batch, needed_by(batch, self._customers, "customer_id"))
         added = star.with_delivery_measures(placed).select(
             "order_id", *named(month_start=PURCHASE_MONTH), "customer_state", *named(**self._CONTRIBUTION)
         )
         changes = self.contributions.merge(added, version).drop("order_id")
         if self.contributions.exists(before=version):
-            earlier = star.needed_by(batch, self.contributions.read(before=version), "order_id")
+            earlier = needed_by(batch, self.contributions.read(before=version), "order_id")
             changes = changes.union(earlier.selectExpr(*self._GROUP, *(f"-{part}" for part in self._CONTRIBUTION)))
         add_to_totals(self.totals, changes, self._GROUP, version)
 

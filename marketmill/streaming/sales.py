@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketmill.functions.sql import named
 from marketmill.operators import staging, star
+from marketmill.operators.joins import needed_by
 from marketmill.operators.marts import live_by_month
 from marketmill.settings import DEFAULTS
 from marketmill.sources.scratch import materialized
@@ -42,12 +43,12 @@ class CategorySales(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         with materialized(live_by_month(star.fact_order_items(batch, self._orders)), self.spark) as lines:
             placed = star.with_buyer(
-                star.with_category(lines, star.needed_by(lines, self._products, "product_id")),
-                star.needed_by(lines, self._customers, "customer_id"),
+                star.with_category(lines, needed_by(lines, self._products, "product_id")),
+                needed_by(lines, self._customers, "customer_id"),
             )
             entries = placed.selectExpr("order_id", *self._GROUP, "1 AS units_sold", "0 AS orders", "price AS revenue")
             if self.ledger.exists(before=version):
-                earlier = star.needed_by(lines, self.ledger.read(before=version).where("orders = 1"), "order_id")
+                earlier = needed_by(lines, self.ledger.read(before=version).where("orders = 1"), "order_id")
                 entries = entries.union(earlier.selectExpr("order_id", *self._GROUP, "0", "orders", "NULL"))
             added = entries.groupBy("order_id", *self._GROUP).agg(
                 *named(units_sold="sum(units_sold)", orders="1 - max(orders)", revenue="sum(revenue)")

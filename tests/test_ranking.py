@@ -1,4 +1,4 @@
-"""The distributed ranks equal plain sorting, however the rows fall into runs."""
+"""The distributed ranks equal plain sorting, however the rows fall into runs and samples."""
 
 import random
 from itertools import accumulate
@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from marketmill.operators import ranking
+from marketmill.operators.tiles import tile_starts, with_tiles
 from marketmill.session import session_options
 from marketmill.sources.scratch import literal_rows
 from tests.rows import by
@@ -20,27 +21,39 @@ def many_runs(spark):
         yield
 
 
+@pytest.fixture
+def small_samples(monkeypatch):
+    monkeypatch.setattr("marketmill.operators.tiles.SORTABLE_KEYS", 400)
+
+
 @given(st.integers(0, 500), st.integers(1, 12))
 def test_tiles_differ_by_at_most_one_row_and_the_larger_come_first(rows, tiles):
-    edges = [0, *ranking.tile_starts(rows, tiles), rows]
+    edges = [0, *tile_starts(rows, tiles), rows]
     sizes = [end - start for start, end in zip(edges, edges[1:])]
     assert len(sizes) == max(min(rows, tiles), 1)
     assert sizes == sorted(sizes, reverse=True) and sizes[0] - sizes[-1] <= 1
 
 
-@pytest.mark.parametrize(("count", "tiles"), [(0, 4), (3, 4), (10, 4), (1001, 4), (500, 7)])
-def test_tiles_equal_ntile(spark, many_runs, count, tiles):
+@pytest.mark.parametrize(("count", "tiles"), [(0, 4), (3, 4), (10, 4), (500, 7), (20_001, 4)])
+def test_tiles_equal_ntile(spark, small_samples, count, tiles):
     rng = random.Random(count)
-    ids = [None, "it's", "${x}", "😀", "～", *(f"{rng.random()}" for _ in range(count))][:count]
+    ids = [None, "😀", "～", *(f"{rng.random()}" for _ in range(count))][:count]
     values = [(name, rng.choice([1] * 20 + [2]), rng.choice([None, -5, rng.randrange(99)])) for name in ids]
     rows = literal_rows(spark, values, "id string, mostly_equal int, often_null int")
-    scored = ranking.with_tiles(rows, {"a": "mostly_equal", "b": "often_null"}, "id", tiles)
+    scored = with_tiles(rows, {"a": "mostly_equal", "b": "often_null"}, "id", tiles)
     plain = rows.selectExpr(
         "*", *(f"ntile({tiles}) OVER (ORDER BY {value} NULLS LAST, id NULLS LAST)" for value in rows.columns[1:])
     )
     assert by(scored, "id") == by(plain, "id")
 
 
+def test_tiles_can_start_at_any_text(spark):
+    ids = [None, "", "it's", "back\\", "${x}", "a\nb\0", "{0}", "😀"]
+    rows = literal_rows(spark, [(name, None) for name in ids], "id string, value int")
+    tiled = by(with_tiles(rows, {"tile": "value"}, "id", len(ids)), "tile", "id")
+    assert tiled == dict(enumerate([*sorted(ids[1:]), None], start=1))
+
+
 def test_running_total_equals_a_sorted_walk(spark, many_runs):
     rng = random.Random(3)
     values = sorted(((f"s{n}", rng.choice([5, 5, 5, -2, 40])) for n in range(600)), key=lambda row: (-row[1], row[0]))
