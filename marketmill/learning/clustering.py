@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
 from marketmill.functions.orders import LIVE
 from marketmill.functions.sql import literal, named
+from marketmill.session import concurrently
 from marketmill.sources.scratch import materialize
 
 Centre = tuple[float, ...]
 
 MAX_ITERATIONS = 200
-SEED = 7
 
 # Squared distances below this are rounding error in a mean, and not a different place.
 _SAME_PLACE = 1e-24
@@ -41,9 +42,7 @@ def settle(points: DataFrame, axes: Sequence[str], centres: Sequence[Centre], k:
     )
     for _ in range(MAX_ITERATIONS):
         groups = with_nearest(points, axes, centres).groupBy("nearest").agg(*measures).collect()
-        moved = any(
-            (new - old) ** 2 > _SAME_PLACE for group in groups for new, old in zip(group.mean, centres[group.nearest - 1])
-        )
+        moved = any(math.dist(group.mean, centres[group.nearest - 1]) ** 2 > _SAME_PLACE for group in groups)
         centres = [tuple(group.mean) for group in groups]
         outlier = max(group.outlier for group in groups)
         if len(centres) < k and outlier.squared_distance > _SAME_PLACE:
@@ -53,18 +52,22 @@ def settle(points: DataFrame, axes: Sequence[str], centres: Sequence[Centre], k:
     return centres
 
 
-def fit_centres(points: DataFrame, axes: Sequence[str], k: int, tolerance: float) -> list[Centre]:
+def fit_centres(points: DataFrame, axes: Sequence[str], k: int, tolerance: float, starts: int = 1) -> list[Centre]:
     """``k`` centres that all have points, or one per distinct point if there are fewer. Points have a ``weight``.
 
-    MLlib does the work, and stops when no centre moves by more than ``tolerance``. Its random start can
-    come up short when a few places hold nearly all rows, in which case :func:`settle` finishes the job.
+    MLlib does the work from each of several random ``starts``, until no centre moves by more than ``tolerance``,
+    and the tightest result wins. A start can come up short when a few places hold nearly all rows, in which
+    case :func:`settle` finishes the job.
     """
     if points.isEmpty():
         return []
     vectors = VectorAssembler(inputCols=list(axes), outputCol="features").transform(points)
-    model = KMeans(k=k, weightCol="weight", tol=tolerance, maxIter=MAX_ITERATIONS, seed=SEED).fit(vectors)
-    fitted = zip(model.clusterCenters(), model.summary.clusterSizes)
-    centres = [tuple(centre.tolist()) for centre, size in fitted if size]
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=k, weightCol="weight", tol=tolerance, maxIter=MAX_ITERATIONS, seed=seed).fit(vectors)
+
+    best = min(concurrently(points.sparkSession, fit, range(starts)).values(), key=lambda fit: fit.summary.trainingCost)
+    centres = [tuple(centre.tolist()) for centre, size in zip(best.clusterCenters(), best.summary.clusterSizes) if size]
     return sorted(centres if len(centres) == k else settle(points, axes, centres, k))
 
 
@@ -80,7 +83,7 @@ def regional_hubs(orders: DataFrame, customers: DataFrame, centroids: DataFrame,
         .join(centroids.select("zip_code_prefix", "lat", "lng"), "zip_code_prefix")
     )
     axes = ["lat", "lng"]
-    centres = fit_centres(demand, axes, hubs, tolerance=1e-3)
+    centres = fit_centres(demand, axes, hubs, tolerance=1e-3, starts=4)
     places = [
         f"double(element_at(array({', '.join(literal(centre[number]) for centre in centres)}), nearest)) AS hub_{axis}"
         for number, axis in enumerate(axes)

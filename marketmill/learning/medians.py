@@ -27,7 +27,8 @@ from marketmill.sources.scratch import materialize
 
 # The side of a cell as a share of its distance from the guess, in the first and any further attempts.
 GRID_STEPS = (0.1, 0.05, 0.02, 0.01, 0.005)
-INNERMOST_RING_DEGREES = 1e-12
+# Distances below this are rounding error in a coordinate.
+RESOLUTION_DEGREES = 1e-12
 
 _SOLVER_TOLERANCE = 0.002
 _SOLVER_SMOOTHING = 0.0005
@@ -92,7 +93,7 @@ def _offsets(points: DataFrame, centres: DataFrame) -> DataFrame:
 
 def _improved(points: DataFrame, guesses: DataFrame, step: float) -> DataFrame:
     cell = named(
-        ring=f"floor(ln(greatest(sqrt(north * north + east * east), {INNERMOST_RING_DEGREES})) / {step})",
+        ring=f"floor(ln(greatest(sqrt(north * north + east * east), {RESOLUTION_DEGREES})) / {step})",
         sector=f"floor(atan2(north, east) / {step})",
     )
     return (
@@ -113,7 +114,7 @@ def geometric_medians(points: DataFrame, tolerance: float = 0.01) -> DataFrame:
             *named(centre_lat="percentile_approx(lat, 0.5, 100)", centre_lng="percentile_approx(lng, 0.5, 100)")
         )
     )
-    close_enough = f"mean_distance <= {1 + tolerance} * bound"
+    close_enough = f"mean_distance <= {1 + tolerance} * bound + {RESOLUTION_DEGREES}"
     settled = []
     for step in GRID_STEPS:
         centres = materialize(_improved(points, guesses, step))

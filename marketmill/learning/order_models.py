@@ -134,7 +134,7 @@ class OrderModel:
         examples = materialize(examples.union(literal_rows(history.sparkSession, blanks, examples.schema).coalesce(1)))
         indexes, flags = [f"{name}_index" for name in categories], [f"{name}_flags" for name in categories]
         encoders = [
-            StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
+            StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep"),
             OneHotEncoder(inputCols=indexes, outputCols=flags),
         ]
         stages = [*(encoders if categories else []), VectorAssembler(inputCols=numbers + flags, outputCol="features")]

@@ -1,7 +1,7 @@
 """The headline figures of the sales and delivery reports.
 
 KPIs are first computed as rows of ``kpi``, ``entry``, ``position`` and unrounded ``value``, which are easy to
-store and compare. :func:`kpi_document` then rounds and nests them for publication.
+store and compare. :func:`kpi_document` then nests them, rounded, for publication.
 """
 
 from __future__ import annotations

@@ -31,7 +31,7 @@ def _key(value: str, id_text: str) -> str:
 
 @dataclass(frozen=True)
 class _Search:
-    """The keys wanted at ``positions``, from 0, among the ``size`` values of ``key`` from ``low`` to before ``high``."""
+    """Wanted ``positions``, from 0, among the ``size`` values of ``key`` from ``low`` to just before ``high``."""
 
     key: str
     size: int
@@ -125,5 +125,5 @@ def with_tiles(rows: DataFrame, scores: Mapping[str, str], id_column: str, tiles
     keys = {score: _key(value, id_column) for score, value in scores.items()}
     size = rows.count()
     starts = _keys_at(rows, size, list(keys.values()), tile_starts(size, tiles))
-    tile = {score: " + ".join(["1", *(f"int({key} >= {start})" for start in starts[key])]) for score, key in keys.items()}
-    return rows.select("*", *named(**tile))
+    passed = {score: [f"int({key} >= {start})" for start in starts[key]] for score, key in keys.items()}
+    return rows.select("*", *named(**{score: " + ".join(["1", *tests]) for score, tests in passed.items()}))

@@ -28,11 +28,11 @@ class _FeedPosition:
             self._table.replace(self._table.read().limit(0))
 
     @contextmanager
-    def advance(self, orders: DataFrame, updates: DataFrame) -> Iterator[DataFrame]:
+    def advance(self, orders: StoredTable, updates: DataFrame) -> Iterator[DataFrame]:
         """Give the merge decisions for raw updates, and move on once the ``with`` block has carried them out."""
         latest = materialize(feed.latest_versions(feed.accepted_updates(feed.with_verdict(updates))))
-        merged = needed_by(latest, self._table.read(), "order_id") if self._table.exists() else None
-        decisions = materialize(feed.merge_decisions(needed_by(latest, orders, "order_id"), latest, merged))
+        merged = self._table.read(keys_of=latest) if self._table.exists() else None
+        decisions = materialize(feed.merge_decisions(orders.read(keys_of=latest), latest, merged))
         yield decisions
         self._table.merge(decisions.select("order_id", "known_as_of"))
 
@@ -54,7 +54,7 @@ class StoredOrders:
 
         Rejected updates are ignored, nothing is deleted, and merging the same updates again changes nothing.
         """
-        with self._position.advance(self.read(), updates) as decisions:
+        with self._position.advance(self._table, updates) as decisions:
             self._table.merge(feed.changed_orders(decisions))
         return decisions.select("order_id", "action")
 
@@ -82,12 +82,11 @@ class MonthlySales:
         Changed orders take their buyer, lines, payments and review from ``exports``. Distinct buyers can't be
         adjusted by a difference, so each touched month is aggregated anew, from its own folder of the fact.
         """
-        stored = self.fact.read()
-        with self._position.advance(stored, updates) as decisions:
+        with self._position.advance(self.fact, updates) as decisions:
             months = [row.month_start for row in feed.touched_months(decisions).collect()]
             if months:
                 changed = materialize(with_purchase_month(_order_facts(feed.changed_orders(decisions), exports)))
-                unchanged = stored.where(one_of(MONTH, months)).join(changed, "order_id", "left_anti")
+                unchanged = self.fact.read().where(one_of(MONTH, months)).join(changed, "order_id", "left_anti")
                 # The mart goes first: after a stop between the two writes, the next run finds the same changes.
                 self._replace_months(months, marts.monthly_sales(unchanged.unionByName(changed)))
                 self.fact.merge(changed)

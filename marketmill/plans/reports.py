@@ -10,6 +10,8 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import starmap
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +24,7 @@ from marketmill.session import concurrently
 from marketmill.settings import DEFAULTS, Settings
 from marketmill.sources.csv_files import CsvTable, write_csv
 from marketmill.sources.filesystem import Folder
-from marketmill.sources.scratch import literal_rows, pin
+from marketmill.sources.scratch import pin
 from marketmill.sources.versions import Versions
 
 log = logging.getLogger(__name__)
@@ -30,28 +32,50 @@ log = logging.getLogger(__name__)
 SALES, DELIVERY = "sales_readiness", "delivery_readiness"
 KPI_DOCUMENT = "kpis.json"
 
-# Each published table, and the column whose sum is its control total. The matrix is totalled over all states.
-TABLES = {
-    "monthly_sales": "total_revenue",
-    "top50_products_by_month": "revenue",
-    "category_by_state_revenue": None,
-    "customer_segments": "revenue",
-    "gold_customer_categories": "revenue",
-    "top50_sellers": "revenue",
-    "delivery_by_state": "delivered_orders",
-}
-
 _AMOUNT = "decimal(38,2)"
 
-# The types with which published columns are read back. All other columns are doubles.
-_COLUMN_TYPES = {
-    "date": ("month_start",),
-    "string": ("product_id", "category", "customer_segment", "customer_state", "seller_id", "seller_state", "seller_city"),
-    "int": ("revenue_rank",),
-    "bigint": ("orders", "customers", "items_sold", "units_sold", "distinct_products", "delivered_orders"),
-    _AMOUNT: ("revenue", "freight", "gross_merchandise_value", "freight_value", "total_revenue"),
-}
 
+class ReportTable(NamedTuple):
+    """How a published table is read back, and the column whose sum is its control total."""
+
+    schema: str
+    total_of: str
+
+
+# The matrix also has a column per leading state, and its control total covers all of those.
+MATRIX = "category_by_state_revenue"
+TABLES = {
+    "monthly_sales": ReportTable(
+        f"month_start date, orders bigint, customers bigint, items_sold bigint, gross_merchandise_value {_AMOUNT}, "
+        f"freight_value {_AMOUNT}, total_revenue {_AMOUNT}, avg_order_value double, avg_review_score double, "
+        "late_delivery_rate double",
+        "total_revenue",
+    ),
+    "top50_products_by_month": ReportTable(
+        f"month_start date, product_id string, category string, units_sold bigint, orders bigint, revenue {_AMOUNT}, "
+        f"freight {_AMOUNT}, revenue_rank int",
+        "revenue",
+    ),
+    MATRIX: ReportTable("category string", "0"),
+    "customer_segments": ReportTable(
+        f"customer_segment string, customers bigint, revenue {_AMOUNT}, avg_ltv double, avg_orders double, "
+        "revenue_share double, customer_share double",
+        "revenue",
+    ),
+    "gold_customer_categories": ReportTable(f"category string, revenue {_AMOUNT}", "revenue"),
+    "top50_sellers": ReportTable(
+        "seller_id string, seller_state string, seller_city string, units_sold bigint, orders bigint, "
+        f"revenue {_AMOUNT}, distinct_products bigint, avg_seller_handling_days double, late_rate double, "
+        "avg_review_score double, cum_share double",
+        "revenue",
+    ),
+    "delivery_by_state": ReportTable(
+        "customer_state string, delivered_orders bigint, avg_delivery_days double, avg_estimated_days double, "
+        "late_rate double, avg_days_late_when_late double, avg_seller_handling_days double, "
+        "avg_carrier_transit_days double, avg_freight_value double, avg_review_score double",
+        "delivered_orders",
+    ),
+}
 
 # A part of a report gives the tables to publish, and KPI rows under the name of the document.
 Part = Callable[[Models], dict[str, DataFrame]]
@@ -82,7 +106,7 @@ def _regions(models: Models) -> dict[str, DataFrame]:
     mart = models.category_region_sales
     states = sales.leading_states(mart, kpis.LISTED)
     return {
-        "category_by_state_revenue": sales.category_state_matrix(sales.category_state_cells(mart, states), states),
+        MATRIX: sales.category_state_matrix(sales.category_state_cells(mart, states), states),
         KPI_DOCUMENT: kpis.region_kpis(mart),
     }
 
@@ -157,8 +181,8 @@ class Edition:
     def table(self, name: str) -> DataFrame:
         """One of :data:`TABLES`, typed."""
         source = CsvTable(self.spark, self.folder, f"{name}.csv")
-        types = {column: kind for kind, columns in _COLUMN_TYPES.items() for column in columns}
-        return source.read(", ".join(f"{identifier(column)} {types.get(column, 'double')}" for column in source.columns))
+        states = source.columns[1:] if name == MATRIX else []
+        return source.read(TABLES[name].schema + "".join(f", {identifier(state)} {_AMOUNT}" for state in states))
 
     def tables(self) -> dict[str, DataFrame]:
         return concurrently(self.spark, self.table, TABLES)
@@ -176,23 +200,18 @@ class Edition:
         """Parse every value of every file, and give each table's size and control total."""
         if len(self.kpis().collect()) != 1:
             raise ValueError(f"{self.folder}/{KPI_DOCUMENT} doesn't hold exactly one document")
-        tables = self.tables()
-        amounts = [
-            rows.selectExpr(
-                f"'{name}' AS dataset",
-                f"cast({TABLES[name] or ' + '.join(['0', *map(identifier, rows.columns[1:])])} AS {_AMOUNT}) AS amount",
-                "hash(*) AS digest",
-            )
-            for name, rows in tables.items()
-        ]
-        totals = reduce(DataFrame.union, amounts).groupBy("dataset").agg(
-            *named(rows="count(*)", total="double(coalesce(sum(amount), 0))", digest="max(digest)")
-        )
-        found = {dataset: (rows, total) for dataset, rows, total, _ in totals.collect()}
-        sizes = [(name, *found.get(name, (0, 0.0)), len(rows.columns)) for name, rows in tables.items()]
-        return literal_rows(self.spark, sizes, "dataset string, row_count bigint, total double, column_count int").select(
-            "dataset", "row_count", "column_count", "total"
-        )
+        return pin(reduce(DataFrame.union, starmap(_control_totals, self.tables().items()))).drop("digest")
+
+
+def _control_totals(name: str, rows: DataFrame) -> DataFrame:
+    amount = " + ".join([TABLES[name].total_of, *map(identifier, rows.columns[1:] if name == MATRIX else [])])
+    return rows.selectExpr(
+        f"'{name}' AS dataset",
+        "count(*) AS row_count",
+        f"{len(rows.columns)} AS column_count",
+        f"double(coalesce(sum({amount}), 0)) AS total",
+        "max(hash(*)) AS digest",
+    )
 
 
 def publish_findings(edition: Edition, target: str) -> DataFrame:
@@ -225,7 +244,7 @@ def publish_category_state_tables(category_sales: DataFrame, target: str, states
     spark = category_sales.sparkSession
     names = sales.leading_states(category_sales, states)
     cells = pin(sales.category_state_cells(category_sales, names))
-    wide = {"matrix": sales.category_state_matrix(cells, names), "crosstab": sales.category_state_crosstab(cells, names)}
+    wide = {"matrix": sales.category_state_matrix, "crosstab": sales.category_state_crosstab}
     with Versions(spark, target).publish() as folder:
-        concurrently(spark, lambda name: write_csv(wide[name], f"{folder}/{name}.csv"), wide)
+        concurrently(spark, lambda name: write_csv(wide[name](cells, names), f"{folder}/{name}.csv"), wide)
     return cells

@@ -69,35 +69,37 @@ class StoredTable:
         """The columns as written. Spark would need a job to infer them, and guesses the type of a partition."""
         return StructType.fromJson(json.loads(Folder(self.spark, version.path).read_text(_SCHEMA))).toNullable()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before a given version."""
+    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+        """The table now, or as it was before a given version.
+
+        With ``keys_of``, only the rows whose key occurs there. They are picked out before the versions are
+        reconciled, so looking up a batch never shuffles the table.
+        """
         versions = self.versions.in_force(before)
         if not versions:
             raise FileNotFoundError(f"No finished table under {self.versions.path}")
         schema = self.schema(versions[0])
-        if versions[0].is_full:
-            return self._read_full(versions[0].path, schema)
-        changes = self._read_changes([version.path for version in versions if not version.is_full], schema)
-        changed = changes.where("NOT _deleted").drop("_version", "_deleted")
-        if not versions[-1].is_full:
-            return changed
-        kept = self._read_full(versions[-1].path, schema)
-        if self.key:
-            kept = kept.join(changes, [kept[column].eqNullSafe(changes[column]) for column in self.key], "left_anti")
-        return kept.union(changed)
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys_of is None else rows.join(keys_of, self.key, "left_semi").select(*rows.columns)
+
+        full = wanted(self._read_full(versions.pop().path, schema)) if versions[-1].is_full else None
+        if not versions:
+            return full
+        with_marks = StructType(list(schema)).add("_version", "long").add("_deleted", "boolean")
+        changes = wanted(self.spark.read.schema(with_marks).parquet(*(version.path for version in versions)))
+        if self.key and full is not None:
+            full = full.join(changes, [full[column].eqNullSafe(changes[column]) for column in self.key], "left_anti")
+        if self.key and len(versions) > 1:
+            age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _version DESC)"
+            changes = changes.selectExpr("*", f"{age} AS _age").where("_age = 1")
+        changed = changes.where("NOT _deleted").select(*schema.names)
+        return changed if full is None else full.union(changed)
 
     def _read_full(self, folder: str, schema: StructType) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(folder)
         return rows.select(*schema.names) if self.partition_by else rows
 
-    def _read_changes(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        with_marks = StructType(list(schema)).add("_version", "long").add("_deleted", "boolean")
-        changes = self.spark.read.schema(with_marks).parquet(*folders)
-        if not self.key or len(folders) == 1:
-            return changes
-        age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _version DESC) AS _age"
-        return changes.selectExpr("*", age).where("_age = 1").drop("_age")
-
 
 def merge_together(changes: Mapping[StoredTable, DataFrame], version: int | None = None) -> None:
     """Merge into several independent tables at once."""

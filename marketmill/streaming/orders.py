@@ -122,7 +122,7 @@ class DeliveryMonitor(StreamJob):
         )
         changes = self.contributions.merge(added, version).drop("order_id")
         if self.contributions.exists(before=version):
-            earlier = needed_by(batch, self.contributions.read(before=version), "order_id")
+            earlier = self.contributions.read(before=version, keys_of=batch)
             changes = changes.union(earlier.selectExpr(*self._GROUP, *(f"-{part}" for part in self._CONTRIBUTION)))
         add_to_totals(self.totals, changes, self._GROUP, version)
 

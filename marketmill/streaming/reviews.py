@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from marketmill.operators import review_files, staging
-from marketmill.operators.joins import needed_by
 from marketmill.sources.tables import StoredTable, merge_together
 from marketmill.streaming.job import StreamJob
 
@@ -36,7 +35,7 @@ class ReviewUpsert(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         arrived = staging.typed_reviews(batch.where("reason IS NULL"))
-        rivals = needed_by(arrived, self.reviews.read(before=version), "order_id")
+        rivals = self.reviews.read(before=version, keys_of=arrived.select("order_id").distinct())
         merge_together(
             {
                 self.reviews: staging.latest_reviews(arrived.unionByName(rivals)),

@@ -130,10 +130,12 @@ def awkward_market(seed=1, orders=400):
 
     def address():
         zip_prefix = pick("123", "00123", "4567890", "45678", "999", " 12", "777")
-        return zip_prefix, pick(" São João ", 'a "b", c', "\tvila", " "), pick("SP", " sp", "RJ", "M.G", "XYZ", "ba", "AC")
+        city = pick(" São João ", 'a "b", c', "\tvila", " ")
+        return zip_prefix, city, pick("SP", " sp", "RJ", "M.G", "XYZ", "ba", "AC")
 
     def version(order_id):
-        start = datetime(*rng.choice([(2015, 12), (2017, 1), (2017, 2), (2017, 10), (2018, 1), (2018, 7), (2018, 8)]), 15)
+        months = [(2015, 12), (2017, 1), (2017, 2), (2017, 10), (2018, 1), (2018, 7), (2018, 8)]
+        start = datetime(*rng.choice(months), 15)
         status = pick(*["delivered"] * 8, " Delivered ", "canceled", "UNAVAILABLE", "shipped", "returned")
         times = (moment(start, days) for days in ([0, 1], [0, 1], [-1, 2, 3], [-2, 5, 9, 10, 260], [9, 20]))
         return order(order_id, some("c", orders), status, *times)

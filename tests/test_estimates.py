@@ -35,7 +35,9 @@ def test_quartile_limits(spark, folder):
     """
     assert_same_rows([row[:4] for row in rows], fetch(folder, exact))
     quarter, slack = len(rows) / 4, len(rows) / 1000 + 1
-    for scored in ([(row.lifetime_value, row.m_score) for row in rows], [(-row.recency_days, row.r_score) for row in rows]):
+    by_spend = [(row.lifetime_value, row.m_score) for row in rows]
+    by_recency = [(-row.recency_days, row.r_score) for row in rows]
+    for scored in (by_spend, by_recency):
         values, scores = zip(*sorted(scored))
         assert list(scores) == sorted(scores) and len(set(scored)) == len(set(values))
         for value, score in set(scored):

@@ -40,7 +40,8 @@ def test_late_orders_get_the_higher_risks(spark, data_dir):
 def test_promises_are_mostly_met_and_cost_less_than_one_for_all(spark, data_dir):
     rows = learning.delivery_promise_model(spark, data_dir).collect()
     timed = "FROM arrived_orders WHERE actual_delivery_days >= 0"
-    assert_same_rows([r[:2] for r in rows], fetch(data_dir, f"SELECT order_id, actual_delivery_days {timed} AND {SCORED}"))
+    scored = fetch(data_dir, f"SELECT order_id, actual_delivery_days {timed} AND {SCORED}")
+    assert_same_rows([row[:2] for row in rows], scored)
     _, days, promised = columns_of(rows)
     ((one_for_all,),) = fetch(data_dir, f"SELECT quantile_disc(actual_delivery_days, 0.9) {timed} AND {TRAINING}")
 
@@ -54,7 +55,8 @@ def test_promises_are_mostly_met_and_cost_less_than_one_for_all(spark, data_dir)
 def test_bad_review_risk_is_informative_and_calibrated(spark, data_dir):
     rows = learning.low_review_risk(spark, data_dir).collect()
     reviewed = "FROM arrived_orders WHERE review_score BETWEEN 1 AND 5"
-    assert_same_rows([r[:2] for r in rows], fetch(data_dir, f"SELECT order_id, review_score < 3 {reviewed} AND {SCORED}"))
+    scored = fetch(data_dir, f"SELECT order_id, review_score < 3 {reviewed} AND {SCORED}")
+    assert_same_rows([row[:2] for row in rows], scored)
     _, low, risk = columns_of(rows)
     ((usual,),) = fetch(data_dir, f"SELECT avg((review_score < 3)::INTEGER) {reviewed} AND {TRAINING}")
     assert log_loss(low, risk) < log_loss(low, usual)
@@ -72,10 +74,10 @@ def test_scoring_needs_nothing_from_after_the_purchase_and_copes_with_gaps(spark
 
 
 def ridge_by_brute_force(shipments):
-    names = sorted({("seller", seller) for seller, _, _ in shipments} | {("state", state) for _, state, _ in shipments})
-    design = np.array([[name in (("seller", seller), ("state", state)) for name in names] for seller, state, _ in shipments])
+    parties = [{("seller", seller), ("state", state)} for seller, state, _ in shipments]
+    names = sorted(set().union(*parties))
+    design = np.array([[name in involved for name in names] for involved in parties], float)
     days = np.array([days for _, _, days in shipments])
-    design = design.astype(float)
     effects = np.linalg.solve(design.T @ design + 10 * np.eye(len(names)), design.T @ (days - days.mean()))
     return {name: (n, pytest.approx(days.mean() + x, abs=0.002)) for name, n, x in zip(names, design.sum(0), effects)}
 
@@ -228,7 +230,7 @@ def purchases_with_tastes(people):
     for person in range(people):
         liked = rng.randrange(8)
         categories = [liked if rng.random() < 0.8 else rng.randrange(8) for _ in range(4 if person else 300)]
-        bought += [(f"u{person}", f"p{category}-{int(rng.expovariate(0.2))}", f"c{category}") for category in categories]
+        bought += [(f"u{person}", f"p{n}-{int(rng.expovariate(0.2))}", f"c{n}") for n in categories]
     return list(dict.fromkeys(bought))
 
 

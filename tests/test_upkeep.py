@@ -121,7 +121,9 @@ def files_dir(request, data_dir, tmp_path):
 def parsed_files(spark, files_dir):
     """Each file with a header, as Python's own CSV reader sees it."""
     for name, received_at, text in read_raw(spark, files_dir, "raw_review_files").collect():
-        lines = io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}").replace("lone\rreturn", '"lone\rreturn"'), newline="")
+        # Python would end a record at a lone carriage return, unless it is quoted.
+        quoted = text.replace("lone\rreturn", '"lone\rreturn"')
+        lines = io.StringIO(quoted.removeprefix("\N{BYTE ORDER MARK}"), newline="")
         if records := [record for record in csv.reader(lines) if record]:
             yield name, received_at, records[0], records[1:]
 
@@ -145,7 +147,8 @@ def test_header_drift_equals_a_plain_csv_reader(spark, files_dir):
         places = [header.index(field) for field in FIELDS if field in header]
         missing = ",".join(field for field in FIELDS if field not in header)
         extra = ",".join(name for name in header if name not in FIELDS)
-        expected.append((",".join(header), len(times), min(times), max(times), missing, extra, places != sorted(places)))
+        reordered = places != sorted(places)
+        expected.append((",".join(header), len(times), min(times), max(times), missing, extra, reordered))
     assert_same_rows(upkeep.review_files_header_drift(spark, files_dir).collect(), expected)
 
 
