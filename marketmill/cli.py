@@ -97,7 +97,7 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Make the dashboard's panels and findings from the published reports."""
     warehouse = Warehouse(spark, args.warehouse, args.prefix)
     edition = reports.Edition(spark, warehouse.reports_path, args.settings)
-    return reports.refresh_dashboard(edition, f"{warehouse.root}/findings").panels
+    return reports.refresh_dashboard(edition, warehouse.findings_path).panels
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -115,14 +115,15 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         inbox = f"{args.inbox}/{table}"
         return stream_review_files(spark, inbox) if table == "raw_review_files" else stream_raw(spark, inbox, table)
 
-    job = kind(spark, f"{warehouse.root}/streams/{args.job}", args.every)
+    job = kind(spark, f"{warehouse.streams_path}/{args.job}", args.every)
     job.start(*map(source, streamed), *map(warehouse.table, static)).awaitTermination()
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the folders of earlier loads, builds and reports, which may be expired."""
+    """List the folders of earlier loads, builds, reports and stream batches, which may be expired."""
     warehouse = Warehouse(spark, args.warehouse, args.prefix)
-    for owner in (warehouse.raw, warehouse.analytics, Versions(spark, warehouse.reports_path)):
+    streams = [kind(spark, f"{warehouse.streams_path}/{job}") for job, (kind, _, _) in STREAMS.items()]
+    for owner in (warehouse.raw, warehouse.analytics, Versions(spark, warehouse.reports_path), *streams):
         for folder in owner.superseded():
             print(folder)
 
@@ -147,15 +148,14 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--settings", type=Settings.from_toml, default=DEFAULTS, metavar="TOML")
         return added
 
-    refreshing, checking = command(_refresh), command(_check)
-    for loading in (refreshing, command(_load)):
+    refreshing, landing, building, checking, expecting = map(command, (_refresh, _load, _build, _check, _expect))
+    for loading in (refreshing, landing):
         loading.add_argument("exports", help="folder of the CSV exports")
         loading.add_argument("--export", action="append", default=[], metavar="FILE=TABLE", help="another file name")
-    for gated in (refreshing, checking, command(_expect)):
+    for gated in (refreshing, checking, expecting):
         gated.add_argument("--tolerant", action="store_true", help="let defects within the allowance only warn")
     refreshing.add_argument("--skip-analysis", action="store_true", help="stop after the quality gates")
     checking.add_argument("--strict", action="store_true", help="enforce the limits of checks that only warn")
-    building = command(_build)
     building.add_argument("--resume", action="store_true", help="continue the latest build")
     building.add_argument("--from-parquet", metavar="FOLDER", help="read raw tables there instead of loaded ones")
     for plain in (_report, _dashboard, _superseded):
@@ -172,10 +172,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("marketmill").setLevel(logging.INFO)
-    outcome = args.run(get_session(), args)
+    try:
+        outcome = args.run(get_session(), args)
+    except FileNotFoundError as missing:
+        parser.error(str(missing))
     result = outcome.report if isinstance(outcome, checks.Verdict) else outcome
     if result is not None and args.save:
         result.write.parquet(args.save)

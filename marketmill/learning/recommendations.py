@@ -45,7 +45,7 @@ def _crowd_weight(tastes: DataFrame, categories: DataFrame) -> float:
     return max(zip(likelihoods.first(), CROWD_WEIGHTS, strict=True))[1]
 
 
-def _candidates(owned: DataFrame, bought: DataFrame, k: int) -> DataFrame:
+def _candidates(people: DataFrame, owned: DataFrame, bought: DataFrame, k: int) -> DataFrame:
     """For each person, unowned products that are sure to include their best ``k``.
 
     Products stand on *shelves* by popularity: first one with all of them, then one per category. A person's
@@ -57,11 +57,13 @@ def _candidates(owned: DataFrame, bought: DataFrame, k: int) -> DataFrame:
     order = [F.asc("shelf"), F.desc("buyers"), F.asc("product_id")]
     shelves = materialize(with_running_total(stocked, order, "buyers", "place").select(*stocked.columns, "place"))
     starts = materialize(shelves.groupBy("shelf").agg(*named(before_start="min(place) - 1")))
-    places = (
-        owned.join(shelves.join(starts, "shelf"), "product_id", "left")
-        .selectExpr(_PERSON, "explode(array(coalesce(before_start, 0), place)) AS anchor")
-        .selectExpr(_PERSON, f"explode(sequence(anchor + 1, anchor + {k})) AS place")
+    anchors = (
+        owned.join(shelves.join(starts, "shelf"), "product_id")
+        .selectExpr(_PERSON, "explode(array(before_start, place)) AS anchor")
+        .where("anchor > 0")
+        .union(people.selectExpr(_PERSON, "0"))
     )
+    places = anchors.selectExpr(_PERSON, f"explode(sequence(anchor + 1, anchor + {k})) AS place")
     offered = places.join(shelves, "place").select(_PERSON, *popularity.columns).distinct()
     return offered.join(owned, [_PERSON, "product_id"], "left_anti")
 
@@ -78,17 +80,19 @@ def recommend(bought: DataFrame, audience: DataFrame, k: int = 5, crowd_weight:
         .selectExpr("*", "sum(category_buyers) OVER () AS all_buyers")
     )
     weight = literal(crowd_weight or _crowd_weight(_tastes(bought), categories))
-    owned = materialize(audience.where(f"{_PERSON} IS NOT NULL").select(_PERSON).join(bought, _PERSON, "left"))
-    in_category = owned.groupBy(_PERSON, "category").agg(*named(in_category="count(product_id)"))
-    in_all = owned.groupBy(_PERSON).agg(*named(in_all="count(product_id)"))
+    people = audience.where(f"{_PERSON} IS NOT NULL").select(_PERSON)
+    owned = materialize(bought.join(people, _PERSON, "left_semi"))
+    in_category = owned.groupBy(_PERSON, "category").agg(*named(in_category="count(*)"))
+    in_all = owned.groupBy(_PERSON).agg(*named(in_all="count(*)"))
+    score = f"appeal / (coalesce(in_all, 0) + {weight})"
     appeal = f"buyers * (coalesce(in_category, 0) / category_buyers + {weight} / all_buyers)"
     return (
-        _candidates(owned, bought, k)
+        _candidates(people, owned, bought, k)
         .join(categories, "category")
         .join(in_category, [_PERSON, "category"], "left")
         .selectExpr(_PERSON, "product_id", "category", f"{appeal} AS appeal")
         .selectExpr("*", f"row_number() OVER (PARTITION BY {_PERSON} ORDER BY appeal DESC, product_id) AS offer_rank")
         .where(f"offer_rank <= {k}")
-        .join(in_all, _PERSON)
-        .selectExpr(_PERSON, "offer_rank", "product_id", "category", f"appeal / (in_all + {weight}) AS score")
+        .join(in_all, _PERSON, "left")
+        .selectExpr(_PERSON, "offer_rank", "product_id", "category", f"{score} AS score")
     )

@@ -18,6 +18,8 @@ from marketmill.operators import customers, delivery, sales
 from marketmill.settings import DEFAULTS, MonthWindow, Settings
 
 LISTED = 5
+# The fastest states are the foot of the slowest-first table, and are listed in its order.
+FASTEST_LISTED = 3
 SEGMENT_FIGURES = ("customers", "revenue_share", "avg_ltv")
 
 # A JSON key can't be null. State codes are upper case, so this one never collides with a real state.
@@ -250,8 +252,8 @@ def delivery_kpis(
             _figure("highest_late_rate_states", "late_rate", "customer_state", "late_rank"),
         ),
         _rows(
-            delivery.fastest_states(states),
-            _figure("fastest_states", "avg_delivery_days", "customer_state", "fast_rank"),
+            delivery.fastest_states(states, FASTEST_LISTED),
+            _figure("fastest_states", "avg_delivery_days", "customer_state", f"{FASTEST_LISTED} + 1 - fast_rank"),
         ),
         _rows(
             delivery.review_by_lateness(orders),

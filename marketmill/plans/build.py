@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from functools import cache, reduce
+from functools import cache, partial, reduce
+from operator import call
 
 from pyspark.sql import DataFrame
 
@@ -23,8 +24,6 @@ log = logging.getLogger(__name__)
 
 BUILT, KEPT = "built", "kept"
 
-_TYPE_CHECK = "type check"
-
 
 def landed_tables(warehouse: Warehouse) -> dict[str, str]:
     """The SQL names of the raw tables that were loaded into a warehouse."""
@@ -56,28 +55,30 @@ def build_warehouse(
 
     ``raw`` gives the SQL name of each raw table, by default those loaded into the warehouse. A malformed number
     or time fails the build, and a failed build leaves the previous one published. With ``resume``, the latest
-    build is continued instead: its finished tables are kept, so the input must be the same as it was then.
+    build is continued and its finished tables are kept, unless there has been another load or a change of
+    settings since.
 
     Returns, for each table, whether it was built or kept.
     """
     spark, layer = warehouse.spark, warehouse.analytics
     raw = raw or landed_tables(warehouse)
     models = Models(spark, cache(lambda table: spark.table(raw[table])), settings)
-    number = max(layer.last_begun(), 0) if resume else layer.last_begun() + 1
+    number = layer.begin(f"load {warehouse.raw.released()}\n{dict(raw)}\n{settings}", resume)
+    actions = dict.fromkeys(ANALYTICS_TABLES, BUILT)
 
-    def step(name: str) -> str | None:
-        if name == _TYPE_CHECK:
-            return _check_types(models)
+    def store(name: str) -> None:
         table = layer.stored(name)
-        finished = resume and any(version.number == number for version in table.versions.in_force())
-        models.stored[name] = table.read() if finished else table.replace(models.table(name), number)
-        log.info("%s %s", KEPT if finished else BUILT, name)
-        return KEPT if finished else BUILT
-
-    actions = concurrently(spark, step, [*STAR_TABLES, _TYPE_CHECK]) | concurrently(spark, step, MART_TABLES)
+        if any(version.number == number for version in table.versions.in_force()):
+            actions[name], models.stored[name] = KEPT, table.read()
+        else:
+            models.stored[name] = table.replace(models.table(name), number)
+        log.info("%s %s", actions[name], name)
+
+    concurrently(spark, call, [partial(_check_types, models), *(partial(store, name) for name in STAR_TABLES)])
+    concurrently(spark, store, MART_TABLES)
     warehouse.staging.release(number, view_definitions(raw, settings.bounds))
     layer.release(number)
-    return {name: actions[name] for name in ANALYTICS_TABLES}
+    return actions
 
 
 def published_models(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Models:

@@ -37,7 +37,7 @@ def load_review_files(files: DataFrame, target: str) -> Intake:
     spark = files.sparkSession
     key = ["_source_file", "record_number"]
     tables = Intake(*(StoredTable(spark, f"{target}/{name}", key) for name in Intake._fields))
-    with materialized(review_files.review_records(files), spark) as records:
+    with materialized(review_files.review_records(files)) as records:
         stamped = records.selectExpr("*", "file_name AS _source_file", "current_timestamp() AS _loaded_at")
         loaded = stamped.where("status = 'loaded'").select(*key, *review_files.REVIEW_FIELDS, "_loaded_at")
         ragged = stamped.where("status = 'ragged'").select(*key, "ragged_text", "_loaded_at")

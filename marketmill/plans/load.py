@@ -31,7 +31,7 @@ def load_exports(
     """
     spark, raw = warehouse.spark, warehouse.raw
     exports = {name: CsvTable(spark, export_dir, name) for name in manifest}
-    number = raw.last_begun() + 1
+    number = raw.begin("\n".join(export.path for export in exports.values()))
     loaded_at = f"TIMESTAMP'{datetime.now(UTC).isoformat()}'"
 
     def land(name: str) -> DataFrame:

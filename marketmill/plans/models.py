@@ -83,6 +83,11 @@ class Models:
         """Several models at once. Those that need a job to be defined run side by side."""
         return list(concurrently(self.spark, self.table, names).values())
 
+    def using(self, **stand_ins: DataFrame) -> Models:
+        """Define these models by the given DataFrames, before anything is derived from them."""
+        self._defined.update(stand_ins)
+        return self
+
     def store(self, *names: str) -> Models:
         """Compute these models side by side into scratch space, so that their readers share the work."""
         self.stored.update(concurrently(self.spark, lambda name: materialize(self.table(name)), names))

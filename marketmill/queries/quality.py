@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.functions.money import money_as_double
@@ -11,29 +9,28 @@ from marketmill.plans import checks
 from marketmill.plans.build import build_warehouse, parquet_tables
 from marketmill.plans.models import Models
 from marketmill.quality import constraints, profiles, suites
-from marketmill.quality.constraints import Constraint, has_parent, offending_values, unique, unique_combination
+from marketmill.quality.constraints import has_parent, offending_values, unique, unique_combination
 from marketmill.sources.raw import EXPORT_COLUMNS, EXPORT_KEYS
 from marketmill.sources.scratch import literal_rows, scratch_folder
 from marketmill.sources.warehouse import scratch_warehouse
 
 
-def _report(spark: SparkSession, data_dir: str, declared: Sequence[Constraint]) -> DataFrame:
-    return checks.constraint_gate(spark, Models.from_folder(spark, data_dir).table, declared).report
-
-
 def staging_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures and status of each key, null, link and value constraint of the staging views."""
-    return _report(spark, data_dir, suites.staging_constraints())
+    return checks.constraint_gate(spark, Models.from_folder(spark, data_dir).table, suites.staging_constraints()).report
 
 
 def star_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures and status of each key, null and link constraint of the dimensions and facts."""
-    return _report(spark, data_dir, suites.star_constraints())
+    models = Models.from_folder(spark, data_dir)
+    # No constraint here looks at coordinates, and while the centroids stay lazy Spark never computes them.
+    models.using(zip_centroids=models.stg_geolocation)
+    return checks.constraint_gate(spark, models.table, suites.star_constraints()).report
 
 
 def mart_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures and status of each key, null and value constraint of the marts."""
-    return _report(spark, data_dir, suites.mart_constraints())
+    return checks.constraint_gate(spark, Models.from_folder(spark, data_dir).table, suites.mart_constraints()).report
 
 
 def business_assertions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,26 @@ from marketmill.plans import reports
 from marketmill.plans.models import MART_TABLES, Models
 from marketmill.sources.scratch import scratch_folder
 
+# Columns of the order fact that no mart or report reads.
+_UNREPORTED = (
+    "customer_id",
+    "purchased_at",
+    "approved_at",
+    "delivered_to_carrier_at",
+    "estimated_delivery_at",
+    "payment_value",
+    "max_installments",
+    "primary_payment_type",
+)
+
+
+def _models(spark: SparkSession, data_dir: str) -> Models:
+    models = Models.from_folder(spark, data_dir)
+    return models.using(fact_orders=models.fact_orders.drop(*_UNREPORTED))
+
 
 def _stored_marts(spark: SparkSession, data_dir: str, *marts: str) -> Models:
-    return Models.from_folder(spark, data_dir).store("fact_orders", "fact_order_items", "dim_products").store(*marts)
+    return _models(spark, data_dir).store("fact_orders", "fact_order_items", "dim_products").store(*marts)
 
 
 def _new_edition(spark: SparkSession, data_dir: str) -> reports.Edition:
@@ -27,8 +44,7 @@ def sales_readiness_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_readiness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the delivery table and KPI document, and return the KPIs unrounded."""
-    models = Models.from_folder(spark, data_dir).store("fact_orders")
-    models.store("monthly_sales", "delivery_performance_by_state")
+    models = _models(spark, data_dir).store("fact_orders").store("monthly_totals", "delivery_performance_by_state")
     return reports.publish_reports(models, scratch_folder(spark), [reports.DELIVERY]).drop("position")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-MAX_BATCH_BYTES = 64 * 2**30
+MAX_BATCH_BYTES = 16 * 2**30
 
 ORDER_TIMES = (
     "order_purchase_timestamp",

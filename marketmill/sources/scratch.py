@@ -49,8 +49,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, read through ``spark`` and kept only for the length of a ``with`` block."""
+def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but kept only for a ``with`` block, and optionally read by another session."""
+    spark = spark or rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark))
     try:
         yield _through_storage(rows, spark, folder.uri)

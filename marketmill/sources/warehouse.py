@@ -20,6 +20,7 @@ from marketmill.sources.versions import Versions
 
 DEFAULT_PREFIX = "market"
 
+_INPUTS = "inputs.txt"
 _VIEWS = "views.json"
 _INSPECTION = re.compile(r"\s*(SHOW|DESC|DESCRIBE|EXPLAIN)\b", re.IGNORECASE)
 
@@ -27,7 +28,7 @@ _INSPECTION = re.compile(r"\s*(SHOW|DESC|DESCRIBE|EXPLAIN)\b", re.IGNORECASE)
 class Layer:
     """Tables that are replaced together.
 
-    A load or build writes each table under one version number, and *releases* that number when all are
+    A load or build *begins* a version number, writes each table under it, and *releases* it when all are
     finished. Until then readers keep seeing the previous release.
     """
 
@@ -35,6 +36,7 @@ class Layer:
         self.spark = spark
         self.namespace = namespace
         self._folder = Folder(spark, path)
+        self._beginnings = Versions(spark, self._folder / "_begun")
         self._releases = Versions(spark, self._folder / "_releases")
         self._tables: dict[str, StoredTable] = {}
 
@@ -50,9 +52,15 @@ class Layer:
     def table_names(self) -> list[str]:
         return sorted(name for name in self._folder.names() if not name.startswith(("_", ".")))
 
-    def last_begun(self) -> int:
-        """The highest version number that any table has used; -1 in an empty layer."""
-        return max((self.stored(name).versions.last_begun() for name in self.table_names()), default=-1)
+    def begin(self, inputs: str, resume: bool = False) -> int:
+        """A new version number, or with ``resume`` the latest one if it was begun with the same ``inputs``."""
+        for latest in self._beginnings.in_force():
+            if resume and Folder(self.spark, latest.path).read_text(_INPUTS) == inputs:
+                return latest.number
+        number = self._beginnings.last_begun() + 1
+        with self._beginnings.publish(number) as folder:
+            Folder(self.spark, folder).write_text(_INPUTS, inputs)
+        return number
 
     def released(self) -> int | None:
         """The version number that readers see, if any."""
@@ -101,7 +109,7 @@ class Layer:
 
 
 class Warehouse:
-    """The raw, staging and analytics layers under ``root``, with the places of its quality records and reports."""
+    """The raw, staging and analytics layers under ``root``, and the places of what jobs make from them."""
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX) -> None:
         folder = Folder(spark, root)
@@ -113,9 +121,13 @@ class Warehouse:
         self.analytics = Layer(spark, folder / "analytics", f"{prefix}_analytics")
         self.quality_path = folder / "quality"
         self.reports_path = folder / "reports"
+        self.findings_path = folder / "findings"
+        self.streams_path = folder / "streams"
 
     def attach(self) -> Warehouse:
         """Make an existing warehouse known to a session whose catalog doesn't outlast its application."""
+        if self.analytics.released() is None:
+            raise FileNotFoundError(f"No warehouse has been built under {self.root}")
         for layer in (self.raw, self.staging, self.analytics):
             layer.attach()
         return self
@@ -128,7 +140,8 @@ class Warehouse:
     def sql(self, statement: str, **parameters: object) -> DataFrame:
         """Run a read-only statement, in which analytics tables need no qualifier and ``:name`` is a parameter.
 
-        A query is run as a subquery, where Spark's grammar admits nothing that writes.
+        A query is run as a subquery, where Spark's grammar admits no command. That guards against mistakes;
+        access control is the storage's job.
         """
         statement = statement.strip().removesuffix(";")
         guarded = statement if _INSPECTION.match(statement) else f"SELECT * FROM (\n{statement}\n)"

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marketmill.functions.sql import named
 from marketmill.session import prepare, session_options
+from marketmill.sources.filesystem import Folder
 from marketmill.sources.scratch import materialized
 from marketmill.sources.tables import StoredTable
 
@@ -38,27 +40,32 @@ class StreamJob(ABC):
         self.spark = prepare(spark)
         self.target = target
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        self._options = dict(STATE_ON_DISK)
+        self._options = {name: spark.conf.get(name, value) for name, value in STATE_ON_DISK.items()}
         if state_partitions:
             self._options["spark.sql.shuffle.partitions"] = str(state_partitions)
 
     @abstractmethod
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def apply(self, batch: DataFrame, version: int, **static: DataFrame) -> None:
         """Write one batch into the tables."""
 
     def table(self, name: str, *key: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.target}/{name}", key)
 
-    def _start(self, stream: DataFrame, output_mode: str = "append") -> StreamingQuery:
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(self._on_batch).trigger(**self._trigger)
+    def superseded(self) -> list[str]:
+        """Folders that neither a reader nor a replay of the latest batch needs."""
+        histories = [self.table(name).versions for name in Folder(self.spark, self.target).names()]
+        return [path for versions in histories for path in versions.superseded(before=versions.last_begun())]
+
+    def _start(self, stream: DataFrame, output_mode: str = "append", **static: DataFrame) -> StreamingQuery:
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(partial(self._on_batch, **static))
         with session_options(self.spark, self._options):
-            return writer.start(checkpointLocation=f"{self.target}/checkpoint")
+            return writer.trigger(**self._trigger).start(checkpointLocation=f"{self.target}/checkpoint")
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _on_batch(self, batch: DataFrame, batch_id: int, **static: DataFrame) -> None:
         # Storing the batch runs its stateful part once, and lets the joins that follow be planned by its true
         # size and with adaptive execution, which the stream's own session has switched off.
         with materialized(batch, self.spark) as rows:
-            self.apply(rows, batch_id + 1)
+            self.apply(rows, batch_id + 1, **static)
 
 
 def add_to_totals(totals: StoredTable, changes: DataFrame, group: Sequence[str], version: int) -> None:

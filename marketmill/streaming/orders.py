@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,11 +38,11 @@ def current_versions(updates: DataFrame) -> DataFrame:
 class OrderState(StreamJob):
     """Keeps every order's current version in ``orders``, and rejected updates in ``quarantine``."""
 
-    @cached_property
+    @property
     def orders(self) -> StoredTable:
         return self.table("orders", "order_id")
 
-    @cached_property
+    @property
     def quarantine(self) -> StoredTable:
         return self.table("quarantine")
 
@@ -63,11 +61,11 @@ class StatusCounts(StreamJob):
     read from each row's own two times: a watermark would make it depend on what else is in the batch.
     """
 
-    @cached_property
+    @property
     def counts(self) -> StoredTable:
         return self.table("counts")
 
-    @cached_property
+    @property
     def too_late(self) -> StoredTable:
         return self.table("too_late")
 
@@ -102,21 +100,20 @@ class DeliveryMonitor(StreamJob):
         "delivery_days": f"if({ARRIVED}, actual_delivery_days, 0)",
     }
 
-    @cached_property
+    @property
     def contributions(self) -> StoredTable:
         return self.table("contributions", "order_id")
 
-    @cached_property
+    @property
     def totals(self) -> StoredTable:
         return self.table("totals")
 
     def start(self, updates: DataFrame, customers: DataFrame) -> StreamingQuery:
         """``customers`` is the static table of staged buyers."""
-        self._customers = customers
-        return self._start(feed.accepted_updates(current_versions(updates)), "update")
+        return self._start(feed.accepted_updates(current_versions(updates)), "update", customers=customers)
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        placed = star.with_buyer(batch, needed_by(batch, self._customers, "customer_id"))
+    def apply(self, batch: DataFrame, version: int, customers: DataFrame) -> None:
+        placed = star.with_buyer(batch, needed_by(batch, customers, "customer_id"))
         added = star.with_delivery_measures(placed).select(
             "order_id", *named(month_start=PURCHASE_MONTH), "customer_state", *named(**self._CONTRIBUTION)
         )

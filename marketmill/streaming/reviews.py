@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,11 +17,11 @@ class ReviewUpsert(StreamJob):
     one displaces a newer answer.
     """
 
-    @cached_property
+    @property
     def reviews(self) -> StoredTable:
         return self.table("reviews", "order_id")
 
-    @cached_property
+    @property
     def quarantine(self) -> StoredTable:
         return self.table("quarantine")
 

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from decimal import Decimal
-from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketmill.functions.sql import named
@@ -27,35 +27,45 @@ class CategorySales(StreamJob):
 
     _GROUP = ("month_start", "category", "customer_state")
 
-    @cached_property
+    @property
     def mart(self) -> StoredTable:
         return self.table("category_region_sales")
 
-    @cached_property
+    @property
     def ledger(self) -> StoredTable:
         return self.table("ledger")
 
     def start(self, lines: DataFrame, orders: DataFrame, products: DataFrame, customers: DataFrame) -> StreamingQuery:
         """``orders``, ``products`` and ``customers`` are static staged tables."""
-        self._orders, self._products, self._customers = orders, products, customers
-        return self._start(staging.stg_order_items(lines))
+        return self._start(staging.stg_order_items(lines), orders=orders, products=products, customers=customers)
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        with materialized(live_by_month(star.fact_order_items(batch, self._orders)), self.spark) as lines:
+    def apply(
+        self, batch: DataFrame, version: int, orders: DataFrame, products: DataFrame, customers: DataFrame
+    ) -> None:
+        live = live_by_month(star.fact_order_items(batch, orders))
+        with materialized(live.select("order_id", "customer_id", "product_id", "month_start", "price")) as lines:
             placed = star.with_buyer(
-                star.with_category(lines, needed_by(lines, self._products, "product_id")),
-                needed_by(lines, self._customers, "customer_id"),
+                star.with_category(lines, needed_by(lines, products, "product_id")),
+                needed_by(lines, customers, "customer_id"),
             )
-            entries = placed.selectExpr("order_id", *self._GROUP, "1 AS units_sold", "0 AS orders", "price AS revenue")
-            if self.ledger.exists(before=version):
-                earlier = needed_by(lines, self.ledger.read(before=version).where("orders = 1"), "order_id")
-                entries = entries.union(earlier.selectExpr("order_id", *self._GROUP, "0", "orders", "NULL"))
-            added = entries.groupBy("order_id", *self._GROUP).agg(
-                *named(units_sold="sum(units_sold)", orders="1 - max(orders)", revenue="sum(revenue)")
+            sales = placed.groupBy("order_id", *self._GROUP).agg(
+                *named(units_sold="count(*)", orders="1", revenue="sum(price)")
             )
-            recorded = self.ledger.merge(added.where("units_sold > 0"), version)
+            recorded = self.ledger.merge(self._without_recounting(sales, lines, version), version)
         add_to_totals(self.mart, recorded.drop("order_id"), self._GROUP, version)
 
+    def _without_recounting(self, sales: DataFrame, lines: DataFrame, version: int) -> DataFrame:
+        """Set ``orders`` to 0 where an earlier batch has counted the order in that category."""
+        if not self.ledger.exists(before=version):
+            return sales
+        counted = needed_by(lines, self.ledger.read(before=version).where("orders = 1"), "order_id")
+        earlier = counted.selectExpr("order_id AS counted_order", "category AS counted_category")
+        return (
+            sales.join(earlier, F.expr("order_id = counted_order AND category <=> counted_category"), "left")
+            .withColumn("orders", F.expr("int(counted_order IS NULL)"))
+            .drop(*earlier.columns)
+        )
+
 
 def payment_matches(lines: DataFrame, payments: DataFrame, tolerance: Decimal) -> DataFrame:
     """Per order in either raw table or stream: what it costs, what was paid, and whether the two agree.
@@ -89,7 +99,7 @@ def payment_matches(lines: DataFrame, payments: DataFrame, tolerance: Decimal) -
 class PaymentMatch(StreamJob):
     """Keeps a verdict per order in ``matches``, revised whenever a line or a payment of the order arrives."""
 
-    @cached_property
+    @property
     def matches(self) -> StoredTable:
         return self.table("matches", "order_id")
 

@@ -88,3 +88,9 @@ def test_the_command_line_from_exports_to_dashboard(spark, warehouse, tmp_path,
 def test_the_command_line_runs_a_query(spark, data_dir, capsys):
     assert main(["query", "national_delivery", data_dir]) == 0
     assert "avg_delivery_days" in capsys.readouterr().out
+
+
+def test_the_command_line_says_when_there_is_no_warehouse(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["report", str(tmp_path)])
+    assert "No warehouse has been built" in capsys.readouterr().err

@@ -31,8 +31,8 @@ def run(spark, tmp_path):
 
     def deliver_all(kind, deliveries, *static):
         class Dying(kind):
-            def apply(self, batch, version):
-                super().apply(batch, version)
+            def apply(self, batch, version, **tables):
+                super().apply(batch, version, **tables)
                 raise ConnectionError
 
         def drain(job_kind):
@@ -76,6 +76,7 @@ def test_status_counts(run, feed, awkward_dir):
         too_late += [(update_id,)] * is_too_late
     job = run(StatusCounts, feed)
     assert_same_rows(job.counts.read().collect(), [(*key, n[False], n[True]) for key, n in counts.items()])
+    assert ["v0000000001" in folder for folder in job.superseded()] == [True]
     assert_same_rows(job.too_late.read().select("update_id").collect(), too_late)
 
 

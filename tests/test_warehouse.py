@@ -1,6 +1,7 @@
 """Loading, building, resuming and querying a warehouse."""
 
 from datetime import date
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -16,7 +17,7 @@ from marketmill.queries import definitions
 from marketmill.sources.raw import EXPORT_COLUMNS
 from marketmill.sources.warehouse import Warehouse, scratch_warehouse
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.rows import awkward_market, clean_market, payment, review, write_exports, write_tables
+from tests.rows import awkward_market, clean_market, review, write_exports, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -108,21 +109,27 @@ def test_someone_elses_table_is_never_replaced(spark, warehouse, tmp_path):
     assert warehouse.table("raw_orders").count() == 3
 
 
-def test_a_failed_build_stays_unpublished_and_can_be_resumed(spark, warehouse, tmp_path_factory):
-    def tables(**changes):
-        return parquet_tables(warehouse, write_tables(tmp_path_factory.mktemp("raw"), **clean_market() | changes))
+def test_a_stopped_build_stays_unpublished_and_resumes_only_on_the_same_input(spark, warehouse, tmp_path):
+    fewer = write_exports(tmp_path / "fewer", **clean_market() | {"orders": clean_market()["orders"][:2]})
+    load_exports(write_exports(tmp_path / "all", **clean_market()), warehouse)
+    build_warehouse(warehouse)
+    load_exports(fewer, warehouse)
+    order_fact = warehouse.analytics.stored("fact_orders")
 
-    fewer = clean_market()["orders"][:2]
-    build_warehouse(warehouse, tables())
-    with pytest.raises(PySparkException, match="payment_value"):
-        # A deliberately corrupted amount, made up for the test. Only the order fact reads payments.
-        build_warehouse(warehouse, tables(orders=fewer, order_payments=[payment("o1", "twelve")]))
+    def write_one_row_and_stop(rows, version):
+        with order_fact.versions.publish(version) as folder:
+            rows.limit(1).write.parquet(folder)
+            raise ConnectionError
+
+    with patch.object(order_fact, "replace", write_one_row_and_stop), pytest.raises(ConnectionError):
+        build_warehouse(warehouse)
     restarted = Warehouse(spark, warehouse.root, warehouse.prefix).attach()
-    assert restarted.table("fact_order_items").count() == 4
+    assert restarted.table("fact_order_items").count() == restarted.table("fact_orders").count() == 4
 
-    actions = build_warehouse(restarted, tables(orders=fewer), resume=True)
-    assert list(actions.values()) == ["kept"] * 5 + ["built"] * 7
+    assert list(build_warehouse(restarted, resume=True).values()) == ["kept"] * 5 + ["built"] * 7
     assert restarted.table("fact_order_items").count() == restarted.table("monthly_sales").first().orders == 2
+    load_exports(fewer, restarted)
+    assert set(build_warehouse(restarted, resume=True).values()) == {"built"}
 
 
 def test_malformed_text_fails_the_build_even_where_no_table_needs_it(warehouse, tmp_path):
