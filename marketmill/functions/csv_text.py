@@ -4,9 +4,8 @@ Fields may be enclosed in double quotes, inside which a doubled quote is one quo
 are data. The patterns are possessive, so they run in linear time and constant stack on fields of any length.
 """
 
-_QUOTED = '"[^"]*+"?'
-_RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|\r(?!\n))++'
-_FIELD = rf'((?:[^",]++|{_QUOTED})*+),'
+_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
+_FIELD = r'"?((?<=")(?:[^"]++|"")*+|[^,]*+)"?,'
 
 
 def without_byte_order_mark(text: str) -> str:
@@ -25,11 +24,10 @@ def first_record(text: str) -> str:
 
 
 def fields(record: str) -> str:
-    """The array of a record's fields, each as written."""
+    """The array of a record's fields, each without its enclosing quotes."""
     return f"regexp_extract_all(concat({record}, ','), r'{_FIELD}', 1)"
 
 
-def unquote(field: str) -> str:
-    """The text that a written field stands for."""
-    inner = f"substring({field}, 2, length({field}) - 2)"
-    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
+def unescape(field: str) -> str:
+    """The text that one of :func:`fields` stands for."""
+    return f"""replace({field}, '""', '"')"""

@@ -20,6 +20,11 @@ def ratio(part: str, whole: str) -> str:
     return f"try_divide(double(({part}) * 100), double(({whole}) * 100))"
 
 
+def total(amount: str) -> str:
+    """Aggregate: a sum that stays within 18 digits, which Spark and Parquet hold in a plain 64-bit integer."""
+    return f"cast(sum({amount}) AS {MONEY})"
+
+
 def mean_amount(amount: str) -> str:
     """Aggregate: the mean amount, without the rounding to six places of a decimal average."""
     return ratio(f"sum({amount})", f"count({amount})")

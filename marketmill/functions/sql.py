@@ -17,6 +17,15 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS {identifier(name)}") for name, expression in expressions.items()]
 
 
+def evaluated_once(columns: Iterable[str]) -> str:
+    """Select costly ``expression AS name`` columns so that later filters use their values.
+
+    Over a plain projection, Spark copies a column's whole expression into every comparison that mentions it.
+    It doesn't move filters through a generator.
+    """
+    return f"inline(array(struct({', '.join(columns)})))"
+
+
 def identifier(name: str) -> str:
     """Quote a column, table or database name."""
     return "`" + name.replace("`", "``") + "`"

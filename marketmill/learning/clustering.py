@@ -17,11 +17,17 @@ from marketmill.sources.scratch import materialize
 Centre = tuple[float, ...]
 
 MAX_ITERATIONS = 200
+# The side of the cells that stand in for the points, as a multiple of the tolerance.
+CELL_TOLERANCES = 5
 
 # Squared distances below this are rounding error in a mean, and not a different place.
 _SAME_PLACE = 1e-24
 
 
+def _weighted_mean(axis: str) -> str:
+    return f"sum({axis} * weight) / sum(weight)"
+
+
 def with_nearest(points: DataFrame, axes: Sequence[str], centres: Sequence[Centre]) -> DataFrame:
     """Add the number of each point's ``nearest`` centre, from 1, and its ``squared_distance`` from it."""
     squares = (" + ".join(f"pow({axis} - {literal(at)}, 2)" for axis, at in zip(axes, centre)) for centre in centres)
@@ -32,43 +38,52 @@ def with_nearest(points: DataFrame, axes: Sequence[str], centres: Sequence[Centr
     )
 
 
-def settle(points: DataFrame, axes: Sequence[str], centres: Sequence[Centre], k: int) -> list[Centre]:
-    """Grow ``centres`` to ``k``, as far as there are distinct points, and move each to the mean of its own."""
+def settle(points: DataFrame, axes: Sequence[str], centres: Sequence[Centre], k: int, tolerance: float) -> list[Centre]:
+    """Grow ``centres`` to ``k``, as far as there are distinct points, and move each to the mean of its own.
+
+    The result stands once no centre is empty and none would move by more than ``tolerance``.
+    """
     centres = list(centres)
     place = f"array({', '.join(axes)})"
     measures = named(
-        mean=f"array({', '.join(f'sum({axis} * weight) / sum(weight)' for axis in axes)})",
+        mean=f"array({', '.join(map(_weighted_mean, axes))})",
         outlier=f"max(struct(squared_distance, {place} AS place))",
     )
     for _ in range(MAX_ITERATIONS):
         groups = with_nearest(points, axes, centres).groupBy("nearest").agg(*measures).collect()
-        moved = any(math.dist(group.mean, centres[group.nearest - 1]) ** 2 > _SAME_PLACE for group in groups)
-        centres = [tuple(group.mean) for group in groups]
+        moves = [math.dist(group.mean, centres[group.nearest - 1]) for group in groups]
         outlier = max(group.outlier for group in groups)
-        if len(centres) < k and outlier.squared_distance > _SAME_PLACE:
-            centres.append(tuple(outlier.place))
-        elif not moved:
+        spare = [tuple(outlier.place)] if len(groups) < k and outlier.squared_distance > _SAME_PLACE else []
+        if not spare and len(groups) == len(centres) and max(moves) <= tolerance:
             break
-    return centres
+        centres = [tuple(group.mean) for group in groups] + spare
+    return sorted(centres)
 
 
 def fit_centres(points: DataFrame, axes: Sequence[str], k: int, tolerance: float, starts: int = 1) -> list[Centre]:
     """``k`` centres that all have points, or one per distinct point if there are fewer. Points have a ``weight``.
 
-    MLlib does the work from each of several random ``starts``, until no centre moves by more than ``tolerance``,
-    and the tightest result wins. A start can come up short when a few places hold nearly all rows, in which
-    case :func:`settle` finishes the job.
+    K-means needs dozens of passes, so MLlib makes them over the points summed into small cells, from several
+    random ``starts``. The tightest result is then settled on the points themselves, which takes a pass or two.
     """
-    if points.isEmpty():
-        return []
-    vectors = VectorAssembler(inputCols=list(axes), outputCol="features").transform(points)
+    cells = materialize(
+        points.groupBy(*named(**{f"{axis}_cell": f"floor({axis} / {CELL_TOLERANCES * tolerance})" for axis in axes}))
+        .agg(*named(**{axis: _weighted_mean(axis) for axis in axes}, weight="sum(weight)"))
+        .select(*axes, "weight")
+    )
+    # MLlib's seeding can't cope with hardly more places than centres.
+    few = cells.limit(4 * k).collect()
+    if len(few) < 4 * k:
+        return settle(points, axes, [few[0][:-1]], k, tolerance) if few else []
+    vectors = VectorAssembler(inputCols=list(axes), outputCol="features").transform(cells)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, weightCol="weight", tol=tolerance, maxIter=MAX_ITERATIONS, seed=seed).fit(vectors)
+        learner = KMeans(k=k, weightCol="weight", initSteps=4, tol=tolerance / 2, maxIter=MAX_ITERATIONS, seed=seed)
+        return learner.fit(vectors)
 
-    best = min(concurrently(points.sparkSession, fit, range(starts)).values(), key=lambda fit: fit.summary.trainingCost)
-    centres = [tuple(centre.tolist()) for centre, size in zip(best.clusterCenters(), best.summary.clusterSizes) if size]
-    return sorted(centres if len(centres) == k else settle(points, axes, centres, k))
+    fits = concurrently(points.sparkSession, fit, range(starts)).values()
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    return settle(points, axes, [tuple(centre.tolist()) for centre in best.clusterCenters()], k, tolerance)
 
 
 def regional_hubs(orders: DataFrame, customers: DataFrame, centroids: DataFrame, hubs: int = 8) -> DataFrame:
@@ -83,7 +98,7 @@ def regional_hubs(orders: DataFrame, customers: DataFrame, centroids: DataFrame,
         .join(centroids.select("zip_code_prefix", "lat", "lng"), "zip_code_prefix")
     )
     axes = ["lat", "lng"]
-    centres = fit_centres(demand, axes, hubs, tolerance=1e-3, starts=4)
+    centres = fit_centres(demand, axes, hubs, tolerance=0.005, starts=4)
     places = [
         f"double(element_at(array({', '.join(literal(centre[number]) for centre in centres)}), nearest)) AS hub_{axis}"
         for number, axis in enumerate(axes)
@@ -114,7 +129,7 @@ def customer_clusters(people: DataFrame, clusters: int = 5) -> DataFrame:
         for trait, (mean, deviation) in zip(traits, moments, strict=True)
     }
     points = described.select("customer_unique_id", "customer_segment", *named(**scaled, weight="1D"))
-    centres = fit_centres(points, list(traits), clusters, tolerance=5e-3)
+    centres = fit_centres(points, list(traits), clusters, tolerance=0.01)
     return with_nearest(points, list(traits), centres).selectExpr(
         "customer_unique_id", "customer_segment", "nearest AS cluster"
     )

@@ -109,11 +109,8 @@ def _improved(points: DataFrame, guesses: DataFrame, step: float) -> DataFrame:
 def geometric_medians(points: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Per non-null zip prefix, a place whose ``mean_distance`` to its points is within ``tolerance`` of the least."""
     points = points.where("zip_code_prefix IS NOT NULL").select("zip_code_prefix", "lat", "lng")
-    guesses = materialize(
-        points.groupBy("zip_code_prefix").agg(
-            *named(centre_lat="percentile_approx(lat, 0.5, 100)", centre_lng="percentile_approx(lng, 0.5, 100)")
-        )
-    )
+    first_guess = named(centre_lat="percentile_approx(lat, 0.5, 100)", centre_lng="percentile_approx(lng, 0.5, 100)")
+    guesses = materialize(points.groupBy("zip_code_prefix").agg(*first_guess))
     close_enough = f"mean_distance <= {1 + tolerance} * bound + {RESOLUTION_DEGREES}"
     settled = []
     for step in GRID_STEPS:

@@ -129,8 +129,9 @@ class OrderModel:
         examples = _encoded(history, inputs, sellers, outcome).selectExpr(
             f"double({label}) AS label", *numbers, *categories
         )
-        # As in Laplace's rule, one blank example of each outcome keeps the fit defined on any history.
-        blanks = [(value, *[0.0] * len(numbers), *categories) for value in (0.0, 1.0)]
+        # As in Laplace's rule, one blank example of each outcome keeps the fit defined on any history. The two
+        # differ slightly, because MLlib doesn't penalise a constant input and its equations then turn singular.
+        blanks = [(value, *[value / 1000] * len(numbers), *categories) for value in (0.0, 1.0)]
         examples = materialize(examples.union(literal_rows(history.sparkSession, blanks, examples.schema).coalesce(1)))
         indexes, flags = [f"{name}_index" for name in categories], [f"{name}_flags" for name in categories]
         encoders = [

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.functions.money import cents, mean_amount
+from marketmill.functions.money import cents, mean_amount, total
 from marketmill.functions.orders import ARRIVED, DELIVERED, LATE_RATE, LIVE, PURCHASE_MONTH
 from marketmill.functions.sql import named
 from marketmill.operators.joins import splittable
@@ -89,8 +89,8 @@ def customer_lifetime_value(orders: DataFrame) -> DataFrame:
             *named(
                 state="min(customer_state)",
                 order_count="count(*)",
-                lifetime_value="sum(order_total_value)",
-                lifetime_merchandise_value="sum(gross_merchandise_value)",
+                lifetime_value=total("order_total_value"),
+                lifetime_merchandise_value=total("gross_merchandise_value"),
                 avg_order_value=mean_amount("order_total_value"),
                 first_purchase_date="min(purchase_date)",
                 last_purchase_date="max(purchase_date)",

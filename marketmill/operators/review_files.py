@@ -28,7 +28,7 @@ _EXPECTED = f"array({', '.join(map(literal, REVIEW_FIELDS))})"
 
 
 def _names(header: str) -> str:
-    return f"transform({csv_text.fields(header)}, name -> {csv_text.unquote('name')})"
+    return f"transform({csv_text.fields(header)}, name -> {csv_text.unescape('name')})"
 
 
 def review_records(files: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def review_records(files: DataFrame) -> DataFrame:
     A record with more or fewer fields than its header is ``ragged``: it has only its ``ragged_text``.
     """
     values = (
-        f"if(size(fields) = width, nullif({csv_text.unquote(f'get(fields, places[{number}])')}, ''), NULL) AS {name}"
+        f"if(size(fields) = width, nullif({csv_text.unescape(f'get(fields, places[{number}])')}, ''), NULL) AS {name}"
         for number, name in enumerate(REVIEW_FIELDS)
     )
     return (

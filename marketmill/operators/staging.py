@@ -19,7 +19,7 @@ from marketmill.functions.parsing import (
     parse_number,
     parse_time,
 )
-from marketmill.functions.sql import named, nulls_last
+from marketmill.functions.sql import evaluated_once, named, nulls_last
 from marketmill.settings import DEFAULTS, Bounds
 
 
@@ -83,9 +83,7 @@ def _select(columns: Sequence[str], source: str) -> str:
 
 def _points_sql(samples: str, bounds: Bounds) -> str:
     inside = f"lat BETWEEN {bounds.south} AND {bounds.north} AND lng BETWEEN {bounds.west} AND {bounds.east}"
-    # Over a plain projection, Spark would copy the parsing into each of the four comparisons. It doesn't move
-    # filters through a generator, so this way each coordinate is parsed once.
-    return f"SELECT * FROM (SELECT inline(array(struct({', '.join(POINT_COLUMNS)}))) FROM {samples}) WHERE {inside}"
+    return f"SELECT * FROM (SELECT {evaluated_once(POINT_COLUMNS)} FROM {samples}) WHERE {inside}"
 
 
 def _centroids_sql(samples: str, bounds: Bounds) -> str:

@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketmill.functions.money import MONEY
+from marketmill.functions.money import MONEY, total
 from marketmill.functions.orders import DELIVERY_MEASURES
 from marketmill.functions.sql import literal, named
 from marketmill.settings import DEFAULTS
@@ -40,9 +40,9 @@ ORDER_FACT_COLUMNS = (
 
 _LINE_TOTALS = {
     "item_count": "count(*)",
-    "gross_merchandise_value": f"cast(sum(price) AS {MONEY})",
-    "freight_value": f"cast(sum(freight_value) AS {MONEY})",
-    "order_total_value": f"cast(sum(price + freight_value) AS {MONEY})",
+    "gross_merchandise_value": total("price"),
+    "freight_value": total("freight_value"),
+    "order_total_value": total("price + freight_value"),
 }
 
 
@@ -113,7 +113,7 @@ def order_payment_rollup(payments: DataFrame) -> DataFrame:
     """Per order: the amount paid, the longest instalment plan and the alphabetically first payment type."""
     return payments.groupBy("order_id").agg(
         *named(
-            payment_value=f"cast(sum(payment_value) AS {MONEY})",
+            payment_value=total("payment_value"),
             max_installments="max(payment_installments)",
             primary_payment_type="min(payment_type)",
         )

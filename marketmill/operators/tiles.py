@@ -13,79 +13,95 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from marketmill.functions.sql import literal, named
+from marketmill.functions.sql import evaluated_once, literal, named
 
 # About the most keys that one task is given to sort.
 SORTABLE_KEYS = 50_000
 
 _MAX_STEPS = 30
-_KEY_TYPE = "struct<no_value: boolean, value: bigint, no_id: boolean, id: string>"
+_AFTER_EVERY_VALUE = 2**63 - 1
 
 
-def _key(value: str, id_text: str) -> str:
-    return f"cast(struct({value} IS NULL, {value}, {id_text} IS NULL, {id_text}) AS {_KEY_TYPE})"
+class _Key(NamedTuple):
+    value: int
+    id: str | None
+
+
+class _Ordering(NamedTuple):
+    """Rows by a non-null whole number and then by their id, with a null id last. Both are SQL expressions."""
+
+    value: str
+    id: str
+
+    def reaches(self, key: _Key) -> str:
+        """The condition that a row is at or after ``key``. Ids are only compared on a tie."""
+        by_id = f"{self.id} IS NULL" if key.id is None else f"coalesce({self.id} >= {literal(key.id)}, true)"
+        return f"if({self.value} = {key.value}, {by_id}, {self.value} > {key.value})"
 
 
 @dataclass(frozen=True)
 class _Search:
-    """Wanted ``positions``, from 0, among the ``size`` values of ``key`` from ``low`` to just before ``high``."""
+    """Wanted ``positions``, from 0, among the ``size`` keys of an ordering from ``low`` to just before ``high``."""
 
-    key: str
+    ordering: _Ordering
     size: int
     positions: tuple[int, ...]
-    low: str | None = None
-    high: str | None = None
+    low: _Key | None = None
+    high: _Key | None = None
 
     @property
     def stride(self) -> int:
         """One key in this many is sampled."""
         return math.ceil(self.size / SORTABLE_KEYS)
 
-    def in_sample(self, seed: int) -> str:
-        tests = [f"{self.key} {test} {edge}" for test, edge in ((">=", self.low), ("<", self.high)) if edge]
-        return " AND ".join([*tests, f"pmod(xxhash64({seed}, {self.key}.id), {self.stride}) = 0"])
+    def up_to(self, high: _Key | None) -> str:
+        """The condition that a row lies from ``low`` to just before ``high``."""
+        from_low = self.ordering.reaches(self.low) if self.low else "true"
+        return f"{from_low} AND NOT {self.ordering.reaches(high)}" if high else from_low
 
     def sample_positions(self) -> list[int]:
         """The wanted keys themselves if the sample is complete, else keys four standard deviations either side."""
         margin = 0 if self.stride == 1 else 2 * math.isqrt(SORTABLE_KEYS)
         return [position // self.stride + side for position in self.positions for side in {-margin, margin}]
 
-    def narrowed(self, splitters: Sequence[str], keys_below: Sequence[int]) -> Iterator[_Search]:
+    def narrowed(self, splitters: Sequence[_Key], keys_below: Sequence[int]) -> Iterator[_Search]:
         """The stretches between ``splitters`` that hold a wanted position."""
         edges = [(self.low, 0), *zip(splitters, keys_below, strict=True), (self.high, self.size)]
         for (low, start), (high, end) in pairwise(edges):
             if inside := tuple(position - start for position in self.positions if start <= position < end):
-                yield _Search(self.key, end - start, inside, low, high)
+                yield _Search(self.ordering, end - start, inside, low, high)
 
 
-def _pick_from_samples(rows: DataFrame, searches: Sequence[_Search], seed: int) -> list[list[str]]:
-    """For each search, the keys at its sample positions, in order, as SQL literals."""
-    sampled = ", ".join(f"if({search.in_sample(seed)}, {search.key}, NULL)" for search in searches)
+def _pick_from_samples(rows: DataFrame, searches: Sequence[_Search], seed: int) -> list[list[_Key]]:
+    """For each search, the keys at its sample positions, in order."""
+    id_column = searches[0].ordering.id
+    draw = f"xxhash64({seed}, {id_column})"
+    sampled = ", ".join(
+        f"if({search.up_to(search.high)} AND {draw} % {search.stride} = 0, {search.ordering.value}, NULL)"
+        for search in searches
+    )
     wanted = ", ".join(f"array({', '.join(map(str, search.sample_positions()))})" for search in searches)
     picked = (
-        rows.selectExpr(f"posexplode(array({sampled})) AS (search, key)")
-        .where("key IS NOT NULL")
-        .selectExpr("*", "row_number() OVER (PARTITION BY search ORDER BY key) - 1 AS position")
+        rows.selectExpr(f"posexplode(array({sampled})) AS (search, value)", f"{id_column} AS id")
+        .where("value IS NOT NULL")
+        .selectExpr("*", "row_number() OVER (PARTITION BY search ORDER BY value, id NULLS LAST) - 1 AS position")
         .where(f"array_contains(array({wanted})[search], position)")
         .collect()
     )
-    keys: list[list[str]] = [[] for _ in searches]
+    keys: list[list[_Key]] = [[] for _ in searches]
     for row in sorted(picked, key=lambda row: row.position):
-        keys[row.search].append(_key(literal(row.key.value), literal(row.key.id)))
+        keys[row.search].append(_Key(row.value, row.id))
     return keys
 
 
-def _narrow(rows: DataFrame, splitters: Mapping[_Search, Sequence[str]]) -> list[_Search]:
+def _narrow(rows: DataFrame, splitters: Mapping[_Search, Sequence[_Key]]) -> list[_Search]:
     """Count, in one scan, each search's keys below its splitters, and keep the stretches still to be searched."""
-
-    def counts(search: _Search) -> str:
-        from_low = f"{search.key} >= {search.low}" if search.low else "true"
-        return ", ".join(f"count_if({from_low} AND {search.key} < {splitter})" for splitter in splitters[search])
-
-    counted = rows.selectExpr(*(f"array({counts(search)})" for search in splitters)).first()
+    counts = (", ".join(f"count_if({search.up_to(key)})" for key in keys) for search, keys in splitters.items())
+    counted = rows.selectExpr(*(f"array({each})" for each in counts)).first()
     return [
         stretch
         for search, keys_below in zip(splitters, counted, strict=True)
@@ -93,17 +109,15 @@ def _narrow(rows: DataFrame, splitters: Mapping[_Search, Sequence[str]]) -> list
     ]
 
 
-def _keys_at(rows: DataFrame, size: int, keys: Sequence[str], positions: Sequence[int]) -> dict[str, list[str]]:
-    """For each key expression, its values at the given positions of its order."""
-    found: dict[str, list[str]] = {key: [] for key in keys}
-    searches = [_Search(key, size, tuple(positions)) for key in found if positions]
+def _keys_at(rows: DataFrame, searches: Sequence[_Search]) -> Iterator[tuple[_Ordering, _Key]]:
+    """The key at every wanted position, with its ordering."""
     for seed in range(_MAX_STEPS):
         if not searches:
-            return found
+            return
         splitters = {}
         for search, picked in zip(searches, _pick_from_samples(rows, searches, seed), strict=True):
             if search.stride == 1:
-                found[search.key] += picked
+                yield from ((search.ordering, key) for key in picked)
             else:
                 splitters[search] = picked
         searches = _narrow(rows, splitters) if splitters else []
@@ -122,8 +136,13 @@ def with_tiles(rows: DataFrame, scores: Mapping[str, str], id_column: str, tiles
     Values ascend, ties go by the unique text in ``id_column``, and nulls come last. The id is part of the key,
     so a value that most rows share is no harder than any other. ``rows`` is read several times: store it first.
     """
-    keys = {score: _key(value, id_column) for score, value in scores.items()}
+    valued = rows.select(
+        "*", *named(**{score: f"coalesce({value}, {_AFTER_EVERY_VALUE})" for score, value in scores.items()})
+    )
     size = rows.count()
-    starts = _keys_at(rows, size, list(keys.values()), tile_starts(size, tiles))
-    passed = {score: [f"int({key} >= {start})" for start in starts[key]] for score, key in keys.items()}
-    return rows.select("*", *named(**{score: " + ".join(["1", *tests]) for score, tests in passed.items()}))
+    starts = tuple(tile_starts(size, tiles))
+    searches = [_Search(_Ordering(score, id_column), size, starts) for score in scores if starts]
+    tile = dict.fromkeys(scores, "1")
+    for ordering, key in _keys_at(valued, searches):
+        tile[ordering.value] += f" + int({ordering.reaches(key)})"
+    return valued.selectExpr(*rows.columns, evaluated_once(f"{number} AS {score}" for score, number in tile.items()))

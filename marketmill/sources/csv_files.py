@@ -80,7 +80,7 @@ class CsvTable:
         )
 
     def _split_fields(self, records: DataFrame) -> DataFrame:
-        values = [csv_text.unquote(f"fields[{place}]") for place in range(len(self.columns))]
+        values = [csv_text.unescape(f"fields[{place}]") for place in range(len(self.columns))]
         whole = f"if(size(fields) = {len(values)}, fields, raise_error('Ragged CSV record: ' || record))"
         same_header = f"array({', '.join(values)}) = array({', '.join(map(literal, self.columns))})"
         return (

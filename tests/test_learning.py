@@ -144,9 +144,14 @@ def test_every_distinct_place_gets_a_centre_while_there_are_centres_left(spark,
     assert [x for (x,) in centres] == pytest.approx(sorted(values))
 
 
+def test_two_points_are_enough_to_cluster(spark):
+    points = literal_rows(spark, [(-1, 0, 1, 1), (1, 0, -1, 1)], "x int, y int, z int, weight int")
+    assert clustering.fit_centres(points, ["x", "y", "z"], 5, tolerance=0.01) == [(-1, 0, 1), (1, 0, -1)]
+
+
 def test_settling_grows_one_centre_into_the_obvious_three(spark):
     points = literal_rows(spark, [(0, 3), (4, 1), (50, 1), (52, 1), (90, 1)], "x int, weight int")
-    assert sorted(clustering.settle(points, ["x"], [(0.0,)], 3)) == [(1,), (51,), (90,)]
+    assert clustering.settle(points, ["x"], [(0.0,)], 3, tolerance=0) == [(1,), (51,), (90,)]
 
 
 def least_mean_distance(points):
