@@ -9,17 +9,12 @@ from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketmill.plans import build, checks, load, refresh, reports
+from marketmill.plans import between_builds, build, checks, load, refresh, reports
 from marketmill.quality import suites
 from marketmill.queries import customers, delivery, learning, models, quality, sales, upkeep
 from marketmill.session import get_session
 from marketmill.settings import DEFAULTS, Settings
-from marketmill.sources.raw import stream_raw, stream_review_files
-from marketmill.sources.versions import Versions
 from marketmill.sources.warehouse import DEFAULT_PREFIX, Warehouse
-from marketmill.streaming.orders import DeliveryMonitor, OrderState, StatusCounts
-from marketmill.streaming.reviews import ReviewUpsert
-from marketmill.streaming.sales import CategorySales, PaymentMatch
 
 Command = Callable[[SparkSession, argparse.Namespace], checks.Verdict | DataFrame | None]
 
@@ -30,16 +25,6 @@ QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
-# Each streaming job, the raw tables that it streams, and the warehouse tables that it reads.
-STREAMS = {
-    "order-state": (OrderState, ["raw_order_updates"], []),
-    "status-counts": (StatusCounts, ["raw_order_updates"], []),
-    "delivery-monitor": (DeliveryMonitor, ["raw_order_updates"], ["dim_customers"]),
-    "category-sales": (CategorySales, ["raw_order_items"], ["fact_orders", "dim_products", "dim_customers"]),
-    "payment-match": (PaymentMatch, ["raw_order_items", "raw_order_payments"], []),
-    "review-upsert": (ReviewUpsert, ["raw_review_files"], ["stg_order_reviews"]),
-}
-
 
 def _existing(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.prefix).attach()
@@ -106,26 +91,20 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return warehouse.table(args.statement) if args.statement.isidentifier() else warehouse.sql(args.statement)
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a streaming job on the files that appear in <inbox>/<raw table>."""
-    warehouse = _existing(spark, args)
-    kind, streamed, static = STREAMS[args.job]
+def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take in one delivery of a feed, in batch."""
+    return between_builds.MERGES[args.feed](_existing(spark, args), args.path)
 
-    def source(table: str) -> DataFrame:
-        inbox = f"{args.inbox}/{table}"
-        return stream_review_files(spark, inbox) if table == "raw_review_files" else stream_raw(spark, inbox, table)
 
-    job = kind(spark, f"{warehouse.streams_path}/{args.job}", args.every)
-    job.start(*map(source, streamed), *map(warehouse.table, static)).awaitTermination()
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a streaming job on the files that appear in <inbox>/<raw table>."""
+    between_builds.start_stream(_existing(spark, args), args.job, args.inbox, args.every).awaitTermination()
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the folders of earlier loads, builds, reports and stream batches, which may be expired."""
-    warehouse = Warehouse(spark, args.warehouse, args.prefix)
-    streams = [kind(spark, f"{warehouse.streams_path}/{job}") for job, (kind, _, _) in STREAMS.items()]
-    for owner in (warehouse.raw, warehouse.analytics, Versions(spark, warehouse.reports_path), *streams):
-        for folder in owner.superseded():
-            print(folder)
+    """List the folders of earlier loads, builds, reports and merges, which may be expired."""
+    for folder in Warehouse(spark, args.warehouse, args.prefix).superseded():
+        print(folder)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -161,8 +140,11 @@ def _parser() -> argparse.ArgumentParser:
     for plain in (_report, _dashboard, _superseded):
         command(plain)
     command(_sql).add_argument("statement")
+    merging = command(_merge)
+    merging.add_argument("feed", choices=between_builds.MERGES)
+    merging.add_argument("path", help="Parquet rows of the feed, or a folder of review CSV files")
     streaming = command(_stream)
-    streaming.add_argument("job", choices=STREAMS)
+    streaming.add_argument("job", choices=between_builds.STREAMS)
     streaming.add_argument("inbox")
     streaming.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; else drain and stop")
     querying = command(_query, on_warehouse=False)

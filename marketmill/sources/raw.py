@@ -89,6 +89,12 @@ RAW_SCHEMAS = {
     "raw_review_files": "file_name string, received_at timestamp_ntz, csv_text string",
 }
 
+_WHOLE_FILE = (
+    "_metadata.file_name",
+    "cast(_metadata.file_modification_time AS timestamp_ntz) AS received_at",
+    "value AS csv_text",
+)
+
 
 def raw_path(data_dir: str, table: str) -> str:
     """Where a folder of Parquet raw tables keeps one of them."""
@@ -108,11 +114,12 @@ def stream_raw(spark: SparkSession, inbox: str, table: str, max_batch_bytes: int
     return spark.readStream.schema(RAW_SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes).parquet(inbox)
 
 
+def read_review_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The small CSV files in ``folder`` as rows of ``raw_review_files``, one per file."""
+    return spark.read.text(folder, wholetext=True).selectExpr(*_WHOLE_FILE)
+
+
 def stream_review_files(spark: SparkSession, inbox: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """Stream the small CSV files that appear in ``inbox`` as rows of ``raw_review_files``, one per file."""
+    """Like :func:`read_review_files`, as the files appear."""
     files = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes).text(inbox, wholetext=True)
-    return files.selectExpr(
-        "_metadata.file_name",
-        "cast(_metadata.file_modification_time AS timestamp_ntz) AS received_at",
-        "value AS csv_text",
-    )
+    return files.selectExpr(*_WHOLE_FILE)

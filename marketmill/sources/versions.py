@@ -68,7 +68,7 @@ class Versions:
         return versions[0]
 
     def superseded(self, before: int | None = None) -> list[str]:
-        """Folders older than the full version in force. Their owner may expire them; the library never does."""
+        """Folders older than the full version in force."""
         oldest = min((version.number for version in self.in_force(before) if version.is_full), default=0)
         return [self._folder / name[0] for name in self._newest_first() if int(name[1]) < oldest]
 
@@ -80,3 +80,14 @@ class Versions:
         name = f"v{number:010d}-{'full' if full else 'change'}-{uuid4().hex[:8]}"
         yield self._folder / name
         self._folder.touch(f"{name}/{FINISHED}")
+
+
+def superseded_under(spark: SparkSession, path: str) -> Iterator[str]:
+    """The superseded folders of all tables below ``path``, sparing what a repeat of the last write would read."""
+    versions = Versions(spark, path)
+    if versions.last_begun() >= 0:
+        yield from versions.superseded(before=versions.last_begun())
+        return
+    for name in Folder(spark, path).names():
+        if not name.startswith(("_", ".")):
+            yield from superseded_under(spark, f"{path}/{name}")

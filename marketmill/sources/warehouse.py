@@ -16,7 +16,7 @@ from marketmill.session import concurrently, prepare
 from marketmill.sources.filesystem import Folder
 from marketmill.sources.scratch import scratch_folder
 from marketmill.sources.tables import StoredTable
-from marketmill.sources.versions import Versions
+from marketmill.sources.versions import Versions, superseded_under
 
 DEFAULT_PREFIX = "market"
 
@@ -122,7 +122,7 @@ class Warehouse:
         self.quality_path = folder / "quality"
         self.reports_path = folder / "reports"
         self.findings_path = folder / "findings"
-        self.streams_path = folder / "streams"
+        self.feeds_path = folder / "feeds"
 
     def attach(self) -> Warehouse:
         """Make an existing warehouse known to a session whose catalog doesn't outlast its application."""
@@ -132,6 +132,12 @@ class Warehouse:
             layer.attach()
         return self
 
+    def superseded(self) -> list[str]:
+        """Folders that are no longer read. Their owner may expire them; the library never does."""
+        published = [self.raw, self.analytics, Versions(self.spark, self.reports_path)]
+        earlier = [folder for tables in published for folder in tables.superseded()]
+        return [*earlier, *superseded_under(self.spark, self.feeds_path)]
+
     def table(self, name: str) -> DataFrame:
         """A published table or view. Names that start with ``raw_`` or ``stg_`` are found in those layers."""
         layer = {"raw": self.raw, "stg": self.staging}.get(name.partition("_")[0], self.analytics)

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketmill.functions.sql import named
 from marketmill.session import prepare, session_options
-from marketmill.sources.filesystem import Folder
 from marketmill.sources.scratch import materialized
 from marketmill.sources.tables import StoredTable
 
@@ -52,15 +51,10 @@ class StreamJob(ABC):
     def table(self, name: str, *key: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.target}/{name}", key)
 
-    def superseded(self) -> list[str]:
-        """Folders that neither a reader nor a replay of the latest batch needs."""
-        histories = [self.table(name).versions for name in Folder(self.spark, self.target).names()]
-        return [path for versions in histories for path in versions.superseded(before=versions.last_begun())]
-
     def _start(self, stream: DataFrame, output_mode: str = "append", **static: DataFrame) -> StreamingQuery:
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(partial(self._on_batch, **static))
         with session_options(self.spark, self._options):
-            return writer.trigger(**self._trigger).start(checkpointLocation=f"{self.target}/checkpoint")
+            return writer.trigger(**self._trigger).start(checkpointLocation=f"{self.target}/_checkpoint")
 
     def _on_batch(self, batch: DataFrame, batch_id: int, **static: DataFrame) -> None:
         # Storing the batch runs its stateful part once, and lets the joins that follow be planned by its true

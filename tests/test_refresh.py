@@ -11,7 +11,7 @@ from marketmill.plans.reports import Edition
 from marketmill.settings import Allowance, MonthWindow, Settings
 from marketmill.sources.versions import Versions
 from marketmill.streaming.reviews import ReviewUpsert
-from tests.rows import by, clean_market, line, payment, review, review_file, write_exports
+from tests.rows import by, clean_market, line, order, payment, review, review_file, update, write_exports, write_parquet
 
 SMALL = Settings(min_orders=1)
 
@@ -78,9 +78,23 @@ def test_the_command_line_from_exports_to_dashboard(spark, warehouse, tmp_path,
     name, _, text = review_file("new.csv", review("r9", "o1", "1", "2018-01-01 00:00:00"))
     (inbox / name).write_text(text)
     run("stream", "review-upsert", str(inbox.parent))
-    reviews = ReviewUpsert(spark, f"{warehouse.root}/streams/review-upsert").reviews.read()
+    reviews = ReviewUpsert(spark, f"{warehouse.feeds_path}/review-upsert").reviews.read()
     assert by(reviews, "order_id", "review_score") == {"o1": 1, "o2": 5, "o3": 5, "o4": 5}
 
+    (inbox / "ragged.csv").write_text("review_id,order_id\nr1,o1,one too many\n")
+    assert "one too many" in run("merge", "review-files", str(inbox))[1]
+
+    def merged(feed, table, row, result):
+        write_parquet(tmp_path / f"{result}.parquet", table, [row])
+        run("merge", feed, f"{tmp_path}/{result}.parquet", "--save", f"{tmp_path}/{result}")
+        return spark.read.parquet(f"{tmp_path}/{result}")
+
+    for n in (1, 2):
+        canceled = update(n, "2018-01-01", order(f"o{n}", status="canceled"))
+        assert merged("order-updates", "raw_order_updates", canceled, f"mart{n}").first().orders == 4 - n
+        moved = ("s1", date(2018, n, 1), f"{n}", "lagoa", "SP")
+        assert merged("seller-exports", "raw_seller_exports", moved, f"history{n}").count() == n
+
     run("load", exports)
     assert len(run("superseded")[1].splitlines()) == 9
 

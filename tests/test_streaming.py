@@ -13,6 +13,7 @@ from marketmill.functions.money import money_as_double
 from marketmill.plans.models import Models
 from marketmill.queries import definitions
 from marketmill.sources.raw import stream_raw
+from marketmill.sources.versions import superseded_under
 from marketmill.streaming.orders import DeliveryMonitor, OrderState, StatusCounts
 from marketmill.streaming.reviews import ReviewUpsert
 from marketmill.streaming.sales import CategorySales, PaymentMatch
@@ -67,7 +68,7 @@ def test_order_state(run, feed, awkward_dir):
     assert_same_rows(job.quarantine.read().collect(), rejected)
 
 
-def test_status_counts(run, feed, awkward_dir):
+def test_status_counts(spark, run, feed, awkward_dir):
     accepted = "SELECT update_id, changed_at, received_at, order_status FROM judged_updates WHERE verdict = 'accepted'"
     counts, too_late = defaultdict(Counter), []
     for update_id, changed_at, received_at, status in fetch(awkward_dir, accepted):
@@ -76,7 +77,7 @@ def test_status_counts(run, feed, awkward_dir):
         too_late += [(update_id,)] * is_too_late
     job = run(StatusCounts, feed)
     assert_same_rows(job.counts.read().collect(), [(*key, n[False], n[True]) for key, n in counts.items()])
-    assert ["v0000000001" in folder for folder in job.superseded()] == [True]
+    assert ["v0000000001" in folder for folder in superseded_under(spark, job.target)] == [True]
     assert_same_rows(job.too_late.read().select("update_id").collect(), too_late)
 
 
