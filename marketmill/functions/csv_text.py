@@ -4,8 +4,8 @@ Fields may be enclosed in double quotes, inside which a doubled quote is one quo
 are data. The patterns are possessive, so they run in linear time and constant stack on fields of any length.
 """
 
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
-_FIELD = r'"?((?<=")(?:[^"]++|"")*+|[^,]*+)"?,'
+_RECORD = r'(?:[^"\r\n]+|"[^"]*"?|\r(?!\n))++'
+_FIELD = r'"?((?<=")(?:[^"]+|"")*+|[^,]*)"?,'
 
 
 def without_byte_order_mark(text: str) -> str:

@@ -10,14 +10,17 @@ import csv
 import io
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from marketmill.functions import csv_text
 from marketmill.functions.sql import literal, named
 from marketmill.sources.filesystem import Folder
+from marketmill.sources.scratch import materialize
 
 # Files above this size are cut into splits, so that no single task reads one of them whole.
 SPLIT_ABOVE_BYTES = 128 * 2**20
+# Rejoining records across lines costs a shuffle, which only pays for files that are this many times larger.
+REJOIN_FACTOR = 8
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _HEADER_BYTES = 2**16
@@ -63,7 +66,9 @@ class CsvTable:
         lines = self._lines()
         if lines.where("odd_quotes = 1").isEmpty():
             return self._read(schema, multiLine=False)
-        return self._split_fields(_join_broken_records(lines))
+        if self._largest_file <= REJOIN_FACTOR * split_above_bytes:
+            return self._read(schema, multiLine=True)
+        return _parse_records(_join_broken_records(lines), schema)
 
     def _read(self, schema: StructType | str, **options: bool | str) -> DataFrame:
         # Spark checks that all part files agree on the header, but would take a byte order mark for a mismatch.
@@ -79,16 +84,15 @@ class CsvTable:
             """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd_quotes""",
         )
 
-    def _split_fields(self, records: DataFrame) -> DataFrame:
-        values = [csv_text.unescape(f"fields[{place}]") for place in range(len(self.columns))]
-        whole = f"if(size(fields) = {len(values)}, fields, raise_error('Ragged CSV record: ' || record))"
-        same_header = f"array({', '.join(values)}) = array({', '.join(map(literal, self.columns))})"
-        return (
-            records.selectExpr("*", f"{csv_text.fields('record')} AS fields")
-            .selectExpr("* EXCEPT (fields)", f"{whole} AS fields")
-            .where(f"NOT is_header OR assert_true({same_header}, 'Another CSV header: ' || record) IS NOT NULL")
-            .select(*named(**{name: f"nullif({value}, '')" for name, value in zip(self.columns, values, strict=True)}))
-        )
+
+def _parse_records(records: DataFrame, schema: StructType) -> DataFrame:
+    fields = F.from_csv("record", schema.toDDL(), {"escape": '"', "mode": "FAILFAST"})
+    same_header = f"array(fields.*) <=> array({', '.join(map(literal, schema.names))})"
+    return (
+        records.withColumn("fields", fields)
+        .where(f"NOT is_header OR assert_true({same_header}, 'Another CSV header: ' || record) IS NOT NULL")
+        .selectExpr("inline(array(fields))")
+    )
 
 
 def _join_broken_records(lines: DataFrame) -> DataFrame:
@@ -97,12 +101,15 @@ def _join_broken_records(lines: DataFrame) -> DataFrame:
     Such a record starts at a line with an odd number of quotes and ends at the next one. Counting those lines
     within each split, and adding the count of the file's earlier splits, tells every line where it belongs.
     """
-    earlier_splits = (
+    # Where Spark cuts a file depends on how many executors it has just then, so the lines are stored with their
+    # splits to make both uses agree.
+    lines = materialize(lines)
+    earlier_splits = materialize(
         lines.groupBy("file", "split")
         .agg(*named(odd_lines="sum(odd_quotes)"))
         .selectExpr("file", "split", "sum(odd_lines) OVER (PARTITION BY file ORDER BY split) - odd_lines AS before")
     )
-    in_split = "OVER (PARTITION BY file, split ORDER BY line)"
+    in_split = "OVER (PARTITION BY file, split ORDER BY line ROWS UNBOUNDED PRECEDING)"
     placed = lines.join(earlier_splits, ["file", "split"]).selectExpr(
         "*",
         f"before + sum(odd_quotes) {in_split} AS odd_so_far",
@@ -115,4 +122,5 @@ def _join_broken_records(lines: DataFrame) -> DataFrame:
         .agg(*named(text=r"array_join(sort_array(collect_list(struct(split, line, text))).text, '\n')"))
     )
     records = placed.where(f"NOT {is_piece}").select("is_header", "text").union(joined.select("is_header", "text"))
-    return records.selectExpr("is_header", r"regexp_replace(text, r'\r\z', '') AS record").where("record <> ''")
+    without_return = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
+    return records.selectExpr("is_header", f"{without_return} AS record").where("record <> ''")
