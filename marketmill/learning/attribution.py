@@ -18,6 +18,8 @@ from marketmill.functions.sql import literal, named
 from marketmill.sources.scratch import literal_rows, materialize
 
 TOLERANCE_DAYS = 1e-3
+# The solver keeps one number per state in memory.
+MAX_STATES = 1_000_000
 
 
 def _conjugate_gradients(
@@ -46,7 +48,9 @@ def delivery_days_attribution(shipments: DataFrame, penalty: float = 10.0) -> Da
         .groupBy("seller_id", "customer_state")
         .agg(*named(n="count(*)", days="sum(actual_delivery_days)"))
     )
-    states = cells.groupBy("customer_state").agg(*named(n="sum(n)", days="sum(days)")).collect()
+    states = cells.groupBy("customer_state").agg(*named(n="sum(n)", days="sum(days)")).head(MAX_STATES + 1)
+    if len(states) > MAX_STATES:
+        raise ValueError(f"customer_state has more than {MAX_STATES} values; it can't be a column of states")
     names = [state.customer_state for state in states]
     counts, days = np.array([state.n for state in states]), np.array([state.days for state in states])
     mean = float(days.sum() / max(counts.sum(), 1))

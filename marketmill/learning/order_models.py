@@ -8,37 +8,50 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketmill.functions.geo import great_circle_km
 from marketmill.functions.sql import literal, named
+from marketmill.session import concurrently
 from marketmill.sources.scratch import literal_rows, materialize
 
-# A seller's record is pulled towards the overall mean as if the seller had this many more average orders.
-SELLER_PRIOR_ORDERS = 10
+# A track record is pulled towards the overall mean as if it had this many more average orders.
+PRIOR_ORDERS = 10
 PENALTY = 0.001
 PROBABILITY_MARGIN = 1e-6
 
 
-@dataclass(frozen=True)
-class Inputs:
-    """What a model may look at, as SQL expressions.
+class TrackRecord(NamedTuple):
+    """An input that says how ``outcome`` has turned out for training orders with the same ``key``.
 
-    ``seller_outcome`` is only read from training orders: its mean per seller becomes one more input.
+    Unlike one flag per seller or state, it keeps the model the same size however many of those there are.
     """
 
+    key: str
+    outcome: str
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """What a model may look at, as SQL expressions."""
+
     numbers: Mapping[str, str]
-    categories: Mapping[str, str]
-    seller_outcome: str
+    records: Mapping[str, TrackRecord]
+
+
+def _log_days(days: str) -> str:
+    return f"log1p(if({days} < 0, 0, {days}))"
 
 
 AT_PURCHASE = Inputs(
     numbers={
-        "promise": "log1p(greatest(estimated_delivery_days, 0))",
+        "promise": _log_days("estimated_delivery_days"),
         "no_promise": "int(estimated_delivery_days IS NULL)",
         "distance": "sqrt(distance_km / 1000)",
         "no_distance": "int(distance_km IS NULL)",
@@ -46,8 +59,11 @@ AT_PURCHASE = Inputs(
         "heaviness": "log1p(greatest(weight_g, 0) / 1000)",
         "no_seller": "int(seller_id IS NULL)",
     },
-    categories={"destination": "customer_state", "season": "month(purchased_at)"},
-    seller_outcome="nvl2(seller_handling_days, log1p(greatest(seller_handling_days, 0)), NULL)",
+    records={
+        "seller_handling": TrackRecord("seller_id", _log_days("seller_handling_days")),
+        "state_transit": TrackRecord("customer_state", _log_days("carrier_transit_days")),
+        "season_transit": TrackRecord("month(purchased_at)", _log_days("carrier_transit_days")),
+    },
 )
 
 IS_LOW_REVIEW = "review_score <= 2"
@@ -55,13 +71,12 @@ IS_LOW_REVIEW = "review_score <= 2"
 AT_DELIVERY = Inputs(
     numbers={
         "late": "int(is_late)",
-        "days_late": "log1p(greatest(delivery_delay_days, 0))",
-        "wait": "log1p(greatest(actual_delivery_days, 0))",
+        "days_late": _log_days("delivery_delay_days"),
+        "wait": _log_days("actual_delivery_days"),
         "several_items": "int(item_count > 1)",
         "split_order": "int(several_sellers)",
     },
-    categories={},
-    seller_outcome=f"int({IS_LOW_REVIEW})",
+    records={"seller_reviews": TrackRecord("seller_id", f"int({IS_LOW_REVIEW})")},
 )
 
 
@@ -94,55 +109,48 @@ def with_route(orders: DataFrame, sellers: DataFrame, customers: DataFrame) -> D
     )
 
 
-def _encoded(orders: DataFrame, inputs: Inputs, sellers: DataFrame, leave_out: str = "NULL") -> DataFrame:
-    """Add the model's inputs. A training order's own outcome is left out of its seller's record."""
-    others = f"(seller_orders - nvl2({leave_out}, 1, 0))"
-    excess = f"(seller_total - coalesce({leave_out}, 0) - {others} * overall_mean)"
-    numbers = {**inputs.numbers, "seller_record": f"{excess} / ({others} + {SELLER_PRIOR_ORDERS})"}
-    return (
-        orders.join(sellers, "seller_id", "left")
-        .withColumn("overall_mean", sellers.selectExpr("try_divide(sum(seller_total), sum(seller_orders))").scalar())
-        .selectExpr(
-            *orders.columns,
-            *(f"coalesce(double({value}), 0) AS {name}" for name, value in numbers.items()),
-            *(f"concat_ws(':', '{name}', {value}) AS {name}" for name, value in inputs.categories.items()),
-        )
-    )
-
-
-@dataclass(frozen=True)
 class OrderModel:
-    """A fitted pipeline, with the seller records that it was trained with."""
-
-    inputs: Inputs
-    sellers: DataFrame
-    pipeline: PipelineModel
-    examples: DataFrame
-
-    @classmethod
-    def fit(cls, history: DataFrame, label: str, inputs: Inputs, learner: Estimator) -> OrderModel:
-        outcome = inputs.seller_outcome
-        sellers = materialize(
-            history.groupBy("seller_id").agg(*named(seller_orders=f"count({outcome})", seller_total=f"sum({outcome})"))
-        )
-        numbers, categories = [*inputs.numbers, "seller_record"], list(inputs.categories)
-        examples = _encoded(history, inputs, sellers, outcome).selectExpr(
-            f"double({label}) AS label", *numbers, *categories
-        )
+    """An MLlib ``learner`` fitted to the SQL expression ``label`` over the orders of ``history``."""
+
+    def __init__(self, history: DataFrame, label: str, inputs: Inputs, learner: Estimator) -> None:
+        spark, names = history.sparkSession, [*inputs.numbers, *inputs.records]
+        self._inputs = inputs
+        self._assembler = VectorAssembler(inputCols=names, outputCol="features")
+        means = {name: f"coalesce(avg({record.outcome}), 0)" for name, record in inputs.records.items()}
+        self._means = history.agg(*named(**means)).first()
+        self._records = concurrently(spark, lambda name: self._totals(history, name), inputs.records)
+        examples = self._encoded(history, training=True).selectExpr(f"double({label}) AS label", *names)
         # As in Laplace's rule, one blank example of each outcome keeps the fit defined on any history. The two
         # differ slightly, because MLlib doesn't penalise a constant input and its equations then turn singular.
-        blanks = [(value, *[value / 1000] * len(numbers), *categories) for value in (0.0, 1.0)]
-        examples = materialize(examples.union(literal_rows(history.sparkSession, blanks, examples.schema).coalesce(1)))
-        indexes, flags = [f"{name}_index" for name in categories], [f"{name}_flags" for name in categories]
-        encoders = [
-            StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexes, outputCols=flags),
-        ]
-        stages = [*(encoders if categories else []), VectorAssembler(inputCols=numbers + flags, outputCol="features")]
-        return cls(inputs, sellers, Pipeline(stages=[*stages, learner]).fit(examples), examples)
+        blanks = literal_rows(spark, [(value, *[value / 1000] * len(names)) for value in (0.0, 1.0)], examples.schema)
+        self._examples = self._assembler.transform(materialize(examples.union(blanks.coalesce(1))))
+        self._model: Model = learner.fit(self._examples)
+
+    def predict(self, orders: DataFrame) -> DataFrame:
+        """Add the inputs and the ``prediction``."""
+        return self._model.transform(self._assembler.transform(self._encoded(orders, training=False)))
+
+    def training_fit(self) -> DataFrame:
+        """The ``label`` and ``prediction`` of each training example."""
+        return self._model.transform(self._examples)
+
+    def _excess(self, name: str) -> str:
+        return f"({self._inputs.records[name].outcome} - {literal(self._means[name])})"
+
+    def _totals(self, history: DataFrame, name: str) -> DataFrame:
+        by_key = history.groupBy(*named(record_key=self._inputs.records[name].key))
+        return materialize(by_key.agg(*named(seen=f"count({self._excess(name)})", excess=f"sum({self._excess(name)})")))
 
-    def transform(self, orders: DataFrame) -> DataFrame:
-        return self.pipeline.transform(_encoded(orders, self.inputs, self.sellers))
+    def _encoded(self, orders: DataFrame, training: bool) -> DataFrame:
+        """A training order's own outcome is left out of its track records, as it would be when predicting."""
+        numbers = {name: f"coalesce(double({value}), 0)" for name, value in self._inputs.numbers.items()}
+        encoded = orders.select("*", *named(**numbers))
+        for name, record in self._inputs.records.items():
+            own = self._excess(name) if training else "NULL"
+            mean_excess = f"(excess - coalesce({own}, 0)) / (seen - nvl2({own}, 1, 0) + {PRIOR_ORDERS})"
+            joined = encoded.join(self._records[name], F.expr(f"{record.key} = record_key"), "left")
+            encoded = joined.selectExpr(*encoded.columns, f"coalesce({mean_excess}, 0) AS {name}")
+        return encoded
 
 
 class RiskModel:
@@ -153,13 +161,13 @@ class RiskModel:
 
     def __init__(self, history: DataFrame, outcome: str, inputs: Inputs) -> None:
         learner = GeneralizedLinearRegression(family="binomial", regParam=PENALTY, tol=0.01)
-        self._model = OrderModel.fit(history, outcome, inputs, learner)
+        self._model = OrderModel(history, outcome, inputs, learner)
 
     def score(self, orders: DataFrame, column: str) -> DataFrame:
         """Add the probability as ``column``. It is never quite 0 or 1."""
         margin = literal(PROBABILITY_MARGIN)
         probability = f"least(greatest(prediction, {margin}), 1 - {margin})"
-        return self._model.transform(orders).selectExpr(*orders.columns, f"{probability} AS {column}")
+        return self._model.predict(orders).selectExpr(*orders.columns, f"{probability} AS {column}")
 
 
 def fit_late_delivery_risk(history: DataFrame) -> RiskModel:
@@ -181,12 +189,12 @@ class PromiseModel:
 
     def __init__(self, history: DataFrame, coverage: float = 0.9) -> None:
         learner = LinearRegression(regParam=PENALTY, standardization=False, solver="normal")
-        self._model = OrderModel.fit(history, "log1p(actual_delivery_days)", AT_PURCHASE, learner)
+        self._model = OrderModel(history, "log1p(actual_delivery_days)", AT_PURCHASE, learner)
         # Rounded errors have few distinct values, which is all that an exact percentile has to keep.
-        errors = self._model.pipeline.transform(self._model.examples)
+        errors = self._model.training_fit()
         self._margin = errors.selectExpr(f"percentile(round(label - prediction, 3), {coverage})").first()[0]
 
     def promise(self, orders: DataFrame) -> DataFrame:
-        """Add ``promised_days``."""
-        days = f"int(greatest(round(expm1(prediction + {literal(self._margin)})), 0))"
-        return self._model.transform(orders).selectExpr(*orders.columns, f"{days} AS promised_days")
+        """Add ``promised_days``. Deliveries take whole days, so dropping the fraction loses no coverage."""
+        days = f"int(greatest(floor(expm1(prediction + {literal(self._margin)})), 0))"
+        return self._model.predict(orders).selectExpr(*orders.columns, f"{days} AS promised_days")

@@ -20,4 +20,5 @@ def needed_by(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
     While ``rows`` is small enough for Spark to broadcast, the table is only scanned and never shuffled.
     """
-    return splittable(table.join(rows.select(key).distinct(), key, "left_semi"), key)
+    keys = splittable(rows.select(key).distinct(), key)
+    return splittable(table.join(keys, key, "left_semi"), key)

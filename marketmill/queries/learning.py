@@ -28,6 +28,7 @@ def _arrived_with_route(models: Models) -> DataFrame:
         *_ORDER_COLUMNS,
         "estimated_delivery_days",
         "seller_handling_days",
+        "carrier_transit_days",
         "seller_state",
         "customer_state",
         "distance_km",
