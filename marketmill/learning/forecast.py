@@ -7,6 +7,7 @@ forecast from several earlier weeks. All of it works on one row per category and
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -25,36 +26,46 @@ SPIKE_LIMIT = 3
 USUAL_WEEK_SPAN = 9
 
 
-def _candidates(values: tuple[float, ...]) -> str:
+def _each_of(values: Iterable[float]) -> str:
     return f"explode(array({', '.join(map(literal, values))}))"
 
 
-def _trials(history: DataFrame, horizon: int) -> DataFrame:
-    """Per category, setting and ``origin`` week: the ``forecast`` from there, and the ``outcome`` if it is known."""
-    recent = f"PARTITION BY category ORDER BY week ROWS {USUAL_WEEK_SPAN - 1} PRECEDING"
-    nearby = f"sort_array(collect_list(units) OVER ({recent}))"
-    usual = "nearby[(size(nearby) - 1) div 2]"
-    outcomes = ", ".join(f"sum(if(age = {-ahead}, units, 0))" for ahead in range(1, horizon + 1))
+def _without_spikes(history: DataFrame) -> DataFrame:
+    """Limit each week's units by the median of the category's latest weeks with sales."""
+    latest = f"PARTITION BY category ORDER BY week ROWS {USUAL_WEEK_SPAN - 1} PRECEDING"
+    return history.selectExpr("*", f"sort_array(collect_list(units) OVER ({latest})) AS latest").selectExpr(
+        "category", "week", f"least(units, {SPIKE_LIMIT} * latest[(size(latest) - 1) div 2]) AS units"
+    )
+
+
+def _fitted_lines(history: DataFrame, horizon: int) -> DataFrame:
+    """Per category, ``origin`` week and ``decay``: the line through the earlier weeks, and the ``outcomes`` since.
+
+    The line passes through ``level`` at the weighted ``mean_age`` of those weeks. Origin 0 is the real forecast,
+    and the others are replays early enough for all of their outcomes to be known.
+    """
+    origins = [0, *range(-horizon, -horizon - REPLAYS, -1)]
+    outcomes = ", ".join(f"sum(if(week = origin + {ahead}, units, 0))" for ahead in range(horizon))
     return (
-        history.selectExpr("*", f"{nearby} AS nearby")
-        .selectExpr(
-            "category",
-            "week",
-            f"least(units, {SPIKE_LIMIT} * {usual}) AS units",
-            f"explode(array_append(sequence({1 - horizon - REPLAYS}, {-horizon}), 0)) AS origin",
-        )
-        .selectExpr("*", "origin - week - 1 AS age", f"{_candidates(DECAYS)} AS decay")
+        history.selectExpr("*", f"{_each_of(origins)} AS origin")
+        .selectExpr("*", "origin - week - 1 AS age", f"{_each_of(DECAYS)} AS decay")
         .selectExpr("*", "if(age >= 0, (1 - decay) * pow(decay, age), 0) AS weight", "decay / (1 - decay) AS mean_age")
         .groupBy("category", "origin", "decay", "mean_age")
         .agg(
             *named(
                 level="sum(weight * units)",
                 slope="sum(weight * units * (mean_age - age)) * pow(1 - decay, 2) / decay",
-                outcome=f"array({outcomes})",
+                outcomes=f"array({outcomes})",
             )
         )
-        .selectExpr("*", f"{_candidates(SLOPE_TRUSTS)} AS trust")
-        .selectExpr("* EXCEPT (outcome)", "posexplode(outcome) AS (week, outcome)")
+    )
+
+
+def _trials(fits: DataFrame) -> DataFrame:
+    """Each line's ``forecast`` and ``outcome`` for each ``week`` from its origin, under each ``trust`` in its slope."""
+    return (
+        fits.selectExpr("*", f"{_each_of(SLOPE_TRUSTS)} AS trust")
+        .selectExpr("*", "posexplode(outcomes) AS (week, outcome)")
         .selectExpr("*", "greatest(level + trust * slope * (mean_age + week + 1), 0) AS forecast")
     )
 
@@ -72,7 +83,7 @@ def category_demand_forecast(lines: DataFrame, products: DataFrame, first_week:
     weekly = materialize(
         with_category(sold, products, "inner").groupBy("category", "week").agg(*named(units="sum(units)"))
     )
-    trials = _trials(weekly.where("week < 0"), horizon)
+    trials = _trials(_fitted_lines(_without_spikes(weekly.where("week < 0")), horizon))
     best = (
         trials.groupBy("decay", "trust")
         .agg(*named(error="round(sum(if(origin < 0, abs(forecast - outcome), 0)), 3)"))

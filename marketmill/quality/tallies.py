@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 
@@ -50,10 +51,10 @@ def rows_per_key(tables: Tables, tallies: Sequence[Tally]) -> DataFrame:
     key_names = [f"key_{place + 1}" for place in range(max(len(tally.key) for tally in tallies))]
 
     def entry(number: int, where: str, key: Sequence[str], is_parent: bool) -> str:
-        values = [*map(identifier, key), *["NULL"] * (len(key_names) - len(key))]
-        fields = [f"{number}", *(f"string({value})" for value in values), f"{is_parent}"]
-        names = ["tally", *key_names, "is_parent"]
-        return f"if({where}, struct({', '.join(map('{} AS {}'.format, fields, names))}), NULL)"
+        padded = zip_longest(key_names, map(identifier, key), fillvalue="NULL")
+        texts = [f"string({column}) AS {name}" for name, column in padded]
+        fields = ", ".join([f"{number} AS tally", *texts, f"{is_parent} AS is_parent"])
+        return f"if({where}, struct({fields}), NULL)"
 
     entries = defaultdict(list)
     for number, tally in enumerate(tallies):

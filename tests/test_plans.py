@@ -11,6 +11,7 @@ from marketmill.queries import customers, delivery, models, sales
 from marketmill.session import session_options
 from marketmill.sources.scratch import materialize
 from marketmill.sources.tables import StoredTable
+from tests.compare import assert_same_rows
 from tests.rows import customer, line, order, product, review, seller, write_tables
 
 # Thresholds shrunk so that a few thousand rows are planned as if they were billions.
@@ -115,3 +116,14 @@ def test_looking_up_a_batch_does_not_shuffle_the_table(spark, tmp_path):
         assert sorted(row.id for row in found.collect()) == list(range(0, 300_000, 50_000))
         plan = final_plan(found)
     assert len(re.findall(r"BroadcastHashJoin .* LeftSemi", plan)) == plan.count("FileScan") > 0
+
+
+@pytest.mark.parametrize("query", [models.customer_metrics, sales.seller_pareto])
+def test_results_survive_losing_everything_that_executors_hold(spark, data_dir, query):
+    result = query(spark, data_dir)
+    before = result.collect()
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd, True)
+    assert_same_rows(result.collect(), before)
