@@ -148,8 +148,10 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("inbox")
     streaming.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; else drain and stop")
     querying = command(_query, on_warehouse=False)
-    querying.add_argument("name", choices=sorted(QUERIES), metavar="name", help=", ".join(sorted(QUERIES)))
+    querying.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of the queries below")
     querying.add_argument("data_dir")
+    querying.formatter_class = argparse.RawDescriptionHelpFormatter
+    querying.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items())
     return parser
 
 

@@ -147,15 +147,13 @@ def with_order_measures(orders: DataFrame, lines: DataFrame, payments: DataFrame
     Lines and payments shrink to one row per order before they are joined, so they never multiply each other
     and all three joins share one partitioning. Spark skips any of them whose columns a query doesn't use.
     """
-    return (
-        with_delivery_measures(orders)
-        .join(order_item_rollup(lines), "order_id", "left")
+    joined = (
+        orders.join(order_item_rollup(lines), "order_id", "left")
         .join(order_payment_rollup(payments), "order_id", "left")
         .join(reviews.select("order_id", "review_score"), "order_id", "left")
-        .selectExpr(
-            f"* EXCEPT ({', '.join(_LINE_TOTALS)})", *(f"coalesce({total}, 0) AS {total}" for total in _LINE_TOTALS)
-        )
     )
+    zero_without_lines = (f"coalesce({column}, 0) AS {column}" for column in _LINE_TOTALS)
+    return with_delivery_measures(joined.selectExpr(f"* EXCEPT ({', '.join(_LINE_TOTALS)})", *zero_without_lines))
 
 
 def fact_orders(

@@ -9,6 +9,8 @@ import re
 from functools import cache
 from importlib.resources import files
 
+from marketmill.sources.raw import RAW_SCHEMAS
+
 _SOURCE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
@@ -31,6 +33,26 @@ def over_raw_tables(statement: str) -> str:
     return f"WITH {steps}\nSELECT * FROM (\n{statement})" if steps else statement
 
 
+@cache
+def _empty_raw_tables():
+    # DuckDB is only needed for testing, so the rest of the package must import without it.
+    import duckdb
+
+    connection = duckdb.connect()
+    for table, schema in RAW_SCHEMAS.items():
+        connection.execute(f"CREATE TABLE {table} ({schema.replace('timestamp_ntz', 'timestamp')})")
+    return connection
+
+
+def as_returned(statement: str) -> str:
+    """Make a statement self-contained, with its exact amounts turned into doubles as the queries return them."""
+    whole = over_raw_tables(statement)
+    result = _empty_raw_tables().sql(whole)
+    amounts = [name for name, kind in zip(result.columns, result.types, strict=True) if str(kind).startswith("DECIMAL")]
+    casts = ", ".join(f"{name}::DOUBLE AS {name}" for name in amounts)
+    return f"SELECT * REPLACE ({casts}) FROM (\n{whole})" if amounts else whole
+
+
 def definition(name: str) -> str:
-    """The self-contained statement of one query."""
-    return over_raw_tables(statements()[name])
+    """The statement that the query ``name`` must agree with."""
+    return as_returned(statements()[name])

@@ -15,7 +15,6 @@ SPARK_TYPES = {
     "INTEGER": "int",
     "BIGINT": "bigint",
     "DOUBLE": "double",
-    "DECIMAL": "double",
     "BOOLEAN": "boolean",
     "DATE": "date",
     "TIMESTAMP": "timestamp_ntz",

@@ -15,7 +15,6 @@ def spark(tmp_path_factory):
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone whose clocks skipped midnight in the sample years, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/Sao_Paulo",

@@ -70,10 +70,11 @@ def test_reading_a_table_that_was_never_finished_fails(spark, tmp_path):
 
 
 def test_scratch_data_lies_in_the_checkpoint_folder_and_short_lived_copies_go(spark, rows):
+    shared = Path(urlparse(scratch.shared_folder(spark)).path)
     with scratch.materialized(rows(("a", 1)), spark) as stored:
         file = Path(urlparse(stored.inputFiles()[0]).path)
-        assert file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
-    assert not file.exists() and Path(spark.conf.get("spark.checkpoint.dir")).exists()
+        assert file.exists() and file.is_relative_to(shared)
+    assert not file.exists() and shared.exists()
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
@@ -81,6 +82,8 @@ def test_a_cluster_must_name_its_checkpoint_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
+    assert scratch.shared_folder(named) == "hdfs:///shared"
 
 
 def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
