@@ -150,7 +150,10 @@ SECTIONS: dict[str, Sequence[Part]] = {
 
 
 def publish_reports(models: Models, target: str, sections: Sequence[str] = tuple(SECTIONS)) -> DataFrame:
-    """Write a new edition under ``target`` from stored facts and marts, and return its KPI rows, unrounded."""
+    """Write a new edition under ``target`` from stored facts and marts, and return its KPI rows, unrounded.
+
+    The edition holds only the given ``sections``, and the dashboard needs both: give a partial one its own target.
+    """
     spark = models.spark
 
     def write(part: Part) -> DataFrame:

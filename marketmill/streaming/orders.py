@@ -15,14 +15,24 @@ from marketmill.streaming.job import StreamJob, add_to_totals
 LATENESS_LIMIT_HOURS = 168
 
 
+def without_copies(updates: DataFrame) -> DataFrame:
+    """Each update of a stream once.
+
+    Streaming de-duplication combines nothing before its shuffle, so a source stuck resending one update would
+    flood a single task. A first, salted pass leaves at most one copy per input partition.
+    """
+    salted = updates.selectExpr("*", "spark_partition_id() AS salt")
+    return salted.dropDuplicates(["update_id", "salt"]).drop("salt").dropDuplicates(["update_id"])
+
+
 def current_versions(updates: DataFrame) -> DataFrame:
     """In update mode: the current raw update of each order that a batch touched, and each new rejected update.
 
-    ``versions`` counts an order's distinct accepted updates. Both steps keep their state by key, so a batch
+    ``versions`` counts an order's distinct accepted updates. All state is kept by key, so a batch
     costs what it holds and not what has gone before.
     """
     return (
-        feed.with_verdict(updates.dropDuplicates(["update_id"]))
+        feed.with_verdict(without_copies(updates))
         .selectExpr(
             f"if({feed.ACCEPTED}, order_id, NULL) AS accepted_order",
             f"if({feed.ACCEPTED}, NULL, update_id) AS rejected_update",
@@ -72,7 +82,7 @@ class StatusCounts(StreamJob):
     def start(self, updates: DataFrame, limit_hours: int = LATENESS_LIMIT_HOURS) -> StreamingQuery:
         is_too_late = f"received_at > changed_at + INTERVAL {limit_hours} HOURS AS is_too_late"
         accepted = feed.accepted_updates(feed.with_verdict(updates), "received_at", is_too_late)
-        return self._start(accepted.dropDuplicates(["update_id"]))
+        return self._start(without_copies(accepted))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         changes = batch.selectExpr(

@@ -58,7 +58,9 @@ def run(spark, tmp_path):
 
 @pytest.fixture
 def feed():
-    return {"raw_order_updates": in_three(awkward_market()["order_updates"])}
+    """The awkward updates, with one of them resent until its copies are a third of the feed."""
+    updates = awkward_market()["order_updates"]
+    return {"raw_order_updates": in_three(updates + updates[:1] * (len(updates) // 2))}
 
 
 def test_order_state(run, feed, awkward_dir):
