@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 
 def splittable(lookup: DataFrame, key: str) -> DataFrame:
-    """Prepare a table that was just joined or grouped on the text column ``key`` to meet a hot value of it.
+    """Prepare a table that was just joined or grouped on the column ``key`` to meet a hot value of it.
 
     Spark splits a hot key over tasks only when both sides of the join come straight from a shuffle, and it
     skips the shuffle of a side that is partitioned by the key already. Restating the key brings that back.
     """
-    return lookup.withColumn(key, F.expr(f"concat({key}, '')"))
+    return lookup.withColumn(key, F.greatest(key, key))
 
 
 def needed_by(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
