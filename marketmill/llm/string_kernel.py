@@ -6,18 +6,21 @@ character discounts a match, so ``idiiot`` and ``idot`` stay close to ``idiot``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from marketmill.llm.words import offsets_of
 
 SUBSEQUENCE_LENGTH = 3
 
 _CODE_POINT_BITS = 21
-_CHARACTERS_AT_ONCE = 2**13
+_CHARACTERS_AT_ONCE = 2**11
+_NEGLIGIBLE_COSINE = 0.02
 
 
 @dataclass(frozen=True)
@@ -30,7 +33,7 @@ class SubsequenceKernel:
 
     decay: float = 0.7
     max_gap: int = 3
-    powers: tuple[int, ...] = (4, 16)
+    powers: tuple[int, ...] = (3, 12)
 
     def weights(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """A sparse matrix with a unit row per word: the subsequences that name its columns; rows, columns and values.
@@ -65,22 +68,33 @@ class Landmarks:
         self._weights = np.zeros((len(self._subsequences), len(self.words)), np.float32)
         self._weights[columns, rows] = values
 
-    def similarities(self, words: Sequence[str]) -> Iterator[np.ndarray]:
-        """The kernel between non-empty ``words`` and the landmarks, in consecutive blocks of rows."""
-        starts = offsets_of([len(word) + 2 for word in words])[:-1]
+    def project(self, words: pa.Array, onto: np.ndarray) -> np.ndarray:
+        """The kernel between non-empty ``words`` and the landmarks, times the vector or matrix ``onto``.
+
+        Words go in small blocks and in alphabetical order, so that a block has few different subsequences.
+        """
+        order = pc.sort_indices(words).to_numpy()
+        ordered, projected = words.take(order).to_pylist(), np.empty((len(words), *onto.shape[1:]), onto.dtype)
+        starts = offsets_of([len(word) + 2 for word in ordered])[:-1]
         firsts = np.flatnonzero(np.diff(starts // _CHARACTERS_AT_ONCE, prepend=-1)).tolist()
         for first, end in zip(firsts, [*firsts[1:], len(words)]):
-            subsequences, rows, columns, values = self._kernel.weights(words[first:end])
-            places = np.searchsorted(self._subsequences, subsequences)
-            shared = self._subsequences.take(places, mode="clip") == subsequences
-            useful, dense = shared[columns], np.zeros((end - first, shared.sum()), np.float32)
-            dense[rows[useful], offsets_of(shared)[columns[useful]]] = values[useful]
-            cosines = dense @ self._weights[places[shared]]
-            yield sum(_power(cosines.astype(float), power) for power in self._kernel.powers) / len(self._kernel.powers)
+            projected[order[first:end]] = self._similarities(ordered[first:end]) @ onto
+        return projected
+
+    def _similarities(self, words: Sequence[str]) -> np.ndarray:
+        subsequences, rows, columns, values = self._kernel.weights(words)
+        places = np.searchsorted(self._subsequences, subsequences)
+        shared = self._subsequences.take(places, mode="clip") == subsequences
+        useful, dense = shared[columns], np.zeros((len(words), shared.sum()), np.float32)
+        dense[rows[useful], offsets_of(shared)[columns[useful]]] = values[useful]
+        cosines = dense @ self._weights[places[shared]]
+        # Powers of tiny cosines are too small for normal floats, and arithmetic on those is very slow.
+        cosines *= cosines > _NEGLIGIBLE_COSINE
+        return sum(_power(cosines, power) for power in self._kernel.powers) / len(self._kernel.powers)
 
     def whitening(self) -> np.ndarray:
         """The matrix that turns similarities into Nyström features, whose inner products approximate the kernel."""
-        spectrum, axes = np.linalg.eigh(np.vstack(list(self.similarities(self.words))))
+        spectrum, axes = np.linalg.eigh(self._similarities(self.words).astype(float))
         solid = spectrum > 1e-4
         return axes[:, solid] / np.sqrt(spectrum[solid])
 

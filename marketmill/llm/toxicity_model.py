@@ -6,7 +6,8 @@ margin is therefore a bias plus one number per word, and a corpus needs that num
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,9 @@ _WORD_BYTES, _SENTENCE_WORDS = 64, 64
 # This many single letters in a row spell one word.
 _SPELLED_LETTERS = 4
 
-_STEM_LETTERS = 5
+# Before any evidence, one word in some thousands is an insult. Harmless texts use an insult at this share of the
+# rate at which they would use an ordinary word, and words that begin alike tend to be of one kind.
+_INSULT_LOG_ODDS, _STRAY_INSULTS, _STEM_LETTERS = -np.log(3000), 0.05, 5
 
 
 @dataclass(frozen=True)
@@ -35,14 +38,16 @@ class Training:
 
     Of each class, at most ``max_texts`` texts with ``max_bytes`` in all are sampled. The machine has ``n_landmarks``
     landmarks, and is fitted ``n_fits`` times to at most ``max_sentences`` sentences of each class, each time with the
-    harmless ones that the previous fit found hardest. ``cost`` weighs errors against the width of the margin.
+    harmless ones that the previous fit found hardest. A ``disguised_share`` of the toxic ones is learned in a second
+    spelling too. ``cost`` weighs errors against the width of the margin.
     """
 
     max_texts: int = 5_000
-    max_bytes: int = 8 * 2**20
+    max_bytes: int = 4 * 2**20
     max_sentences: int = 6_000
-    n_landmarks: int = 512
+    n_landmarks: int = 384
     n_fits: int = 3
+    disguised_share: float = 0.25
     cost: float = 1.0
     kernel: SubsequenceKernel = SubsequenceKernel()
 
@@ -51,27 +56,38 @@ def split_sentences(texts: pa.Array) -> pa.ListArray:
     """Each text as a list of sentences, which are lists of lower-case words without ASCII punctuation.
 
     A sentence ends with its line, or with ``.``, ``!`` or ``?`` before a space. So ``i.d.i.o.t`` is one word, and
-    so is ``i d i o t``.
+    so is ``i d i o t``. A word that is repeated on the spot counts once.
     """
     data, offsets = utf8_bytes(pc.binary_join_element_wise(pc.utf8_lower(texts.cast(pa.string())), "", "\n"))
-    in_word, spaces = _IS_WORD_BYTE[data], np.flatnonzero(_IS_SPACE_BYTE[data])
-    letters, letters_before = data[in_word], np.cumsum(in_word, dtype=np.int32)
-    stops = letters_before[spaces[(data[spaces] == ord("\n")) | _IS_STOP_BYTE[data[spaces - 1]]]]
-    text_ends = letters_before[offsets[1:] - 1]
-
+    in_word = _IS_WORD_BYTE.take(data)
+    letters, gaps = data[in_word], np.flatnonzero(~in_word)
+    letters_before, gap_bytes = gaps - np.arange(len(gaps)), data[gaps]
+    is_space = _IS_SPACE_BYTE[gap_bytes]
+    stops = letters_before[(gap_bytes == ord("\n")) | (is_space & _IS_STOP_BYTE[data[gaps - 1]])]
+    word_cuts = _word_cuts(letters, letters_before[is_space], stops)
+    words = cut_at(letters, word_cuts)
+    text_cuts = np.searchsorted(word_cuts, offsets - np.searchsorted(gaps, offsets))
+
+    is_new = np.ones(len(words) + 1, bool)
+    is_new[1:-1] = pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)
+    is_new[text_cuts] = True
+    new_before = offsets_of(is_new)
+    sentence_cuts = np.union1d([0], new_before[np.searchsorted(word_cuts, stops)])
+    sentence_cuts = np.sort(np.append(sentence_cuts, _cuts_in_long_runs(sentence_cuts, _SENTENCE_WORDS)))
+    sentences = as_lists(sentence_cuts, words.filter(is_new[:-1]))
+    return as_lists(np.searchsorted(sentence_cuts, new_before[text_cuts]), sentences)
+
+
+def _word_cuts(letters: np.ndarray, spaces: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Where words start and end among the bytes of ``letters``, given where spaces and ends of sentences were."""
     is_cut = np.zeros(len(letters) + 1, bool)
-    is_cut[0] = is_cut[letters_before[spaces]] = True
+    is_cut[0] = is_cut[spaces] = True
     is_cut[_inside_spelled_words(np.flatnonzero(is_cut))] = False
     is_cut[stops] = True
     starts_character = np.append(letters & 0xC0 != 0x80, True)
     for cut in _cuts_in_long_runs(np.flatnonzero(is_cut), _WORD_BYTES).tolist():
         is_cut[cut + starts_character[cut : cut + 4].argmax()] = True
-    word_cuts = np.flatnonzero(is_cut)
-
-    sentence_cuts = np.union1d([0], np.searchsorted(word_cuts, stops))
-    sentence_cuts = np.union1d(sentence_cuts, _cuts_in_long_runs(sentence_cuts, _SENTENCE_WORDS))
-    text_cuts = np.searchsorted(word_cuts[sentence_cuts], np.append(0, text_ends))
-    return as_lists(text_cuts, as_lists(sentence_cuts, cut_at(letters, word_cuts)))
+    return np.flatnonzero(is_cut)
 
 
 def _inside_spelled_words(cuts: np.ndarray) -> np.ndarray:
@@ -105,8 +121,7 @@ class ToxicityModel:
 
     def word_margins(self, words: pa.Array) -> pa.Array:
         """What each word adds to the margin of a sentence."""
-        blocks = self.landmarks.similarities(words.to_numpy(zero_copy_only=False))
-        return pa.array(np.concatenate([[], *(block @ self.coefficients for block in blocks)]))
+        return pa.array(self.landmarks.project(words, self.coefficients), pa.float64())
 
     def scores(self, texts: pa.ListArray, word_margins: np.ndarray) -> np.ndarray:
         """The chance that each of some split texts is toxic, given the margins of all their words in a row."""
@@ -128,79 +143,89 @@ class Sample:
     def __init__(self, texts: pa.Array, is_toxic: np.ndarray) -> None:
         split = pa.concat_arrays([split_sentences(texts[part]) for part in (slice(0), *slices(texts))])
         encoded = split.flatten().flatten().dictionary_encode()
-        self.is_toxic, self.n_sentences, self.text_of = is_toxic, lengths(split), owners(split)
-        self.vocabulary, self.words, self.n_words = encoded.dictionary, encoded.indices.to_numpy(), lengths(split.values)
-        self._starts = offsets_of(self.n_words)
+        self.n_sentences, self.text_of, self.n_words = lengths(split), owners(split), lengths(split.flatten())
+        self.vocabulary, self.words = encoded.dictionary, encoded.indices.to_numpy()
+        self.in_toxic_text = is_toxic[self.text_of]
 
-    def words_in(self, sentences: np.ndarray) -> np.ndarray:
-        return self.words[ranges(self._starts[sentences], self.n_words[sentences])]
+    def sentences(self, numbers: np.ndarray) -> pa.ListArray:
+        words = self.words[ranges(offsets_of(self.n_words)[numbers], self.n_words[numbers])]
+        return as_lists(offsets_of(self.n_words[numbers]), self.vocabulary.take(words))
 
     def per_sentence(self, word_values: np.ndarray) -> np.ndarray:
         """The sum of a value per distinct word over each sentence."""
         return _sums(word_values[self.words], self.n_words)
 
-    def blame(self, n_steps: int = 30, doubt: float = 2.0) -> np.ndarray:
-        """For each distinct word, the chance that it alone makes a text toxic.
+    def uses(self, toxic: bool) -> np.ndarray:
+        """After how many other words each word occurs in the texts of one class. Copied passages thus count once."""
+        words = self.words[np.repeat(self.in_toxic_text == toxic, self.n_words)]
+        before = np.roll(words, 1)
+        pairs = np.sort((before.astype(np.int64) * len(self.vocabulary) + words)[before != words])
+        return np.bincount(pairs[np.diff(pairs, prepend=-1) != 0] % len(self.vocabulary), minlength=len(self.vocabulary))
+
+    def blame(self) -> np.ndarray:
+        """The log odds that each word is an insult, which is used almost only in toxic texts, and no ordinary word.
 
-        A text is taken to be toxic if any of its words or word stems makes it so (a noisy OR), and each step shares out
-        the toxic texts among their possible causes. A word that merely accompanies insults thereby loses its share.
+        Insults are rare, so a word needs several uses to count as one, unless its stem already does.
         """
+        toxic, harmless = self.uses(True), self.uses(False)
+        usual = (toxic.sum() + 1) / (toxic.sum() + harmless.sum() + 2)
+        evidence = toxic * np.log((1 - _STRAY_INSULTS * (1 - usual)) / usual) + harmless * np.log(_STRAY_INSULTS)
         stems = pc.utf8_slice_codeunits(self.vocabulary, 0, _STEM_LETTERS).dictionary_encode().indices.to_numpy()
-        stems, n_causes = stems + len(self.vocabulary), 2 * len(self.vocabulary)
-        rows = np.repeat(self.text_of * n_causes, self.n_words)
-        pairs = np.concatenate([_distinct(rows + self.words), _distinct(rows + stems[self.words])])
-        n_texts = np.bincount(pairs % n_causes, minlength=n_causes)
-        texts, causes = np.divmod(pairs[self.is_toxic[pairs // n_causes]], n_causes)
-        chances = (np.bincount(causes, minlength=n_causes) / (n_texts + doubt)) ** 8
-        for _ in range(n_steps):
-            explained = -np.expm1(np.bincount(texts, np.log1p(-chances[causes])) - 1e-4)
-            chances = np.bincount(causes, chances[causes] / explained[texts], n_causes) / (n_texts + doubt)
-        return 1 - (1 - chances[: len(stems)]) * (1 - chances[stems])
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values.sort()
-    return values[np.diff(values, prepend=-1) != 0]
+        of_relatives = np.bincount(stems, evidence)[stems] - evidence
+        return evidence + np.clip(of_relatives + _INSULT_LOG_ODDS, _INSULT_LOG_ODDS, 0)
 
 
 def fit(texts: pa.Array, is_toxic: np.ndarray, training: Training) -> ToxicityModel:
     """Fit a model to labelled texts, which may be single sentences or whole documents.
 
     All sentences of a harmless text are harmless. In a toxic one, the sentence most to blame is labelled toxic, along
-    with any other that is likelier to blame than not. Without a sentence of each kind, every score is the share of
-    toxic texts, counting one harmless text more.
+    with any other that probably holds an insult. Without a sentence of each kind, every score is the share of toxic
+    texts, counting one harmless text more.
     """
     sample, random = Sample(texts, is_toxic), np.random.default_rng(0)
-    in_toxic_text = is_toxic[sample.text_of]
-    if in_toxic_text.all() or not in_toxic_text.any():
+    if sample.in_toxic_text.all() or not sample.in_toxic_text.any():
         log_odds = np.log((is_toxic.sum() + 1e-9) / ((~is_toxic).sum() + 1))
         return ToxicityModel(Landmarks(["none"], training.kernel), np.zeros(1), -1.0, np.array([log_odds, 0, 0, 0]))
 
-    blame = sample.blame()
-    suspicion, highest = -sample.per_sentence(np.log1p(-blame)), np.zeros(len(is_toxic))
-    np.maximum.at(highest, sample.text_of, suspicion)
-    toxic = np.flatnonzero(in_toxic_text & (suspicion >= np.minimum(highest[sample.text_of], np.log(2))))
-    toxic = random.permutation(toxic)[: training.max_sentences]
-    harmless = random.permutation(np.flatnonzero(~in_toxic_text))
+    blame, harmless_uses = sample.blame(), sample.uses(False)
+    toxic = _toxic_sentences(sample, blame, training, random)
+    harmless = random.permutation(np.flatnonzero(~sample.in_toxic_text))
 
-    n_toxic, n_harmless = (np.bincount(sample.words_in(kind), minlength=len(blame)) for kind in (toxic, harmless))
-    chosen = _largest(blame * np.sqrt(n_toxic), training.n_landmarks // 2)
-    need, hard = n_harmless.astype(float), harmless[:0]
+    # Up to half of the landmarks are the likeliest insults. The others are harmless words: at first the most used
+    # ones, and then those that the previous fit held against their sentences.
+    chosen = np.argsort(-blame, kind="stable")[: min(2 * (blame > 0).sum() + 8, training.n_landmarks // 2)]
+    n_added = (training.n_landmarks - len(chosen)) // training.n_fits
+    need, hard = harmless_uses.astype(float), harmless[:0]
     for _ in range(training.n_fits):
         need[chosen] = 0
-        chosen = np.append(chosen, _largest(need, training.n_landmarks // (2 * training.n_fits) or 1))
+        chosen = np.append(chosen, _largest(need, n_added))
         landmarks = Landmarks(sample.vocabulary.take(chosen).to_pylist(), training.kernel)
         easy = harmless[~np.isin(harmless, hard)][: training.max_sentences - len(hard)]
-        model = _fit_machine(sample, toxic, np.append(hard, easy), landmarks, training.cost)
+        model = _fit_machine(toxic, sample.sentences(np.append(hard, easy)), landmarks, training.cost)
 
         word_margins = model.word_margins(sample.vocabulary).to_numpy()
         margins = sample.per_sentence(word_margins) + model.bias
-        need = np.maximum(word_margins, 0) ** 2 * np.sqrt(n_harmless)
-        hardest = _largest(margins[harmless] + 1, training.max_sentences // training.n_fits)
-        hard = np.union1d(hard, harmless[hardest])
+        need = np.maximum(word_margins, 0) ** 2 * np.sqrt(harmless_uses)
+        hard = np.union1d(hard, harmless[_largest(margins[harmless] + 1, training.max_sentences // training.n_fits)])
+    return replace(model, calibration=_calibrate(_evidence(margins, sample.n_sentences), is_toxic))
+
+
+def _toxic_sentences(sample: Sample, blame: np.ndarray, training: Training, random: np.random.Generator) -> pa.ListArray:
+    """The sentences labelled toxic, and after them disguised copies with a letter inserted into their worst word."""
+    suspicion = np.maximum.reduceat(blame[sample.words], offsets_of(sample.n_words)[:-1])
+    highest = np.full(len(sample.n_sentences), -np.inf)
+    np.maximum.at(highest, sample.text_of, suspicion)
+    labelled = np.flatnonzero(sample.in_toxic_text & (suspicion >= np.minimum(highest[sample.text_of], 0)))
+    plain = sample.sentences(random.permutation(labelled)[: int(training.max_sentences / (1 + training.disguised_share))])
 
-    calibration = _calibrate(_evidence(margins, sample.n_sentences), is_toxic)
-    return ToxicityModel(model.landmarks, model.coefficients, model.bias, calibration)
+    copies = plain[: int(len(plain) * training.disguised_share)]
+    blames = as_lists(offsets_of(lengths(copies)), blame[pc.index_in(copies.flatten(), sample.vocabulary).to_numpy()])
+    disguised = copies.to_pylist()
+    for words, worst in zip(disguised, map(np.argmax, blames.to_pylist())):
+        word = words[worst]
+        place = random.integers(1, max(len(word), 2))
+        words[worst] = word[:place] + random.choice([word[place - 1], random.choice(list(ascii_lowercase))]) + word[place:]
+    return pa.concat_arrays([plain, pa.array(disguised, plain.type)])
 
 
 def _largest(values: np.ndarray, count: int) -> np.ndarray:
@@ -209,20 +234,17 @@ def _largest(values: np.ndarray, count: int) -> np.ndarray:
     return places[values[places] > 0]
 
 
-def _fit_machine(
-    sample: Sample, toxic: np.ndarray, harmless: np.ndarray, landmarks: Landmarks, cost: float
-) -> ToxicityModel:
+def _fit_machine(toxic: pa.ListArray, harmless: pa.ListArray, landmarks: Landmarks, cost: float) -> ToxicityModel:
     """A linear machine on the Nyström features of sentences, which is a kernel machine on the sentences themselves."""
-    sentences, whitening = np.append(toxic, harmless), landmarks.whitening()
-    words, word_of = np.unique(sample.words_in(sentences), return_inverse=True)
-    blocks = landmarks.similarities(sample.vocabulary.take(words).to_pylist())
-    word_features = np.vstack([(block @ whitening).astype(np.float32) for block in blocks])
-
-    features, offsets = np.ones((len(sentences), whitening.shape[1] + 1), np.float32), offsets_of(sample.n_words[sentences])
-    for row in range(len(sentences)):
-        features[row, :-1] = word_features[word_of[offsets[row] : offsets[row + 1]]].sum(axis=0)
-    features[len(toxic) :] *= -1
-    weights = _minimize_squared_hinge(features, cost)
+    sentences, whitening = pa.concat_arrays([toxic, harmless]), landmarks.whitening().astype(np.float32)
+    encoded = sentences.flatten().dictionary_encode()
+    word_features = landmarks.project(encoded.dictionary, whitening)
+
+    signed = np.ones((len(sentences), whitening.shape[1] + 1), np.float32)
+    for row, words in zip(signed, np.split(encoded.indices.to_numpy(), offsets_of(lengths(sentences))[1:-1])):
+        row[:-1] = word_features[words].sum(axis=0)
+    signed[len(toxic) :] *= -1
+    weights = _minimize_squared_hinge(signed, cost)
     return ToxicityModel(landmarks, whitening @ weights[:-1], float(weights[-1]), np.zeros(4))
 
 
