@@ -28,7 +28,7 @@ MAX_SHARDS = 2**20
 # A row's sort key on an axis: its coordinate, followed by the hashes that break ties.
 _AXIS_BITS, _TEXT_BITS, _ID_BITS, _ROW_BITS = 16, 10, 20, 16
 _TIE_BITS = _TEXT_BITS + _ID_BITS + _ROW_BITS
-_KEY = f"shiftleft(point[axis], {_TIE_BITS}) + tie"
+_KEY = f"shiftleft(get(point, axis), {_TIE_BITS}) + tie"
 _HISTOGRAM_BUCKETS = 4096
 
 # A node is named by its first shard. It fills ``n_shards`` of them, of which its lower half gets the smaller share.
