@@ -17,6 +17,9 @@ from marketmill.llm.documents import slices
 from marketmill.llm.string_kernel import Landmarks, SubsequenceKernel
 from marketmill.llm.words import as_lists, cut_at, lengths, offsets_of, owners, ranges, utf8_bytes
 
+# The margin of a sentence whose words resemble nothing that was learned. It is fixed, so that the unknown is harmless.
+BIAS = -1.0
+
 _IS_WORD_BYTE = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
 _IS_SPACE_BYTE = np.array([byte < 128 and chr(byte).isspace() for byte in range(256)])
 _IS_STOP_BYTE = np.array([chr(byte) in ".!?" for byte in range(256)])
@@ -38,8 +41,8 @@ class Training:
 
     Of each class, at most ``max_texts`` texts with ``max_bytes`` in all are sampled. The machine has ``n_landmarks``
     landmarks, and is fitted ``n_fits`` times to at most ``max_sentences`` sentences of each class, each time with the
-    harmless ones that the previous fit found hardest. A ``disguised_share`` of the toxic ones is learned in a second
-    spelling too. ``cost`` weighs errors against the width of the margin.
+    harmless ones that the previous fit found hardest. Up to ``varied_sentences`` toxic ones are also learned
+    in disguise. ``cost`` weighs errors against the width of the margin.
     """
 
     max_texts: int = 5_000
@@ -47,7 +50,7 @@ class Training:
     max_sentences: int = 6_000
     n_landmarks: int = 384
     n_fits: int = 3
-    disguised_share: float = 0.25
+    varied_sentences: int = 300
     cost: float = 1.0
     kernel: SubsequenceKernel = SubsequenceKernel()
 
@@ -112,11 +115,10 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine's ``coefficients`` on its ``landmarks`` and its ``bias``, and how margins make a text's score."""
+    """The machine's ``coefficients`` on its ``landmarks``, and how the margins of sentences make a text's score."""
 
     landmarks: Landmarks
     coefficients: np.ndarray
-    bias: float
     calibration: np.ndarray
 
     def word_margins(self, words: pa.Array) -> pa.Array:
@@ -125,7 +127,7 @@ class ToxicityModel:
 
     def scores(self, texts: pa.ListArray, word_margins: np.ndarray) -> np.ndarray:
         """The chance that each of some split texts is toxic, given the margins of all their words in a row."""
-        margins = _sums(word_margins, lengths(texts.flatten())) + self.bias
+        margins = _sums(word_margins, lengths(texts.flatten())) + BIAS
         return _logistic(_evidence(margins, lengths(texts)) @ self.calibration)
 
 
@@ -185,10 +187,12 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, training: Training) -> ToxicityMo
     sample, random = Sample(texts, is_toxic), np.random.default_rng(0)
     if sample.in_toxic_text.all() or not sample.in_toxic_text.any():
         log_odds = np.log((is_toxic.sum() + 1e-9) / ((~is_toxic).sum() + 1))
-        return ToxicityModel(Landmarks(["none"], training.kernel), np.zeros(1), -1.0, np.array([log_odds, 0, 0, 0]))
+        return ToxicityModel(Landmarks(["none"], training.kernel), np.zeros(1), np.array([log_odds, 0, 0, 0]))
 
     blame, harmless_uses = sample.blame(), sample.uses(False)
-    toxic = _toxic_sentences(sample, blame, training, random)
+    toxic = sample.sentences(random.permutation(_toxic_sentences(sample, blame))[: training.max_sentences])
+    insults = set(sample.vocabulary.filter(blame > 0).to_pylist())
+    bare, cleaned = _variations(toxic[: training.varied_sentences], insults, random)
     harmless = random.permutation(np.flatnonzero(~sample.in_toxic_text))
 
     # Up to half of the landmarks are the likeliest insults. The others are harmless words: at first the most used
@@ -201,31 +205,36 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, training: Training) -> ToxicityMo
         chosen = np.append(chosen, _largest(need, n_added))
         landmarks = Landmarks(sample.vocabulary.take(chosen).to_pylist(), training.kernel)
         easy = harmless[~np.isin(harmless, hard)][: training.max_sentences - len(hard)]
-        model = _fit_machine(toxic, sample.sentences(np.append(hard, easy)), landmarks, training.cost)
+        model = _fit_machine([toxic, bare], [sample.sentences(np.append(hard, easy)), cleaned], landmarks, training.cost)
 
         word_margins = model.word_margins(sample.vocabulary).to_numpy()
-        margins = sample.per_sentence(word_margins) + model.bias
+        margins = sample.per_sentence(word_margins) + BIAS
         need = np.maximum(word_margins, 0) ** 2 * np.sqrt(harmless_uses)
         hard = np.union1d(hard, harmless[_largest(margins[harmless] + 1, training.max_sentences // training.n_fits)])
     return replace(model, calibration=_calibrate(_evidence(margins, sample.n_sentences), is_toxic))
 
 
-def _toxic_sentences(sample: Sample, blame: np.ndarray, training: Training, random: np.random.Generator) -> pa.ListArray:
-    """The sentences labelled toxic, and after them disguised copies with a letter inserted into their worst word."""
+def _toxic_sentences(sample: Sample, blame: np.ndarray) -> np.ndarray:
     suspicion = np.maximum.reduceat(blame[sample.words], offsets_of(sample.n_words)[:-1])
     highest = np.full(len(sample.n_sentences), -np.inf)
     np.maximum.at(highest, sample.text_of, suspicion)
-    labelled = np.flatnonzero(sample.in_toxic_text & (suspicion >= np.minimum(highest[sample.text_of], 0)))
-    plain = sample.sentences(random.permutation(labelled)[: int(training.max_sentences / (1 + training.disguised_share))])
+    return np.flatnonzero(sample.in_toxic_text & (suspicion >= np.minimum(highest[sample.text_of], 0)))
+
 
-    copies = plain[: int(len(plain) * training.disguised_share)]
-    blames = as_lists(offsets_of(lengths(copies)), blame[pc.index_in(copies.flatten(), sample.vocabulary).to_numpy()])
-    disguised = copies.to_pylist()
-    for words, worst in zip(disguised, map(np.argmax, blames.to_pylist())):
-        word = words[worst]
-        place = random.integers(1, max(len(word), 2))
-        words[worst] = word[:place] + random.choice([word[place - 1], random.choice(list(ascii_lowercase))]) + word[place:]
-    return pa.concat_arrays([plain, pa.array(disguised, plain.type)])
+def _variations(sentences: pa.ListArray, insults: set[str], random: np.random.Generator) -> list[pa.ListArray]:
+    """More toxic and harmless examples from toxic ``sentences``, which teach that the insult counts, not its company.
+
+    Each insult is toxic alone, and with a letter inserted. The rest of its sentence is harmless.
+    """
+    toxic, harmless = [], []
+    for words in sentences.to_pylist():
+        for insult in sorted(insults.intersection(words)):
+            place = random.integers(1, max(len(insult), 2))
+            inserted = insult[place - 1] if random.random() < 0.5 else random.choice(list(ascii_lowercase))
+            toxic += [[insult], [insult[:place] + inserted + insult[place:]]]
+        if (rest := [word for word in words if word not in insults]) and rest != words:
+            harmless.append(rest)
+    return [pa.array(examples[: 2 * len(sentences)], sentences.type) for examples in (toxic, harmless)]
 
 
 def _largest(values: np.ndarray, count: int) -> np.ndarray:
@@ -234,35 +243,36 @@ def _largest(values: np.ndarray, count: int) -> np.ndarray:
     return places[values[places] > 0]
 
 
-def _fit_machine(toxic: pa.ListArray, harmless: pa.ListArray, landmarks: Landmarks, cost: float) -> ToxicityModel:
+def _fit_machine(toxic: list[pa.Array], harmless: list[pa.Array], landmarks: Landmarks, cost: float) -> ToxicityModel:
     """A linear machine on the Nyström features of sentences, which is a kernel machine on the sentences themselves."""
-    sentences, whitening = pa.concat_arrays([toxic, harmless]), landmarks.whitening().astype(np.float32)
+    sentences, whitening = pa.concat_arrays(toxic + harmless), landmarks.whitening().astype(np.float32)
     encoded = sentences.flatten().dictionary_encode()
     word_features = landmarks.project(encoded.dictionary, whitening)
 
-    signed = np.ones((len(sentences), whitening.shape[1] + 1), np.float32)
-    for row, words in zip(signed, np.split(encoded.indices.to_numpy(), offsets_of(lengths(sentences))[1:-1])):
-        row[:-1] = word_features[words].sum(axis=0)
-    signed[len(toxic) :] *= -1
-    weights = _minimize_squared_hinge(signed, cost)
-    return ToxicityModel(landmarks, whitening @ weights[:-1], float(weights[-1]), np.zeros(4))
+    per_sentence = np.split(encoded.indices.to_numpy(), offsets_of(lengths(sentences))[1:-1])
+    features = np.array([word_features[words].sum(axis=0) for words in per_sentence])
+    labels = np.repeat(np.float32([1, -1]), [sum(map(len, toxic)), sum(map(len, harmless))])
+    return ToxicityModel(landmarks, whitening @ _minimize_squared_hinge(features, labels, cost), np.zeros(4))
+
 
+def _minimize_squared_hinge(features: np.ndarray, labels: np.ndarray, cost: float, max_steps: int = 100) -> np.ndarray:
+    """Newton's method on ``|w|² / 2 + cost · Σ max(0, 1 - y (w · x + BIAS))²``."""
 
-def _minimize_squared_hinge(signed: np.ndarray, cost: float, max_steps: int = 100) -> np.ndarray:
-    """Newton's method on ``|w|² / 2 + cost · Σ max(0, 1 - w · x)²``, for rows ``x`` multiplied by their label."""
+    def shortfalls(candidate: np.ndarray) -> np.ndarray:
+        return np.maximum(1 - labels * (features @ candidate + BIAS), 0)
 
     def objective(candidate: np.ndarray) -> float:
-        return candidate @ candidate / 2 + cost * np.square(np.maximum(1 - signed @ candidate, 0), dtype=float).sum()
+        return candidate @ candidate / 2 + cost * np.square(shortfalls(candidate), dtype=float).sum()
 
-    weights = np.zeros(signed.shape[1], np.float32)
+    weights, inside_margin = np.zeros(features.shape[1], np.float32), np.ones(len(labels), bool)
     for _ in range(max_steps):
-        support = signed[signed @ weights < 1]
-        optimum = np.linalg.solve(support.T @ support + np.eye(len(weights)) / (2 * cost), support.sum(axis=0))
+        support, targets = features[inside_margin], labels[inside_margin] - BIAS
+        optimum = np.linalg.solve(support.T @ support + np.eye(len(weights)) / (2 * cost), targets @ support)
         steps = (weights + (optimum.astype(np.float32) - weights) / 2**halvings for halvings in range(8))
         best = min(steps, key=objective)
         if objective(best) > objective(weights) * (1 - 1e-4):
             break
-        weights = best
+        weights, inside_margin = best, shortfalls(best) > 0
     return weights
 
 
