@@ -26,8 +26,9 @@ def load_exports(
 ) -> dict[str, int]:
     """Replace each raw table with its export, and return the row counts.
 
-    ``manifest`` maps export names to table names. A missing export fails the load before anything is written,
-    and readers see either all of the new tables or none of them.
+    ``manifest`` maps export names to table names. A missing export fails the load before anything is written.
+    The new tables are released only when all are finished. The catalog is then repointed table by table, so a query
+    that starts in that moment may meet tables of both loads.
     """
     spark, raw = warehouse.spark, warehouse.raw
     exports = {name: CsvTable(spark, export_dir, name) for name in manifest}

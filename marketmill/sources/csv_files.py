@@ -13,23 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from marketmill.functions.sql import literal, named
+from marketmill.sources.csv_records import FIELD, MAX_RECORD_BYTES, SPLIT_BYTES, read_records
 from marketmill.sources.filesystem import Folder
-from marketmill.sources.scratch import materialize
 
-# Files above this size are cut into splits, so that no single task reads one of them whole.
-SPLIT_ABOVE_BYTES = 128 * 2**20
-# Rejoining records across lines costs a shuffle, which only pays for files that are this many times larger.
-REJOIN_FACTOR = 8
-
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _HEADER_BYTES = 2**16
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of part files, which taken by name keep the order of ``rows``."""
-    rows.write.options(**_DIALECT, lineSep="\n").csv(path)
+    rows.write.options(**_DIALECT).csv(path)
 
 
 class CsvTable:
@@ -42,85 +41,25 @@ class CsvTable:
         if not parent.has(name):
             raise FileNotFoundError(f"Missing CSV table: {self.path}")
         sizes = parent.data_files(name)
-        self._largest_file = max(sizes.values(), default=0)
-        if not self._largest_file:
+        if not any(sizes.values()):
             raise ValueError(f"No header in {self.path}")
-        start = parent.first_bytes(max(sizes, key=sizes.get), _HEADER_BYTES).decode("utf-8", errors="ignore")
-        self._has_mark = start.startswith(_BYTE_ORDER_MARK)
-        self._line_end = "\r\n" if start.partition("\n")[0].endswith("\r") else "\n"
-        self.columns: list[str] = next(csv.reader(io.StringIO(start.removeprefix(_BYTE_ORDER_MARK), newline="")))
+        start = parent.first_bytes(max(sizes, key=sizes.get), _HEADER_BYTES).decode("utf-8-sig", errors="ignore")
+        self.columns: list[str] = next(csv.reader(io.StringIO(start, newline="")))
 
     def read(self, schema: str) -> DataFrame:
-        """Read with declared types. Only an unquoted empty field is null, as :func:`write_csv` writes it."""
-        return self._read(schema, multiLine=True, nullValue="\0")
+        """Read back, with declared types, what :func:`write_csv` wrote. Only an unquoted empty field is null."""
+        reader = self.spark.read.options(**_DIALECT, multiLine=True, nullValue="\0", enforceSchema=False)
+        return reader.schema(schema).csv(self.path, mode="FAILFAST")
 
-    def read_as_text(self, split_above_bytes: int = SPLIT_ABOVE_BYTES) -> DataFrame:
-        """Read every column of the header as text. Empty fields are null, and a ragged record fails the job.
+    def read_as_text(self, split_bytes: int = SPLIT_BYTES, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+        """Read every column of the header as text, in tasks of ``split_bytes``, which doesn't change the result.
 
-        Spark's reader can either split a file or allow line breaks in quoted fields, but not both. So small
-        files are read whole, and large ones are scanned first to see whether they hold such a line break.
+        Empty fields are null, and empty lines are skipped. The job fails on a ragged record, on text after a closing
+        quote, on a quote that is never closed, on a record above ``max_record_bytes`` and on a part with another header.
         """
         schema = StructType([StructField(column, StringType()) for column in self.columns])
-        if self._largest_file <= split_above_bytes:
-            return self._read(schema, multiLine=True)
-        lines = self._lines()
-        if lines.where("odd_quotes = 1").isEmpty():
-            return self._read(schema, multiLine=False)
-        if self._largest_file <= REJOIN_FACTOR * split_above_bytes:
-            return self._read(schema, multiLine=True)
-        return _parse_records(_join_broken_records(lines), schema)
-
-    def _read(self, schema: StructType | str, **options: bool | str) -> DataFrame:
-        # Spark checks that all part files agree on the header, but would take a byte order mark for a mismatch.
-        reader = self.spark.read.options(**_DIALECT, **options, lineSep=self._line_end, enforceSchema=self._has_mark)
-        return reader.schema(schema).csv(self.path, mode="FAILFAST")
-
-    def _lines(self) -> DataFrame:
-        return self.spark.read.text(self.path, lineSep="\n").selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS line",
-            "value AS text",
-            """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd_quotes""",
-        )
-
-
-def _parse_records(records: DataFrame, schema: StructType) -> DataFrame:
-    fields = F.from_csv("record", schema.toDDL(), {"escape": '"', "mode": "FAILFAST"})
-    same_header = f"array(fields.*) <=> array({', '.join(map(literal, schema.names))})"
-    return (
-        records.withColumn("fields", fields)
-        .where(f"NOT is_header OR assert_true({same_header}, 'Another CSV header: ' || record) IS NOT NULL")
-        .selectExpr("inline(array(fields))")
-    )
-
-
-def _join_broken_records(lines: DataFrame) -> DataFrame:
-    """Put together the records that span lines, mark each file's header, and drop empty lines.
-
-    Such a record starts at a line with an odd number of quotes and ends at the next one. Counting those lines
-    within each split, and adding the count of the file's earlier splits, tells every line where it belongs.
-    """
-    # Where Spark cuts a file depends on how many executors it has just then, so the lines are stored with their
-    # splits to make both uses agree.
-    lines = materialize(lines)
-    earlier_splits = materialize(
-        lines.groupBy("file", "split")
-        .agg(*named(odd_lines="sum(odd_quotes)"))
-        .selectExpr("file", "split", "sum(odd_lines) OVER (PARTITION BY file ORDER BY split) - odd_lines AS before")
-    )
-    in_split = "OVER (PARTITION BY file, split ORDER BY line ROWS UNBOUNDED PRECEDING)"
-    placed = lines.join(earlier_splits, ["file", "split"]).selectExpr(
-        "*",
-        f"before + sum(odd_quotes) {in_split} AS odd_so_far",
-        f"row_number() {in_split} = 1 AND split = 0 AS is_header",
-    )
-    is_piece = "(odd_quotes = 1 OR odd_so_far % 2 = 1)"
-    joined = (
-        placed.where(is_piece)
-        .groupBy("file", "is_header", *named(record_number="(odd_so_far + 1) div 2"))
-        .agg(*named(text=r"array_join(sort_array(collect_list(struct(split, line, text))).text, '\n')"))
-    )
-    records = placed.where(f"NOT {is_piece}").select("is_header", "text").union(joined.select("is_header", "text"))
-    without_return = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
-    return records.selectExpr("is_header", f"{without_return} AS record").where("record <> ''")
+        sound = f"""NOT contains(record, '"') OR record RLIKE r'^(?:{FIELD},)*+{FIELD}\\z'"""
+        checked = F.expr(f"if({sound}, record, raise_error('Malformed quotes in CSV record: ' || left(record, 200)))")
+        fields = F.from_csv(checked, schema.toDDL(), {"escape": '"', "mode": "FAILFAST"})
+        records = read_records(self.spark, self.path, self.columns, split_bytes, max_record_bytes)
+        return records.select(F.inline(F.array(fields)))

@@ -7,7 +7,6 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from marketmill.session import session_options
 from marketmill.sources.csv_files import CsvTable, write_csv
 from marketmill.sources.scratch import literal_rows
 from tests.compare import assert_same_rows
@@ -15,7 +14,9 @@ from tests.rows import csv_text
 
 ONE_LINE = ["007", " padded ", "\ttab", 'say "hi"', '"', '""', "a,b", "back\\", '\\"', "ótimo 😀", "#1", "NULL", " "]
 MANY_LINES = ["a\nb", "a\r\nb", "lone\rreturn", "\n", "\r\n", '"\n"\n', "gap\n\n\nafter", "long\n" * 400]
-WHOLE, SPLIT = 2**30, 0
+MARK = "\N{BYTE ORDER MARK}"
+WHOLE, SPLIT, TINY = 2**30, 1500, 5
+FAILURES = (PySparkException, Py4JJavaError, ValueError)
 
 
 def table_of(texts, rows=300):
@@ -23,29 +24,30 @@ def table_of(texts, rows=300):
     return [tuple(rng.choice([*texts, None]) for _ in range(3)) for _ in range(rows)] + [(None, None, None)] * 2
 
 
-@pytest.fixture
-def small_splits(spark):
-    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}):
-        yield
+def read(spark, folder, split_bytes, *parts, **limits):
+    (folder / "t.csv").mkdir()
+    for number, text in enumerate(parts):
+        (folder / "t.csv" / f"{number}.csv").write_text(text, encoding="utf-8", newline="")
+    return CsvTable(spark, str(folder), "t.csv").read_as_text(split_bytes, **limits).collect()
 
 
-@pytest.mark.parametrize("split_above", [WHOLE, SPLIT])
-@pytest.mark.parametrize(("mark", "line_end"), [("", "\n"), ("\N{BYTE ORDER MARK}", "\r\n")])
+@pytest.mark.parametrize("split_bytes", [WHOLE, SPLIT])
+@pytest.mark.parametrize(("mark", "line_end"), [("", "\n"), (MARK, "\r\n")])
 @pytest.mark.parametrize("texts", [ONE_LINE, ONE_LINE + MANY_LINES], ids=["one line", "many lines"])
-def test_every_value_lands_unchanged(spark, small_splits, tmp_path, texts, mark, line_end, split_above):
+def test_every_value_lands_unchanged(spark, tmp_path, texts, mark, line_end, split_bytes):
     rows = table_of(texts)
     text = mark + csv_text(["a", "b,c", "d"], *rows, line_end=line_end) + line_end
     (tmp_path / "t.csv").write_text(text, encoding="utf-8", newline="")
-    landed = CsvTable(spark, str(tmp_path), "t.csv").read_as_text(split_above)
+    landed = CsvTable(spark, str(tmp_path), "t.csv").read_as_text(split_bytes)
     assert landed.dtypes == [("a", "string"), ("b,c", "string"), ("d", "string")]
     assert_same_rows(landed.collect(), rows)
 
 
-@pytest.mark.parametrize("split_above", [WHOLE, SPLIT])
-def test_a_folder_of_part_files(spark, small_splits, tmp_path, split_above):
+@pytest.mark.parametrize("split_bytes", [WHOLE, SPLIT])
+def test_a_folder_of_part_files(spark, tmp_path, split_bytes):
     rows = table_of(ONE_LINE + MANY_LINES, 60)
     write_csv(literal_rows(spark, rows, "a string, b string, c string").repartition(3), f"{tmp_path}/t.csv")
-    assert_same_rows(CsvTable(spark, str(tmp_path), "t.csv").read_as_text(split_above).collect(), rows)
+    assert_same_rows(CsvTable(spark, str(tmp_path), "t.csv").read_as_text(split_bytes).collect(), rows)
 
 
 def test_a_typed_read_tells_empty_text_from_null(spark, tmp_path):
@@ -59,17 +61,36 @@ def test_a_compressed_export(spark, tmp_path):
     assert CsvTable(spark, str(tmp_path), "t.csv.gz").read_as_text().collect() == [("01", None)]
 
 
-@pytest.mark.parametrize("split_above", [WHOLE, SPLIT])
-@pytest.mark.parametrize("record", ["1", '1,"2\n",3'])
-def test_a_ragged_record_fails_the_read(spark, tmp_path, record, split_above):
-    (tmp_path / "t.csv").write_text(f"a,b\n{record}\n")
-    with pytest.raises((PySparkException, Py4JJavaError), match="(?i)ragged|malformed"):
-        CsvTable(spark, str(tmp_path), "t.csv").read_as_text(split_above).collect()
+@pytest.mark.parametrize("split_bytes", [WHOLE, TINY])
+@pytest.mark.parametrize(
+    ("parts", "rows"),
+    [
+        (['id,c\n1,tv 12" wide\n2,13"\n3,"a\n"\n'], [("1", 'tv 12" wide'), ("2", '13"'), ("3", "a\n")]),
+        (['id,c\n1,a\r\n2,"x\ny"\n3,lone\rreturn'], [("1", "a"), ("2", "x\ny"), ("3", "lone\rreturn")]),
+        (['c\n \n\n""\nx\n'], [(" ",), (None,), ("x",)]),
+        (['"a\n",b\n1,"x\ny"\n', f'{MARK}"a\n",b\r\n2,z\r\n', ""], [("1", "x\ny"), ("2", "z")]),
+    ],
+    ids=["quote inside a field", "mixed line ends", "one column", "unlike parts"],
+)
+def test_the_size_of_a_split_changes_nothing(spark, tmp_path, parts, rows, split_bytes):
+    assert_same_rows(read(spark, tmp_path, split_bytes, *parts), rows)
 
 
-@pytest.mark.parametrize("split_above", [WHOLE, SPLIT])
-def test_part_files_must_agree_on_the_header(spark, tmp_path, split_above):
-    (tmp_path / "one.csv").write_text('a,b\n1,"2\n"\n')
-    (tmp_path / "two.csv").write_text("b,a\n1,2\n")
-    with pytest.raises((PySparkException, Py4JJavaError), match="header"):
-        CsvTable(spark, str(tmp_path.parent), tmp_path.name).read_as_text(split_above).collect()
+@pytest.mark.parametrize("split_bytes", [WHOLE, TINY])
+@pytest.mark.parametrize("record", ["1", '1,"2\n",3', '1,"2"x', '1,"never closed\n2,b'])
+def test_a_broken_record_fails_the_read(spark, tmp_path, record, split_bytes):
+    with pytest.raises(FAILURES, match="(?i)malformed"):
+        read(spark, tmp_path, split_bytes, f"a,b\n{record}\n")
+
+
+@pytest.mark.parametrize("split_bytes", [WHOLE, SPLIT])
+def test_stray_quotes_cannot_gather_a_file_into_one_record(spark, tmp_path, split_bytes):
+    with pytest.raises(FAILURES, match="over 2000 bytes"):
+        read(spark, tmp_path, split_bytes, 'a,b\n1,"stray\n' + "2,plain\n" * 1000 + '3,another"\n', max_record_bytes=2000)
+
+
+@pytest.mark.parametrize("split_bytes", [WHOLE, TINY])
+@pytest.mark.parametrize("mark", ["", MARK])
+def test_part_files_must_agree_on_the_header(spark, tmp_path, mark, split_bytes):
+    with pytest.raises(FAILURES, match="another header"):
+        read(spark, tmp_path, split_bytes, f'{mark}a,b\n1,"2\n"\n', f"{mark}b,a\n1,2\n")
