@@ -11,6 +11,13 @@ from marketmill.functions.money import MONEY
 ZIP_PREFIX_LENGTH = 5
 
 _TIME_SHAPE = r"^(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_NUMBER_SHAPE = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d\d?)? *\z"
+_MONEY_SHAPE = r"^ *[+-]?(?=\.?\d)\d*+(?:\.\d?\d?0*+)? *\z"
+
+
+def _cast_if_shaped(column: str, shape: str, kind: str) -> str:
+    """Spark's casts also take ``12f`` or ``inf``, and round ``1.005``, so the text's shape is checked first."""
+    return f"if({column} RLIKE r'{shape}', try_cast({column} AS {kind}), NULL)"
 
 
 def _or_fail(column: str, parsed: str, kind: str) -> str:
@@ -20,7 +27,7 @@ def _or_fail(column: str, parsed: str, kind: str) -> str:
 
 def try_time(column: str) -> str:
     """A real calendar time written exactly as ``YYYY-MM-DD HH:MM:SS``; null for any other text."""
-    return f"if({column} RLIKE r'{_TIME_SHAPE}', try_cast({column} AS timestamp_ntz), NULL)"
+    return _cast_if_shaped(column, _TIME_SHAPE, "timestamp_ntz")
 
 
 def is_bad_time(column: str) -> str:
@@ -40,12 +47,12 @@ def parse_int(column: str) -> str:
 
 def parse_number(column: str) -> str:
     """A measurement, in double precision."""
-    return _or_fail(column, f"nanvl(try_cast({column} AS double), NULL)", "number")
+    return _or_fail(column, _cast_if_shaped(column, _NUMBER_SHAPE, "double"), "number")
 
 
 def parse_money(column: str) -> str:
-    """An amount, exact to the cent."""
-    return _or_fail(column, f"try_cast({column} AS {MONEY})", "amount")
+    """An amount in whole cents."""
+    return _or_fail(column, _cast_if_shaped(column, _MONEY_SHAPE, MONEY), "amount")
 
 
 def clean_zip(column: str) -> str:

@@ -42,6 +42,10 @@ def test_a_time_keeps_its_clock_reading_in_a_daylight_saving_gap(spark):
         ("order_items", line("o", number="1.5"), "order_item_id"),
         ("order_items", line("o", price="1,50"), "price"),
         ("products", product("p", width="NaN"), "product_width_cm"),
+        ("order_items", line("o", price="1.005"), "price"),
+        ("products", product("p", width="12f"), "product_width_cm"),
+        ("products", product("p", width="inf"), "product_width_cm"),
+        ("geolocation", ("1", "Infinity", "-50", "SP"), "geolocation_lat"),
         ("geolocation", ("1", "south", "-50", "SP"), "geolocation_lat"),
     ],
 )
