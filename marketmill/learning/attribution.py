@@ -20,6 +20,7 @@ from marketmill.sources.scratch import literal_rows, materialize
 TOLERANCE_DAYS = 1e-3
 # The solver keeps one number per state in memory.
 MAX_STATES = 1_000_000
+MAX_STEPS = 1_000
 
 
 def _conjugate_gradients(
@@ -28,13 +29,15 @@ def _conjugate_gradients(
     """Solve ``multiply(x) = target`` until the residual is within ``limit``, preconditioned by ``scale``."""
     solution, residual = np.zeros_like(target), target
     direction = residual / scale
-    while np.linalg.norm(residual) > limit:
+    for _ in range(MAX_STEPS):
+        if np.linalg.norm(residual) <= limit:
+            return solution
         image = multiply(direction)
         progress = residual @ (residual / scale)
         length = progress / (direction @ image)
         solution, residual = solution + length * direction, residual - length * image
         direction = residual / scale + residual @ (residual / scale) / progress * direction
-    return solution
+    raise RuntimeError(f"The state effects haven't settled after {MAX_STEPS} steps")
 
 
 def delivery_days_attribution(shipments: DataFrame, penalty: float = 10.0) -> DataFrame:

@@ -5,20 +5,19 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketmill.functions.orders import LIVE
 from marketmill.functions.sql import literal, named
-from marketmill.session import concurrently
 from marketmill.sources.scratch import materialize
 
 Centre = tuple[float, ...]
 
 MAX_ITERATIONS = 200
-# The side of the cells that stand in for the points, as a multiple of the tolerance.
-CELL_TOLERANCES = 5
+STARTS = 6
+SAMPLED_PLACES = 10_000
 
 # Squared distances below this are rounding error in a mean, and not a different place.
 _SAME_PLACE = 1e-24
@@ -41,7 +40,8 @@ def with_nearest(points: DataFrame, axes: Sequence[str], centres: Sequence[Centr
 def settle(points: DataFrame, axes: Sequence[str], centres: Sequence[Centre], k: int, tolerance: float) -> list[Centre]:
     """Grow ``centres`` to ``k``, as far as there are distinct points, and move each to the mean of its own.
 
-    The result stands once no centre is empty and none would move by more than ``tolerance``.
+    The result stands once no centre is empty and none would move by more than ``tolerance``. If that hasn't
+    happened after :data:`MAX_ITERATIONS` passes, the job fails.
     """
     centres = list(centres)
     place = f"array({', '.join(axes)})"
@@ -55,35 +55,47 @@ def settle(points: DataFrame, axes: Sequence[str], centres: Sequence[Centre], k:
         outlier = max(group.outlier for group in groups)
         spare = [tuple(outlier.place)] if len(groups) < k and outlier.squared_distance > _SAME_PLACE else []
         if not spare and len(groups) == len(centres) and max(moves) <= tolerance:
-            break
+            return sorted(centres)
         centres = [tuple(group.mean) for group in groups] + spare
-    return sorted(centres)
+    raise RuntimeError(f"The centres haven't settled to within {tolerance} after {MAX_ITERATIONS} passes")
 
 
-def fit_centres(points: DataFrame, axes: Sequence[str], k: int, tolerance: float, starts: int = 1) -> list[Centre]:
+def fit_centres(points: DataFrame, axes: Sequence[str], k: int, tolerance: float) -> list[Centre]:
     """``k`` centres that all have points, or one per distinct point if there are fewer. Points have a ``weight``.
 
-    K-means needs dozens of passes, so MLlib makes them over the points summed into small cells, from several
-    random ``starts``. The tightest result is then settled on the points themselves, which takes a pass or two.
+    K-means needs dozens of passes from several starts, so those are made over a sample. The tightest result is then
+    settled on all points, which takes a few.
     """
-    cells = materialize(
-        points.groupBy(*named(**{f"{axis}_cell": f"floor({axis} / {CELL_TOLERANCES * tolerance})" for axis in axes}))
-        .agg(*named(**{axis: _weighted_mean(axis) for axis in axes}, weight="sum(weight)"))
-        .select(*axes, "weight")
-    )
-    # MLlib's seeding can't cope with hardly more places than centres.
-    few = cells.limit(4 * k).collect()
-    if len(few) < 4 * k:
-        return settle(points, axes, [few[0][:-1]], k, tolerance) if few else []
-    vectors = VectorAssembler(inputCols=list(axes), outputCol="features").transform(cells)
-
-    def fit(seed: int) -> KMeansModel:
-        learner = KMeans(k=k, weightCol="weight", initSteps=4, tol=tolerance / 2, maxIter=MAX_ITERATIONS, seed=seed)
-        return learner.fit(vectors)
-
-    fits = concurrently(points.sparkSession, fit, range(starts)).values()
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    return settle(points, axes, [tuple(centre.tolist()) for centre in best.clusterCenters()], k, tolerance)
+    places = materialize(points.groupBy(*axes).agg(*named(weight="double(sum(weight))")))
+    sample, weights = _priority_sample(places, axes)
+    if not len(sample):
+        return []
+    _, centres = min(_rehearse(sample, weights, k, np.random.default_rng(seed)) for seed in range(STARTS))
+    return settle(places, axes, centres, k, tolerance)
+
+
+def _priority_sample(places: DataFrame, axes: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """At most :data:`SAMPLED_PLACES` places, weighted so that they stand for all (Duffield, Lund and Thorup)."""
+    priority = f"weight * {2**32} / (pmod(xxhash64({', '.join(axes)}), {2**32}) + 1) AS priority"
+    drawn = places.selectExpr(priority, "weight", *axes).orderBy(F.desc("priority"), *axes).head(SAMPLED_PLACES + 1)
+    table = np.array(drawn, float).reshape(-1, len(axes) + 2)
+    kept, left_out = table[:SAMPLED_PLACES], table[SAMPLED_PLACES:]
+    return kept[:, 2:], np.maximum(kept[:, 1], left_out[:, 0].max(initial=0))
+
+
+def _rehearse(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, list]:
+    """Weighted k-means on a sample from one k-means++ start: the spread that it leaves, and its centres."""
+    centres, need = sample[:0], weights
+    while len(centres) < k and need.any():
+        centres = np.vstack([centres, random.choice(sample, p=need / need.sum())])
+        need = weights * ((sample[:, None] - centres) ** 2).sum(2).min(1)
+    for _ in range(MAX_ITERATIONS):
+        squares = ((sample[:, None] - centres) ** 2).sum(2)
+        members = (squares.argmin(1) == np.unique(squares.argmin(1))[:, None]) * weights
+        before, centres = centres, members @ sample / members.sum(1, keepdims=True)
+        if np.array_equal(before, centres):
+            break
+    return weights @ squares.min(1), list(map(tuple, centres.tolist()))
 
 
 def regional_hubs(orders: DataFrame, customers: DataFrame, centroids: DataFrame, hubs: int = 8) -> DataFrame:
@@ -98,7 +110,7 @@ def regional_hubs(orders: DataFrame, customers: DataFrame, centroids: DataFrame,
         .join(centroids.select("zip_code_prefix", "lat", "lng"), "zip_code_prefix")
     )
     axes = ["lat", "lng"]
-    centres = fit_centres(demand, axes, hubs, tolerance=0.005, starts=4)
+    centres = fit_centres(demand, axes, hubs, tolerance=0.005)
     places = [
         f"double(element_at(array({', '.join(literal(centre[number]) for centre in centres)}), nearest)) AS hub_{axis}"
         for number, axis in enumerate(axes)

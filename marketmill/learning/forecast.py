@@ -1,8 +1,9 @@
 """Weekly demand per category, a few weeks ahead.
 
 The forecast is a straight line fitted to past weeks with exponentially fading weights (Brown's double
-exponential smoothing). How fast the past fades, and how far the slope is trusted, is chosen by replaying the
-forecast from several earlier weeks. All of it works on one row per category and week.
+exponential smoothing). How fast the past fades, and how far the slope is trusted, is chosen for each category by
+replaying its forecast from several earlier weeks: a steady category with odd spikes then gets a long memory, and one
+whose demand has shifted a short one. Every unit counts, and all of it works on one row per category and week.
 """
 
 from __future__ import annotations
@@ -21,23 +22,11 @@ DECAYS = (0.3, 0.5, 0.7, 0.8, 0.87, 0.92)
 SLOPE_TRUSTS = (0.0, 0.5, 1.0)
 REPLAYS = 12
 
-# A sale or a bulk order says little about next month, so a week teaches at most this many times a usual one.
-SPIKE_LIMIT = 3
-USUAL_WEEK_SPAN = 9
-
 
 def _each_of(values: Iterable[float]) -> str:
     return f"explode(array({', '.join(map(literal, values))}))"
 
 
-def _without_spikes(history: DataFrame) -> DataFrame:
-    """Limit each week's units by the median of the category's latest weeks with sales."""
-    latest = f"PARTITION BY category ORDER BY week ROWS {USUAL_WEEK_SPAN - 1} PRECEDING"
-    return history.selectExpr("*", f"sort_array(collect_list(units) OVER ({latest})) AS latest").selectExpr(
-        "category", "week", f"least(units, {SPIKE_LIMIT} * latest[(size(latest) - 1) div 2]) AS units"
-    )
-
-
 def _fitted_lines(history: DataFrame, horizon: int) -> DataFrame:
     """Per category, ``origin`` week and ``decay``: the line through the earlier weeks, and the ``outcomes`` since.
 
@@ -83,16 +72,16 @@ def category_demand_forecast(lines: DataFrame, products: DataFrame, first_week:
     weekly = materialize(
         with_category(sold, products, "inner").groupBy("category", "week").agg(*named(units="sum(units)"))
     )
-    trials = _trials(_fitted_lines(_without_spikes(weekly.where("week < 0")), horizon))
+    trials = _trials(_fitted_lines(weekly.where("week < 0"), horizon))
     best = (
-        trials.groupBy("decay", "trust")
+        trials.groupBy("category", "decay", "trust")
         .agg(*named(error="round(sum(if(origin < 0, abs(forecast - outcome), 0)), 3)"))
-        .selectExpr("min(struct(error, trust, decay))")
+        .groupBy("category")
+        .agg(*named(best="min(struct(error, trust, decay))"))
     )
     return (
         trials.where("origin = 0")
-        .withColumn("best", best.scalar())
-        .where("decay = best.decay AND trust = best.trust")
+        .join(best.select("category", "best.decay", "best.trust"), ["category", "decay", "trust"])
         .join(weekly, ["category", "week"], "left")
         .selectExpr(
             "category",

@@ -4,11 +4,12 @@ The usual method passes over all points dozens of times, or gathers a prefix's p
 passes normally do:
 
 1. A first guess: the median latitude and longitude.
-2. The points are summed into the cells of a polar grid around the guess, fine nearby and coarse far away. A
-   prefix has at most about 20,000 cells however many points it has, and the median of the cells is solved in
+2. The points are summed into the cells of a polar grid around the guess, fine nearby and coarse far away. The
+   first grid has about 20,000 cells however many points a prefix has, and their median is solved in
    memory. Merging points can only shorten distances, so this also gives a lower bound on the true minimum.
 3. The mean distance is measured on the real points. A prefix within the tolerance of its bound is done, and
-   any other goes again with a finer grid.
+   any other goes again with a finer grid. The finest has 400 times as many cells, of which only those that hold
+   points take memory: 200 MB at the very most.
 """
 
 from __future__ import annotations

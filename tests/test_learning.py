@@ -154,6 +154,16 @@ def test_settling_grows_one_centre_into_the_obvious_three(spark):
     assert clustering.settle(points, ["x"], [(0.0,)], 3, tolerance=0) == [(1,), (51,), (90,)]
 
 
+def test_solvers_that_do_not_settle_fail(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_ITERATIONS", 1)
+    monkeypatch.setattr(attribution, "MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="settled"):
+        clustering.settle(literal_rows(spark, [(0, 1), (9, 1)], "x int, weight int"), ["x"], [(0.0,)], 2, tolerance=0)
+    schema = "seller_id string, customer_state string, actual_delivery_days int"
+    with pytest.raises(RuntimeError, match="settled"):
+        attribution.delivery_days_attribution(literal_rows(spark, [("a", "N", 30), ("a", "S", 5)], schema))
+
+
 def least_mean_distance(points):
     """Search ever finer grids; the mean distance is convex, so the best cell leads to the minimum."""
     centre, radius = points.mean(), np.abs(points - points.mean()).max()
@@ -228,6 +238,21 @@ def test_the_forecast_follows_a_trend_and_ignores_the_future(spark):
     assert predict(history + [("p", "delivered", first)] * 999) == pytest.approx(predicted)
 
 
+def test_the_forecast_follows_a_steep_rise_in_one_category(spark):
+    first, rng = date(2018, 7, 30), random.Random(3)
+    weekly = {"rising": [100] * 4 + [2] * 56, "steady": [rng.randrange(100, 500) for _ in range(60)]}
+    sold = [
+        (name, "delivered", first - timedelta(weeks=age))
+        for name, latest_first in weekly.items()
+        for age, units in enumerate(latest_first, start=1)
+        for _ in range(units)
+    ]
+    lines = literal_rows(spark, sold, "product_id string, order_status string, purchase_date date")
+    products = literal_rows(spark, zip(weekly, weekly), "product_id string, category string")
+    rising = forecast.category_demand_forecast(lines, products, first).where("category = 'rising'").collect()
+    assert [row.forecast_units for row in rising] == pytest.approx([100] * 4, abs=5)
+
+
 def purchases_with_tastes(people):
     """People who mostly stay with one category, where low product numbers are the popular ones."""
     rng = random.Random(8)
