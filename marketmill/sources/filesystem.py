@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from contextlib import closing
+from hashlib import sha256
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -31,6 +33,15 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._as_path(self / name))
 
+    def size(self) -> int:
+        """The bytes of all files inside, at any depth."""
+        return self._files.getContentSummary(self._root).getLength()
+
+    def stamps(self) -> dict[str, tuple[int, int]]:
+        """The size and the modification time of everything directly inside, by name."""
+        entries = self._files.listStatus(self._root)
+        return {entry.getPath().getName(): (entry.getLen(), entry.getModificationTime()) for entry in entries}
+
     def touch(self, name: str) -> None:
         """Create an empty file, unless it exists."""
         self._files.createNewFile(self._as_path(self / name))
@@ -73,3 +84,14 @@ class OwnFolder(Folder):
 
     def remove(self) -> None:
         self._files.delete(self._root, True)
+
+
+def input_digest(rows: DataFrame) -> str:
+    """A digest of the names, sizes and modification times of the files behind ``rows``: equal for equal input.
+
+    Nothing can be told about rows that come from no file, so their digest is never the same twice.
+    """
+    files = sorted(unquote(file).rsplit("/", 1) for file in rows.inputFiles())
+    stamps = {folder: Folder(rows.sparkSession, folder).stamps() for folder in {folder for folder, _ in files}}
+    described = [(folder, name, stamps[folder].get(name)) for folder, name in files]
+    return sha256(repr(described or uuid4()).encode()).hexdigest()[:32]

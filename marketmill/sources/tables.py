@@ -3,24 +3,38 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketmill.session import concurrently
 from marketmill.sources.filesystem import Folder
+from marketmill.sources.scratch import literal_rows, materialized
 from marketmill.sources.versions import Version, Versions
 
+# Looking up one key reads at most about this many rows of each version.
+BUCKET_ROWS = 250_000
+
 _SCHEMA = "_schema.json"
+_BUCKETS = "_buckets.json"
 
 
 class StoredTable:
     """A table kept as one full version and the changes written since.
 
     A merge writes only the rows that it is given, so its cost follows the change and not the table. With a
-    ``key`` those rows replace their earlier versions; without one they are appended. Every ``compact_after``
-    changes are folded into a new full version, which keeps reading cheap.
+    ``key`` those rows replace their earlier versions; without one they are appended.
+
+    Every ``compact_after`` changes of like size are folded into one, so a row is rewritten a logarithmic number of
+    times. A keyed table is written anew only when its changes have outgrown it, and an append-only one never.
+
+    With ``lookup_by``, every version is cut into as many hash buckets of that column as keep them near
+    ``bucket_rows``, and a lookup opens only the buckets of its keys.
 
     Writes take an optional ``version`` number. Repeating a write under its number has no further effect,
     which makes a replayed stream batch harmless.
@@ -32,20 +46,25 @@ class StoredTable:
         path: str,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-        compact_after: int = 32,
+        compact_after: int = 8,
+        lookup_by: str | None = None,
+        bucket_rows: int = BUCKET_ROWS,
     ) -> None:
+        if partition_by and lookup_by:
+            raise ValueError("A table is stored either by partition or by bucket")
         self.spark = spark
         self.versions = Versions(spark, path)
         self.key = list(key)
         self.partition_by = list(partition_by)
         self.compact_after = compact_after
+        self.lookup_by = lookup_by
+        self.bucket_rows = bucket_rows
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         with self.versions.publish(version) as folder:
-            rows.write.parquet(folder, partitionBy=self.partition_by or None)
-            Folder(self.spark, folder).write_text(_SCHEMA, rows.schema.json())
-        return self._read_full(folder, rows.schema)
+            self._write(rows, folder, rows.schema, self.partition_by)
+        return self._scan([folder], rows.schema)
 
     def merge(self, rows: DataFrame, version: int | None = None, delete_when: str = "false") -> DataFrame:
         """Upsert ``rows``, at most one per key, and return them as stored.
@@ -55,12 +74,10 @@ class StoredTable:
         if version is None:
             version = self.versions.last_begun() + 1
         change = rows.selectExpr("*", f"{version}L AS _version", f"({delete_when}) IS TRUE AS _deleted")
-        with self.versions.publish(version, full=False) as folder:
-            change.write.parquet(folder)
-            Folder(self.spark, folder).write_text(_SCHEMA, rows.schema.json())
-        if len(self.versions.in_force(before=version + 1)) > self.compact_after:
-            self.replace(self.read(before=version + 1).hint("rebalance", *self.partition_by), version)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        with self.versions.publish(version, since=version) as folder:
+            self._write(change, folder, rows.schema)
+        self._compact(version)
+        return self._scan([folder], rows.schema)
 
     def exists(self, before: int | None = None) -> bool:
         return bool(self.versions.in_force(before))
@@ -72,33 +89,88 @@ class StoredTable:
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """The table now, or as it was before a given version.
 
-        With ``keys_of``, only the rows whose key occurs there. They are picked out before the versions are
-        reconciled, so looking up a batch never shuffles the table.
+        With ``keys_of``, only the rows whose ``lookup_by`` value, or else whose key, occurs there. They are picked out
+        before the versions are reconciled, so looking up a batch never shuffles the table.
         """
         versions = self.versions.in_force(before)
         if not versions:
             raise FileNotFoundError(f"No finished table under {self.versions.path}")
         schema = self.schema(versions[0])
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys_of is None else rows.join(keys_of, self.key, "left_semi").select(*rows.columns)
-
-        full = wanted(self._read_full(versions.pop().path, schema)) if versions[-1].is_full else None
+        full = self._scan([versions.pop().path], schema, keys_of) if versions[-1].is_full else None
         if not versions:
             return full
-        with_marks = StructType(list(schema)).add("_version", "long").add("_deleted", "boolean")
-        changes = wanted(self.spark.read.schema(with_marks).parquet(*(version.path for version in versions)))
+        changes = self._changes(versions, keys_of)
         if self.key and full is not None:
             full = full.join(changes, [full[column].eqNullSafe(changes[column]) for column in self.key], "left_anti")
-        if self.key and len(versions) > 1:
-            age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _version DESC)"
-            changes = changes.selectExpr("*", f"{age} AS _age").where("_age = 1")
         changed = changes.where("NOT _deleted").select(*schema.names)
         return changed if full is None else full.union(changed)
 
-    def _read_full(self, folder: str, schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(folder)
-        return rows.select(*schema.names) if self.partition_by else rows
+    def _changes(self, versions: Sequence[Version], keys_of: DataFrame | None = None) -> DataFrame:
+        """The rows of some changes with their ``_version`` and ``_deleted`` marks; of each key, the latest."""
+        with_marks = self.schema(versions[0]).add("_version", "long").add("_deleted", "boolean")
+        changes = self._scan([version.path for version in versions], with_marks, keys_of)
+        if not self.key or len(versions) == 1:
+            return changes
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _version DESC)"
+        return changes.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")
+
+    def _compact(self, number: int) -> None:
+        def tier(change: Version) -> int:
+            return int(math.log(change.number - change.since + 1.5, self.compact_after))
+
+        def size(version: Version) -> int:
+            return Folder(self.spark, version.path).size()
+
+        *changes, base = self.versions.in_force(before=number + 1)
+        alike = list(takewhile(lambda change: tier(change) <= tier(changes[0]), changes))
+        if len(alike) < self.compact_after:
+            return
+        if self.key and sum(map(size, changes)) > size(base):
+            self.replace(self.read(before=number + 1).hint("rebalance", *self.partition_by), number)
+            return
+        with self.versions.publish(number, since=alike[-1].since) as folder:
+            self._write(self._changes(alike).hint("rebalance"), folder, self.schema(alike[0]))
+        self._compact(number)
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.lookup_by).cast("string")), F.lit(n_buckets))
+
+    def _write(self, rows: DataFrame, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+        folder = Folder(self.spark, path)
+        if self.lookup_by:
+            with materialized(rows) as counted:
+                n_buckets = 2 ** (counted.count() // self.bucket_rows).bit_length()
+                bucketed = counted.withColumn("_bucket", self._bucket(n_buckets))
+                bucketed.hint("rebalance", "_bucket").write.parquet(path, partitionBy="_bucket")
+            filled = {int(name.partition("=")[2]) for name in folder.names() if name.startswith("_bucket=")}
+            folder.write_text(_BUCKETS, json.dumps({"count": n_buckets, "empty": list(set(range(n_buckets)) - filled)}))
+        else:
+            rows.write.parquet(path, partitionBy=list(partition_by) or None)
+        folder.write_text(_SCHEMA, schema.json())
+
+    def _scan(self, folders: Sequence[str], schema: StructType, keys_of: DataFrame | None = None) -> DataFrame:
+        paths = self._bucket_paths(folders, keys_of) if self.lookup_by else folders
+        rows = self.spark.read.schema(schema).parquet(*paths) if paths else literal_rows(self.spark, [], schema)
+        if self.partition_by:
+            rows = rows.select(*schema.names)
+        if keys_of is None:
+            return rows
+        columns = [self.lookup_by] if self.lookup_by else self.key
+        sought = keys_of.select(*(F.col(column).alias(f"_sought_{column}") for column in columns))
+        return rows.join(sought, [rows[column].eqNullSafe(sought[f"_sought_{column}"]) for column in columns], "semi")
+
+    def _bucket_paths(self, folders: Sequence[str], keys_of: DataFrame | None) -> list[str]:
+        """The buckets that can hold the keys. Counts are powers of two, so the finest cut tells for all versions."""
+        layouts = {folder: json.loads(Folder(self.spark, folder).read_text(_BUCKETS)) for folder in folders}
+        finest = max(layout["count"] for layout in layouts.values())
+        wanted = range(finest)
+        if keys_of is not None and finest > 1:
+            wanted = [bucket for (bucket,) in keys_of.select(self._bucket(finest)).distinct().collect()]
+        return [
+            f"{folder}/_bucket={bucket}"
+            for folder, layout in layouts.items()
+            for bucket in {number % layout["count"] for number in wanted}.difference(layout["empty"])
+        ]
 
 
 def merge_together(changes: Mapping[StoredTable, DataFrame], version: int | None = None) -> None:

@@ -18,17 +18,21 @@ from marketmill.sources.filesystem import Folder
 
 FINISHED = "_FINISHED"
 
-_FOLDER_NAME = re.compile(r"v(\d{10})-(full|change)-[0-9a-f]{8}")
+_FOLDER_NAME = re.compile(r"v(\d{10})-(?:full|(change)(\d{10})?)-[0-9a-f]{8}")
 
 
 @dataclass(frozen=True)
 class Version:
-    """A finished folder: the full contents, or a change to the versions before it."""
+    """A folder with the changes numbered ``since`` to ``number``, or with the full contents if ``since`` is -1."""
 
     number: int
-    is_full: bool
+    since: int
     path: str
 
+    @property
+    def is_full(self) -> bool:
+        return self.since < 0
+
 
 class Versions:
     """The numbered folders under one path. One job writes them at a time; any number may read."""
@@ -37,28 +41,28 @@ class Versions:
         self._folder = Folder(spark, path)
         self.path = self._folder.uri
 
-    def _newest_first(self) -> list[re.Match]:
-        return [found for name in sorted(self._folder.names(), reverse=True) if (found := _FOLDER_NAME.fullmatch(name))]
+    def _newest_first(self) -> list[Version]:
+        """All folders, finished or not. Of those with one number, the one that covers most comes first."""
+        names = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names()))
+        begun = (Version(int(name[1]), int(name[3] or name[1]) if name[2] else -1, self._folder / name[0]) for name in names)
+        return sorted(begun, key=lambda version: (-version.number, version.since, version.path))
 
     def last_begun(self) -> int:
         """The highest number that any write has used, finished or not; -1 before the first."""
-        return max((int(name[1]) for name in self._newest_first()), default=-1)
+        return max((version.number for version in self._newest_first()), default=-1)
 
     def in_force(self, before: int | None = None) -> list[Version]:
         """The latest full version and the changes after it, newest first, optionally as of an earlier number.
 
-        A write that was repeated under the same number counts once.
+        A write that was repeated under the same number counts once, and so does one that was folded into another.
         """
-        found: dict[int, Version] = {}
-        for name in self._newest_first():
-            number = int(name[1])
-            if number in found or (before is not None and number >= before):
-                continue
-            if self._folder.has(f"{name[0]}/{FINISHED}"):
-                found[number] = Version(number, name[2] == "full", self._folder / name[0])
-                if found[number].is_full:
-                    break
-        return list(found.values())
+        found = []
+        for version in self._newest_first():
+            uncovered = before is None or version.number < before
+            if uncovered and self._folder.has(f"{version.path.rpartition('/')[2]}/{FINISHED}"):
+                found.append(version)
+                before = version.since
+        return found
 
     def latest(self) -> Version:
         """The newest finished version."""
@@ -68,16 +72,20 @@ class Versions:
         return versions[0]
 
     def superseded(self, before: int | None = None) -> list[str]:
-        """Folders older than the full version in force."""
-        oldest = min((version.number for version in self.in_force(before) if version.is_full), default=0)
-        return [self._folder / name[0] for name in self._newest_first() if int(name[1]) < oldest]
+        """Folders that a later version in force covers."""
+        covered = [range(version.since, version.number) for version in self.in_force(before)]
+        return [version.path for version in self._newest_first() if any(version.number in span for span in covered)]
 
     @contextmanager
-    def publish(self, number: int | None = None, full: bool = True) -> Iterator[str]:
-        """Give a new folder to write to, and mark it finished if the ``with`` block ends without error."""
+    def publish(self, number: int | None = None, since: int | None = None) -> Iterator[str]:
+        """Give a new folder to write to, and mark it finished if the ``with`` block ends without error.
+
+        It is for the full contents, or else for the changes from number ``since`` on.
+        """
         if number is None:
             number = self.last_begun() + 1
-        name = f"v{number:010d}-{'full' if full else 'change'}-{uuid4().hex[:8]}"
+        kind = "full" if since is None else f"change{since:010d}"
+        name = f"v{number:010d}-{kind}-{uuid4().hex[:8]}"
         yield self._folder / name
         self._folder.touch(f"{name}/{FINISHED}")
 

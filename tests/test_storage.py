@@ -51,7 +51,23 @@ def test_appends_count_once_per_version_across_compaction(spark, rows, tmp_path)
     for version in (1, 1, 2, 3, 3, 4, 4):
         table.merge(rows(("same", version)), version)
     assert sorted(row.n for row in table.read().collect()) == [1, 2, 3, 4]
-    assert [version.is_full for version in table.versions.in_force()] == [False, True]
+    assert [(version.since, version.number) for version in table.versions.in_force()] == [(4, 4), (2, 3), (1, 1)]
+    table.merge(rows(("same", 5)), 5)
+    assert [(version.since, version.number) for version in table.versions.in_force()] == [(2, 5), (1, 1)]
+    assert sorted(row.n for row in table.read().collect()) == [1, 2, 3, 4, 5]
+
+
+@pytest.mark.parametrize(("n_rows", "rewritten"), [(3, True), (3000, False)])
+def test_a_keyed_table_is_rewritten_only_when_its_changes_outgrow_it(spark, rows, tmp_path, n_rows, rewritten):
+    table = StoredTable(spark, str(tmp_path), ["id"], compact_after=2, lookup_by="id", bucket_rows=1000)
+    table.replace(rows(*((str(n), n) for n in range(n_rows))).coalesce(1))
+    table.merge(rows(("0", -1), ("1", 10), (None, 7)), delete_when="n < 0")
+    table.merge(rows(("1", 11), ("new", 12)))
+    assert table.versions.latest().is_full == rewritten
+    table.merge(rows())
+    found = table.read(keys_of=rows(*((key, 0) for key in ("0", "1", "2", "new", "absent", None))))
+    assert by(found, "id", "n") == {"1": 11, "2": 2, "new": 12, None: 7}
+    assert table.read().count() == n_rows + 1
 
 
 def test_a_partitioned_table_keeps_its_columns_for_a_new_reader(spark, rows, tmp_path):
