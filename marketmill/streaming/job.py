@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marketmill.functions.sql import named
+from marketmill.operators.joins import splittable
 from marketmill.session import prepare, session_options
+from marketmill.sources.filesystem import Folder, input_digest
 from marketmill.sources.scratch import materialized
-from marketmill.sources.tables import StoredTable
+from marketmill.sources.tables import BUCKET_ROWS, StoredTable
 
 # No row is ever too late for these jobs, so their state has no watermark to bound it and must live on disk.
 STATE_ON_DISK = {
@@ -32,37 +34,60 @@ class StreamJob(ABC):
 
     With an ``interval`` such as ``"1 minute"`` the job keeps running; without one it works off what has
     arrived and stops. ``state_partitions`` is fixed by the first run and defaults to the shuffle partitions.
+
+    Tables in which batches look keys up are stored in buckets of about ``bucket_rows``, so a batch reads in proportion
+    to its keys and not to the tables.
     """
 
     def __init__(
-        self, spark: SparkSession, target: str, interval: str | None = None, state_partitions: int | None = None
+        self,
+        spark: SparkSession,
+        target: str,
+        interval: str | None = None,
+        state_partitions: int | None = None,
+        bucket_rows: int = BUCKET_ROWS,
     ) -> None:
         self.spark = prepare(spark)
         self.target = target
+        self._bucket_rows = bucket_rows
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
         self._options = {name: spark.conf.get(name, value) for name, value in STATE_ON_DISK.items()}
         if state_partitions:
             self._options["spark.sql.shuffle.partitions"] = str(state_partitions)
 
     @abstractmethod
-    def apply(self, batch: DataFrame, version: int, **static: DataFrame) -> None:
+    def apply(self, batch: DataFrame, version: int, **static: StoredTable) -> None:
         """Write one batch into the tables."""
 
-    def table(self, name: str, *key: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.target}/{name}", key)
+    def table(self, name: str, *key: str, lookup_by: str | None = None) -> StoredTable:
+        return StoredTable(self.spark, f"{self.target}/{name}", key, lookup_by=lookup_by, bucket_rows=self._bucket_rows)
+
+    def _lookup_copy(self, name: str, rows: DataFrame, key: str) -> StoredTable:
+        """A copy of static ``rows`` in buckets of ``key``. A restart reuses it unless their files have changed."""
+        table, origin = self.table(f"static_{name}", lookup_by=key), f"_from_{input_digest(rows)}"
+        if not table.exists() or not Folder(self.spark, table.versions.latest().path).has(origin):
+            table.replace(rows)
+            Folder(self.spark, table.versions.latest().path).touch(origin)
+        return table
 
-    def _start(self, stream: DataFrame, output_mode: str = "append", **static: DataFrame) -> StreamingQuery:
+    def _start(self, stream: DataFrame, output_mode: str = "append", **static: StoredTable) -> StreamingQuery:
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(partial(self._on_batch, **static))
         with session_options(self.spark, self._options):
             return writer.trigger(**self._trigger).start(checkpointLocation=f"{self.target}/_checkpoint")
 
-    def _on_batch(self, batch: DataFrame, batch_id: int, **static: DataFrame) -> None:
+    def _on_batch(self, batch: DataFrame, batch_id: int, **static: StoredTable) -> None:
         # Storing the batch runs its stateful part once, and lets the joins that follow be planned by its true
         # size and with adaptive execution, which the stream's own session has switched off.
         with materialized(batch, self.spark) as rows:
             self.apply(rows, batch_id + 1, **static)
 
 
+def looked_up(table: StoredTable, rows: DataFrame, before: int | None = None) -> DataFrame:
+    """The part of a bucketed ``table`` that some stored ``rows`` refer to, ready to be joined to them."""
+    keys = splittable(rows.select(table.lookup_by).distinct(), table.lookup_by)
+    return splittable(table.read(before, keys_of=keys), table.lookup_by)
+
+
 def add_to_totals(totals: StoredTable, changes: DataFrame, group: Sequence[str], version: int) -> None:
     """Add every other column of ``changes`` to a small table of sums per ``group``."""
     if totals.exists(before=version):

@@ -2,27 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from marketmill.functions.orders import ARRIVED, LIVE, PURCHASE_MONTH
 from marketmill.functions.sql import named
 from marketmill.operators import feed, star
-from marketmill.operators.joins import needed_by
 from marketmill.sources.tables import StoredTable, merge_together
-from marketmill.streaming.job import StreamJob, add_to_totals
+from marketmill.streaming.job import StreamJob, add_to_totals, looked_up
 
 LATENESS_LIMIT_HOURS = 168
 
 
 def without_copies(updates: DataFrame) -> DataFrame:
-    """Each update of a stream once.
+    """Each update of a stream once, with one entry of state per update."""
+    return without_floods(updates).dropDuplicates(["update_id"])
+
+
+def without_floods(updates: DataFrame) -> DataFrame:
+    """Drop the copies of an update that follow it closely in one task, remembering only the latest few thousand ids.
 
     Streaming de-duplication combines nothing before its shuffle, so a source stuck resending one update would
-    flood a single task. A first, salted pass leaves at most one copy per input partition.
+    otherwise flood a single task.
     """
-    salted = updates.selectExpr("*", "spark_partition_id() AS salt")
-    return salted.dropDuplicates(["update_id", "salt"]).drop("salt").dropDuplicates(["update_id"])
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent = pa.array([], pa.int64())
+        for batch in batches:
+            ids = pc.unique(batch["update_id"])
+            yield batch.take(pc.index_in(ids.filter(pc.invert(pc.is_in(ids, recent))), batch["update_id"]))
+            recent = ids
+
+    return updates.mapInArrow(thin_out, updates.schema)
 
 
 def current_versions(updates: DataFrame) -> DataFrame:
@@ -112,7 +127,7 @@ class DeliveryMonitor(StreamJob):
 
     @property
     def contributions(self) -> StoredTable:
-        return self.table("contributions", "order_id")
+        return self.table("contributions", "order_id", lookup_by="order_id")
 
     @property
     def totals(self) -> StoredTable:
@@ -120,10 +135,11 @@ class DeliveryMonitor(StreamJob):
 
     def start(self, updates: DataFrame, customers: DataFrame) -> StreamingQuery:
         """``customers`` is the static table of staged buyers."""
-        return self._start(feed.accepted_updates(current_versions(updates)), "update", customers=customers)
+        buyers = self._lookup_copy("buyers", customers.select("customer_id", "customer_unique_id", "state"), "customer_id")
+        return self._start(feed.accepted_updates(current_versions(updates)), "update", buyers=buyers)
 
-    def apply(self, batch: DataFrame, version: int, customers: DataFrame) -> None:
-        placed = star.with_buyer(batch, needed_by(batch, customers, "customer_id"))
+    def apply(self, batch: DataFrame, version: int, buyers: StoredTable) -> None:
+        placed = star.with_buyer(batch, looked_up(buyers, batch))
         added = star.with_delivery_measures(placed).select(
             "order_id", *named(month_start=PURCHASE_MONTH), "customer_state", *named(**self._CONTRIBUTION)
         )

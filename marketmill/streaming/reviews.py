@@ -19,7 +19,7 @@ class ReviewUpsert(StreamJob):
 
     @property
     def reviews(self) -> StoredTable:
-        return self.table("reviews", "order_id")
+        return self.table("reviews", "order_id", lookup_by="order_id")
 
     @property
     def quarantine(self) -> StoredTable:

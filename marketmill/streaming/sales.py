@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketmill.functions.orders import LIVE
 from marketmill.functions.sql import named
 from marketmill.operators import staging, star
-from marketmill.operators.joins import needed_by
-from marketmill.operators.marts import live_by_month
 from marketmill.settings import DEFAULTS
 from marketmill.sources.scratch import materialized
 from marketmill.sources.tables import StoredTable
-from marketmill.streaming.job import StreamJob, add_to_totals
+from marketmill.streaming.job import StreamJob, add_to_totals, looked_up
 
 
 class CategorySales(StreamJob):
@@ -33,21 +32,23 @@ class CategorySales(StreamJob):
 
     @property
     def ledger(self) -> StoredTable:
-        return self.table("ledger")
+        return self.table("ledger", lookup_by="order_id")
 
     def start(self, lines: DataFrame, orders: DataFrame, products: DataFrame, customers: DataFrame) -> StreamingQuery:
         """``orders``, ``products`` and ``customers`` are static staged tables."""
-        return self._start(staging.stg_order_items(lines), orders=orders, products=products, customers=customers)
-
-    def apply(
-        self, batch: DataFrame, version: int, orders: DataFrame, products: DataFrame, customers: DataFrame
-    ) -> None:
-        live = live_by_month(star.fact_order_items(batch, orders))
-        with materialized(live.select("order_id", "customer_id", "product_id", "month_start", "price")) as lines:
-            placed = star.with_buyer(
-                star.with_category(lines, needed_by(lines, products, "product_id")),
-                needed_by(lines, customers, "customer_id"),
-            )
+        live = star.with_buyer(orders.where(LIVE), customers).selectExpr(
+            "order_id", "trunc(date(purchased_at), 'month') AS month_start", "customer_state"
+        )
+        return self._start(
+            staging.stg_order_items(lines),
+            live_orders=self._lookup_copy("live_orders", live, "order_id"),
+            products=self._lookup_copy("products", products.select("product_id", "category"), "product_id"),
+        )
+
+    def apply(self, batch: DataFrame, version: int, live_orders: StoredTable, products: StoredTable) -> None:
+        live = batch.select("order_id", "product_id", "price").join(looked_up(live_orders, batch), "order_id")
+        with materialized(live) as lines:
+            placed = star.with_category(lines, looked_up(products, lines))
             sales = placed.groupBy("order_id", *self._GROUP).agg(
                 *named(units_sold="count(*)", orders="1", revenue="sum(price)")
             )
@@ -58,7 +59,7 @@ class CategorySales(StreamJob):
         """Set ``orders`` to 0 where an earlier batch has counted the order in that category."""
         if not self.ledger.exists(before=version):
             return sales
-        counted = needed_by(lines, self.ledger.read(before=version).where("orders = 1"), "order_id")
+        counted = looked_up(self.ledger, lines, before=version).where("orders = 1")
         earlier = counted.selectExpr("order_id AS counted_order", "category AS counted_category")
         return (
             sales.join(earlier, F.expr("order_id = counted_order AND category <=> counted_category"), "left")

@@ -14,11 +14,26 @@ from marketmill.plans.models import Models
 from marketmill.queries import definitions
 from marketmill.sources.raw import stream_raw
 from marketmill.sources.versions import superseded_under
-from marketmill.streaming.orders import DeliveryMonitor, OrderState, StatusCounts
+from marketmill.streaming.orders import DeliveryMonitor, OrderState, StatusCounts, without_copies, without_floods
 from marketmill.streaming.reviews import ReviewUpsert
 from marketmill.streaming.sales import CategorySales, PaymentMatch
 from tests.compare import assert_matches_sql, assert_same_rows, fetch
-from tests.rows import awkward_market, by, line, models_of, payment, review, review_file, write_parquet
+from tests.metrics import stage_totals
+from tests.rows import (
+    awkward_market,
+    by,
+    customer,
+    line,
+    models_of,
+    order,
+    payment,
+    product,
+    review,
+    review_file,
+    update,
+    write_parquet,
+    write_tables,
+)
 
 
 def in_three(rows):
@@ -138,3 +153,40 @@ def test_review_upsert(spark, run):
     assert job.reviews.read().dtypes == staged.dtypes
     rejected = job.quarantine.read().orderBy("record_number").select("file_name", "reason").collect()
     assert rejected == [("bad.csv", reason) for reason in ("ragged", "missing_order_id", "bad_score", "bad_time")]
+
+
+def test_a_flood_is_thinned_where_it_is_read_and_each_id_is_in_state_once(spark, tmp_path):
+    flooded = spark.range(0, 90_000, numPartitions=3).selectExpr("if(id % 3 = 0, 0, id) AS update_id")
+    assert without_floods(flooded).selectExpr("count_if(update_id = 0)", "count(*)").first() == (3, 60_003)
+    stream = without_copies(stream_raw(spark, str(tmp_path), "raw_order_updates"))
+    assert stream._jdf.queryExecution().analyzed().toString().count("Deduplicate") == 1
+
+
+@pytest.mark.parametrize(
+    ("kind", "table", "static", "batch"),
+    [
+        (CategorySales, "raw_order_items", ("stg_orders", "dim_products", "stg_customers"), lambda n: line("o1")),
+        (DeliveryMonitor, "raw_order_updates", ("stg_customers",), lambda n: update(n, "2018-01-01", order("o1"))),
+        (ReviewUpsert, "raw_review_files", ("stg_order_reviews",), lambda n: review_file(f"{n}.csv", review("r", "o1"))),
+    ],
+)
+def test_a_batch_reads_no_more_from_tables_ten_times_the_size(spark, tmp_path, kind, table, static, batch):
+    def rows_read_after_a_restart(size):
+        folder, numbers = tmp_path / str(size), range(size)
+        (folder / "inbox").mkdir(parents=True)
+        write_tables(
+            folder,
+            customers=[customer(f"c{n}") for n in numbers],
+            products=[product(f"p{n}") for n in numbers],
+            orders=[order(f"o{n}", f"c{n}") for n in numbers],
+            order_reviews=[review(f"r{n}", f"o{n}") for n in numbers],
+        )
+        tables = Models.from_folder(spark, folder).together(*static)
+        for number in range(2):
+            write_parquet(folder / "inbox" / f"{number}.parquet", table, [batch(number)])
+            job = kind(spark, f"{folder}/job", state_partitions=1, bucket_rows=200)
+            with stage_totals(spark) as totals:
+                job.start(stream_raw(spark, f"{folder}/inbox", table), *tables).awaitTermination()
+        return totals["inputRecords"]
+
+    assert 0 < rows_read_after_a_restart(3900) < 1.2 * rows_read_after_a_restart(390)
