@@ -2,9 +2,9 @@
 
 Every check comes down to a *tally*: the rows of a table that meet a condition, grouped by a key and perhaps
 matched with a parent column. Run one by one, a hundred checks cost a hundred scans and dozens of joins. Here
-each table is scanned once and emits a narrow entry per tally that concerns the row. One aggregation then
-brings equal keys together, children with their parents. There is no join, and a hot key collapses in the task
-that reads it.
+each table is scanned once, and a row emits each of its keys once, however many tallies use it. One aggregation
+then brings equal keys together, children with their parents, and keeps a counter per condition. There is no join,
+and a hot key collapses in the task that reads it. So do the tallies without a key, which share one entry per row.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import zip_longest
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -46,33 +47,86 @@ class Counts:
     orphan_rows: int = 0
 
 
-def rows_per_key(tables: Tables, tallies: Sequence[Tally]) -> DataFrame:
-    """Per tally and key value: ``tally`` (its index), ``key_1``, ``key_2``..., ``_rows`` and ``has_parent``."""
-    key_names = [f"key_{place + 1}" for place in range(max(len(tally.key) for tally in tallies))]
+class _Key(NamedTuple):
+    table: str
+    columns: tuple[str, ...]
+
+
+class _Counter(NamedTuple):
+    """Counts, per value of ``key``, the rows of its table that meet ``where``."""
+
+    key: _Key
+    where: str
+
+
+def _counters(tally: Tally) -> list[_Counter]:
+    """The counter of a tally's rows, followed by that of its parent's if it has one."""
+    own = _Counter(_Key(tally.table, tally.key), tally.where)
+    if not tally.parent:
+        return [own]
+    table, column = tally.parent
+    return [own, _Counter(_Key(table, (column,)), f"{identifier(column)} IS NOT NULL")]
+
 
-    def entry(number: int, where: str, key: Sequence[str], is_parent: bool) -> str:
-        padded = zip_longest(key_names, map(identifier, key), fillvalue="NULL")
-        texts = [f"string({column}) AS {name}" for name, column in padded]
-        fields = ", ".join([f"{number} AS tally", *texts, f"{is_parent} AS is_parent"])
-        return f"if({where}, struct({fields}), NULL)"
+def _domains(tallies: Sequence[Tally]) -> list[list[_Counter]]:
+    """All counters, grouped so that those on one key, or on keys that are looked up in each other, are together."""
+    domains: list[list[_Counter]] = []
+    for counters in map(_counters, tallies):
+        keys = {counter.key for counter in counters}
+        touched = [domain for domain in domains if any(counter.key in keys for counter in domain)]
+        domains = [domain for domain in domains if domain not in touched]
+        domains.append(list(dict.fromkeys(sum(touched, counters))))
+    return domains
 
+
+def _entries(domains: Sequence[Sequence[_Counter]], key_names: Sequence[str]) -> dict[str, list[str]]:
+    """Per table, what a row emits for each of its keys: the domain, the key's value, and which counters it raises.
+
+    Tallies without a key need no counters, because the pattern of conditions that a row meets serves as their key.
+    """
     entries = defaultdict(list)
+    for number, domain in enumerate(domains):
+        for key in dict.fromkeys(counter.key for counter in domain):
+            met = [f"({counter.where}) IS TRUE" if counter.key == key else "false" for counter in domain]
+            values = [f"string({identifier(column)})" for column in key.columns]
+            if not values:
+                values, met = [" || ".join(f"if({condition}, 'y', 'n')" for condition in met)], ["true"]
+            texts = (f"{value} AS {name}" for name, value in zip_longest(key_names, values, fillvalue="string(NULL)"))
+            entry = f"struct({number} AS domain, {', '.join(texts)}, array({', '.join(met)}) AS met)"
+            entries[key.table].append(f"if({' OR '.join(met)}, {entry}, NULL)")
+    return entries
+
+
+def _readings(tallies: Sequence[Tally], domain: Sequence[_Counter]) -> str:
+    """How each tally of a domain is read from the counters of one key value."""
+    readings = []
     for number, tally in enumerate(tallies):
-        entries[tally.table].append(entry(number, tally.where, tally.key, is_parent=False))
-        if tally.parent:
-            table, column = tally.parent
-            entries[table].append(entry(number, f"{identifier(column)} IS NOT NULL", [column], is_parent=True))
+        if _counters(tally)[0] in domain:
+            own, *parent = map(domain.index, _counters(tally))
+            rows = f"n_{own}" if tally.key else f"if(substr(key_1, {own + 1}, 1) = 'y', n_0, 0)"
+            has_parent = f"n_{parent[0]} > 0" if parent else "false"
+            readings.append(f"struct({number} AS tally, {rows} AS _rows, {has_parent} AS has_parent)")
+    return f"array({', '.join(readings)})"
+
+
+def rows_per_key(tables: Tables, tallies: Sequence[Tally]) -> DataFrame:
+    """Per tally and key value: ``tally`` (its index), ``key_1``, ``key_2``..., ``_rows`` and ``has_parent``.
+
+    The rows of a tally without a key may be spread over several values that mean nothing.
+    """
+    domains = _domains(tallies)
+    key_names = [f"key_{place + 1}" for place in range(max(len(tally.key) or 1 for tally in tallies))]
     scans = [
-        tables(table)
-        .selectExpr(f"explode(array({', '.join(own)})) AS entry")
-        .where("entry IS NOT NULL")
-        .selectExpr("entry.*")
-        for table, own in entries.items()
+        tables(table).selectExpr(f"inline(array({', '.join(entries)}))").where("domain IS NOT NULL")
+        for table, entries in _entries(domains, key_names).items()
     ]
+    n_counters = max(len(domain) if domain[0].key.columns else 1 for domain in domains)
+    cases = " ".join(f"WHEN {number} THEN {_readings(tallies, domain)}" for number, domain in enumerate(domains))
     return (
         reduce(DataFrame.union, scans)
-        .groupBy("tally", *key_names)
-        .agg(*named(_rows="count_if(NOT is_parent)", has_parent="bool_or(is_parent)"))
+        .groupBy("domain", *key_names)
+        .agg(*named(**{f"n_{place}": f"count_if(get(met, {place}))" for place in range(n_counters)}))
+        .selectExpr(*key_names, f"inline(CASE domain {cases} END)")
         .where("_rows > 0")
     )
 

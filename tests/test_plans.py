@@ -4,14 +4,17 @@ import re
 
 import pytest
 
+from marketmill.learning import order_models, recommendations
 from marketmill.operators import marts
 from marketmill.operators.joins import needed_by
 from marketmill.plans.models import Models
+from marketmill.quality.constraints import check_constraints, foreign_key, primary_key
 from marketmill.queries import customers, delivery, models, sales
 from marketmill.session import session_options
 from marketmill.sources.scratch import materialize
 from marketmill.sources.tables import StoredTable
 from tests.compare import assert_same_rows
+from tests.metrics import stage_totals
 from tests.rows import customer, line, order, product, review, seller, write_tables
 
 # Thresholds shrunk so that a few thousand rows are planned as if they were billions.
@@ -29,6 +32,10 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan")[0]
 
 
+def split_keys(rows):
+    return set(re.findall(r"Join\(skew=true\) \[(\w+)#", final_plan(rows)))
+
+
 def scans(rows):
     with session_options(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
         return " ".join(re.findall(r"ReadSchema: (\S+)", final_plan(rows)))
@@ -68,7 +75,33 @@ def hot(spark, tmp_path_factory):
 )
 def test_hot_join_keys_are_split(spark, hot, model, keys):
     with session_options(spark, AS_IF_LARGE):
-        assert set(re.findall(r"Join\(skew=true\) \[(\w+)#", final_plan(hot.table(model)))) >= keys
+        assert split_keys(hot.table(model)) >= keys
+
+
+def test_a_seller_with_a_third_of_the_orders_is_split_in_the_order_models(spark, hot):
+    baskets = order_models.with_basket(hot.fact_orders, hot.order_lines, hot.dim_products)
+    skewed = "if(pmod(hash(order_id), 3) = 0, 's0', seller_id) AS seller_id"
+    orders = materialize(baskets.selectExpr("* EXCEPT (seller_id)", skewed).repartition(4))
+    routed = order_models.with_route(orders, hot.dim_sellers, hot.dim_customers)
+    stored = materialize(routed.repartition(4))
+    model = order_models.fit_low_review_risk(stored.where("review_score IS NOT NULL"))
+    with session_options(spark, AS_IF_LARGE):
+        assert "seller_id" in split_keys(routed) & split_keys(model.score(stored, "risk"))
+
+
+def test_the_best_sellers_that_everyone_is_offered_are_split(spark):
+    bought = spark.range(6000).selectExpr("string(id) AS customer_unique_id", "string(id) AS product_id", "'a' AS category")
+    # Spark splits a partition by the tasks that wrote it, and would give these few rows to a single one.
+    with session_options(spark, AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        assert split_keys(recommendations.recommend(bought, bought, crowd_weight=4.0)) >= {"place", "category"}
+
+
+def test_a_gate_shuffles_each_key_column_once(spark):
+    children = [check for child in ("first", "second") for check in foreign_key(child, "id", "parent")]
+    checks = [*primary_key("parent", "id"), *primary_key("first", "id"), *children]
+    with stage_totals(spark) as totals:
+        assert not any(result.failures for result in check_constraints(lambda _: spark.range(5000), checks))
+    assert totals["shuffleWriteRecords"] == pytest.approx(3 * 5000, rel=0.02)
 
 
 def test_a_lookup_that_was_cut_down_still_lets_a_hot_key_be_split(spark, hot):
