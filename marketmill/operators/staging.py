@@ -200,14 +200,27 @@ def stg_order_reviews(raw_order_reviews: DataFrame) -> DataFrame:
     return latest_reviews(typed_reviews(raw_order_reviews))
 
 
-def review_scores(raw_order_reviews: DataFrame) -> DataFrame:
-    """The ``order_id`` and ``review_score`` of :func:`stg_order_reviews`, without reading any comment.
+def review_scores(reviews: DataFrame) -> DataFrame:
+    """The ``order_id`` and ``review_score`` of :func:`latest_reviews`, without reading any comment.
 
     Comments only break ties between reviews of equal score, and they are most of the table's bytes.
     """
     latest_first = "(TIMESTAMP_NTZ'1970-01-01 00:00:00' - review_answered_at)"
     preferred = f"min(struct({nulls_last(latest_first, 'review_id', 'review_score')}))"
-    return typed_reviews(raw_order_reviews).groupBy("order_id").agg(*named(review_score=f"{preferred}.review_score"))
+    return reviews.groupBy("order_id").agg(*named(review_score=f"{preferred}.review_score"))
+
+
+def fully_parsed(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Lines, payments and review scores whose scans parse every number and time, so that none is malformed unnoticed.
+
+    Spark would otherwise skip the columns and rows that no fact needs, such as a review without an order.
+    """
+    without_comments = (column for column in REVIEW_COLUMNS if not column.startswith("review_comment"))
+    return {
+        "stg_order_items": raw["raw_order_items"].selectExpr(evaluated_once(LINE_COLUMNS)),
+        "stg_order_payments": raw["raw_order_payments"].selectExpr(evaluated_once(PAYMENT_COLUMNS)),
+        "review_scores": review_scores(raw["raw_order_reviews"].selectExpr(evaluated_once(without_comments))),
+    }
 
 
 def stg_products(raw_products: DataFrame, raw_category_translation: DataFrame) -> DataFrame:

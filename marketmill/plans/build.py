@@ -1,21 +1,19 @@
-"""Build the warehouse from the raw tables: staging views first, then the star, then the marts."""
+"""Build the warehouse from the raw tables. Each table starts as soon as those that it reads are stored."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from functools import cache, partial, reduce
-from operator import call
 
 from pyspark.sql import DataFrame
 
 from marketmill.functions.sql import identifier
-from marketmill.operators.staging import typed_reviews, view_definitions
-from marketmill.plans.models import ANALYTICS_TABLES, MART_TABLES, STAGING_VIEWS, STAR_TABLES, Models
+from marketmill.operators.staging import fully_parsed, view_definitions
+from marketmill.plans.models import ANALYTICS_TABLES, STAGING_VIEWS, STORED_INPUTS, Models
 from marketmill.quality.profiles import row_counts
 from marketmill.session import concurrently
 from marketmill.settings import DEFAULTS, Settings
-from marketmill.sources.filesystem import Folder
+from marketmill.sources.filesystem import Folder, input_digest
 from marketmill.sources.raw import EXPORT_COLUMNS, raw_path
 from marketmill.sources.scratch import literal_rows
 from marketmill.sources.warehouse import Warehouse
@@ -36,18 +34,6 @@ def parquet_tables(warehouse: Warehouse, data_dir: str) -> dict[str, str]:
     return {table: f"parquet.{identifier(raw_path(folder.uri, table))}" for table in EXPORT_COLUMNS}
 
 
-def _check_types(models: Models) -> None:
-    """Parse the values that no table of the build would read, such as those of superseded reviews."""
-    typed = [
-        models.stg_order_items.selectExpr("hash(order_item_id, shipping_limit_at, price, freight_value)"),
-        models.stg_order_payments.selectExpr("hash(payment_sequential, payment_installments, payment_value)"),
-        typed_reviews(models.raw("raw_order_reviews")).selectExpr(
-            "hash(review_score, review_created_at, review_answered_at)"
-        ),
-    ]
-    reduce(DataFrame.union, typed).write.format("noop").mode("append").save()
-
-
 def build_warehouse(
     warehouse: Warehouse, raw: Mapping[str, str] | None = None, settings: Settings = DEFAULTS, resume: bool = False
 ) -> dict[str, str]:
@@ -55,15 +41,16 @@ def build_warehouse(
 
     ``raw`` gives the SQL name of each raw table, by default those loaded into the warehouse. A malformed number
     or time fails the build, and a failed build leaves the previous one published. With ``resume``, the latest
-    build is continued and its finished tables are kept, unless there has been another load or a change of
-    settings since.
+    build is continued and its finished tables are kept, unless a file of the raw tables or a setting has
+    changed since.
 
     Returns, for each table, whether it was built or kept.
     """
     spark, layer = warehouse.spark, warehouse.analytics
     raw = raw or landed_tables(warehouse)
-    models = Models(spark, cache(lambda table: spark.table(raw[table])), settings)
-    number = layer.begin(f"load {warehouse.raw.released()}\n{dict(raw)}\n{settings}", resume)
+    sources = concurrently(spark, lambda table: spark.table(raw[table]), raw)
+    number = layer.begin(f"{concurrently(spark, lambda table: input_digest(sources[table]), raw)}\n{settings}", resume)
+    models = Models(spark, sources.__getitem__, settings).using(**fully_parsed(sources))
     actions = dict.fromkeys(ANALYTICS_TABLES, BUILT)
 
     def store(name: str) -> None:
@@ -74,13 +61,22 @@ def build_warehouse(
             models.stored[name] = table.replace(models.table(name), number)
         log.info("%s %s", actions[name], name)
 
-    concurrently(spark, call, [partial(_check_types, models), *(partial(store, name) for name in STAR_TABLES)])
-    concurrently(spark, store, MART_TABLES)
-    warehouse.staging.release(number, view_definitions(raw, settings.bounds))
-    layer.release(number)
+    concurrently(spark, store, ANALYTICS_TABLES, after=STORED_INPUTS)
+    views = {warehouse.staging: view_definitions(raw, settings.bounds), layer: {}}
+    concurrently(spark, lambda finished: finished.release(number, views[finished]), views)
+    if warehouse.merged.released() is not None:
+        publish_merged_sales(warehouse, models.monthly_sales)
     return actions
 
 
+def publish_merged_sales(warehouse: Warehouse, mart: DataFrame) -> DataFrame:
+    """Publish the monthly mart with the order feed merged into it, under the name ``merged_monthly_sales``."""
+    number = warehouse.merged.begin(f"build {warehouse.analytics.released()}")
+    published = warehouse.merged.stored("merged_monthly_sales").replace(mart, number)
+    warehouse.merged.release(number)
+    return published
+
+
 def published_models(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Models:
     """The models as a warehouse has published them."""
     stored = {name: warehouse.table(name) for name in ANALYTICS_TABLES}

@@ -26,14 +26,17 @@ STAGING_VIEWS = (
     "stg_products",
 )
 STAR_TABLES = ("dim_customers", "dim_sellers", "dim_products", "dim_date", "fact_order_items", "fact_orders")
-MART_TABLES = (
-    "monthly_sales",
-    "top_products_monthly",
-    "category_region_sales",
-    "customer_metrics",
-    "seller_performance",
-    "delivery_performance_by_state",
-)
+
+# The marts, and the star tables that each of them reads.
+STORED_INPUTS = {
+    "monthly_sales": ("fact_orders",),
+    "top_products_monthly": ("fact_order_items", "dim_products"),
+    "category_region_sales": ("fact_order_items", "dim_products"),
+    "customer_metrics": ("fact_orders",),
+    "seller_performance": ("fact_order_items", "fact_orders"),
+    "delivery_performance_by_state": ("fact_orders",),
+}
+MART_TABLES = tuple(STORED_INPUTS)
 ANALYTICS_TABLES = STAR_TABLES + MART_TABLES
 
 
@@ -127,7 +130,7 @@ class Models:
 
     @_model
     def review_scores(self) -> DataFrame:
-        return staging.review_scores(self.raw("raw_order_reviews"))
+        return staging.review_scores(staging.typed_reviews(self.raw("raw_order_reviews")))
 
     @_model
     def zip_centroids(self) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -57,11 +57,25 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
                 spark.conf.set(name, value)
 
 
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+def concurrently(
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    after: Mapping[Item, Iterable[Item]] | None = None,
+) -> dict[Item, Result]:
     """Run ``action`` on every item at once, so that small jobs don't leave the cluster idle.
 
-    Every action runs to its end before the first failure is raised. Job groups and tags carry over.
+    An item waits for the earlier ones that ``after`` names for it, and is left out if one of them fails. Every other
+    action runs to its end before the first failure is raised. Job groups and tags carry over.
     """
+    running: dict[Item, Future] = {}
+
+    def when_ready(item: Item) -> Result:
+        for earlier in (after or {}).get(item, ()):
+            running[earlier].result()
+        return action(item)
+
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        for item in items:
+            running[item] = pool.submit(inheritable_thread_target(spark)(when_ready), item)
     return {item: future.result() for item, future in running.items()}

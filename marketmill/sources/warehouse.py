@@ -22,14 +22,20 @@ DEFAULT_PREFIX = "market"
 
 _INPUTS = "inputs.txt"
 _VIEWS = "views.json"
-_INSPECTION = re.compile(r"\s*(SHOW|DESC|DESCRIBE|EXPLAIN)\b", re.IGNORECASE)
+_INSPECTIONS = ("Show", "Describe", "Explain")
+
+# Quoted text and comments, in which a semicolon means nothing; or else a semicolon.
+_QUOTED_OR_SEMICOLON = re.compile(
+    r"""(\b[rR]'[^']*'|\b[rR]"[^"]*"|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/)|;""", re.DOTALL
+)
 
 
 class Layer:
     """Tables that are replaced together.
 
     A load or build *begins* a version number, writes each table under it, and *releases* it when all are
-    finished. Until then readers keep seeing the previous release.
+    finished. Until then readers keep seeing the previous release. The catalog follows one table at a time, and a
+    table whose columns have changed is absent from it for a moment.
     """
 
     def __init__(self, spark: SparkSession, path: str, namespace: str) -> None:
@@ -119,6 +125,7 @@ class Warehouse:
         self.raw = Layer(spark, folder / "raw", f"{prefix}_raw")
         self.staging = Layer(spark, folder / "staging", f"{prefix}_staging")
         self.analytics = Layer(spark, folder / "analytics", f"{prefix}_analytics")
+        self.merged = Layer(spark, folder / "merged", self.analytics.namespace)
         self.quality_path = folder / "quality"
         self.reports_path = folder / "reports"
         self.findings_path = folder / "findings"
@@ -128,13 +135,13 @@ class Warehouse:
         """Make an existing warehouse known to a session whose catalog doesn't outlast its application."""
         if self.analytics.released() is None:
             raise FileNotFoundError(f"No warehouse has been built under {self.root}")
-        for layer in (self.raw, self.staging, self.analytics):
+        for layer in (self.raw, self.staging, self.analytics, self.merged):
             layer.attach()
         return self
 
     def superseded(self) -> list[str]:
         """Folders that are no longer read. Their owner may expire them; the library never does."""
-        published = [self.raw, self.analytics, Versions(self.spark, self.reports_path)]
+        published = [self.raw, self.analytics, self.merged, Versions(self.spark, self.reports_path)]
         earlier = [folder for tables in published for folder in tables.superseded()]
         return [*earlier, *superseded_under(self.spark, self.feeds_path)]
 
@@ -146,14 +153,15 @@ class Warehouse:
     def sql(self, statement: str, **parameters: object) -> DataFrame:
         """Run a read-only statement, in which analytics tables need no qualifier and ``:name`` is a parameter.
 
-        A query is run as a subquery, where Spark's grammar admits no command. That guards against mistakes;
-        access control is the storage's job.
+        Spark's parser tells whether it only inspects the catalog. Anything else is run as a subquery, where the
+        grammar admits no command. That guards against mistakes; access control is the storage's job.
         """
-        statement = statement.strip().removesuffix(";")
-        guarded = statement if _INSPECTION.match(statement) else f"SELECT * FROM (\n{statement}\n)"
         earlier = self.spark.catalog.currentDatabase()
         self.spark.catalog.setCurrentDatabase(self.analytics.namespace)
         try:
+            kind = self.spark._jsparkSession.sessionState().sqlParser().parsePlan(statement).nodeName()
+            unterminated = _QUOTED_OR_SEMICOLON.sub(r"\1", statement)
+            guarded = statement if kind.startswith(_INSPECTIONS) else f"SELECT * FROM (\n{unterminated}\n)"
             return self.spark.sql(guarded, args=parameters or None)
         except ParseException as error:
             raise ValueError(f"Not a valid read-only statement: {statement}") from error

@@ -12,12 +12,12 @@ from marketmill.functions.money import money_as_double
 from marketmill.plans.build import build_warehouse, parquet_tables
 from marketmill.plans.layout import PartitionedLineFact
 from marketmill.plans.load import LINEAGE_COLUMNS, load_exports, load_receipt
-from marketmill.plans.models import ANALYTICS_TABLES, STAGING_VIEWS, Models
+from marketmill.plans.models import ANALYTICS_TABLES, STAGING_VIEWS, STORED_INPUTS, Models
 from marketmill.queries import definitions
-from marketmill.sources.raw import EXPORT_COLUMNS
+from marketmill.sources.raw import EXPORT_COLUMNS, raw_path
 from marketmill.sources.warehouse import Warehouse, scratch_warehouse
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.rows import awkward_market, clean_market, review, write_exports, write_tables
+from tests.rows import awkward_market, clean_market, line, payment, review, write_exports, write_parquet, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -68,14 +68,29 @@ def test_sql_keeps_order_types_and_the_session_database(spark, built):
     """
     months = [month for (month,) in built.sql(statement, since=date(2018, 1, 1)).collect()]
     assert months == [date(2018, 8, 1), date(2018, 7, 1), date(2018, 1, 1)]
-    assert built.sql("SHOW TABLES").count() == len(ANALYTICS_TABLES)
+    assert built.sql("-- list\nSHOW TABLES").count() == len(ANALYTICS_TABLES)
     assert spark.catalog.currentDatabase() == "default"
 
 
+@pytest.mark.parametrize(
+    ("statement", "first_value"),
+    [
+        ("SELECT 1; -- note", 1),
+        ("SELECT 'a;b' -- it's; so\n;; /* done */", "a;b"),
+        ("-- list\nSHOW COLUMNS IN dim_date", "date_day"),
+        ("/* c */ DESCRIBE dim_date;", "date_day"),
+    ],
+)
+def test_sql_accepts_comments(built, statement, first_value):
+    assert built.sql(statement).first()[0] == first_value
+
+
 @pytest.mark.parametrize(
     "statement",
     [
         "DROP TABLE dim_date",
+        "/* SHOW */ DROP TABLE dim_date",
+        "SHOW TABLES; DROP TABLE dim_date",
         "WITH d AS (SELECT * FROM dim_date) INSERT INTO dim_date SELECT * FROM d",
         "FROM dim_date INSERT INTO dim_date SELECT *",
         "SELECT 1); DROP TABLE dim_date; SELECT (1",
@@ -126,16 +141,35 @@ def test_a_stopped_build_stays_unpublished_and_resumes_only_on_the_same_input(sp
     restarted = Warehouse(spark, warehouse.root, warehouse.prefix).attach()
     assert restarted.table("fact_order_items").count() == restarted.table("fact_orders").count() == 4
 
-    assert list(build_warehouse(restarted, resume=True).values()) == ["kept"] * 5 + ["built"] * 7
+    rebuilt = {table for table, action in build_warehouse(restarted, resume=True).items() if action == "built"}
+    assert rebuilt == {"fact_orders", *(mart for mart, inputs in STORED_INPUTS.items() if "fact_orders" in inputs)}
     assert restarted.table("fact_order_items").count() == restarted.table("monthly_sales").first().orders == 2
     load_exports(fewer, restarted)
     assert set(build_warehouse(restarted, resume=True).values()) == {"built"}
 
 
-def test_malformed_text_fails_the_build_even_where_no_table_needs_it(warehouse, tmp_path):
-    # A deliberately corrupted time, made up for the test.
-    market = clean_market() | {"order_reviews": [review("r", None, answered="n/a")]}
-    with pytest.raises(PySparkException, match="review_answer_timestamp"):
+def test_a_resumed_build_notices_that_a_parquet_file_was_replaced(warehouse, tmp_path):
+    raw = parquet_tables(warehouse, write_tables(tmp_path, **clean_market()))
+    stop = patch.object(warehouse.analytics.stored("fact_orders"), "replace", side_effect=ConnectionError)
+    with stop, pytest.raises(ConnectionError):
+        build_warehouse(warehouse, raw)
+    write_parquet(raw_path(tmp_path, "raw_orders"), "raw_orders", clean_market()["orders"][:2])
+    assert list(build_warehouse(warehouse, raw, resume=True).values()) == ["built"] * 12
+    assert warehouse.table("fact_order_items").count() == warehouse.table("fact_orders").count() == 2
+
+
+@pytest.mark.parametrize(
+    ("table", "row", "column"),
+    [
+        # Deliberately corrupted values, made up for the test.
+        ("order_reviews", review("r", None, answered="n/a"), "review_answer_timestamp"),
+        ("order_payments", payment(None, number="first"), "payment_sequential"),
+        ("order_items", line(None, number="1.5"), "order_item_id"),
+    ],
+)
+def test_malformed_text_fails_the_build_even_where_no_table_needs_it(warehouse, tmp_path, table, row, column):
+    market = clean_market() | {table: [row]}
+    with pytest.raises(PySparkException, match=column):
         build_warehouse(warehouse, parquet_tables(warehouse, write_tables(tmp_path, **market)))
 
 
