@@ -11,32 +11,34 @@ _ADDRESS = ("zip_code_prefix", "city", "state")
 _BY_DATE = "OVER (PARTITION BY seller_id ORDER BY exported_on)"
 
 
-def _sightings(exports: DataFrame) -> DataFrame:
-    """One cleaned address per seller and export, the smallest if there are several.
+def sightings(exports: DataFrame) -> DataFrame:
+    """The cleaned address of every row of raw exports."""
+    return exports.selectExpr("seller_id", "exported_on", *address_columns("seller"))
+
+
+def one_per_export(seen: DataFrame) -> DataFrame:
+    """One of the :func:`sightings` per seller and export, the smallest address if there are several.
 
     This is what bounds the windows below: however often a seller's rows repeat, one per export is left.
     """
     return (
-        exports.selectExpr("seller_id", "exported_on", *address_columns("seller"))
-        .groupBy("seller_id", "exported_on")
+        seen.groupBy("seller_id", "exported_on")
         .agg(*named(address=f"min(struct({nulls_last(*_ADDRESS)}))"))
         .selectExpr("seller_id", "exported_on", *(f"address.{part}" for part in _ADDRESS))
     )
 
 
-def _new_versions(sightings: DataFrame) -> DataFrame:
-    """Number each seller's runs of one address, starting at ``open_version``, which is left out while it lasts."""
+def versions(seen: DataFrame) -> DataFrame:
+    """Number each seller's runs of one address, given :func:`one_per_export` of all the seller's sightings."""
     address = f"struct({', '.join(_ADDRESS)})"
-    moves = sightings.selectExpr("*", f"{address} <=> lag({address}) {_BY_DATE} AS stayed").where("NOT stayed")
-    versions = moves.selectExpr(
+    moves = seen.selectExpr("*", f"{address} <=> lag({address}) {_BY_DATE} AS stayed").where("NOT stayed")
+    return moves.selectExpr(
         "seller_id",
-        f"coalesce(open_version, 1) - 1 + row_number() {_BY_DATE} AS version",
+        f"row_number() {_BY_DATE} AS version",
         *_ADDRESS,
         "exported_on AS valid_from",
         f"lead(exported_on) {_BY_DATE} AS valid_to",
-        "open_version",
     )
-    return versions.where("valid_to IS NOT NULL OR NOT version <=> open_version").drop("open_version")
 
 
 def seller_history(exports: DataFrame) -> DataFrame:
@@ -44,20 +46,11 @@ def seller_history(exports: DataFrame) -> DataFrame:
 
     Differences of spelling start no version, and a seller's absence from an export ends none.
     """
-    return _new_versions(_sightings(exports).selectExpr("*", "int(NULL) AS open_version"))
-
+    return versions(one_per_export(sightings(exports)))
 
-def history_changes(history: DataFrame, exports: DataFrame) -> DataFrame:
-    """The rows to upsert into ``history`` for newer exports: the versions that they close and open.
 
-    Exports that the history already reflects give no rows.
-    """
-    current = history.where("valid_to IS NULL").selectExpr(
-        "seller_id", "valid_from AS exported_on", *_ADDRESS, "version AS open_version", "valid_from AS open_since"
-    )
-    later = (
-        _sightings(exports)
-        .join(current.select("seller_id", "open_version", "open_since"), "seller_id", "left")
-        .where("open_since IS NULL OR exported_on > open_since")
-    )
-    return _new_versions(current.unionByName(later))
+def history_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The ``fresh`` versions of some sellers that aren't ``stored`` yet, and each stored one that ``is_gone``."""
+    gone = stored.select("seller_id", "version").subtract(fresh.select("seller_id", "version"))
+    changed = fresh.subtract(stored.select(*fresh.columns)).selectExpr("*", "false AS is_gone")
+    return changed.unionByName(gone.selectExpr("*", "true AS is_gone"), allowMissingColumns=True)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from marketmill.plans import intake
-from marketmill.plans.build import published_models
+from marketmill.plans.build import publish_merged_sales, published_models
 from marketmill.plans.incremental import MonthlySales, SellerHistory, StoredOrders
 from marketmill.sources.raw import RAW_SCHEMAS, read_review_files, stream_raw, stream_review_files
 from marketmill.sources.warehouse import Warehouse
@@ -26,7 +26,8 @@ def _read(warehouse: Warehouse, table: str, path: str) -> DataFrame:
 def merge_order_updates(warehouse: Warehouse, path: str) -> DataFrame:
     """Screen a delivery of the order feed, merge it into orders, order fact and monthly mart, and return the mart.
 
-    The merged tables start from the published build, and start over with each new one.
+    The merged tables start from the published build, and start over with each new one. SQL finds the mart as
+    ``merged_monthly_sales``, beside the ``monthly_sales`` that agrees with the rest of the build.
     """
     spark, target = warehouse.spark, f"{warehouse.feeds_path}/order-updates"
     updates, models = _read(warehouse, "raw_order_updates", path), published_models(warehouse)
@@ -38,15 +39,14 @@ def merge_order_updates(warehouse: Warehouse, path: str) -> DataFrame:
         sales.replace(models.fact_orders)
     orders.merge_feed(updates)
     sales.merge_feed(updates, models)
-    return sales.mart.read()
+    return publish_merged_sales(warehouse, sales.mart.read())
 
 
 def merge_seller_exports(warehouse: Warehouse, path: str) -> DataFrame:
     """Merge exports of the seller file into the address history, and return the history."""
-    history = SellerHistory(warehouse.spark, f"{warehouse.feeds_path}/seller-exports/history")
-    write = history.merge_exports if history.table.exists() else history.replace
-    write(_read(warehouse, "raw_seller_exports", path))
-    return history.table.read()
+    history = SellerHistory(warehouse.spark, f"{warehouse.feeds_path}/seller-exports")
+    history.merge_exports(_read(warehouse, "raw_seller_exports", path))
+    return history.read()
 
 
 def merge_review_files(warehouse: Warehouse, path: str) -> DataFrame:

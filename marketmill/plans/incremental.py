@@ -13,7 +13,7 @@ from marketmill.operators import feed, history, marts, star
 from marketmill.operators.joins import needed_by
 from marketmill.plans.layout import MONTH, arranged_by_month, with_purchase_month
 from marketmill.plans.models import Models
-from marketmill.sources.scratch import literal_rows, materialize
+from marketmill.sources.scratch import literal_rows, materialize, materialized
 from marketmill.sources.tables import StoredTable
 
 
@@ -21,7 +21,7 @@ class _FeedPosition:
     """How far each order has followed the feed, so that a straggler in a later merge can't set it back."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StoredTable(spark, f"{path}/feed_position", key=["order_id"])
+        self._table = StoredTable(spark, f"{path}/feed_position", key=["order_id"], lookup_by="order_id")
 
     def reset(self) -> None:
         if self._table.exists():
@@ -41,7 +41,7 @@ class StoredOrders:
     """Staged orders that follow the live feed."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StoredTable(spark, f"{path}/orders", key=["order_id"])
+        self._table = StoredTable(spark, f"{path}/orders", key=["order_id"], lookup_by="order_id")
         self._position = _FeedPosition(spark, path)
 
     def replace(self, orders: DataFrame) -> None:
@@ -111,15 +111,25 @@ def _order_facts(orders: DataFrame, exports: Models) -> DataFrame:
 
 
 class SellerHistory:
-    """Every address that each seller has had, with its period of validity."""
+    """Every address that each seller has had, with its period of validity.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, key=["seller_id", "version"])
+    The sightings behind the history are kept too, so that an export which arrives late still finds its place.
+    """
 
-    def replace(self, exports: DataFrame) -> None:
-        """Start over from all exports so far."""
-        self.table.replace(history.seller_history(exports))
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._sightings = StoredTable(spark, f"{path}/sightings", ["seller_id", "exported_on"], lookup_by="seller_id")
+        self._versions = StoredTable(spark, f"{path}/versions", ["seller_id", "version"], lookup_by="seller_id")
 
     def merge_exports(self, exports: DataFrame) -> None:
-        """Close and open versions for newer exports. Merging an export again changes nothing."""
-        self.table.merge(history.history_changes(self.table.read(), exports))
+        """Take in exports of any date, and rewrite the versions that they change. Merging one again changes nothing."""
+        with materialized(history.one_per_export(history.sightings(exports))) as arrived:
+            sellers = arrived.select("seller_id").distinct()
+            known = self._sightings.read(keys_of=sellers) if self._sightings.exists() else arrived.limit(0)
+            with materialized(history.one_per_export(arrived.union(known))) as seen:
+                fresh = history.versions(seen)
+                stored = self._versions.read(keys_of=sellers) if self._versions.exists() else fresh.limit(0)
+                self._sightings.merge(seen.subtract(known))
+                self._versions.merge(history.history_changes(stored, fresh), delete_when="is_gone")
+
+    def read(self) -> DataFrame:
+        return self._versions.read().drop("is_gone")

@@ -5,8 +5,11 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from marketmill.functions.sql import literal, named
 from marketmill.operators import feed, review_files
+from marketmill.sources.filesystem import input_digest
 from marketmill.sources.scratch import materialized
 from marketmill.sources.tables import StoredTable, merge_together
 
@@ -18,17 +21,25 @@ class Intake(NamedTuple):
     quarantine: StoredTable
 
 
-def screen_order_updates(updates: DataFrame, target: str) -> Intake:
-    """Store each update of the order feed once: typed if it is sound, else unchanged and with its verdict."""
-    spark = updates.sparkSession
+def screen_order_updates(updates: DataFrame, target: str, delivery: str | None = None) -> Intake:
+    """Store each update of the order feed once: typed if it is sound, else unchanged and with its verdict.
+
+    ``copies`` adds up over deliveries, while screening a ``delivery`` again changes nothing. By default a delivery is
+    known by its files.
+    """
+    spark, delivery = updates.sparkSession, literal(delivery or input_digest(updates))
     tables = Intake(*(StoredTable(spark, f"{target}/{name}", key=["update_id"]) for name in Intake._fields))
-    screened = feed.screened_updates(updates)
-    merge_together(
-        {
-            tables.accepted: feed.accepted_updates(screened, "received_at", "copies"),
-            tables.quarantine: screened.where(f"NOT {feed.ACCEPTED}"),
-        }
-    )
+    receipts = StoredTable(spark, f"{target}/receipts", key=["update_id", "delivery"], lookup_by="update_id")
+    with materialized(feed.screened_updates(updates)) as delivered:
+        receipts.merge(delivered.selectExpr("update_id", f"{delivery} AS delivery", "copies"))
+        totals = receipts.read(keys_of=delivered).groupBy(*named(counted="update_id")).agg(*named(copies="sum(copies)"))
+        screened = delivered.drop("copies").join(totals, F.expr("update_id <=> counted")).drop("counted")
+        merge_together(
+            {
+                tables.accepted: feed.accepted_updates(screened, "received_at", "copies"),
+                tables.quarantine: screened.where(f"NOT {feed.ACCEPTED}"),
+            }
+        )
     return tables
 
 

@@ -58,6 +58,6 @@ def seller_history(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = read_raw(spark, data_dir, "raw_seller_exports")
     latest = literal(exports.selectExpr("max(exported_on)").first()[0])
     history = SellerHistory(spark, scratch_folder(spark))
-    history.replace(exports.where(f"exported_on < {latest}"))
+    history.merge_exports(exports.where(f"exported_on < {latest}"))
     history.merge_exports(exports.where(f"exported_on = {latest}"))
-    return history.table.read()
+    return history.read()

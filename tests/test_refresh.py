@@ -1,5 +1,6 @@
 """The daily job and the command line."""
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
@@ -94,9 +95,13 @@ def test_the_command_line_from_exports_to_dashboard(spark, warehouse, tmp_path,
         assert merged("order-updates", "raw_order_updates", canceled, f"mart{n}").first().orders == 4 - n
         moved = ("s1", date(2018, n, 1), f"{n}", "lagoa", "SP")
         assert merged("seller-exports", "raw_seller_exports", moved, f"history{n}").count() == n
+    assert warehouse.sql("SELECT orders FROM merged_monthly_sales").collect() == [(2,)]
 
     run("load", exports)
-    assert len(run("superseded")[1].splitlines()) == 9
+    layers = Counter(folder.split("/")[-3] for folder in run("superseded")[1].splitlines())
+    assert layers == {"raw": 9, "merged": 1}
+    run("build")
+    assert warehouse.table("merged_monthly_sales").first().orders == 4
 
 
 def test_the_command_line_runs_a_query(spark, data_dir, capsys):

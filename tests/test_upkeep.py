@@ -46,12 +46,13 @@ def test_an_update_gets_the_first_verdict_that_applies(spark):
     assert verdicts == {n: verdict for n, (_, verdict) in enumerate(cases)}
 
 
-def test_screening_again_stores_no_update_twice(spark, tmp_path):
+def test_copies_add_up_over_deliveries_but_not_over_replays(spark, tmp_path):
     sound, bad = update(1, "2018-01-01", order("o")), update(2, "2018-01-01", order("o", status=" Lost "))
-    for _ in range(2):
-        tables = intake.screen_order_updates(raw(spark, "raw_order_updates", [sound, bad, bad]), str(tmp_path))
-    assert [row.purchased_at for row in tables.accepted.read().collect()] == [datetime(2017, 3, 1, 10)]
-    assert tables.quarantine.read().collect() == [(*bad, "bad_status", 2)]
+    deliveries = {"first": [sound, bad, bad], "second": [bad]}
+    for name, copies in [("first", 2), ("second", 3), ("first", 3)]:
+        tables = intake.screen_order_updates(raw(spark, "raw_order_updates", deliveries[name]), str(tmp_path), name)
+        assert tables.quarantine.read().collect() == [(*bad, "bad_status", copies)]
+    assert tables.accepted.read().select("purchased_at", "copies").collect() == [(datetime(2017, 3, 1, 10), 1)]
 
 
 def test_an_old_version_never_overwrites_a_newer_one(spark, tmp_path):
@@ -103,13 +104,20 @@ def test_history_ignores_spelling_and_gaps_but_not_a_return(spark):
     assert versions.orderBy("version").collect() == [(1, "lagoa", 1, 4), (2, None, 4, 6), (3, "lagoa", 6, None)]
 
 
-def test_merging_exports_in_steps_and_again_equals_one_pass(spark, awkward_dir, tmp_path):
+def test_merging_exports_in_any_order_and_again_equals_one_pass(spark, awkward_dir, tmp_path):
     exports = read_raw(spark, awkward_dir, "raw_seller_exports")
     stored = SellerHistory(spark, str(tmp_path))
-    stored.replace(exports.where("month(exported_on) = 1"))
-    for months in ("2", "3, 4, 5", "6", "6", "2, 3"):
+    for months in ("3, 6", "1, 5", "2, 4", "2, 3"):
         stored.merge_exports(exports.where(f"month(exported_on) IN ({months})"))
-    assert_same_rows(stored.table.read().collect(), history.seller_history(exports).collect())
+    assert_same_rows(stored.read().collect(), history.seller_history(exports).collect())
+
+
+def test_a_late_export_splits_a_version_and_its_correction_joins_it_again(spark, tmp_path):
+    stored = SellerHistory(spark, str(tmp_path))
+    for seen, cities in [({1: "a", 3: "a"}, "a"), ({2: "b"}, "aba"), ({2: "a"}, "a")]:
+        rows = [(None, date(2018, month, 1), "1", city, "sp") for month, city in seen.items()]
+        stored.merge_exports(raw(spark, "raw_seller_exports", rows))
+        assert by(stored.read(), "version", "city") == dict(enumerate(cities, start=1))
 
 
 @pytest.fixture(params=["sample", "odd"])
