@@ -55,7 +55,7 @@ class CsvTable:
         """Read every column of the header as text, in tasks of ``split_bytes``, which doesn't change the result.
 
         Empty fields are null, and empty lines are skipped. The job fails on a ragged record, on text after a closing
-        quote, on a quote that is never closed, on a record above ``max_record_bytes`` and on a part with another header.
+        quote, on an unclosed quote, on a record above ``max_record_bytes`` and on a part with another header.
         """
         schema = StructType([StructField(column, StringType()) for column in self.columns])
         sound = f"""NOT contains(record, '"') OR record RLIKE r'^(?:{FIELD},)*+{FIELD}\\z'"""

@@ -73,7 +73,7 @@ class _Position:
 def read_records(
     spark: SparkSession, path: str, header: Sequence[str], split_bytes: int, max_record_bytes: int
 ) -> DataFrame:
-    """The non-empty records, as column ``record``, of the file or files at ``path``, which all start with ``header``."""
+    """The non-empty records, as column ``record``, of the files at ``path``, which all start with ``header``."""
     # Where Spark cuts a file normally depends on how many executors there are just then. Both passes must see the same
     # splits, so the files are read through a session in which it doesn't.
     steady = spark.newSession()
@@ -94,7 +94,7 @@ def read_records(
 
     endings = lines(text.where(f"_metadata.file_size > {split_bytes}")).mapInArrow(
         partial(_endings, max_bytes=max_record_bytes),
-        "file bigint, start bigint, endings array<struct<in_quotes: boolean, unfinished: binary, past_header: boolean>>",
+        "file long, start long, endings array<struct<in_quotes: boolean, unfinished: binary, past_header: boolean>>",
     )
     beginnings = _chain(endings.collect(), path, max_record_bytes)
     read = partial(_records, beginnings=beginnings, header=list(header), path=path, max_bytes=max_record_bytes)
@@ -132,6 +132,7 @@ def _chain(endings: Iterable[Sequence], path: str, max_bytes: int) -> dict[Split
         for _, start, by_assumption in splits:
             beginnings[file, start] = position
             in_quotes, unfinished, closed_a_record = by_assumption[position.in_quotes]
+            # What a split adds to a record that was open before it starts with the line break between the two.
             if unfinished is not None and position.in_quotes and not closed_a_record:
                 unfinished = position.unfinished + unfinished
             if unfinished is None or len(unfinished) > max_bytes:

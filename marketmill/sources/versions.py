@@ -43,8 +43,10 @@ class Versions:
 
     def _newest_first(self) -> list[Version]:
         """All folders, finished or not. Of those with one number, the one that covers most comes first."""
-        names = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names()))
-        begun = (Version(int(name[1]), int(name[3] or name[1]) if name[2] else -1, self._folder / name[0]) for name in names)
+        begun = []
+        for name in filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names())):
+            number, is_change, since = name.groups()
+            begun.append(Version(int(number), int(since or number) if is_change else -1, self._folder / name[0]))
         return sorted(begun, key=lambda version: (-version.number, version.since, version.path))
 
     def last_begun(self) -> int:

@@ -135,7 +135,8 @@ class DeliveryMonitor(StreamJob):
 
     def start(self, updates: DataFrame, customers: DataFrame) -> StreamingQuery:
         """``customers`` is the static table of staged buyers."""
-        buyers = self._lookup_copy("buyers", customers.select("customer_id", "customer_unique_id", "state"), "customer_id")
+        needed = customers.select("customer_id", "customer_unique_id", "state")
+        buyers = self._lookup_copy("buyers", needed, "customer_id")
         return self._start(feed.accepted_updates(current_versions(updates)), "update", buyers=buyers)
 
     def apply(self, batch: DataFrame, version: int, buyers: StoredTable) -> None:

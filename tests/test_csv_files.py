@@ -85,8 +85,9 @@ def test_a_broken_record_fails_the_read(spark, tmp_path, record, split_bytes):
 
 @pytest.mark.parametrize("split_bytes", [WHOLE, SPLIT])
 def test_stray_quotes_cannot_gather_a_file_into_one_record(spark, tmp_path, split_bytes):
+    text = 'a,b\n1,"stray\n' + "2,plain\n" * 1000 + '3,another"\n'
     with pytest.raises(FAILURES, match="over 2000 bytes"):
-        read(spark, tmp_path, split_bytes, 'a,b\n1,"stray\n' + "2,plain\n" * 1000 + '3,another"\n', max_record_bytes=2000)
+        read(spark, tmp_path, split_bytes, text, max_record_bytes=2000)
 
 
 @pytest.mark.parametrize("split_bytes", [WHOLE, TINY])

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from marketmill.functions.sql import named
 from marketmill.learning import order_models, recommendations
 from marketmill.operators import marts
 from marketmill.operators.joins import needed_by
@@ -90,7 +91,7 @@ def test_a_seller_with_a_third_of_the_orders_is_split_in_the_order_models(spark,
 
 
 def test_the_best_sellers_that_everyone_is_offered_are_split(spark):
-    bought = spark.range(6000).selectExpr("string(id) AS customer_unique_id", "string(id) AS product_id", "'a' AS category")
+    bought = spark.range(6000).select(*named(customer_unique_id="string(id)", product_id="string(id)", category="'a'"))
     # Spark splits a partition by the tasks that wrote it, and would give these few rows to a single one.
     with session_options(spark, AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
         assert split_keys(recommendations.recommend(bought, bought, crowd_weight=4.0)) >= {"place", "category"}

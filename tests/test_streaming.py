@@ -167,7 +167,7 @@ def test_a_flood_is_thinned_where_it_is_read_and_each_id_is_in_state_once(spark,
     [
         (CategorySales, "raw_order_items", ("stg_orders", "dim_products", "stg_customers"), lambda n: line("o1")),
         (DeliveryMonitor, "raw_order_updates", ("stg_customers",), lambda n: update(n, "2018-01-01", order("o1"))),
-        (ReviewUpsert, "raw_review_files", ("stg_order_reviews",), lambda n: review_file(f"{n}.csv", review("r", "o1"))),
+        (ReviewUpsert, "raw_review_files", ("stg_order_reviews",), lambda n: review_file(str(n), review("r", "o1"))),
     ],
 )
 def test_a_batch_reads_no_more_from_tables_ten_times_the_size(spark, tmp_path, kind, table, static, batch):
