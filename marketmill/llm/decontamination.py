@@ -124,7 +124,10 @@ class BenchmarkIndex:
 
 
 def find_items(
-    docs: DataFrame, benchmark: DataFrame, containment: Containment = Containment(), block_shingles: int = BLOCK_SHINGLES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    containment: Containment = Containment(),
+    block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """One row per document and item of ``benchmark`` (``item_id``, ``text``) that it contains.
 

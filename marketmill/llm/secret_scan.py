@@ -61,7 +61,7 @@ class Ownership:
 
 
 def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
-    """One row per secret: ``document`` key, ``kind``, ``start``, ``end``, ``n_repositories``, ``n_owners``, ``verdict``.
+    """One row per secret: ``document``, ``kind``, ``start``, ``end``, ``n_repositories``, ``n_owners``, ``verdict``.
 
     A span covers the value without its lead, in code points from 0 with the end exclusive. Spans of base kinds may
     overlap. The verdict is ``example`` for a widely copied value, else ``live`` or ``weak`` by its looks. A span of
@@ -73,7 +73,8 @@ def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     with Workspace() as work:
         matches = work.store(_matches(docs, ownership))
         spread = splittable(_spread(matches), "digest")
-        copied = f"n_owners >= {ownership.min_owners} OR n_owners > 1 AND n_repositories >= {ownership.min_repositories}"
+        forked = f"n_owners > 1 AND n_repositories >= {ownership.min_repositories}"
+        copied = f"n_owners >= {ownership.min_owners} OR ({forked})"
         verdict = F.expr(f"CASE WHEN {copied} THEN 'example' WHEN looks_live THEN 'live' ELSE 'weak' END")
         judged = _located(matches).join(spread, "digest").withColumn("verdict", verdict)
         reported = judged.where(f"kind != '{OWNED_TOKEN.kind}' OR (verdict = 'live' AND NOT covered)")
@@ -103,7 +104,7 @@ def redact(docs: DataFrame, findings: DataFrame, replacement: str = REDACTED) ->
 
 
 def _matches(docs: DataFrame, ownership: Ownership) -> DataFrame:
-    """Every match of every detector: its ``ordinal``, and its ``advance`` from the end of the previous one of its kind."""
+    """Every match, with its ``ordinal`` and its ``advance`` from the end of the previous one of its kind."""
     holders = F.struct(F.col(ownership.owner).alias("owner"), F.col(ownership.repository).alias("repository"))
     found = F.concat(*(_detect(F.col("text"), detector) for detector in DETECTORS))
     rows = docs.select(document(), holders.alias("holders"), text())

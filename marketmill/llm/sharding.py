@@ -158,10 +158,11 @@ def _descend(rows: DataFrame, cuts: DataFrame) -> DataFrame:
 
 
 def _with_slots(placed: DataFrame) -> DataFrame:
-    """Number each shard's rows. They are dealt into runs that are numbered apart, so that no task gets a whole shard."""
+    """Number each shard's rows in separate runs, so that no task gets a whole shard."""
     n_runs = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = placed.withColumn("order", F.xxhash64("tie")).withColumn("run", F.pmod("order", F.lit(n_runs)))
     before = "sum(count) OVER (PARTITION BY shard ORDER BY run) - count AS before"
     offsets = dealt.groupBy("shard", "run").count().selectExpr("shard", "run", before)
     place = F.row_number().over(Window.partitionBy("shard", "run").orderBy("order", "row"))
-    return dealt.withColumn("place", place).join(offsets, ["shard", "run"]).selectExpr("*", "before + place - 1 AS slot")
+    numbered = dealt.withColumn("place", place).join(offsets, ["shard", "run"])
+    return numbered.selectExpr("*", "before + place - 1 AS slot")

@@ -23,7 +23,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     The sample is bounded by ``training``, and is chosen by a hash of the text, so it doesn't depend on partitioning.
     Copies of a text count once, and as toxic if any label says so. Null ids and null labels are left out.
     """
-    marked = labels.where("toxic IS NOT NULL").groupBy(doc_id()).agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    marked = labels.where("toxic IS NOT NULL").groupBy(doc_id()).agg(F.expr("any(boolean(toxic)) AS toxic"))
     texts = docs.select(doc_id(), text()).withColumn("text_hash", F.xxhash64("text"))
     with Workspace() as work:
         sized = texts.select("doc_id", "text_hash", F.octet_length("text").alias("size"))

@@ -160,9 +160,9 @@ class Sample:
     def uses(self, toxic: bool) -> np.ndarray:
         """After how many other words each word occurs in the texts of one class. Copied passages thus count once."""
         words = self.words[np.repeat(self.in_toxic_text == toxic, self.n_words)]
-        before = np.roll(words, 1)
-        pairs = np.sort((before.astype(np.int64) * len(self.vocabulary) + words)[before != words])
-        return np.bincount(pairs[np.diff(pairs, prepend=-1) != 0] % len(self.vocabulary), minlength=len(self.vocabulary))
+        before, n_distinct = np.roll(words, 1), len(self.vocabulary)
+        pairs = np.sort((before.astype(np.int64) * n_distinct + words)[before != words])
+        return np.bincount(pairs[np.diff(pairs, prepend=-1) != 0] % n_distinct, minlength=n_distinct)
 
     def blame(self) -> np.ndarray:
         """The log odds that each word is an insult, which is used almost only in toxic texts, and no ordinary word.
@@ -205,7 +205,8 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, training: Training) -> ToxicityMo
         chosen = np.append(chosen, _largest(need, n_added))
         landmarks = Landmarks(sample.vocabulary.take(chosen).to_pylist(), training.kernel)
         easy = harmless[~np.isin(harmless, hard)][: training.max_sentences - len(hard)]
-        model = _fit_machine([toxic, bare], [sample.sentences(np.append(hard, easy)), cleaned], landmarks, training.cost)
+        examples = [toxic, bare], [sample.sentences(np.append(hard, easy)), cleaned]
+        model = _fit_machine(*examples, landmarks, training.cost)
 
         word_margins = model.word_margins(sample.vocabulary).to_numpy()
         margins = sample.per_sentence(word_margins) + BIAS

@@ -10,7 +10,8 @@ from marketmill.sources.scratch import literal_rows
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
-    "document _document copy cut found key order row size shard slot score ids spans host path shape is_bad vector query"
+    "document _document copy cut found key order row size shard slot score ids spans"
+    " host path shape is_bad vector query"
 ).split()
 
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", " two  words ", "no\xa0break\u2003here \x1f\x00 é É 😀 ▁"]

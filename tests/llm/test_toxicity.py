@@ -1,4 +1,4 @@
-"""The string kernel against its definition, and toxicity scores on held-out texts. The insults are made up for the tests."""
+"""The string kernel against its definition, and scores on held-out texts. The insults are made up for the tests."""
 
 import math
 import random
@@ -16,6 +16,7 @@ from marketmill.llm.toxicity import drop_toxic, toxicity, train
 from marketmill.llm.toxicity_model import Training, fit, split_sentences
 from marketmill.sources.scratch import literal_rows
 from tests.llm.corpus import ODD_TEXTS, bag, documents
+from tests.rows import by
 
 POLITE = "you are a very kind and thoughtful person thanks for the idiom this path is worthwhile on foot".split()
 INSULTS = ["idiot", "worthless", "pathetic"]
@@ -96,8 +97,9 @@ def test_accuracy_on_the_held_out_sample_documents(spark, data_dir):
 
 def test_held_out_labels_change_no_score(spark, data_root, tmp_path):
     folder = str(data_root / "sf0.001")
-    read_table(spark, folder, "documents").drop("lang", "source").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    texts_only = read_table(spark, folder, "documents").drop("lang", "source")
+    texts_only.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     flipped = F.when(held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     read_table(spark, folder, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    first, second = (dict(toxicity_scores(spark, path).select("doc_id", "score").collect()) for path in (folder, tmp_path))
+    first, second = (by(toxicity_scores(spark, path), "doc_id", "score") for path in (folder, tmp_path))
     assert first == pytest.approx(second, abs=1e-4)
