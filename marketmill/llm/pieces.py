@@ -15,14 +15,16 @@ from sentencepiece import SentencePieceProcessor
 
 from marketmill.llm.documents import doc_id, map_texts, text
 from marketmill.llm.tokenizer_files import read_tokenizer
-from marketmill.llm.word_table import TABLE_BYTES, word_table
+from marketmill.llm.word_table import TABLE_BYTES, OfArray, word_table
 from marketmill.llm.words import as_lists, cut_at, lengths, offsets_of, utf8_bytes
 
 MODEL = "piece_bpe_32k.model"
 MARKER = "▁"
 
 # Outer and doubled spaces, a tab, a capital, a ligature and a combining accent: what normalisation rules change.
-_PROBE = " A  ﬁ\té "
+_PROBE = " A  \ufb01\te\u0301 "
+
+_ENCODED = "doc_id bigint, ids array<int>"
 
 
 class Chunker:
@@ -63,29 +65,53 @@ def encode(
     doesn't change the result. A null text is empty, null and repeated ids pass through, other columns are ignored,
     and an empty table gives an empty result.
     """
-    model = SentencePieceProcessor(model_proto=read_tokenizer(model_path))
+    ids_of = _encoder(docs, _load(model_path), begin, end, table_bytes)
+    return map_texts(docs.select(doc_id(), text()), _ENCODED, lambda batch: (batch["doc_id"], ids_of(batch["text"])))
+
+
+def decode(encoded: DataFrame, model_path: str = MODEL) -> DataFrame:
+    """Add the text of each row's ``ids`` as ``decoded``, replacing a column of that name.
+
+    It is null where ``ids`` is null, or holds a null or a number that is no id of the model.
+    """
+    return encoded.withColumn("decoded", F.arrow_udf(_decoder(_load(model_path)), "string")("ids"))
+
+
+def round_trip(docs: DataFrame, model_path: str = MODEL) -> DataFrame:
+    """The same as ``decode(encode(docs))``, in one Python worker per task instead of two."""
+    model = _load(model_path)
+    ids_of, texts_of = _encoder(docs, model, begin=False, end=True, table_bytes=TABLE_BYTES), _decoder(model)
+
+    def there_and_back(batch: pa.RecordBatch) -> tuple:
+        ids = ids_of(batch["text"])
+        return batch["doc_id"], ids, texts_of(ids)
+
+    return map_texts(docs.select(doc_id(), text()), f"{_ENCODED}, decoded string", there_and_back)
+
+
+def _load(model_path: str) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_proto=read_tokenizer(model_path))
+
+
+def _encoder(docs: DataFrame, model: SentencePieceProcessor, begin: bool, end: bool, table_bytes: int) -> OfArray:
+    """Build the table of the chunks in ``docs``, and give the function that joins their ids back into texts."""
     chunker, begin_id, end_id = Chunker(model), model.bos_id(), model.eos_id()
-    ids_of = word_table(docs, lambda texts: Chunker.chunks(texts).flatten(), chunker.segment, "array<int>", table_bytes)
+    segments = word_table(docs, lambda texts: Chunker.chunks(texts).values, chunker.segment, "array<int>", table_bytes)
 
-    def join_ids(batch: pa.RecordBatch) -> tuple:
-        chunks = Chunker.chunks(batch["text"])
-        segmented = ids_of(chunks.flatten())
+    def ids_of(texts: pa.Array) -> pa.Array:
+        chunks = Chunker.chunks(texts)
+        segmented = segments(chunks.flatten())
         ids, offsets = segmented.flatten().to_numpy(), offsets_of(lengths(segmented))[offsets_of(lengths(chunks))]
         if begin:
             ids, offsets = np.insert(ids, offsets[:-1], begin_id), offsets + np.arange(len(offsets))
         if end:
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-        return batch["doc_id"], as_lists(offsets, ids)
+        return as_lists(offsets, ids)
 
-    return map_texts(docs.select(doc_id(), text()), "doc_id bigint, ids array<int>", join_ids)
+    return ids_of
 
 
-def decode(encoded: DataFrame, model_path: str = MODEL) -> DataFrame:
-    """Add the text of each row's ``ids`` as ``decoded``, replacing a column of that name.
-
-    It is null where ``ids`` is null, or holds a null or a number that is no id of the model.
-    """
-    model = SentencePieceProcessor(model_proto=read_tokenizer(model_path))
+def _decoder(model: SentencePieceProcessor) -> OfArray:
     n_ids = model.vocab_size()
 
     def text_of(ids: pa.Array | None) -> str | None:
@@ -99,4 +125,4 @@ def decode(encoded: DataFrame, model_path: str = MODEL) -> DataFrame:
     def texts_of(rows: pa.Array) -> pa.Array:
         return pa.array([text_of(ids.values) for ids in rows], pa.string())
 
-    return encoded.withColumn("decoded", F.arrow_udf(texts_of, "string")("ids"))
+    return texts_of

@@ -50,7 +50,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text decoded from them."""
-    return pieces.decode(pieces.encode(read_table(spark, folder, "documents"))).selectExpr(
+    return pieces.round_trip(read_table(spark, folder, "documents")).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(cast(ids AS array<string>), ' '), 256) AS ids_sha256",
