@@ -40,7 +40,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, the SentencePiece ``ids``, ``n_tokens``, and a digest of the text that the ids decode to."""
-    decoded = pieces.decode(pieces.encode(docs))
+    decoded = pieces.round_trip(docs)
     return decoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256")
 
 
