@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marketmill.llm.documents import doc_id, map_texts, text
 from marketmill.llm.tokenizer_files import read_tokenizer
-from marketmill.llm.transducer import MAX_TRANSITIONS, START, State, Transducer
+from marketmill.llm.transducer import Transducer
 from marketmill.llm.words import as_lists, cut_at, lengths, offsets_of, ranges, utf8_bytes
 
 TOKENIZER = "word_bpe_49k.json"
@@ -35,7 +35,7 @@ class StateMap(NamedTuple):
 
     head: str
     emitted: int
-    exit: State | None
+    exit: int | None
 
 
 def prefix_scan(items: Sequence, places: np.ndarray, compose: Callable) -> list:
@@ -56,10 +56,10 @@ class TokenCounter:
 
     def __init__(self, transducer: Transducer, chunk_bytes: int) -> None:
         self._machine, self._chunk_bytes = transducer, chunk_bytes
-        self._word_counts: dict[str, int] = {}
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text. A special token counts as one, and ends the word before it."""
+        self._machine.trim()
         texts, n_special = texts.cast(pa.string()), 0
         if special := "|".join(map(re.escape, sorted(self._machine.special_tokens, key=len, reverse=True))):
             n_special = pc.count_substring_regex(texts, special).to_numpy()
@@ -80,7 +80,7 @@ class TokenCounter:
         return as_lists(np.searchsorted(cuts, offsets), cut_at(data, cuts))
 
     def _state_maps(self, chunks: pa.Array) -> list[StateMap]:
-        parts = pc.ascii_split_whitespace(chunks)
+        machine, parts = self._machine, pc.ascii_split_whitespace(chunks)
         words, offsets = parts.flatten(), offsets_of(lengths(parts))
         firsts, lasts = offsets[:-1], offsets[1:] - 1
 
@@ -88,31 +88,23 @@ class TokenCounter:
         inside = np.ones(len(words), bool)
         inside[firsts] = inside[lasts] = False
         encoded = words.filter(inside).dictionary_encode()
-        counts = np.fromiter(map(self._count_word, encoded.dictionary.to_numpy(zero_copy_only=False)), np.int64)
+        _, counts = machine.run_all(pc.binary_join_element_wise(machine.normalize(encoded.dictionary), "", " "))
         inner = np.diff(offsets_of(counts[encoded.indices.to_numpy()])[offsets_of(inside)[offsets]])
 
-        def state_map(head: str, emitted: int, tail: str, has_space: bool) -> StateMap:
-            if not has_space:
-                return StateMap(self._machine.normalize(head), 0, None)
-            state, more = self._machine.run(START, self._machine.normalize(tail))
-            return StateMap(f"{self._machine.normalize(head)} ", emitted + more, state)
-
-        heads, tails = words.take(firsts).to_pylist(), words.take(lasts).to_pylist()
-        return list(map(state_map, heads, inner.tolist(), tails, firsts < lasts))
-
-    def _count_word(self, word: str) -> int:
-        count = self._word_counts.get(word)
-        if count is None:
-            if len(self._word_counts) >= MAX_TRANSITIONS:
-                self._word_counts.clear()
-            count = self._word_counts[word] = self._machine.run(START, f"{self._machine.normalize(word)} ")[1]
-        return count
+        heads = machine.normalize(words.take(firsts)).to_pylist()
+        exits, in_tails = machine.run_all(machine.normalize(pc.if_else(firsts < lasts, words.take(lasts), "")))
+        after_heads = (inner + in_tails).tolist()
+        return [
+            StateMap(f"{head} ", emitted, state) if has_space else StateMap(head, 0, None)
+            for head, emitted, state, has_space in zip(heads, after_heads, exits.tolist(), firsts < lasts)
+        ]
 
     def _compose(self, first: StateMap, second: StateMap) -> StateMap:
         if first.exit is None:
             return StateMap(first.head + second.head, second.emitted, second.exit)
         state, bridged = self._machine.run(first.exit, second.head)
-        return StateMap(first.head, first.emitted + bridged + second.emitted, second.exit or state)
+        emitted = first.emitted + bridged + second.emitted
+        return StateMap(first.head, emitted, state if second.exit is None else second.exit)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str = TOKENIZER, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:

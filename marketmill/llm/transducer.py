@@ -11,14 +11,23 @@ import json
 from itertools import pairwise
 from os.path import commonprefix
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from marketmill.llm.words import offsets_of, utf8_bytes
+
 # How the supported tokenizers find words: an English contraction, letters, one digit, or other visible characters.
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 WORD_PATTERN = "|".join([*CONTRACTIONS, r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{N}]+"])
 
 # The settings of a tokenizer file that the transducer reproduces.
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 _SPLITTERS = [
     {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
@@ -27,8 +36,10 @@ _SPLITTERS = [
 # A task forgets what it has compiled beyond this many entries, which bounds its memory.
 MAX_TRANSITIONS = 400_000
 
-State = tuple[str, str]
-START: State = ("space", "")
+# States are numbered as they are reached. This one lies between words.
+START = 0
+
+_CHARACTERS, _STATES = 0x110000, 2**32
 
 
 class Transducer:
@@ -54,45 +65,79 @@ class Transducer:
         # Unicode tables differ between libraries, so characters are normalised and classed by the tokenizer's own.
         without_words = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
         self._unicode = Tokenizer.from_str(json.dumps(settings | without_words))
+        self._reset()
+
+    def _reset(self) -> None:
         self._characters: dict[str, tuple[str, str]] = {}
         self._segmented: dict[str, tuple[int, ...]] = {}
-        self._transitions: dict[tuple[State, str], tuple[State, int]] = {}
+        self._meanings, self._numbers = [("space", "")], {("space", ""): START}
+        self._transitions: dict[int, int] = {}
+
+    def trim(self) -> None:
+        """Start afresh if the machine has grown too large. All states but :data:`START` then lose their meaning."""
+        if len(self._transitions) > MAX_TRANSITIONS:
+            self._reset()
 
-    def normalize(self, text: str) -> str:
-        return text.lower() if text.isascii() else self._unicode.normalizer.normalize_str(text)
+    def normalize(self, texts: pa.Array) -> pa.Array:
+        beyond_ascii = pc.invert(pc.string_is_ascii(texts))
+        others = map(self._unicode.normalizer.normalize_str, texts.filter(beyond_ascii).to_numpy(zero_copy_only=False))
+        return pc.replace_with_mask(pc.ascii_lower(texts), beyond_ascii, pa.array(others, texts.type))
 
-    def run(self, state: State, text: str) -> tuple[State, int]:
+    def run(self, state: int, text: str) -> tuple[int, int]:
         """The state after ``text``, and the tokens emitted on the way. A space leads to :data:`START` from anywhere."""
-        transitions, total = self._transitions, 0
+        total = 0
         for character in text:
-            state, emitted = transitions.get((state, character)) or self._remember(state, character)
+            emitted, state = divmod(self._follow(state * _CHARACTERS + ord(character)), _STATES)
             total += emitted
         return state, total
 
-    def _remember(self, state: State, character: str) -> tuple[State, int]:
-        if len(self._transitions) >= MAX_TRANSITIONS:
-            for compiled in (self._transitions, self._segmented, self._characters):
-                compiled.clear()
-        transition = self._transitions[state, character] = self._compile(state, character)
+    def run_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`run` from the start, for many short texts in step."""
+        sizes = pc.utf8_length(texts).to_numpy()
+        characters = np.frombuffer(utf8_bytes(texts)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+        states, totals, starts = np.full(len(texts), START), np.zeros(len(texts), np.int64), offsets_of(sizes)
+        going = np.arange(len(texts))
+        for step in range(sizes.max(initial=0)):
+            going = going[sizes[going] > step]
+            taken = states[going] * _CHARACTERS + characters[starts[going] + step]
+            edges, edge_of = np.unique(taken, return_inverse=True)
+            transitions = np.fromiter(map(self._follow, edges.tolist()), np.int64)
+            emitted, states[going] = np.divmod(transitions[edge_of], _STATES)
+            totals[going] += emitted
+        return states, totals
+
+    def _follow(self, edge: int) -> int:
+        """For a state and a character in one number: the tokens emitted and the next state, in one number too."""
+        transition = self._transitions.get(edge)
+        if transition is None:
+            following, emitted = self._compile(edge // _CHARACTERS, chr(edge % _CHARACTERS))
+            transition = self._transitions[edge] = emitted * _STATES + following
         return transition
 
-    def _compile(self, state: State, character: str) -> tuple[State, int]:
-        reading, pending = state
+    def _state(self, reading: str, pending: str) -> int:
+        number = self._numbers.setdefault((reading, pending), len(self._meanings))
+        if number == len(self._meanings):
+            self._meanings.append((reading, pending))
+        return number
+
+    def _compile(self, state: int, character: str) -> tuple[int, int]:
+        reading, pending = self._meanings[state]
         kind, symbols = self._classify(character)
         if reading == "contraction":
             held = pending + character
             if held in CONTRACTIONS:
                 return START, self._count_last(held)
             if any(contraction.startswith(held) for contraction in CONTRACTIONS):
-                return (reading, held), 0
-            return self.run(("other", held[0]), held[1:])
+                return self._state(reading, held), 0
+            return self.run(self._state("other", held[0]), held[1:])
         if kind == reading != "space":
             return self._emit_certain(kind, pending + symbols)
+        if state != START and character == " ":
+            return START, self._count_last(pending)
         if state != START:
-            following, emitted = self.run(START, character)
-            return following, self._count_last(pending) + emitted
+            return self.run(state, f" {character}")
         if character == "'":
-            return ("contraction", character), 0
+            return self._state("contraction", character), 0
         if kind in ("space", "digit"):
             return START, self._count_last(symbols)
         return self._emit_certain(kind, symbols)
@@ -106,7 +151,7 @@ class Transducer:
             self._characters[character] = ([*joins, "digit"][0] if symbols else "space", symbols)
         return self._characters[character]
 
-    def _emit_certain(self, kind: str, pending: str) -> tuple[State, int]:
+    def _emit_certain(self, kind: str, pending: str) -> tuple[int, int]:
         """Emit the tokens on which all continuations of a word agree.
 
         The token that will cover the last byte starts where the rest of ``pending`` begins some token, and whatever
@@ -114,7 +159,7 @@ class Transducer:
         """
         starts = [start for start in range(len(pending)) if pending[start:] in self._token_starts]
         certain = commonprefix([self._token_sizes(pending[:start]) for start in starts]) if starts[0] else ()
-        return (kind, pending[sum(certain) :]), len(certain)
+        return self._state(kind, pending[sum(certain) :]), len(certain)
 
     def _token_sizes(self, unfinished: str) -> tuple[int, ...]:
         if unfinished not in self._segmented:

@@ -25,8 +25,8 @@ from tests.llm.corpus import ODD_TEXTS, bag, documents, prose
 
 FRAGMENTS = [
     *"  \n\r\t'''!.,09aAeErRsStTlLvVmd▁\xa0\x85\x1c\u0301\u0338ΣİßǅΩ漢😀½\ufffd",
-    *("'re", "'LL", "the", "ing", "international", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|", "</s>", "<0x0A>"),
-    "\u1100\u1161\u11a8",
+    *("'re", "'LL", "the", "ing", "international", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|"),
+    *("</s>", "<0x0A>", "\u1100\u1161\u11a8"),
 ]
 TEXTS = st.lists(st.one_of(st.sampled_from(FRAGMENTS), st.text(max_size=2)), max_size=40).map("".join)
 AWKWARD_ROWS = [
@@ -108,13 +108,14 @@ def test_counts_equal_the_library_at_any_chunk_size(texts, chunk_bytes):
     assert TokenCounter(transducer(), chunk_bytes).count(pa.array(texts)).tolist() == list(map(n_tokens, texts))
 
 
-def test_the_state_stays_small_in_an_endless_word():
-    (_, pending), emitted = transducer().run(START, "anotherword" * 500)
-    assert len(pending) < 64 and emitted > 900
+def test_an_endless_word_returns_to_a_state_and_emits_as_it_goes():
+    state, _ = transducer().run(START, "anotherword" * 20)
+    assert transducer().run(state, "anotherword") == (state, n_tokens("anotherword" * 9) - n_tokens("anotherword" * 8))
 
 
 def test_the_scan_restarts_with_every_run():
-    assert prefix_scan(list("abcdexyz"), np.array([0, 1, 2, 3, 4, 0, 0, 1]), add) == "a ab abc abcd abcde x y yz".split()
+    places = np.array([0, 1, 2, 3, 4, 0, 0, 1])
+    assert prefix_scan(list("abcdexyz"), places, add) == "a ab abc abcd abcde x y yz".split()
 
 
 def test_a_tokenizer_of_another_kind_is_refused():
@@ -145,5 +146,6 @@ def test_the_sample_corpus(spark, data_root):
     assert bag(queries.token_counts(spark, folder)) == Counter((*row, row[2] > 2048) for row in counts)
     encoded = [(doc_id, piece_model().encode(sample, add_eos=True)) for doc_id, sample in rows]
     assert bag(queries.piece_round_trip(spark, folder)) == Counter(
-        (doc_id, len(ids), digest(" ".join(map(str, ids))), digest(piece_model().decode(ids))) for doc_id, ids in encoded
+        (doc_id, len(ids), digest(" ".join(map(str, ids))), digest(piece_model().decode(ids)))
+        for doc_id, ids in encoded
     )
