@@ -92,15 +92,20 @@ def redact(docs: DataFrame, findings: DataFrame, replacement: str = REDACTED) ->
     """All rows and columns of ``docs``, with each run of text under some ``findings`` replaced. Null stays null."""
     so_far = "OVER (PARTITION BY document ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     reached = findings.selectExpr("document", "start", "end", f"max(end) {so_far} AS reached")
-    gap = "if(start <= reached, NULL, struct(coalesce(reached, 0) AS start, start AS end))"
-    cuts = reached.groupBy("document").agg(*named(gaps=f"sort_array(collect_list({gap}))", rest="max(end)"))
+    gap = "if(start <= reached, NULL, struct(coalesce(reached, 0) AS start, start - coalesce(reached, 0) AS length))"
+    rest = f"struct(max(end) AS start, {2**31 - 2} - max(end) AS length)"
+    cuts = reached.groupBy("document").agg(*named(gaps=f"array_append(sort_array(collect_list({gap})), {rest})"))
 
     key, cut = unused_name(docs, "key"), unused_name(docs, "cut")
-    cuts = splittable(cuts, "document").select(F.col("document").alias(key), F.struct("gaps", "rest").alias(cut))
-    kept = F.transform(f"{cut}.gaps", lambda gap: F.substr(text(), gap.start + 1, gap.end - gap.start))
-    redacted = F.array_join(F.array_append(kept, F.substr(text(), F.col(f"{cut}.rest") + 1)), replacement)
+    cuts = splittable(cuts, "document").select(F.col("document").alias(key), F.col("gaps").alias(cut))
+
+    def join_gaps(characters: Column) -> Column:
+        return F.transform(cut, lambda gap: F.array_join(F.slice(characters, gap.start + 1, gap.length), ""))
+
+    # A substring is found by counting from the start of its text, which a long list of secrets would make quadratic.
+    redacted = F.array_join(F.transform(F.array(F.split(text(), "")), join_gaps)[0], replacement)
     joined = docs.join(cuts, document() == F.col(key), "left")
-    return joined.withColumn("text", F.coalesce(redacted, "text")).drop(key, cut)
+    return joined.withColumn("text", F.when(F.isnull(cut), F.col("text")).otherwise(redacted)).drop(key, cut)
 
 
 def _matches(docs: DataFrame, ownership: Ownership) -> DataFrame:
