@@ -1,6 +1,6 @@
 """Exact top-k search by inner product, pruned by lengths and by partial sums in the basis of the singular vectors.
 
-Each task reads its vectors from the longest down, and keeps every query's best k so far. By Cauchy-Schwarz, a query
+Vectors are stored from the longest down, and a task keeps every query's best k so far. By Cauchy-Schwarz, a query
 is finished once its length times the next vector's is below its k-th score. For the others, the product is summed over
 the leading axes of the SVD, which hold most of the energy, and the rest is bounded by the product of the residual
 lengths. Only pairs that can still win get their exact integer score.
@@ -63,15 +63,14 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1")
     with Workspace() as work:
-        vectors = work.store(_usable(vectors))
+        vectors = work.store(_usable(vectors).sortWithinPartitions(F.desc("squared_length"), "vec_id"))
         queries = work.store(_usable(queries).distinct().withColumn("query", F.monotonically_increasing_id()))
         width = vectors.select("vector").union(queries.select("vector")).selectExpr("max(size(vector))").first()[0] or 1
         rotation = Rotation.of(vectors, width)
-        longest_first = vectors.sortWithinPartitions(F.desc("squared_length"), "vec_id")
 
         def search(block: DataFrame) -> DataFrame:
             scan = partial(_scan, queries=block.toArrow(), rotation=rotation, k=k)
-            found = longest_first.mapInArrow(scan, "query bigint, query_id bigint, vec_id bigint, score bigint")
+            found = vectors.mapInArrow(scan, "query bigint, query_id bigint, vec_id bigint, score bigint")
             rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
             return keep(found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
 
