@@ -2,19 +2,37 @@ SELECT *, if(failures > 0, 'error', 'pass') AS status
 FROM (
     SELECT table_name, column_name, 'not_null' AS check_name, failures
     FROM (
-        SELECT 'stg_customers' AS table_name, count(*) - count(COLUMNS('_id$|state')) FROM stg_customers
-        UNION ALL BY NAME SELECT 'stg_sellers' AS table_name, count(*) - count(COLUMNS('_id$')) FROM stg_sellers
-        UNION ALL BY NAME SELECT 'stg_geolocation' AS table_name, count(*) - count(COLUMNS('zip')) FROM stg_geolocation
+        SELECT 'stg_customers' AS table_name,
+               count(*) - count(COLUMNS(['customer_id', 'customer_unique_id', 'state']))
+        FROM stg_customers
         UNION ALL BY NAME
-        SELECT 'stg_products' AS table_name, count(*) - count(COLUMNS('_id$|category$')) FROM stg_products
-        UNION ALL BY NAME SELECT 'stg_orders' AS table_name, count(*) - count(COLUMNS('_id$|purchased')) FROM stg_orders
+        SELECT 'stg_sellers' AS table_name,
+               count(*) - count(COLUMNS(['seller_id']))
+        FROM stg_sellers
         UNION ALL BY NAME
-        SELECT 'stg_order_items' AS table_name, count(*) - count(COLUMNS('(order|product|seller)_id|price'))
+        SELECT 'stg_geolocation' AS table_name,
+               count(*) - count(COLUMNS(['zip_code_prefix']))
+        FROM stg_geolocation
+        UNION ALL BY NAME
+        SELECT 'stg_products' AS table_name,
+               count(*) - count(COLUMNS(['product_id', 'category']))
+        FROM stg_products
+        UNION ALL BY NAME
+        SELECT 'stg_orders' AS table_name,
+               count(*) - count(COLUMNS(['order_id', 'customer_id', 'purchased_at']))
+        FROM stg_orders
+        UNION ALL BY NAME
+        SELECT 'stg_order_items' AS table_name,
+               count(*) - count(COLUMNS(['order_id', 'product_id', 'seller_id', 'price']))
         FROM stg_order_items
         UNION ALL BY NAME
-        SELECT 'stg_order_payments' AS table_name, count(*) - count(COLUMNS('order_id')) FROM stg_order_payments
+        SELECT 'stg_order_payments' AS table_name,
+               count(*) - count(COLUMNS(['order_id']))
+        FROM stg_order_payments
         UNION ALL BY NAME
-        SELECT 'stg_order_reviews' AS table_name, count(*) - count(COLUMNS('order_id')) FROM stg_order_reviews
+        SELECT 'stg_order_reviews' AS table_name,
+               count(*) - count(COLUMNS(['order_id']))
+        FROM stg_order_reviews
     ) UNPIVOT (failures FOR column_name IN (COLUMNS(* EXCLUDE (table_name))))
     UNION ALL SELECT 'stg_customers', 'customer_id', 'unique', count(key)
     FROM (SELECT customer_id AS key FROM stg_customers GROUP BY key HAVING count(*) > 1)

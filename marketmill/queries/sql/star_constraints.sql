@@ -2,17 +2,29 @@ SELECT *, if(failures > 0, 'error', 'pass') AS status
 FROM (
     SELECT table_name, column_name, 'not_null' AS check_name, failures
     FROM (
-        SELECT 'dim_date' AS table_name, count(*) - count(COLUMNS('date_day')) FROM dim_date
-        UNION ALL BY NAME SELECT 'dim_customers' AS table_name, count(*) - count(COLUMNS('_id$')) FROM dim_customers
-        UNION ALL BY NAME SELECT 'dim_sellers' AS table_name, count(*) - count(COLUMNS('_id$')) FROM dim_sellers
+        SELECT 'dim_date' AS table_name,
+               count(*) - count(COLUMNS(['date_day']))
+        FROM dim_date
         UNION ALL BY NAME
-        SELECT 'dim_products' AS table_name, count(*) - count(COLUMNS('_id$|category$')) FROM dim_products
+        SELECT 'dim_customers' AS table_name,
+               count(*) - count(COLUMNS(['customer_id', 'customer_unique_id']))
+        FROM dim_customers
+        UNION ALL BY NAME
+        SELECT 'dim_sellers' AS table_name,
+               count(*) - count(COLUMNS(['seller_id']))
+        FROM dim_sellers
+        UNION ALL BY NAME
+        SELECT 'dim_products' AS table_name,
+               count(*) - count(COLUMNS(['product_id', 'category']))
+        FROM dim_products
         UNION ALL BY NAME
         SELECT 'fact_order_items' AS table_name,
-               count(*) - count(COLUMNS('(order|product|seller|customer)_id|purchase_date|total_item_value'))
+               count(*) - count(COLUMNS(['order_id', 'product_id', 'seller_id', 'customer_id', 'purchase_date',
+                                         'total_item_value']))
         FROM fact_order_items
         UNION ALL BY NAME
-        SELECT 'fact_orders' AS table_name, count(*) - count(COLUMNS('(order|customer)_id|order_status|purchase_date'))
+        SELECT 'fact_orders' AS table_name,
+               count(*) - count(COLUMNS(['order_id', 'customer_id', 'order_status', 'purchase_date']))
         FROM fact_orders
     ) UNPIVOT (failures FOR column_name IN (COLUMNS(* EXCLUDE (table_name))))
     UNION ALL SELECT 'dim_date', 'date_day', 'unique', count(key)
