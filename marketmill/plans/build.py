@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -85,11 +86,13 @@ def published_models(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Mod
 
 def inventory(warehouse: Warehouse) -> DataFrame:
     """The size of every view and table, as read by its published name."""
-    published = concurrently(warehouse.spark, warehouse.table, STAGING_VIEWS + ANALYTICS_TABLES)
-    counts = row_counts(published)
-    kinds = dict.fromkeys(STAGING_VIEWS, ("staging", "view")) | dict.fromkeys(ANALYTICS_TABLES, ("analytics", "table"))
-    return literal_rows(
-        warehouse.spark,
-        [(name, *kinds[name], counts[name], len(rows.columns)) for name, rows in published.items()],
-        "model string, layer string, kind string, row_count bigint, column_count int",
-    )
+
+    def measure(names: tuple[str, ...]) -> list[tuple]:
+        published = concurrently(warehouse.spark, warehouse.table, names)
+        kind = ("analytics", "table") if names == ANALYTICS_TABLES else ("staging", "view")
+        return [(name, *kind, count, len(published[name].columns)) for name, count in row_counts(published).items()]
+
+    # A view has to be computed, so each gets its own job. The tables share one, which reads only their footers.
+    measured = concurrently(warehouse.spark, measure, [*zip(STAGING_VIEWS), ANALYTICS_TABLES])
+    schema = "model string, layer string, kind string, row_count bigint, column_count int"
+    return literal_rows(warehouse.spark, chain.from_iterable(measured.values()), schema)
