@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
