@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmill.llm.documents import doc_id, slices, text
+from marketmill.llm.string_kernel import Landmarks
 from marketmill.llm.toxicity_model import ToxicityModel, Training, fit, split_sentences
 from marketmill.llm.word_table import TABLE_BYTES, word_table
 from marketmill.llm.workspace import Workspace
@@ -31,8 +32,22 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
         labelled = work.store(labelled.agg(F.max("toxic").alias("toxic")).where(F.col("size") <= training.max_bytes))
         chosen = pin(_bounded(labelled.where("toxic"), training).union(_bounded(labelled.where("NOT toxic"), training)))
     sample = texts.join(F.broadcast(chosen), "text_hash").select("text_hash", "text", "toxic").distinct()
-    sample = sample.toArrow().sort_by("text_hash")
-    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), training)
+    return _fit_in_a_task(sample, training)
+
+
+def _fit_in_a_task(sample: DataFrame, training: Training) -> ToxicityModel:
+    """Fitting takes a few hundred megabytes, so an executor does it, and only the model's numbers come back."""
+
+    def parameters(texts: pa.Table) -> pa.Table:
+        texts = texts.sort_by("text_hash")
+        model = fit(texts["text"].combine_chunks(), texts["toxic"].to_numpy(), training)
+        numbers = {"coefficients": [model.coefficients.tolist()], "calibration": [model.calibration.tolist()]}
+        return pa.table({"landmarks": [model.landmarks.words], **numbers})
+
+    schema = "landmarks array<string>, coefficients array<double>, calibration array<double>"
+    for landmarks, coefficients, calibration in sample.groupBy().applyInArrow(parameters, schema).collect():
+        return ToxicityModel(Landmarks(landmarks, training.kernel), np.float32(coefficients), np.array(calibration))
+    return fit(pa.array([], pa.string()), np.array([], bool), training)
 
 
 def _bounded(labelled: DataFrame, training: Training) -> DataFrame:
