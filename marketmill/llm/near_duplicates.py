@@ -7,7 +7,8 @@
    compares one cell by union-sketch estimate and then by exact Jaccard similarity. Each group that it finds sends one
    delegate to a further cell, so a crowd of near copies is connected with work in proportion to its size.
 4. Documents that still share a list with another component then meet it in *tiles* of two cells. That leaves no overlap
-   unexamined, while pairs that are connected already are never formed.
+   unexamined. Pairs that are connected already never meet, and neither do pages of one template that each have too
+   much text of their own.
 
 Tasks return a spanning forest instead of pairs.
 """
@@ -168,6 +169,7 @@ def _links_across_components(
         .select("node", "component", "weight", "family", "partner")
         .distinct()
     )
+    visits = work.store(_promising(visits, members, similarity, work))
 
     sides = work.store(visits.groupBy("family", "partner").agg(_cells_needed()))
     facing = sides.selectExpr("partner AS family", "family AS partner", "n_cells AS n_facing")
@@ -181,6 +183,28 @@ def _links_across_components(
     return _compare(tiles, similarity)
 
 
+def _promising(visits: DataFrame, members: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """The visits that can give a link, judged exactly by how many of a visitor's shingles another visitor has too.
+
+    For a threshold t, that must be a share t of both near copies, and even 2t / (1 + t) of the smaller. So each family
+    is split into a *core* that reaches the higher share and a fringe that doesn't, and fringes never meet each other.
+    """
+    texts = members.join(splittable(visits.select("node").distinct(), "node"), "node").select("node", "text")
+    schema = "node bigint, shingles array<bigint>"
+    sets = work.store(map_texts(texts, schema, lambda batch: (batch["node"], similarity.sets(batch["text"]))))
+    holders = sets.selectExpr("node", "explode(shingles) AS shingle").groupBy("shingle")
+    private = holders.agg(*named(node="min(node)", n_holders="count(*)")).where("n_holders = 1").groupBy("node").count()
+    shares = sets.selectExpr("node", "bigint(size(shingles)) AS size").join(private, "node", "left")
+    shared, percent = "(size - coalesce(count, 0))", similarity.percent
+    hopeful = shares.where(f"100 * {shared} >= {percent} * size")
+    return (
+        visits.join(hopeful.selectExpr("node", f"{100 + percent} * {shared} >= {2 * percent} * size AS core"), "node")
+        .withColumn("facing_core", F.expr("explode(if(core, array(true, false), array(true)))"))
+        .withColumns({"family": F.xxhash64("family", "core"), "partner": F.xxhash64("partner", "facing_core")})
+        .select(*visits.columns)
+    )
+
+
 def _regrouped(members: DataFrame, stars: DataFrame) -> DataFrame:
     """The members with their components so far. A component that fills more than a cell becomes a family of its own.
 

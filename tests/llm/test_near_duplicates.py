@@ -59,6 +59,10 @@ def test_groups_equal_those_of_all_pairs(spark, cell_documents):
     assert bag(found.drop("document")) == by_all_pairs(rows)
 
 
+def test_an_empty_table(spark):
+    assert near_duplicates(documents(spark, [])).count() == 0
+
+
 def test_the_sample_corpus(spark, data_dir):
     found = near_duplicate_groups(spark, data_dir)
     assert [kind for _, kind in found.dtypes] == ["bigint", "bigint", "bigint", "boolean"]
