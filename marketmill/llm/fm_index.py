@@ -4,35 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 
+from marketmill.llm.wavelet_tree import WaveletTree
 from marketmill.llm.words import offsets_of, ranges
 
 _SEPARATOR = 0
-_LOW_BITS = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
-
-
-class WaveletTree:
-    """A sequence of symbols below ``alphabet_size``, as one packed bit vector per level (the matrix layout).
-
-    Each level sorts the symbols stably by one more bit, so following a position through all of them gives the count
-    of smaller symbols plus the symbol's rank at that position: one step of a backward search.
-    """
-
-    def __init__(self, symbols: np.ndarray, alphabet_size: int) -> None:
-        self._levels = []
-        for bit in range(max(alphabet_size - 1, 1).bit_length()):
-            ones = (symbols >> bit) & 1 == 1
-            blocks = np.packbits(np.pad(ones, (0, 64 - len(ones) % 64)), bitorder="little").view("<u8")
-            ones_before = offsets_of(np.bitwise_count(blocks))
-            self._levels.append((blocks, ones_before, len(symbols) - ones_before[-1]))
-            symbols = np.concatenate([symbols.compress(~ones), symbols.compress(ones)])
-
-    def sorted_place(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """How many entries are smaller than each symbol, or equal to it and before its position."""
-        for bit, (blocks, ones_before, n_zeros) in enumerate(self._levels):
-            block = positions >> 6
-            ones = ones_before[block] + np.bitwise_count(blocks[block] & _LOW_BITS[positions & 63])
-            positions = np.where((symbols >> bit) & 1, n_zeros + ones, positions - ones)
-        return positions
 
 
 def _suffix_order(ranks: np.ndarray) -> np.ndarray:
@@ -112,10 +87,12 @@ class FMIndex:
     def _prepend(self, words: np.ndarray, rows: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Put a word in front of each match, shortening the match from its end until the result is indexed."""
         self._shorten(rows, depths, np.flatnonzero(depths == self.depth))
-        waiting = np.arange(len(words))
+        unknown = words >= self._n_words
+        rows[:, unknown], depths[unknown] = [[0], [self._n_rows]], 0
+        waiting = np.flatnonzero(~unknown)
         while len(waiting):
             extended = self._transform.sorted_place(words[waiting] + 1, rows.take(waiting, axis=1))
-            found = (extended[0] < extended[1]) & (words[waiting] < self._n_words)
+            found = extended[0] < extended[1]
             rows[:, waiting[found]] = extended[:, found]
             depths[waiting[found]] += 1
             waiting = waiting[~found & (depths[waiting] > 0)]
