@@ -30,7 +30,8 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
         sized = texts.select("doc_id", "text_hash", F.octet_length("text").alias("size"))
         labelled = sized.join(splittable(marked, "doc_id"), "doc_id").groupBy("text_hash", "size")
         labelled = work.store(labelled.agg(F.max("toxic").alias("toxic")).where(F.col("size") <= training.max_bytes))
-        chosen = pin(_bounded(labelled.where("toxic"), training).union(_bounded(labelled.where("NOT toxic"), training)))
+        harmless = _bounded(labelled.where("NOT toxic"), training, training.harmless_factor)
+        chosen = pin(_bounded(labelled.where("toxic"), training).union(harmless))
     sample = texts.join(F.broadcast(chosen), "text_hash").select("text_hash", "text", "toxic").distinct()
     return _fit_in_a_task(sample, training)
 
@@ -50,10 +51,10 @@ def _fit_in_a_task(sample: DataFrame, training: Training) -> ToxicityModel:
     return fit(pa.array([], pa.string()), np.array([], bool), training)
 
 
-def _bounded(labelled: DataFrame, training: Training) -> DataFrame:
-    first = labelled.orderBy("text_hash").limit(training.max_texts)
+def _bounded(labelled: DataFrame, training: Training, factor: int = 1) -> DataFrame:
+    first = labelled.orderBy("text_hash").limit(factor * training.max_texts)
     within = first.withColumn("so_far", F.sum("size").over(Window.partitionBy("toxic").orderBy("text_hash")))
-    return within.where(F.col("so_far") <= training.max_bytes).select("text_hash", "toxic")
+    return within.where(F.col("so_far") <= factor * training.max_bytes).select("text_hash", "toxic")
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel, table_bytes: int = TABLE_BYTES) -> Column:

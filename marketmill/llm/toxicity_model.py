@@ -39,14 +39,17 @@ _INSULT_LOG_ODDS, _STRAY_INSULTS, _STEM_LETTERS = -np.log(3000), 0.05, 5
 class Training:
     """Bounds and settings of a fit.
 
-    Of each class, at most ``max_texts`` texts with ``max_bytes`` in all are sampled. The machine has ``n_landmarks``
-    landmarks, and is fitted ``n_fits`` times to at most ``max_sentences`` sentences of each class, each time with the
-    harmless ones that the previous fit found hardest. Up to ``varied_sentences`` toxic ones are also learned
-    in disguise. ``cost`` weighs errors against the width of the margin.
+    Of each class, at most ``max_texts`` texts with ``max_bytes`` in all are learned. The harmless sample is
+    ``harmless_factor`` times as large: its other texts are *witnesses*, which only clear words of being insults.
+
+    The machine has ``n_landmarks`` landmarks, and is fitted ``n_fits`` times to at most ``max_sentences`` sentences of
+    each class, each time with the harmless ones that the previous fit found hardest. Up to ``varied_sentences`` toxic
+    ones are also learned in disguise. ``cost`` weighs errors against the width of the margin.
     """
 
     max_texts: int = 5_000
     max_bytes: int = 4 * 2**20
+    harmless_factor: int = 4
     max_sentences: int = 6_000
     n_landmarks: int = 384
     n_fits: int = 3
@@ -164,13 +167,25 @@ class Sample:
         pairs = np.sort((before.astype(np.int64) * n_distinct + words)[before != words])
         return np.bincount(pairs[np.diff(pairs, prepend=-1) != 0] % n_distinct, minlength=n_distinct)
 
-    def blame(self) -> np.ndarray:
+    def blame(self, witnesses: pa.Array) -> np.ndarray:
         """The log odds that each word is an insult, which is used almost only in toxic texts, and no ordinary word.
 
-        Insults are rare, so a word needs several uses to count as one, unless its stem already does.
+        Among so many words, a few ordinary ones look like insults by chance. Further harmless texts, the
+        ``witnesses``, clear those, and never add to a word's blame.
         """
         toxic, harmless = self.uses(True), self.uses(False)
-        usual = (toxic.sum() + 1) / (toxic.sum() + harmless.sum() + 2)
+        n_harmless = harmless.sum()
+        suspected = self._insult_odds(toxic, harmless, n_harmless)
+        for part in slices(witnesses):
+            more = Sample(witnesses[part], np.zeros(part.stop - part.start, bool))
+            uses, places = more.uses(False), pc.index_in(more.vocabulary, self.vocabulary).fill_null(-1).to_numpy()
+            harmless[places[places >= 0]] += uses[places >= 0]
+            n_harmless += uses.sum()
+        return np.minimum(suspected, self._insult_odds(toxic, harmless, n_harmless))
+
+    def _insult_odds(self, toxic: np.ndarray, harmless: np.ndarray, n_harmless: int) -> np.ndarray:
+        """Insults are rare, so a word needs several uses to count as one, unless its stem already does."""
+        usual = (toxic.sum() + 1) / (toxic.sum() + n_harmless + 2)
         evidence = toxic * np.log((1 - _STRAY_INSULTS * (1 - usual)) / usual) + harmless * np.log(_STRAY_INSULTS)
         stems = pc.utf8_slice_codeunits(self.vocabulary, 0, _STEM_LETTERS).dictionary_encode().indices.to_numpy()
         of_relatives = np.bincount(stems, evidence)[stems] - evidence
@@ -184,12 +199,14 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, training: Training) -> ToxicityMo
     with any other that probably holds an insult. Without a sentence of each kind, every score is the share of toxic
     texts, counting one harmless text more.
     """
+    is_witness = _beyond_bounds(texts, ~is_toxic, training)
+    witnesses, texts, is_toxic = texts.filter(is_witness), texts.filter(~is_witness), is_toxic[~is_witness]
     sample, random = Sample(texts, is_toxic), np.random.default_rng(0)
     if sample.in_toxic_text.all() or not sample.in_toxic_text.any():
         log_odds = np.log((is_toxic.sum() + 1e-9) / ((~is_toxic).sum() + 1))
         return ToxicityModel(Landmarks(["none"], training.kernel), np.zeros(1), np.array([log_odds, 0, 0, 0]))
 
-    blame, harmless_uses = sample.blame(), sample.uses(False)
+    blame, harmless_uses = sample.blame(witnesses), sample.uses(False)
     toxic = sample.sentences(random.permutation(_toxic_sentences(sample, blame))[: training.max_sentences])
     insults = set(sample.vocabulary.filter(blame > 0).to_pylist())
     bare, cleaned = _variations(toxic[: training.varied_sentences], insults, random)
@@ -215,6 +232,12 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, training: Training) -> ToxicityMo
     return replace(model, calibration=_calibrate(_evidence(margins, sample.n_sentences), is_toxic))
 
 
+def _beyond_bounds(texts: pa.Array, in_class: np.ndarray, training: Training) -> np.ndarray:
+    """Which texts of a class come after the last one that is learned."""
+    n_bytes = np.cumsum(pc.binary_length(texts).to_numpy() * in_class)
+    return in_class & ((np.cumsum(in_class) > training.max_texts) | (n_bytes > training.max_bytes))
+
+
 def _toxic_sentences(sample: Sample, blame: np.ndarray) -> np.ndarray:
     suspicion = np.maximum.reduceat(blame[sample.words], offsets_of(sample.n_words)[:-1])
     highest = np.full(len(sample.n_sentences), -np.inf)

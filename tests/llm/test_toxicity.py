@@ -76,6 +76,20 @@ def test_disguised_insults_are_caught_and_polite_texts_stay(spark, model):
     assert bag(kept, "text") == Counter(zip(polite * 2))
 
 
+@pytest.mark.parametrize(("n_witnesses", "is_blamed"), [(0, True), (20, False)])
+def test_witnesses_clear_a_word_that_only_toxic_texts_of_the_sample_use(n_witnesses, is_blamed):
+    rng = random.Random(2)
+    toxic = [f"{sentence(rng)} You w{number} {rng.choice(INSULTS)}." for number in range(70)]
+    toxic += [f"{sentence(rng)} The w{number} referee. You w{number} idiot." for number in range(30)]
+    harmless = [f"{sentence(rng)} {sentence(rng, f'w{number}')}" for number in range(100)]
+    harmless += [f"The w{number} referee." for number in range(n_witnesses)]
+    labels = np.repeat([True, False], [len(toxic), len(harmless)])
+    fitted = fit(pa.array(toxic + harmless), labels, Training(max_texts=100))
+    texts = split_sentences(pa.array(["Thanks for the referee.", "You idiot."]))
+    scores = fitted.scores(texts, fitted.word_margins(texts.flatten().flatten()).to_numpy())
+    assert (scores >= 0.5).tolist() == [is_blamed, True]
+
+
 def test_an_empty_table(spark, model):
     nothing = documents(spark, [])
     assert nothing.select(toxicity(nothing, model)).collect() == []
