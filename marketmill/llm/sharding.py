@@ -61,12 +61,13 @@ def shard_manifest(docs: DataFrame, layout: Layout) -> DataFrame:
 def write_shards(docs: DataFrame, layout: Layout, path: str) -> None:
     """Write all rows and columns of ``docs`` as Parquet into the new folders ``<path>/shard=<n>``, in shuffled order.
 
-    If ``docs`` has a column ``shard`` already, it is replaced.
+    A shard that is too large for one task is written by several, each of which makes a file. If ``docs`` has a column
+    ``shard`` already, it is replaced.
     """
     placed = _place(docs, layout, F.struct("*").dropFields("shard"))
     order = unused_name(docs, "order")
-    rows = placed.select("row.*", "shard", F.xxhash64("tie").alias(order))
-    rows.repartition("shard").sortWithinPartitions("shard", order).drop(order).write.partitionBy("shard").parquet(path)
+    rows = placed.select("row.*", "shard", F.xxhash64("tie").alias(order)).hint("rebalance", "shard")
+    rows.sortWithinPartitions("shard", order).drop(order).write.partitionBy("shard").parquet(path)
 
 
 def _place(docs: DataFrame, layout: Layout, carried: Column) -> DataFrame:

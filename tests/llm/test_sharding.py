@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from marketmill.llm.queries import balanced_shards
 from marketmill.llm.sharding import Layout, shard_manifest, write_shards
-from tests.llm.corpus import ODD_TEXTS, bag, documents
+from marketmill.session import session_options
+from tests.llm.corpus import ODD_TEXTS, bag, documents, prose
 
 
 def assert_even_and_gapless(manifest, n_shards):
@@ -53,6 +54,14 @@ def test_written_shards_hold_all_rows_and_columns(spark, tmp_path):
     assert bag(spark.read.parquet(f"{tmp_path}/shards").drop("shard")) == bag(docs.drop("shard"))
 
 
+def test_a_large_shard_is_written_by_several_tasks(spark, tmp_path):
+    docs = documents(spark, [(number, prose(number, 200)) for number in range(200)]).select("doc_id", "text")
+    with session_options(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        write_shards(docs.repartition(4), Layout(["doc_id"], n_shards=1), f"{tmp_path}/shards")
+    assert len(list(tmp_path.glob("shards/shard=0/*.parquet"))) > 1
+    assert bag(spark.read.parquet(f"{tmp_path}/shards"), "doc_id", "text") == bag(docs)
+
+
 def test_an_empty_table(spark):
     assert shard_manifest(documents(spark, []), Layout(["source"], n_shards=2)).count() == 0
 
