@@ -43,6 +43,7 @@ class CsvTable:
         sizes = parent.data_files(name)
         if not any(sizes.values()):
             raise ValueError(f"No header in {self.path}")
+        self._largest_file = max(sizes.values())
         start = parent.first_bytes(max(sizes, key=sizes.get), _HEADER_BYTES).decode("utf-8-sig", errors="ignore")
         self.columns: list[str] = next(csv.reader(io.StringIO(start, newline="")))
 
@@ -61,5 +62,5 @@ class CsvTable:
         sound = f"""NOT contains(record, '"') OR record RLIKE r'^(?:{FIELD},)*+{FIELD}\\z'"""
         checked = F.expr(f"if({sound}, record, raise_error('Malformed quotes in CSV record: ' || left(record, 200)))")
         fields = F.from_csv(checked, schema.toDDL(), {"escape": '"', "mode": "FAILFAST"})
-        records = read_records(self.spark, self.path, self.columns, split_bytes, max_record_bytes)
+        records = read_records(self.spark, self.path, self.columns, self._largest_file, split_bytes, max_record_bytes)
         return records.select(F.inline(F.array(fields)))

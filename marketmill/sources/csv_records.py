@@ -3,7 +3,7 @@
 Spark can split a text file at any line, but a task can't know whether its first line starts inside a quoted field. So
 a first pass follows each split under both assumptions, and reports only the unfinished record at its end. Chaining
 those tells every split how it begins. The second pass then reads the records where they lie: nothing is shuffled, and
-only records that cross a border move. A file of one split has no border, so the first pass has nothing to read in it.
+only records that cross a border move. A file of one split has no border, so the first pass leaves it out.
 
 A record ends at LF or CRLF outside quotes, and a quote opens a field only at the field's start.
 """
@@ -37,6 +37,9 @@ _ENDS_INSIDE_QUOTES = rf'^(?:{FIELD},)*+"{_INSIDE_QUOTES}\z'
 
 Split = tuple[int, int]
 
+# Per split, the fields of its last position if it starts outside quotes, and if inside.
+Endings = dict[Split, Sequence]
+
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -71,9 +74,12 @@ class _Position:
 
 
 def read_records(
-    spark: SparkSession, path: str, header: Sequence[str], split_bytes: int, max_record_bytes: int
+    spark: SparkSession, path: str, header: Sequence[str], largest_file: int, split_bytes: int, max_record_bytes: int
 ) -> DataFrame:
-    """The non-empty records, as column ``record``, of the files at ``path``, which all start with ``header``."""
+    """The non-empty records, as column ``record``, of the files at ``path``.
+
+    They all start with ``header``, and have at most ``largest_file`` bytes.
+    """
     # Where Spark cuts a file normally depends on how many executors there are just then. Both passes must see the same
     # splits, so the files are read through a session in which it doesn't.
     steady = spark.newSession()
@@ -92,15 +98,31 @@ def read_records(
         )
         return literal_rows(spark, [], described.schema).union(described)
 
-    endings = lines(text.where(f"_metadata.file_size > {split_bytes}")).mapInArrow(
-        partial(_endings, max_bytes=max_record_bytes),
-        "file long, start long, endings array<struct<in_quotes: boolean, unfinished: binary, past_header: boolean>>",
-    )
-    beginnings = _chain(endings.collect(), path, max_record_bytes)
+    beginnings = {}
+    if largest_file > split_bytes:
+        beginnings = _beginnings(lines(text.where(f"_metadata.file_size > {split_bytes}")), path, max_record_bytes)
     read = partial(_records, beginnings=beginnings, header=list(header), path=path, max_bytes=max_record_bytes)
     return lines(text).mapInArrow(read, "record binary").selectExpr("string(record) AS record")
 
 
+def _beginnings(lines: DataFrame, path: str, max_bytes: int) -> dict[Split, _Position]:
+    """The position at the start of each split of ``lines``.
+
+    A split without quotes might lie wholly inside one field. Its text is fetched only once that proves to be so.
+    """
+
+    def endings_of(chosen: DataFrame, whole_splits: bool) -> Endings:
+        position = "struct<in_quotes: boolean, unfinished: binary, past_header: boolean>"
+        follow = partial(_endings, max_bytes=max_bytes, whole_splits=whole_splits)
+        found = chosen.mapInArrow(follow, f"file long, start long, endings array<{position}>").collect()
+        return {(file, start): by_assumption for file, start, by_assumption in found}
+
+    endings = endings_of(lines, whole_splits=False)
+    if enclosed := [f"({file}L, {start}L)" for file, start in _enclosed_splits(endings, path, max_bytes)]:
+        endings |= endings_of(lines.where(f"(file, start) IN ({', '.join(enclosed)})"), whole_splits=True)
+    return _chain(endings, path, max_bytes)
+
+
 def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Split, Iterator[pa.RecordBatch]]]:
     """The lines of a task, which may read several splits, split by split."""
 
@@ -112,34 +134,50 @@ def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Split, Iterat
     return groupby(parts, lambda part: (part["file"][0].as_py(), part["start"][0].as_py()))
 
 
-def _endings(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """How each split ends if it starts outside quotes, and how if inside."""
+def _endings(batches: Iterable[pa.RecordBatch], max_bytes: int, whole_splits: bool) -> Iterator[pa.RecordBatch]:
+    """How each split ends if it starts outside quotes, and how if inside. Only ``whole_splits`` gives all its text."""
     for (file, start), parts in _by_split(batches):
         positions = [_Position(in_quotes) for in_quotes in (False, True)]
         for part in parts:
             for position in positions:
                 position.advance(part, max_bytes)
+        if not (whole_splits or positions[True].past_header):
+            positions[True].unfinished = None
         kind = pa.struct({"in_quotes": pa.bool_(), "unfinished": pa.binary(), "past_header": pa.bool_()})
         endings = pa.array([[vars(position) for position in positions]], pa.list_(kind))
         yield pa.record_batch({"file": [file], "start": [start], "endings": endings})
 
 
-def _chain(endings: Iterable[Sequence], path: str, max_bytes: int) -> dict[Split, _Position]:
+def _enclosed_splits(endings: Endings, path: str, max_bytes: int) -> Iterator[Split]:
+    """The splits in which no record starts or ends. A field that spans too many of them fails here, unread."""
+    for _, splits in groupby(sorted(endings), itemgetter(0)):
+        in_quotes, enclosed_from = False, None
+        for file, start in splits:
+            ends_in_quotes, _, closed_a_record = endings[file, start][in_quotes]
+            enclosed_from = (enclosed_from or start) if in_quotes and not closed_a_record else None
+            if enclosed_from:
+                if start - enclosed_from > max_bytes:
+                    raise _unclosed(path, max_bytes)
+                yield file, start
+            in_quotes = ends_in_quotes
+        if in_quotes:
+            raise _unclosed(path, max_bytes)
+
+
+def _chain(endings: Endings, path: str, max_bytes: int) -> dict[Split, _Position]:
     """The position at the start of each split, from the endings of its file's earlier splits."""
     beginnings = {}
-    for file, splits in groupby(sorted(endings, key=itemgetter(0, 1)), itemgetter(0)):
+    for _, splits in groupby(sorted(endings), itemgetter(0)):
         position = _Position()
-        for _, start, by_assumption in splits:
-            beginnings[file, start] = position
-            in_quotes, unfinished, closed_a_record = by_assumption[position.in_quotes]
+        for split in splits:
+            beginnings[split] = position
+            in_quotes, unfinished, closed_a_record = endings[split][position.in_quotes]
             # What a split adds to a record that was open before it starts with the line break between the two.
             if unfinished is not None and position.in_quotes and not closed_a_record:
                 unfinished = position.unfinished + unfinished
             if unfinished is None or len(unfinished) > max_bytes:
                 raise _unclosed(path, max_bytes)
             position = _Position(in_quotes, bytes(unfinished), position.past_header or closed_a_record)
-        if position.in_quotes:
-            raise _unclosed(path, max_bytes)
     return beginnings
 
 

@@ -2,6 +2,7 @@
 
 import gzip
 import random
+from contextlib import suppress
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -90,6 +91,21 @@ def test_stray_quotes_cannot_gather_a_file_into_one_record(spark, tmp_path, spli
         read(spark, tmp_path, split_bytes, text, max_record_bytes=2000)
 
 
+@pytest.mark.parametrize("first_value", ["plain", '"never closed'])
+def test_finding_the_borders_collects_no_whole_split(spark, tmp_path, monkeypatch, first_value):
+    frame, collected = type(spark.range(0)), []
+
+    def recording(rows, collect=frame.collect):
+        collected.append(collect(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(frame, "collect", recording)
+    (tmp_path / "t.csv").write_text(f"a,b\n1,{first_value}\n" + "2,filler\n" * 1500, encoding="utf-8")
+    with suppress(ValueError):
+        CsvTable(spark, str(tmp_path), "t.csv").read_as_text(SPLIT)
+    assert collected and repr(collected).count("filler") <= SPLIT // len("2,filler\n")
+
+
 @pytest.mark.parametrize("split_bytes", [WHOLE, TINY])
 @pytest.mark.parametrize("mark", ["", MARK])
 def test_part_files_must_agree_on_the_header(spark, tmp_path, mark, split_bytes):
