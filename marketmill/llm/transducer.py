@@ -41,6 +41,9 @@ START = 0
 
 _CHARACTERS, _STATES = 0x110000, 2**32
 
+# Too few words are longer than this for array operations to pay, so each reads its other characters alone.
+_STEPS_TOGETHER = 64
+
 
 class Transducer:
     """The counting transducer of a ``tokenizers`` JSON file. It reads normalised text without special tokens."""
@@ -92,18 +95,21 @@ class Transducer:
         return state, total
 
     def run_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Like :meth:`run` from the start, for many short texts in step."""
+        """Like :meth:`run` from the start, for many texts in step."""
         sizes = pc.utf8_length(texts).to_numpy()
         characters = np.frombuffer(utf8_bytes(texts)[0].tobytes().decode().encode("utf-32-le"), "<u4")
         states, totals, starts = np.full(len(texts), START), np.zeros(len(texts), np.int64), offsets_of(sizes)
         going = np.arange(len(texts))
-        for step in range(sizes.max(initial=0)):
+        for step in range(min(sizes.max(initial=0), _STEPS_TOGETHER)):
             going = going[sizes[going] > step]
             taken = states[going] * _CHARACTERS + characters[starts[going] + step]
             edges, edge_of = np.unique(taken, return_inverse=True)
             transitions = np.fromiter(map(self._follow, edges.tolist()), np.int64)
             emitted, states[going] = np.divmod(transitions[edge_of], _STATES)
             totals[going] += emitted
+        for row in np.flatnonzero(sizes > _STEPS_TOGETHER):
+            states[row], emitted = self.run(int(states[row]), texts[row].as_py()[_STEPS_TOGETHER:])
+            totals[row] += emitted
         return states, totals
 
     def _follow(self, edge: int) -> int:

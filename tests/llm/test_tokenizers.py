@@ -108,6 +108,11 @@ def test_counts_equal_the_library_at_any_chunk_size(texts, chunk_bytes):
     assert TokenCounter(transducer(), chunk_bytes).count(pa.array(texts)).tolist() == list(map(n_tokens, texts))
 
 
+def test_scripts_without_spaces_are_counted_at_every_length():
+    texts = [f"a {('漢字のテキスト😀é' * 2000)[:length]} b" for length in (*range(60, 70), 18_000)]
+    assert TokenCounter(transducer(), 4096).count(pa.array(texts)).tolist() == list(map(n_tokens, texts))
+
+
 def test_an_endless_word_returns_to_a_state_and_emits_as_it_goes():
     state, _ = transducer().run(START, "anotherword" * 20)
     assert transducer().run(state, "anotherword") == (state, n_tokens("anotherword" * 9) - n_tokens("anotherword" * 8))
