@@ -83,7 +83,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """The secrets in each document: counts by kind and by verdict, and their spans as ``kind:start:end``."""
+    """The secrets in each document: counts by kind and by verdict, and their whole matches as ``kind:start:end``."""
     docs = read_table(spark, folder, "documents")
     found = secret_scan.spans_by_document(secret_scan.find_secrets(docs))
     spans, base_kinds = F.coalesce("spans", F.array()), [detector.kind for detector in secret_scan.BASE_DETECTORS]
@@ -92,7 +92,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter(spans, lambda span: span[field] == value)).cast("bigint").alias(f"n_{value}")
 
     def listed(chosen: Column) -> Column:
-        return F.array_join(F.transform(chosen, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+        entries = F.transform(chosen, lambda span: F.concat_ws(":", span.kind, span.match_start, span.end))
+        return F.array_join(entries, ",")
 
     rows = docs.select(document()).join(found, "document", "left")
     return rows.select(
