@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from marketmill.functions.ids import over_packed_ids
 from marketmill.functions.sql import identifier
 from marketmill.operators.staging import fully_parsed, view_definitions
 from marketmill.plans.models import ANALYTICS_TABLES, STAGING_VIEWS, STORED_INPUTS, Models
@@ -23,6 +25,16 @@ log = logging.getLogger(__name__)
 
 BUILT, KEPT = "built", "kept"
 
+# The ids that are shuffled to build a table, except those that break ties in it.
+_SHUFFLED_IDS = {
+    "fact_order_items": ("order_id", "customer_id", "product_id", "seller_id"),
+    "fact_orders": ("order_id", "customer_id", "customer_unique_id"),
+    "monthly_sales": ("customer_unique_id",),
+    "top_products_monthly": ("order_id",),
+    "category_region_sales": ("order_id", "customer_id", "product_id"),
+    "seller_performance": ("order_id", "product_id", "seller_id"),
+}
+
 
 def landed_tables(warehouse: Warehouse) -> dict[str, str]:
     """The SQL names of the raw tables that were loaded into a warehouse."""
@@ -51,15 +63,21 @@ def build_warehouse(
     raw = raw or landed_tables(warehouse)
     sources = concurrently(spark, lambda table: spark.table(raw[table]), raw)
     number = layer.begin(f"{concurrently(spark, lambda table: input_digest(sources[table]), raw)}\n{settings}", resume)
-    models = Models(spark, sources.__getitem__, settings).using(**fully_parsed(sources))
+    models = Models(spark, sources.__getitem__, settings)
     actions = dict.fromkeys(ANALYTICS_TABLES, BUILT)
 
+    def define(name: str) -> DataFrame:
+        if name not in _SHUFFLED_IDS:
+            return models.table(name)
+        inputs = sources | {table: models.stored[table] for table in STORED_INPUTS.get(name, ())}
+        return over_packed_ids(inputs, _SHUFFLED_IDS[name], partial(_fact_or_mart, spark, name, settings))
+
     def store(name: str) -> None:
         table = layer.stored(name)
         if any(version.number == number for version in table.versions.in_force()):
             actions[name], models.stored[name] = KEPT, table.read()
         else:
-            models.stored[name] = table.replace(models.table(name), number)
+            models.stored[name] = table.replace(define(name), number)
         log.info("%s %s", actions[name], name)
 
     concurrently(spark, store, ANALYTICS_TABLES, after=STORED_INPUTS)
@@ -70,6 +88,14 @@ def build_warehouse(
     return actions
 
 
+def _fact_or_mart(spark: SparkSession, name: str, settings: Settings, inputs: Mapping[str, DataFrame]) -> DataFrame:
+    """A mart from the stored tables among ``inputs``, or a fact from the raw ones, fully parsed."""
+    if name in STORED_INPUTS:
+        stored = {table: inputs[table] for table in STORED_INPUTS[name]}
+        return Models(spark, inputs.__getitem__, settings, stored).table(name)
+    return Models(spark, inputs.__getitem__, settings).using(**fully_parsed(inputs)).table(name)
+
+
 def publish_merged_sales(warehouse: Warehouse, mart: DataFrame) -> DataFrame:
     """Publish the monthly mart with the order feed merged into it, under the name ``merged_monthly_sales``."""
     number = warehouse.merged.begin(f"build {warehouse.analytics.released()}")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.quality.constraints import ERROR, PASS, WARN, Constraint, ConstraintResult, check_constraints
 from marketmill.quality.expectations import Expectation, ExpectationResult, check_expectations
-from marketmill.quality.tallies import Tables
+from marketmill.quality.tallies import Counted, Tables
 from marketmill.settings import Allowance
 from marketmill.sources.scratch import literal_rows
 from marketmill.sources.versions import Versions
@@ -72,13 +72,15 @@ def constraint_gate(
     record_under: str | None = None,
     allowance: Allowance | None = None,
     strict: bool = False,
+    counted: Counted | None = None,
 ) -> Verdict:
     """Check constraints on ``tables``, such as ``warehouse.table``, and report each one's failures and status.
 
     ``allowance`` turns scattered errors into warnings. ``strict`` enforces the limits of checks that otherwise
-    only warn. The report is also written as JSON to ``<record_under>/constraints``.
+    only warn. The report is also written as JSON to ``<record_under>/constraints``. Gates on the same, unchanged
+    tables may share a dictionary ``counted``, so that what both need is counted once.
     """
-    results = check_constraints(tables, constraints)
+    results = check_constraints(tables, constraints, counted)
     statuses = [_constraint_status(result, allowance, strict) for result in results]
     report = literal_rows(
         spark,
@@ -109,12 +111,13 @@ def expectation_gate(
     expectations: Sequence[Expectation],
     record_under: str,
     allowance: Allowance | None = None,
+    counted: Counted | None = None,
 ) -> Verdict:
     """Evaluate expectations and write a JSON line per table to ``<record_under>/expectations``, pass or fail.
 
-    The verdict's report is that file as read back.
+    The verdict's report is that file as read back. ``counted`` is as in :func:`constraint_gate`.
     """
-    results = check_expectations(tables, expectations)
+    results = check_expectations(tables, expectations, counted)
     overall = all(result.success for result in results)
     lines = []
     for table in dict.fromkeys(result.table for result in results):

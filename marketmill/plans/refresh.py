@@ -13,6 +13,7 @@ from marketmill.plans.reports import Edition, publish_reports
 from marketmill.quality import suites
 from marketmill.quality.constraints import ERROR, PASS
 from marketmill.quality.profiles import row_counts
+from marketmill.quality.tallies import Counted
 from marketmill.session import concurrently
 from marketmill.settings import DEFAULTS, Settings
 from marketmill.sources.scratch import literal_rows
@@ -55,6 +56,7 @@ def daily_refresh(
     """
     spark, records = warehouse.spark, warehouse.quality_path
     allowance = settings.allowance if tolerant else None
+    counted: Counted = {}
 
     def load() -> _Outcome:
         return _stored(load_exports(export_dir, warehouse, manifest))
@@ -64,10 +66,12 @@ def daily_refresh(
         return _stored(row_counts(concurrently(spark, warehouse.table, built)))
 
     def constraints() -> _Outcome:
-        return _checked(constraint_gate(spark, warehouse.table, suites.all_constraints(settings), records, allowance))
+        suite = suites.all_constraints(settings)
+        return _checked(constraint_gate(spark, warehouse.table, suite, records, allowance, counted=counted))
 
     def expectations() -> _Outcome:
-        return _checked(expectation_gate(spark, warehouse.table, suites.all_expectations(settings), records, allowance))
+        suite = suites.all_expectations(settings)
+        return _checked(expectation_gate(spark, warehouse.table, suite, records, allowance, counted=counted))
 
     def analysis() -> _Outcome:
         if skip_analysis:

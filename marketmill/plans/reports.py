@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketmill.functions.ids import over_packed_ids
 from marketmill.functions.sql import identifier, named
 from marketmill.operators import customers, dashboard, kpis, sales
 from marketmill.operators.ranking import largest_first
@@ -120,8 +121,9 @@ def _segments(models: Models) -> dict[str, DataFrame]:
 
 
 def _gold_categories(models: Models) -> dict[str, DataFrame]:
-    star = models.fact_order_items, models.stg_customers, models.dim_products
-    ranked = pin(customers.segment_top_categories(models.customer_segments, *star))
+    names = "customer_segments", "fact_order_items", "stg_customers", "dim_products"
+    inputs, ids = {name: models.table(name) for name in names}, ("customer_id", "customer_unique_id", "product_id")
+    ranked = pin(over_packed_ids(inputs, ids, lambda tables: customers.segment_top_categories(*tables.values())))
     return {
         "gold_customer_categories": ranked.orderBy("category_rank").select("category", "revenue"),
         KPI_DOCUMENT: kpis.gold_category_kpis(ranked),

@@ -12,7 +12,7 @@ from enum import Enum
 from pyspark.sql import DataFrame
 
 from marketmill.functions.sql import Scalar, identifier, literal, named, one_of
-from marketmill.quality.tallies import Counts, Tables, Tally, count_tallies, rows_per_key
+from marketmill.quality.tallies import Counted, Counts, Tables, Tally, count_tallies, rows_per_key
 
 PASS, WARN, ERROR = "pass", "warn", "error"
 
@@ -141,9 +141,12 @@ class ConstraintResult:
         return self.constraint.severity.status(self.failures, strict)
 
 
-def check_constraints(tables: Tables, constraints: Sequence[Constraint]) -> list[ConstraintResult]:
+def check_constraints(
+    tables: Tables, constraints: Sequence[Constraint], counted: Counted | None = None
+) -> list[ConstraintResult]:
     """Count the failures of every constraint over its whole table, reading each table once."""
-    counts = count_tallies(tables, (tally for each in constraints for tally in (each.tally, Tally(each.table))))
+    tallies = (tally for each in constraints for tally in (each.tally, Tally(each.table)))
+    counts = count_tallies(tables, tallies, counted)
     return [
         ConstraintResult(each, each.failures(counts[each.tally]), counts[Tally(each.table)].rows)
         for each in constraints

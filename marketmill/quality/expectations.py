@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from decimal import Decimal
 
 from marketmill.functions.sql import Scalar, identifier, literal, one_of
-from marketmill.quality.tallies import Counts, Tables, Tally, count_tallies
+from marketmill.quality.constraints import unique, unique_combination
+from marketmill.quality.tallies import Counted, Counts, Tables, Tally, count_tallies
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,10 @@ class RowExpectation:
 
     def tallies(self) -> tuple[Tally, Tally, Tally]:
         tested = f"NOT ({self.skipped})"
-        if self.offends is None:
+        if self.offends is None and self.skipped == _all_null(self.columns):
+            # The tally of the like constraint, so that one shuffle of the key can serve both.
+            offenders = (unique if len(self.columns) == 1 else unique_combination)(self.table, *self.columns).tally
+        elif self.offends is None:
             offenders = Tally(self.table, tested, self.columns)
         else:
             offenders = Tally(self.table, f"{tested} AND ({self.offends})")
@@ -52,6 +56,9 @@ class RowExpectation:
         everything, skipped, offenders = (counts[tally] for tally in self.tallies())
         tested = everything.rows - skipped.rows
         unexpected = offenders.repeated_rows if self.offends is None else offenders.rows
+        if offenders.rows - tested > 1:
+            # The tally of a combination also holds the skipped rows, as repeats of one key.
+            unexpected -= skipped.rows
         success = tested - unexpected >= Decimal(str(self.mostly)) * tested
         return ExpectationResult(
             self.table, ",".join(self.columns), self.name, tested, unexpected, success, everything.rows
@@ -75,9 +82,12 @@ class RowCountExpectation:
 Expectation = RowExpectation | RowCountExpectation
 
 
+def _all_null(columns: Sequence[str]) -> str:
+    return " AND ".join(f"{identifier(column)} IS NULL" for column in columns)
+
+
 def _on_values(table: str, name: str, columns: Sequence[str], offends: str | None, mostly: float) -> RowExpectation:
-    all_null = " AND ".join(f"{identifier(column)} IS NULL" for column in columns)
-    return RowExpectation(table, name, tuple(columns), all_null, offends, mostly)
+    return RowExpectation(table, name, tuple(columns), _all_null(columns), offends, mostly)
 
 
 def expect_not_null(table: str, column: str, mostly: float = 1.0) -> Expectation:
@@ -127,7 +137,9 @@ def expect_row_count(table: str, minimum: int, maximum: int) -> Expectation:
     return RowCountExpectation(table, minimum, maximum)
 
 
-def check_expectations(tables: Tables, expectations: Sequence[Expectation]) -> list[ExpectationResult]:
+def check_expectations(
+    tables: Tables, expectations: Sequence[Expectation], counted: Counted | None = None
+) -> list[ExpectationResult]:
     """Evaluate every expectation over its whole table, reading each table once."""
-    counts = count_tallies(tables, (tally for each in expectations for tally in each.tallies()))
+    counts = count_tallies(tables, (tally for each in expectations for tally in each.tallies()), counted)
     return [each.evaluate(counts) for each in expectations]

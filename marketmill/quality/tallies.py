@@ -47,6 +47,9 @@ class Counts:
     orphan_rows: int = 0
 
 
+Counted = dict[Tally, Counts]
+
+
 class _Key(NamedTuple):
     table: str
     columns: tuple[str, ...]
@@ -131,11 +134,15 @@ def rows_per_key(tables: Tables, tallies: Sequence[Tally]) -> DataFrame:
     )
 
 
-def count_tallies(tables: Tables, tallies: Iterable[Tally]) -> dict[Tally, Counts]:
-    """Evaluate all tallies in one Spark query, of which one row per tally is collected."""
-    distinct = list(dict.fromkeys(tallies))
+def count_tallies(tables: Tables, tallies: Iterable[Tally], counted: Counted | None = None) -> Counted:
+    """Evaluate all tallies in one Spark query, of which one row per tally is collected.
+
+    ``counted`` holds what is known of the same, unchanged tables. That isn't counted again, and the rest is added.
+    """
+    counted = {} if counted is None else counted
+    distinct = [tally for tally in dict.fromkeys(tallies) if tally not in counted]
     if not distinct:
-        return {}
+        return counted
     summary = (
         rows_per_key(tables, distinct)
         .groupBy("tally")
@@ -150,4 +157,5 @@ def count_tallies(tables: Tables, tallies: Iterable[Tally]) -> dict[Tally, Count
         )
     )
     found = {number: Counts(*counts) for number, *counts in summary.collect()}
-    return {tally: found.get(number, Counts()) for number, tally in enumerate(distinct)}
+    counted.update({tally: found.get(number, Counts()) for number, tally in enumerate(distinct)})
+    return counted

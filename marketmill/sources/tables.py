@@ -19,6 +19,9 @@ from marketmill.sources.versions import Version, Versions
 # Looking up one key reads at most about this many rows of each version.
 BUCKET_ROWS = 250_000
 
+# Used unless the session names a codec. Spark's default, Snappy, leaves ids and digits at nearly their full length.
+CODEC = "zstd"
+
 _SCHEMA = "_schema.json"
 _BUCKETS = "_buckets.json"
 
@@ -144,7 +147,8 @@ class StoredTable:
             filled = {int(name.partition("=")[2]) for name in folder.names() if name.startswith("_bucket=")}
             folder.write_text(_BUCKETS, json.dumps({"count": n_buckets, "empty": list(set(range(n_buckets)) - filled)}))
         else:
-            rows.write.parquet(path, partitionBy=list(partition_by) or None)
+            codec = self.spark.conf.get("spark.sql.parquet.compression.codec", CODEC)
+            rows.write.parquet(path, partitionBy=list(partition_by) or None, compression=codec)
         folder.write_text(_SCHEMA, schema.json())
 
     def _scan(self, folders: Sequence[str], schema: StructType, keys_of: DataFrame | None = None) -> DataFrame:

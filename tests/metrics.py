@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 @contextmanager
 def stage_totals(spark):
-    """Give a dictionary that, after the block, holds the ``inputRecords`` and ``shuffleWriteRecords`` of its stages."""
+    """Give a dictionary that, after the block, holds the records that its stages read, and what they shuffled."""
     context = spark._jsc.sc()
 
     def newest_first():
@@ -15,7 +15,7 @@ def stage_totals(spark):
         while stages.hasNext():
             yield stages.next()
 
-    totals = {"inputRecords": 0, "shuffleWriteRecords": 0}
+    totals = {"inputRecords": 0, "shuffleWriteRecords": 0, "shuffleWriteBytes": 0}
     last_before = next((stage.stageId() for stage in newest_first()), -1)
     yield totals
     for stage in newest_first():
