@@ -5,6 +5,7 @@ matched with a parent column. Run one by one, a hundred checks cost a hundred sc
 each table is scanned once, and a row emits each of its keys once, however many tallies use it. One aggregation
 then brings equal keys together, children with their parents, and keeps a counter per condition. There is no join,
 and a hot key collapses in the task that reads it. So do the tallies without a key, which share one entry per row.
+Keys are nearly all that is shuffled, so they travel packed.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from marketmill.functions.ids import packed, unpacked
 from marketmill.functions.sql import identifier, named
 
 Tables = Callable[[str], DataFrame]
@@ -106,7 +108,7 @@ def _readings(tallies: Sequence[Tally], domain: Sequence[_Counter]) -> str:
     for number, tally in enumerate(tallies):
         if _counters(tally)[0] in domain:
             own, *parent = map(domain.index, _counters(tally))
-            rows = f"n_{own}" if tally.key else f"if(substr(key_1, {own + 1}, 1) = 'y', n_0, 0)"
+            rows = f"n_{own}" if tally.key else f"if(substr({unpacked('key_1')}, {own + 1}, 1) = 'y', n_0, 0)"
             has_parent = f"n_{parent[0]} > 0" if parent else "false"
             readings.append(f"struct({number} AS tally, {rows} AS _rows, {has_parent} AS has_parent)")
     return f"array({', '.join(readings)})"
@@ -127,10 +129,12 @@ def rows_per_key(tables: Tables, tallies: Sequence[Tally]) -> DataFrame:
     cases = " ".join(f"WHEN {number} THEN {_readings(tallies, domain)}" for number, domain in enumerate(domains))
     return (
         reduce(DataFrame.union, scans)
+        .select("domain", *named(**{name: packed(name) for name in key_names}), "met")
         .groupBy("domain", *key_names)
         .agg(*named(**{f"n_{place}": f"count_if(get(met, {place}))" for place in range(n_counters)}))
         .selectExpr(*key_names, f"inline(CASE domain {cases} END)")
         .where("_rows > 0")
+        .select(*named(**{name: unpacked(name) for name in key_names}), "tally", "_rows", "has_parent")
     )
 
 

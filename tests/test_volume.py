@@ -82,3 +82,11 @@ def test_a_table_is_stored_with_zstd_unless_the_session_names_a_codec(spark, tmp
     assert codecs("default") == {"ZSTD"}
     with session_options(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
         assert codecs("chosen") == {"SNAPPY"}
+
+
+def test_a_gate_shuffles_fewer_bytes_than_its_keys_have_as_text(spark):
+    rows = spark.range(20_000).selectExpr("md5(string(greatest(id, 1))) AS id")
+    with stage_totals(spark) as totals:
+        repeated = c.offending_values(lambda _: rows, [c.unique("t", "id")]).collect()
+    assert repeated == [("t", "id", digest("", 1), 2)]
+    assert totals["shuffleWriteBytes"] < 20_000 * 30
